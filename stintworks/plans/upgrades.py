@@ -1,0 +1,75 @@
+"""Spot car upgrades as a step in a team's single-lap pace from one event to the next.
+
+Lap times can't be compared across circuits, so a team's best lap is measured against the median
+team of the same session, and it is that gap which is followed through the season.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stintworks.functions.racing import SAFETY_CAR_CODES, YELLOW_FLAG_CODES, status_has
+from stintworks.operators.lookups import lookup_join
+from stintworks.operators.quantiles import group_quantiles
+from stintworks.plans.calendar import QUALIFYING, RACE
+from stintworks.plans.grain import SESSION
+
+# A gain on the field, in percent of a lap, that a change of circuit alone rarely brings.
+UPGRADE_GAIN_PCT = 0.3
+
+
+def upgrade_signals(
+    laps: DataFrame, events: DataFrame, min_gain_pct: float = UPGRADE_GAIN_PCT
+) -> DataFrame:
+    """One row per team and event, with its gap to the field and what it gained since the last.
+
+    ``laps`` is the lap export with all its session types; ``events`` is ``championship_events``.
+    Qualifying shows the car best. Where a team has no clean qualifying lap, its best clean race
+    lap stands in, and ``pace_source`` says so. Events go by the schedule's ``event_number``, or by
+    name where it has none; ``order_known`` tells which.
+    """
+    team_event = [*SESSION, "team"]
+    session = [*SESSION, "session_type"]
+    calendar = events.groupBy(*SESSION).agg(F.min("event_number").alias("event_number"))
+    bests = (
+        _clean_laps(laps).groupBy(*session, "team").agg(F.min("lap_time").alias("best_lap_seconds"))
+    )
+    field = group_quantiles(bests, "best_lap_seconds", {"field_median_seconds": 0.5}, by=session)
+    compared = lookup_join(
+        bests, field.join(calendar, SESSION), session, "inner", spread_by=["team"]
+    )
+
+    in_qualifying = F.col("session_type") == QUALIFYING
+    pace = F.struct(
+        F.when(in_qualifying, "qualifying").otherwise("race").alias("pace_source"),
+        "best_lap_seconds",
+        "field_median_seconds",
+        ((F.col("best_lap_seconds") / F.col("field_median_seconds") - 1) * 100).alias("gap_pct"),
+    )
+    season = Window.partitionBy("team", "year").orderBy(F.asc_nulls_last("event_number"), "race")
+    numbered = F.col("event_number").isNotNull()
+    return (
+        compared.groupBy(*team_event, "event_number")
+        .agg(F.max_by(pace, in_qualifying).alias("pace"))
+        .select(
+            *team_event,
+            numbered.alias("order_known"),
+            "pace.*",
+            F.lag("race").over(season).alias("previous_race"),
+            F.lag("pace.pace_source").over(season).alias("previous_pace_source"),
+            (F.lag("pace.gap_pct").over(season) - F.col("pace.gap_pct")).alias("gain_pct"),
+        )
+        .withColumn("is_upgrade", F.coalesce(F.col("gain_pct") >= min_gain_pct, F.lit(False)))
+    )
+
+
+def _clean_laps(laps: DataFrame) -> DataFrame:
+    """Flying laps that stood, on a track free of flags."""
+    return laps.where(
+        F.col("session_type").isin(QUALIFYING, RACE)
+        & F.col("team").isNotNull()
+        & (F.col("lap_time") > 0)
+        & F.col("is_accurate")
+        & ~F.col("deleted")
+        & F.coalesce("pit_in_time", "pit_out_time").isNull()
+        & ~status_has(F.col("track_status"), YELLOW_FLAG_CODES + SAFETY_CAR_CODES)
+    )
