@@ -68,6 +68,7 @@ def stint_at_lap(bounds: DataFrame, feed_rows: DataFrame) -> DataFrame:
     stint = F.struct(feed_order().alias("sent"), "stint_number", "compound", "lap_start")
     stints = (
         of_feeds(feed_rows, "stints")
+        .dropna(subset=["lap_start", "lap_end"])
         .groupBy(*LIVE_CAR, "lap_start", "lap_end")
         .agg(F.min(stint).alias("listed"))
     )

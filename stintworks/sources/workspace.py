@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stintworks.sources.paths import scratch_path
+from stintworks.sources.paths import is_finished, scratch_path
 from stintworks.sources.tables import read_table, replace_table
 
 
@@ -17,6 +17,10 @@ class Workspace:
         """Where the named output lives."""
         return f"{self.root}/{layer}/{name}"
 
+    def has(self, layer: str, name: str) -> bool:
+        """Whether the named output has been written to the end."""
+        return is_finished(self.spark, self.path(layer, name))
+
     def write(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named table with ``rows`` and return it as stored."""
         return replace_table(rows, self.path(layer, name))
