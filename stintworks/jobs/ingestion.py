@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -67,7 +67,10 @@ def ingest_history_results(
 ) -> DataFrame:
     """Extract the archive's results, from Parquet or CSV, in the shape of the modern ones."""
     extraction = Extraction(Exports(spark, source_dir), history_before=before)
-    return land(HISTORY_RESULTS, extraction, Workspace(spark, output_dir))
+    results = land(HISTORY_RESULTS, extraction, Workspace(spark, output_dir))
+    counts = results.agg(F.count("*"), F.count_distinct("year")).first()
+    log.info("history_results: %d rows from %d seasons", *counts)
+    return results
 
 
 def ingest_lap_times(
@@ -196,8 +199,8 @@ def land(
 def load_raw_table(name: str, rows: DataFrame, workspace: Workspace) -> DataFrame:
     """Replace a raw table with ``rows``, matched to its schema by name, and return it as stored."""
     loaded = load_by_name(rows, RAW_SCHEMAS[name], workspace.path("raw", name))
-    log.info("raw table %s: loaded %d rows", name, loaded)
-    return workspace.read("raw", name)
+    log.info("raw table %s: loaded %d rows", name, loaded.count())
+    return loaded
 
 
 def _ingest(
@@ -214,20 +217,16 @@ def _ingest(
 def _write_extract(
     extract: Extract, extraction: Extraction, workspace: Workspace, resume: bool
 ) -> DataFrame:
-    rows, schema = extraction[extract.name], RAW_SCHEMAS[extract.name]
-    path = workspace.path("extracts", extract.name)
-    if extract.by_season:
-        written = write_seasons(rows, path, extraction.seasons, resume)
-        log.info("%s: wrote %d rows of %d seasons", path, sum(written.values()), len(written))
-        return read_seasons(workspace.spark, schema, path, extraction.seasons)
-    seen = Observation()
-    count = write_csv(rows.observe(seen, F.size(F.collect_set("year")).alias("seasons")), path)
-    log.info("%s: wrote %d rows of %d seasons", path, count, seen.get["seasons"])
-    return read_csv(workspace.spark, schema, path)
+    rows, path = extraction[extract.name], workspace.path("extracts", extract.name)
+    log.info("%s: writing to %s", extract.name, path)
+    if not extract.by_season:
+        return write_csv(rows, path)
+    write_seasons(rows, path, extraction.seasons, resume)
+    return read_seasons(workspace.spark, rows.schema, path, extraction.seasons)
 
 
 def _report_missing(extract: Extract, extraction: Extraction, workspace: Workspace) -> None:
     path = workspace.path("reports", f"missing_sessions/{extract.name}")
-    skipped = write_csv(extraction.missing_sessions(extract.session_exports), path)
+    skipped = write_csv(extraction.missing_sessions(extract.session_exports), path).count()
     if skipped:
         log.warning("%s: skipped %d sessions without data, listed in %s", extract.name, skipped, path)

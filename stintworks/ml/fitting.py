@@ -2,10 +2,11 @@
 
 import math
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import HasTrainingSummary
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintworks.ml.predictor import VECTOR, Predictor, as_vector
@@ -57,6 +58,7 @@ class Fitter:
             self._weight(candidate).alias("weight"),
         )
         model = self._estimator(candidate, examples).fit(examples)
+        _drop_summary(examples.sparkSession, model)
         return Predictor(self.task, candidate, self.compounds, self.inputs, model)
 
     def _weight(self, candidate: Candidate) -> Column:
@@ -107,6 +109,15 @@ def fit(training_set: TrainingSet, rows: DataFrame, candidate: Candidate) -> Pre
         return fitter.fit(candidate)
 
 
+def _drop_summary(spark: SparkSession, model: Model) -> None:
+    """A training summary holds on to the session, and would drag it into every scoring task.
+
+    On Spark 4.1 that fails outright once anything in the session has used an ``Observation``.
+    """
+    if isinstance(model, HasTrainingSummary):
+        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+
+
 def _partitions(rows: int) -> int:
     """A fit makes hundreds of passes, each paying per task and per row; the root balances the two."""
     return max(math.ceil(math.sqrt(rows / 700)), math.ceil(rows / MAX_PARTITION_ROWS))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,12 +22,10 @@ _READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": "\0null"}
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, path: str) -> int:
-    """Replace the extract at ``path`` and return the number of rows written."""
-    written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
-    return written.get["rows"]
+def write_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Create or replace the extract at ``path`` and return a scan of it."""
+    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
+    return read_csv(rows.sparkSession, rows.schema, path)
 
 
 def read_csv(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
@@ -45,18 +43,19 @@ def read_csv_by_name(
 
 def write_seasons(
     rows: DataFrame, path: str, seasons: Iterable[int], resume: bool = False
-) -> dict[int, int]:
-    """Replace the given seasons of an extract one by one; return the rows written for each.
+) -> list[int]:
+    """Replace the given seasons of an extract one by one, and return those written.
 
     Each season is committed before the next begins, so a stop costs only the one in hand, and
     ``resume`` skips those already finished. Other seasons are never touched. A season that no
     longer has rows is emptied, which a dynamic partition overwrite would not do.
     """
-    written = {}
+    written = []
     for year in sorted(set(seasons)):
         folder = _season_path(path, year)
         if not (resume and is_finished(rows.sparkSession, folder)):
-            written[year] = write_csv(rows.where(F.col("year") == year), folder)
+            write_csv(rows.where(F.col("year") == year), folder)
+            written.append(year)
     return written
 
 

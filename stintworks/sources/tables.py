@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,11 +24,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
-def load_by_name(rows: DataFrame, schema: StructType, path: str) -> int:
-    """Replace a table's contents, matching columns as ``conform`` does; return the rows loaded."""
-    loaded = Observation()
-    replace_table(conform(rows, schema).observe(loaded, F.count("*").alias("rows")), path)
-    return loaded.get["rows"]
+def load_by_name(rows: DataFrame, schema: StructType, path: str) -> DataFrame:
+    """Replace a table's contents with ``rows``, whose columns are matched to ``schema`` by name."""
+    return replace_table(conform(rows, schema), path)
 
 
 def upsert(
