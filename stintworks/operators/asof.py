@@ -63,30 +63,30 @@ def asof_join(
             tracks[f"_{look.name}{number}"] = look
             closest.append(look.closest(reading).alias(f"_{look.name}{number}"))
 
-    for key in [*by, "_at"]:
+    for key in by:
         timeline = timeline.where(F.col(key).isNotNull())
-    instants = timeline.groupBy(*by, "_at").agg(*closest)
+    instants = timeline.groupBy("_at", *by).agg(*closest)
     values = [
         _chosen(number, direction)[name].alias(name)
         for number, readings in enumerate(series)
         for name in readings.values
     ]
     matches = _fill_gaps(instants, by, tracks, bucket_width).select(*by, "_at", *values)
-    return rows.join(matches, [*by, "_at"], "left").drop("_at")
+    return rows.join(matches, ["_at", *by], "left").drop("_at")
 
 
 def _packed(readings: Readings, by: Sequence[str], name: str) -> DataFrame:
-    """Each reading as a struct that sorts by instant, then by arrival."""
-    at = readings.at.alias("_at")
-    reading = F.struct(at, readings.arrival.alias("_arrival"), *readings.values)
-    return readings.rows.select(*by, at, reading.alias(name))
+    """Each timed reading as a struct that sorts by instant, then by arrival."""
+    reading = F.struct("_at", readings.arrival.alias("_arrival"), *readings.values)
+    timed = F.when(F.col("_at").isNotNull(), reading)
+    return readings.rows.withColumn("_at", readings.at).select(*by, "_at", timed.alias(name))
 
 
 def _fill_gaps(
     instants: DataFrame, by: Sequence[str], tracks: dict[str, _Look], bucket_width: int
 ) -> DataFrame:
     """Give each instant its closest reading: from its own bucket, else carried in from another."""
-    bucket = [*by, "_bucket"]
+    bucket = ["_bucket", *by]
     instants = instants.withColumn("_bucket", F.floor(F.col("_at") / bucket_width))
     summaries, carried, filled = [], [], {}
     for name, look in tracks.items():
@@ -105,7 +105,9 @@ def _fill_gaps(
         carried.append(last_seen.over(other_buckets).alias(f"{name}_carried"))
         filled[name] = F.coalesce(last_seen.over(own_bucket), f"{name}_carried")
     carry = instants.groupBy(*bucket).agg(*summaries).select(*bucket, *carried)
-    return instants.join(carry, bucket).withColumns(filled)
+    # Every bucket matches. An inner join would add null filters to only one of the two branches,
+    # and Spark would then compute the instants twice instead of sharing their shuffle.
+    return instants.join(carry, bucket, "left").withColumns(filled)
 
 
 def _chosen(number: int, direction: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintworks.functions.numeric import safe_ratio
-from stintworks.plans.grain import CODED_LAP, SESSION
+from stintworks.plans.grain import SESSION
 
 GRAVITY = 9.80665
 KMH_PER_MS = 3.6
@@ -46,7 +46,7 @@ def corner_features(telemetry: DataFrame, rule: CornerRule = CornerRule()) -> Da
         _moving_samples(telemetry, rule)
         .dropna(subset=["driver_code", "lap_number"])
         .join(apexes.withColumn("step", F.explode(zone)), [*SESSION, "step"])
-        .groupBy(*CODED_LAP, *corner)
+        .groupBy(*SESSION, "driver_code", "lap_number", *corner)
         .agg(F.min("speed_kmh").alias("min_speed_kmh"), F.count("*").alias("samples"))
     )
 

@@ -8,8 +8,9 @@ SESSION = ["year", "race"]
 CAR = [*SESSION, "driver_number"]
 LAP = [*CAR, "lap_number"]
 # Weather and telemetry name a car by its driver's code, which can be null, and not by number.
-CODED_LAP = [*SESSION, "driver_code", "lap_number"]
-RAW_CODED_LAP = [*SESSION, "driver", "lap_number"]
+# The code leads because Spark settles most comparisons of a sort on the first column alone.
+CODED_LAP = ["driver_code", "lap_number", *SESSION]
+RAW_CODED_LAP = ["driver", "lap_number", *SESSION]
 
 LIVE_CAR = ["session_key", "driver_number"]
 LIVE_LAP = [*LIVE_CAR, "lap_number"]

@@ -9,7 +9,7 @@ from stintworks.functions.racing import strategy_outcome
 from stintworks.plans.extracts import MODERN_REGIME
 from stintworks.plans.grain import CAR, CODED_LAP, LAP
 from stintworks.plans.laps import LAP_WEATHER, distinct_laps, weather_per_lap
-from stintworks.plans.staging import CAR_IDENTITY
+from stintworks.plans.staging import CAR_IDENTITY, lap_id
 
 # Laps after a stop by which rivals have answered it and the order has settled.
 SETTLING_LAPS = 3
@@ -107,7 +107,6 @@ def pit_strategy_outcomes(distinct_stops: DataFrame, laps: DataFrame) -> DataFra
 def weather_pace_impact(laps: DataFrame, weather: DataFrame) -> DataFrame:
     """Each lap's weather, and its time against the car's mean over dry representative laps."""
     columns = [
-        "lap_id",
         *CAR_IDENTITY,
         "lap_number",
         "lap_time_seconds",
@@ -119,8 +118,8 @@ def weather_pace_impact(laps: DataFrame, weather: DataFrame) -> DataFrame:
     return (
         distinct_laps(laps, *columns)
         .join(weather_per_lap(weather), CODED_LAP, "left")
-        .select(*columns, *LAP_WEATHER)
         .withColumn("dry_baseline_seconds", F.avg(dry_time).over(Window.partitionBy(*CAR)))
+        .select(lap_id(), *columns, *LAP_WEATHER, "dry_baseline_seconds")
         .withColumn("pace_delta_seconds", F.col("lap_time_seconds") - F.col("dry_baseline_seconds"))
     )
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from stintworks.functions.numeric import safe_ratio
 from stintworks.operators.lookups import with_group_max, with_group_min
-from stintworks.plans.grain import CODED_LAP, LAP, SESSION
-from stintworks.plans.laps import distinct_laps, weather_per_lap, with_gaps
-from stintworks.plans.staging import CAR_IDENTITY
+from stintworks.plans.grain import CAR, CODED_LAP, SESSION
+from stintworks.plans.laps import distinct_laps, race_length_per_car, weather_per_lap, with_gaps
+from stintworks.plans.staging import CAR_IDENTITY, lap_id
 
 PODIUM_PLACES = 3
 # A rough price for a retirement: what a finish in the middle of the points is worth.
@@ -161,7 +161,6 @@ def ml_features(
     Every joined side has one row per key, so no lap is multiplied either.
     """
     columns = [
-        "lap_id",
         *CAR_IDENTITY,
         "lap_number",
         "compound",
@@ -172,20 +171,18 @@ def ml_features(
         "lap_time_seconds",
         "is_rep_lap",
     ]
-    with_length = with_group_max(
-        distinct_laps(laps, *columns),
-        "lap_number",
-        "race_laps",
-        by=SESSION,
-        spread_by=["driver_number"],
-    )
-    pit_laps = stops.select(*LAP).distinct().withColumn("pitted", F.lit(1))
+    # Both are kept per car, so that they meet the laps where the last gap window has put them.
+    race_length = race_length_per_car(laps)
+    pit_laps = stops.groupBy(*CAR).agg(F.collect_set("lap_number").alias("pit_laps"))
+    pitted = F.array_contains("pit_laps", F.col("lap_number"))
     return (
-        with_gaps(with_length)
-        .join(pit_laps, LAP, "left")
+        with_gaps(distinct_laps(laps, *columns))
+        .join(race_length, CAR, "left")
+        .join(pit_laps, CAR, "left")
         .join(weather_per_lap(weather), CODED_LAP, "left")
         .join(lap_telemetry, CODED_LAP, "left")
         .select(
+            lap_id(),
             *columns,
             (F.col("race_laps") - F.col("lap_number")).alias("laps_remaining"),
             "gap_to_car_ahead_seconds",
@@ -198,6 +195,6 @@ def ml_features(
             "max_speed",
             "avg_throttle_pct",
             "heavy_braking_pct",
-            F.coalesce("pitted", F.lit(0)).alias("pitted_this_lap"),
+            F.when(pitted, 1).otherwise(0).alias("pitted_this_lap"),
         )
     )

@@ -57,10 +57,18 @@ _RESULT_COLUMNS = [
 ]
 
 
+def lap_id() -> Column:
+    """The key of a lap: car number, lap, race and year.
+
+    Models work it out again after their last shuffle, which is far cheaper than carrying it along.
+    """
+    return surrogate_key("driver_number", "lap_number", "race", "year").alias("lap_id")
+
+
 def stg_lap_times(lap_times: DataFrame) -> DataFrame:
-    """Laps, keyed by ``lap_id``: car number, lap, race and year."""
+    """Laps, keyed by ``lap_id``."""
     return lap_times.withColumnsRenamed(STAGED_NAMES).select(
-        surrogate_key("driver_number", "lap_number", "race", "year").alias("lap_id"),
+        lap_id(),
         *CAR_IDENTITY,
         "lap_number",
         "stint",

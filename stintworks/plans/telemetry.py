@@ -56,7 +56,7 @@ def braking_events(telemetry: DataFrame) -> DataFrame:
         points.withColumn("begins", F.col("brakes") & ~F.lag("brakes", 1, False).over(along_lap))
         .where("brakes")
         .withColumn("event_number", F.sum(F.col("begins").cast("int")).over(so_far).cast("int"))
-        .groupBy(*CODED_LAP, "event_number")
+        .groupBy(*SESSION, "driver_code", "lap_number", "event_number")
         .agg(
             F.min("distance_m").alias("start_distance_m"),
             F.max("distance_m").alias("end_distance_m"),

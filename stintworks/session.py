@@ -15,7 +15,12 @@ DEFAULT_SETTINGS = {
     # Exact copies of a row hash alike, so no salt can part them. Adaptive execution can.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # Models share many stages. These two let them share the compiled code as well.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Adaptive execution describes the whole plan anew after every stage, so keep that brief.
+    "spark.sql.ui.explainMode": "simple",
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

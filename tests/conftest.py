@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from stintworks.jobs.models import ml_features
 from stintworks.session import build_session
 from tests.support import spark_settings
 
@@ -38,8 +39,8 @@ def small(data_dir):
 
 
 @pytest.fixture(scope="session")
-def medium(data_dir):
-    return str(data_dir / "sf0.1")
+def features(spark, small):
+    return ml_features(spark, small)
 
 
 @pytest.fixture

@@ -7,8 +7,10 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.types import StructType
 
 from stintworks.jobs.sql import statement
+from stintworks.sources.literals import literal_table
 from stintworks.sources.schemas import EXPORT_SCHEMAS
 
 
@@ -25,6 +27,12 @@ def spark_settings(spark, settings):
             spark.conf.set(key, value)
 
 
+def frame(spark, columns, rows):
+    """A DataFrame of tuples under a DDL schema."""
+    schema = StructType.fromDDL(columns)
+    return literal_table(spark, [dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def run_sql(sql, source_dir):
     """Run DuckDB SQL over a folder of exports."""
     with duckdb.connect() as database:
@@ -61,6 +69,11 @@ def values(rows, *columns):
     return [tuple(row) if len(columns) > 1 else row[0] for row in collected]
 
 
+def physical_plan(rows):
+    """The text of the plan that Spark would start to run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _sorted(table):
     doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]
     keys = {name: table[name] for name in table.column_names if name not in doubles}
