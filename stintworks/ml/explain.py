@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from stintworks.ml import shapley
 from stintworks.ml.predictor import VECTOR, Predictor, as_vector
+from stintworks.ml.shapley import Tree, expected_value, shapley_values
 from stintworks.ml.tasks import BOOSTED, FOREST
 from stintworks.operators.sizing import use_all_cores
 from stintworks.sources.literals import literal_table
@@ -90,7 +91,7 @@ def sample_laps(rows: DataFrame, size: int = 500) -> DataFrame:
     return rows.orderBy("lap_id").limit(size)
 
 
-def trees_of(spark: SparkSession, predictor: Predictor) -> list[shapley.Tree]:
+def trees_of(spark: SparkSession, predictor: Predictor) -> list[Tree]:
     """A tree model as arrays, with leaf values scaled so that the trees add up to its output.
 
     MLlib shows the training weight of nodes only in a saved model. The node table's size is set by
@@ -123,7 +124,7 @@ def trees_of(spark: SparkSession, predictor: Predictor) -> list[shapley.Tree]:
         )
     )
     return [
-        shapley.Tree(
+        Tree(
             tree[["leftChild", "rightChild"]].to_numpy(),
             tree["feature"].to_numpy(),
             tree["threshold"].to_numpy(),
@@ -148,18 +149,19 @@ def _linear_attributions(predictor: Predictor, rows: DataFrame) -> tuple[DataFra
 
 def _tree_attributions(predictor: Predictor, rows: DataFrame) -> tuple[DataFrame, float]:
     trees = trees_of(rows.sparkSession, predictor)
-    shared_trees = rows.sparkSession.sparkContext.broadcast(trees)
+    # Plain tuples, since a broadcast can hold only types that the workers are able to import.
+    shared_trees = rows.sparkSession.sparkContext.broadcast([tuple(tree) for tree in trees])
     inputs, effects = predictor.inputs, [_effect(name) for name in predictor.inputs]
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.stack([batch[name].to_numpy() for name in inputs])
-            totals = sum(shapley.shapley_values(tree, values) for tree in shared_trees.value)
+            totals = sum(shapley_values(Tree(*arrays), values) for arrays in shared_trees.value)
             yield pa.record_batch([*batch.columns, *totals], [*batch.column_names, *effects])
 
     scored = _with_output(predictor, use_all_cores(rows, "lap_id"))
     schema = StructType([*scored.schema, *(StructField(name, DOUBLE) for name in effects)])
-    return scored.mapInArrow(explain, schema), sum(map(shapley.expected_value, trees))
+    return scored.mapInArrow(explain, schema), sum(map(expected_value, trees))
 
 
 def _with_output(predictor: Predictor, rows: DataFrame) -> DataFrame:
