@@ -1,6 +1,6 @@
 """Analyses of pace, strategy and telemetry. All are lazy plans that store nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,27 +80,27 @@ def driver_style_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def braking_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cut each lap's telemetry into braking events and measure the speed that each sheds."""
-    return telemetry.braking_events(models_of(spark, source_dir).stg_telemetry_raw)
+    return _reduce_telemetry(spark, source_dir, telemetry.braking_events, "driver_code")
 
 
 def approx_speed_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the quartiles of each race's speed readings."""
-    return telemetry.approx_speed_quartiles(models_of(spark, source_dir).stg_telemetry_raw)
+    return _reduce_telemetry(spark, source_dir, telemetry.approx_speed_quartiles)
 
 
 def approx_telemetry_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate how many races, drivers and laps each season's telemetry covers."""
-    return telemetry.approx_coverage(models_of(spark, source_dir).stg_telemetry_raw)
+    return telemetry.season_coverage(_reduce_telemetry(spark, source_dir, telemetry.race_sketches))
 
 
 def track_corners(spark: SparkSession, source_dir: str) -> DataFrame:
     """Map the high-load corners of each race's circuit from its telemetry."""
-    return corners.track_corners(models_of(spark, source_dir).stg_telemetry_raw)
+    return _reduce_telemetry(spark, source_dir, corners.track_corners)
 
 
 def corner_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure each lap's least speed in every high-load corner."""
-    return corners.corner_features(models_of(spark, source_dir).stg_telemetry_raw)
+    return _reduce_telemetry(spark, source_dir, corners.corner_features, "driver_code")
 
 
 def qualifying_upgrade_detection(
@@ -110,3 +110,14 @@ def qualifying_upgrade_detection(
     exports = Exports(spark, source_dir)
     events = championship_events(exports["event_schedule"], seasons)
     return upgrades.upgrade_signals(exports["session_laps"], events)
+
+
+def _reduce_telemetry(
+    spark: SparkSession,
+    source_dir: str,
+    per_race: Callable[[DataFrame], DataFrame],
+    *spread_by: str,
+) -> DataFrame:
+    """Reduce the samples first and apply the calendar after, so it never shuffles raw telemetry."""
+    models = models_of(spark, source_dir)
+    return models.raw.on_calendar(per_race(models.lap_samples), *spread_by)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stintworks.ml.predictor import VECTOR, Predictor, as_vector
 from stintworks.ml.tasks import BOOSTED, FOREST, LINEAR, LOGISTIC, SEED, Candidate
 from stintworks.ml.training_set import TrainingSet
+from stintworks.sources.paths import enable_checkpoints
 
 MAX_ITERATIONS = 1000
 # Tight enough for the solvers to stop at the optimum itself, wherever the rows happen to lie.
@@ -43,6 +44,7 @@ class Fitter:
         self.rows = rows.repartition(_partitions(self.size), "lap_id").sortWithinPartitions("lap_id")
 
     def __enter__(self) -> "Fitter":
+        enable_checkpoints(self.rows.sparkSession)
         self.rows.persist().count()
         return self
 

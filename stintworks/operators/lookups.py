@@ -18,10 +18,13 @@ def lookup_join(
 
     A lookup known to be small is broadcast. Otherwise each fact is salted by its ``spread_by``
     columns and a lookup row is copied to just those salts that its facts use, so a hot key is
-    spread over many tasks while a rare key stays cheap.
+    spread over many tasks while a rare key stays cheap. Facts that have only a few rows per key
+    need no ``spread_by``.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
+    if not spread_by:
+        return facts.join(lookup, list(on), how)
     salted = facts.withColumn("_salt", _salt(spread_by))
     copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -71,7 +71,8 @@ class Extraction(_ByName):
         present = {name: self.races_in(name) for name in exports}
         return calendar.missing_sessions(self.race_calendar, present)
 
-    def _on_calendar(self, rows: DataFrame, *spread_by: str) -> DataFrame:
+    def on_calendar(self, rows: DataFrame, *spread_by: str) -> DataFrame:
+        """The rows of calendar races. ``spread_by`` names columns that vary within a race."""
         return calendar.on_calendar(rows, self.race_calendar, spread_by)
 
     @cached_property
@@ -80,7 +81,7 @@ class Extraction(_ByName):
 
     @cached_property
     def race_laps(self) -> DataFrame:
-        return self._on_calendar(self.races_in("session_laps"), "driver_number")
+        return self.on_calendar(self.races_in("session_laps"), "driver_number")
 
     @cached_property
     def lap_times(self) -> DataFrame:
@@ -93,7 +94,7 @@ class Extraction(_ByName):
     @cached_property
     def paired_stops(self) -> DataFrame:
         pairs = pit_stops.paired_stops(self.races_in("session_laps"))
-        return self._on_calendar(pairs, "driver_number")
+        return self.on_calendar(pairs, "driver_number")
 
     @cached_property
     def distinct_stops(self) -> DataFrame:
@@ -105,7 +106,7 @@ class Extraction(_ByName):
 
     @cached_property
     def results(self) -> DataFrame:
-        return self._on_calendar(extracts.results(self.races_in("session_results")), "driver_number")
+        return self.on_calendar(extracts.results(self.races_in("session_results")), "driver_number")
 
     @cached_property
     def history_results(self) -> DataFrame:
@@ -123,12 +124,12 @@ class Extraction(_ByName):
 
     @cached_property
     def telemetry_summary(self) -> DataFrame:
-        return self._on_calendar(extracts.telemetry_summary(self.car_samples), "driver")
+        return self.on_calendar(extracts.telemetry_summary(self.car_samples), "driver")
 
     @cached_property
     def telemetry_raw(self) -> DataFrame:
         samples = self.car_samples.select(*RAW_SCHEMAS["telemetry_raw"].names)
-        return self._on_calendar(samples, "driver", "lap_number")
+        return self.on_calendar(samples, "driver", "lap_number")
 
 
 class Models(_ByName):

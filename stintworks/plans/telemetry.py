@@ -81,22 +81,30 @@ def approx_speed_quartiles(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def approx_coverage(telemetry: DataFrame) -> DataFrame:
-    """Per season: the number of samples and estimates of the races, drivers and laps they cover.
+def race_sketches(telemetry: DataFrame) -> DataFrame:
+    """Per race: the number of samples, and sketches of the drivers and laps that they cover.
 
     A theta sketch keeps the smallest hashes seen, so neither order nor repeats move its estimate.
     """
+    driver, lap = F.col("driver_code"), F.col("lap_number")
+    drivers = F.when(driver.isNotNull(), F.xxhash64(driver))
+    laps = F.when(driver.isNotNull() & lap.isNotNull(), F.xxhash64("race", driver, lap))
+    return telemetry.groupBy("race", "year").agg(
+        F.count("*").alias("samples"),
+        F.theta_sketch_agg(drivers, SKETCH_SIZE_LOG2).alias("drivers"),
+        F.theta_sketch_agg(laps, SKETCH_SIZE_LOG2).alias("laps"),
+    )
 
-    def distinct(*columns: str) -> Column:
-        complete = F.lit(True)
-        for column in columns:
-            complete &= F.col(column).isNotNull()
-        sketch = F.theta_sketch_agg(F.when(complete, F.xxhash64(*columns)), SKETCH_SIZE_LOG2)
-        return F.theta_sketch_estimate(sketch)
 
-    return telemetry.groupBy("year").agg(
-        F.count("*").alias("samples"),
-        distinct("race").alias("approx_races"),
-        distinct("driver_code").alias("approx_drivers"),
-        distinct("race", "driver_code", "lap_number").alias("approx_laps"),
+def season_coverage(sketches: DataFrame) -> DataFrame:
+    """Merge ``race_sketches`` into each season's numbers of samples, races, drivers and laps."""
+
+    def estimate(sketch: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_union_agg(sketch, SKETCH_SIZE_LOG2))
+
+    return sketches.groupBy("year").agg(
+        F.sum("samples").alias("samples"),
+        F.count("*").alias("approx_races"),
+        estimate("drivers").alias("approx_drivers"),
+        estimate("laps").alias("approx_laps"),
     )

@@ -9,21 +9,31 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Read once, when the session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # A mart has more generated classes than Spark keeps by default, and marts share many.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Applied unless the cluster or the caller has set them.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Exact copies of a row hash alike, so no salt can part them. Adaptive execution can.
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Exact copies of a row hash alike, so no salt can part them in a join. Adaptive execution can.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Models share many stages. These two let them share the compiled code as well.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Join by hash instead of by sorting when every partition of one side proves to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Lets equal stages of different queries share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     # Adaptive execution describes the whole plan anew after every stage, so keep that brief.
     "spark.sql.ui.explainMode": "simple",
-    # Recording the Python call site of every expression slows the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
+    # The live board keeps a row of state for every car, which must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -34,7 +44,11 @@ def build_session(
     builder = SparkSession.builder.appName("stintworks")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def run_together(

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from stintworks.sources.paths import is_finished, require_finished
 from stintworks.sources.schemas import conform
+from stintworks.sources.workspace import materialize
 
 _DIALECT = {
     "header": True,
@@ -46,17 +47,20 @@ def write_seasons(
 ) -> list[int]:
     """Replace the given seasons of an extract one by one, and return those written.
 
-    Each season is committed before the next begins, so a stop costs only the one in hand, and
-    ``resume`` skips those already finished. Other seasons are never touched. A season that no
-    longer has rows is emptied, which a dynamic partition overwrite would not do.
+    The rows are computed in one pass. Each season is then committed before the next is touched,
+    so finished ones survive a stop, and ``resume`` skips them. Other seasons are left alone. A
+    season that no longer has rows is emptied, which a dynamic partition overwrite would not do.
     """
-    written = []
-    for year in sorted(set(seasons)):
-        folder = _season_path(path, year)
-        if not (resume and is_finished(rows.sparkSession, folder)):
-            write_csv(rows.where(F.col("year") == year), folder)
-            written.append(year)
-    return written
+    due = [
+        year
+        for year in sorted(set(seasons))
+        if not (resume and is_finished(rows.sparkSession, _season_path(path, year)))
+    ]
+    if len(due) > 1:
+        rows = materialize(rows.where(F.col("year").isin(due)), "seasons")
+    for year in due:
+        write_csv(rows.where(F.col("year") == year), _season_path(path, year))
+    return due
 
 
 def read_seasons(

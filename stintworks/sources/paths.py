@@ -31,10 +31,11 @@ def require_finished(spark: SparkSession, path: str) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/stintworks/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark).rstrip('/')}/stintworks/{label}-{uuid.uuid4().hex}"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only in local mode can a temporary one stand in for it."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
@@ -43,3 +44,10 @@ def _shared_folder(spark: SparkSession) -> str:
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="stintworks-"))
     return context.getCheckpointDir()
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of long fits, which it does only if the context has a folder."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)

@@ -36,11 +36,15 @@ def test_coverage_estimates_are_close_and_ignore_order_and_repeats(spark):
         F.when(number < 100_000, (number % 2001).cast("string")).alias("driver_code"),
         F.floor(number / 300).alias("lap_number"),
     )
-    coverage = telemetry.approx_coverage(samples)
+
+    def coverage_of(rows):
+        return telemetry.season_coverage(telemetry.race_sketches(rows))
+
+    coverage = coverage_of(samples)
     assert coverage.first()[1:] == (120_000, 300, 2001, pytest.approx(100_000, rel=0.03))
-    again = telemetry.approx_coverage(samples.union(samples).repartition(3))
+    again = coverage_of(samples.union(samples).repartition(3))
     assert_same_rows(again.drop("samples"), coverage.drop("samples"))
-    unnamed = telemetry.approx_coverage(samples.where("driver_code IS NULL")).first()
+    unnamed = coverage_of(samples.where("driver_code IS NULL")).first()
     assert (unnamed.approx_drivers, unnamed.approx_laps) == (0, 0)
 
 
