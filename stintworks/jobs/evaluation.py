@@ -128,7 +128,8 @@ def lap_linear_attribution(
 ) -> DataFrame:
     """Per feature of the linear lap-time model: its coefficient and the seconds it accounts for."""
     backtest = Backtest(LAP, LINEAR, feature_mart(spark, source_dir, output_dir))
-    return explain.linear_summary(backtest.predictor, backtest.explain(Workspace(spark, output_dir)))
+    attributed = backtest.explain(Workspace(spark, output_dir))
+    return explain.linear_summary(backtest.predictor, attributed)
 
 
 def pit_linear_attribution(
@@ -136,4 +137,5 @@ def pit_linear_attribution(
 ) -> DataFrame:
     """Per feature of the logistic pit model: its coefficient and the log-odds it accounts for."""
     backtest = Backtest(PIT, LOGISTIC, feature_mart(spark, source_dir, output_dir))
-    return explain.linear_summary(backtest.predictor, backtest.explain(Workspace(spark, output_dir)))
+    attributed = backtest.explain(Workspace(spark, output_dir))
+    return explain.linear_summary(backtest.predictor, attributed)

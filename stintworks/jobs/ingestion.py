@@ -19,7 +19,7 @@ from stintworks.plans.extracts import FIRST_MODERN_SEASON
 from stintworks.plans.grain import SESSION
 from stintworks.plans.lineage import Extraction
 from stintworks.session import run_together
-from stintworks.sources.csv_files import read_csv, read_seasons, write_csv, write_seasons
+from stintworks.sources.csv_files import read_seasons, write_csv, write_seasons
 from stintworks.sources.exports import Exports
 from stintworks.sources.schemas import INT, RAW_SCHEMAS
 from stintworks.sources.tables import load_by_name
@@ -229,4 +229,4 @@ def _report_missing(extract: Extract, extraction: Extraction, workspace: Workspa
     path = workspace.path("reports", f"missing_sessions/{extract.name}")
     skipped = write_csv(extraction.missing_sessions(extract.session_exports), path).count()
     if skipped:
-        log.warning("%s: skipped %d sessions without data, listed in %s", extract.name, skipped, path)
+        log.warning("%s: skipped %d sessions without data, see %s", extract.name, skipped, path)

@@ -78,7 +78,7 @@ def build_feature_store(
 def publish_laps(
     spark: SparkSession, source_dir: str, topic: Topic, min_laps: int | None = None
 ) -> None:
-    """Publish every fetched lap in running order; with ``min_laps``, only of cars that ran as many."""
+    """Publish the fetched laps in running order, optionally only of cars that ran ``min_laps``."""
     events = materialize(messages.lap_events(_payloads(spark, source_dir)), "lap_events")
     events = messages.in_running_order(events)
     if min_laps is not None:
@@ -89,7 +89,7 @@ def publish_laps(
 def publish_lap_events(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish every fetched lap to the folder ``live/topic`` and return the messages as read back."""
+    """Publish the fetched laps to the folder ``live/topic``; return the messages as read back."""
     workspace = Workspace(spark, output_dir)
     publish_laps(spark, source_dir, FolderTopic(workspace.path(LIVE_LAYER, "topic")))
     return messages.decode(workspace.read(LIVE_LAYER, "topic"), "sequence_number")
@@ -225,7 +225,8 @@ def _saved_models(source_dir: str, workspace: Workspace) -> list[Predictor]:
     def load(task: Task, family: str) -> Predictor:
         if task.name in missing:
             training_set = TrainingSet(task, features)
-            fit(training_set, training_set.rows, task.families[family]).save(spark, paths[task.name])
+            starter = fit(training_set, training_set.rows, task.families[family])
+            starter.save(spark, paths[task.name])
         return Predictor.load(spark, paths[task.name], task)
 
     return run_together(spark, [partial(load, *starter) for starter in _STARTER_MODELS])

@@ -1,6 +1,7 @@
 -- uses: load_telemetry_raw
 WITH points AS (
-    SELECT year, race, driver AS driver_code, lap_number, distance, bool_or(brake) IS TRUE AS brakes,
+    SELECT year, race, driver AS driver_code, lap_number, distance,
+           bool_or(brake) IS TRUE AS brakes,
            min(speed) AS slowest, max(speed) AS fastest
     FROM load_telemetry_raw
     WHERE driver IS NOT NULL AND lap_number IS NOT NULL AND distance IS NOT NULL

@@ -1,6 +1,7 @@
 SELECT message_id,
        try_cast(regexp_extract((item -> 'session_key')::TEXT, '^-?\d+$') AS BIGINT) AS session_key,
-       try_cast(regexp_extract((item -> 'driver_number')::TEXT, '^-?\d+$') AS INTEGER) AS driver_number,
+       try_cast(regexp_extract((item -> 'driver_number')::TEXT, '^-?\d+$') AS INTEGER)
+           AS driver_number,
        try_cast(regexp_extract((item -> 'lap_number')::TEXT, '^-?\d+$') AS INTEGER) AS lap_number,
        try_cast((item -> 'lap_duration')::TEXT AS DOUBLE) AS lap_duration,
        try_cast((item -> 'duration_sector_1')::TEXT AS DOUBLE) AS duration_sector_1,

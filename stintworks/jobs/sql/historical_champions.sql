@@ -1,6 +1,7 @@
 -- uses: driver_era_unified
 WITH seasons AS (
-    SELECT driver_code, driver_name, year, data_regime, sum(points) AS total_points, count(*) AS races,
+    SELECT driver_code, driver_name, year, data_regime,
+           sum(points) AS total_points, count(*) AS races,
            count(*) FILTER (classified_position = 1) AS wins,
            count(*) FILTER (classified_position <= 3) AS podiums,
            count(*) FILTER (grid_position = 1) AS poles,

@@ -5,8 +5,10 @@ WITH laps AS (
     SELECT *, round(session_time * 1000) AS ms FROM weather_readings WHERE NOT isnan(session_time)
 )
 SELECT l.driver, l.lap_number, l.session_time,
-       if(isnan(r.air_temp), NULL, r.air_temp) AS air_temp, if(isnan(r.humidity), NULL, r.humidity) AS humidity,
-       if(isnan(r.pressure), NULL, r.pressure) AS pressure, r.rainfall, if(isnan(r.track_temp), NULL, r.track_temp) AS track_temp,
+       if(isnan(r.air_temp), NULL, r.air_temp) AS air_temp,
+       if(isnan(r.humidity), NULL, r.humidity) AS humidity,
+       if(isnan(r.pressure), NULL, r.pressure) AS pressure, r.rainfall,
+       if(isnan(r.track_temp), NULL, r.track_temp) AS track_temp,
        r.wind_direction, if(isnan(r.wind_speed), NULL, r.wind_speed) AS wind_speed, l.race, l.year
 FROM laps l
 LEFT JOIN readings r

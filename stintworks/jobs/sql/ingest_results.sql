@@ -9,6 +9,7 @@ WITH typed AS (
 )
 SELECT driver_number, abbreviation, full_name, team_name, grid_position, position,
        place AS classified_position, if(isnan(points), NULL, points) AS points, status,
-       if(isnan(race_time), NULL, race_time) AS race_time, race, year, grid_position - place AS positions_gained,
+       if(isnan(race_time), NULL, race_time) AS race_time, race, year,
+       grid_position - place AS positions_gained,
        is_dnf, CASE WHEN is_dnf THEN 'mechanical' END AS dnf_type
 FROM typed

@@ -2,12 +2,14 @@
 -- A JSON string keeps its quotes as text, so the casts to numbers turn it away.
 SELECT payload_id, element_index, feed, session_key, driver_number,
        try_cast(
-           regexp_extract(item ->> if(feed = 'laps', 'date_start', 'date'), '^\d{4}-.*T.*(Z|[+-][\d:]+)$')
+           regexp_extract(item ->> if(feed = 'laps', 'date_start', 'date'),
+                          '^\d{4}-.*T.*(Z|[+-][\d:]+)$')
            AS TIMESTAMPTZ
        ) AS event_time,
        try_cast(regexp_extract((item -> 'lap_number')::TEXT, '^-?\d+$') AS INTEGER) AS lap_number,
        try_cast((item -> 'lap_duration')::TEXT AS DOUBLE) AS lap_duration,
-       try_cast(regexp_extract((item -> 'stint_number')::TEXT, '^-?\d+$') AS INTEGER) AS stint_number,
+       try_cast(regexp_extract((item -> 'stint_number')::TEXT, '^-?\d+$') AS INTEGER)
+           AS stint_number,
        try_cast(regexp_extract((item -> 'lap_start')::TEXT, '^-?\d+$') AS INTEGER) AS lap_start,
        try_cast(regexp_extract((item -> 'lap_end')::TEXT, '^-?\d+$') AS INTEGER) AS lap_end,
        if(json_type(item -> 'compound') = 'VARCHAR', item ->> 'compound', NULL) AS compound,

@@ -5,7 +5,8 @@ SELECT 'ingest_history_results' AS job, 1 AS step, count(*) AS row_count,
 FROM ingest_history_results
 UNION ALL SELECT 'ingest_lap_times', 2, count(*), count(DISTINCT year), count(DISTINCT (year, race))
 FROM ingest_lap_times
-UNION ALL SELECT 'ingest_lap_weather', 3, count(*), count(DISTINCT year), count(DISTINCT (year, race))
+UNION ALL
+SELECT 'ingest_lap_weather', 3, count(*), count(DISTINCT year), count(DISTINCT (year, race))
 FROM ingest_lap_weather
 UNION ALL SELECT 'ingest_pit_stops', 4, count(*), count(DISTINCT year), count(DISTINCT (year, race))
 FROM ingest_pit_stops

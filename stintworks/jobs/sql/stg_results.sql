@@ -1,6 +1,7 @@
 -- uses: ingest_results
 SELECT md5(concat_ws('-', driver_number, race, year)) AS result_id,
-       driver_number, abbreviation AS driver_code, full_name AS driver_name, team_name AS team, race,
+       driver_number, abbreviation AS driver_code, full_name AS driver_name,
+       team_name AS team, race,
        year, grid_position, position, classified_position, positions_gained, points, status,
        race_time AS race_time_seconds, is_dnf, dnf_type
 FROM ingest_results

@@ -1,5 +1,6 @@
 -- uses: ingest_lap_weather
-SELECT md5(concat_ws('-', coalesce(driver, '_dbt_utils_surrogate_key_null_'), lap_number, race, year))
+SELECT md5(concat_ws('-', coalesce(driver, '_dbt_utils_surrogate_key_null_'), lap_number, race,
+                     year))
            AS weather_id,
        driver AS driver_code, lap_number, race, year, session_time AS time_seconds,
        air_temp AS air_temp_c, humidity AS humidity_pct, pressure AS pressure_mbar,

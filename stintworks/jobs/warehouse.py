@@ -103,7 +103,7 @@ def quality_report(
 
 
 def check_models(models: Mapping[str, DataFrame], workspace: Workspace) -> tuple[DataFrame, bool]:
-    """Store the quality report of ``models`` and return it with the verdict: did all checks pass?"""
+    """Store the quality report of ``models``; return it and whether all of its checks passed."""
     report = workspace.write("reports", "quality", quality.quality_report(models))
     checks, failed = report.agg(F.count("*"), F.count_if(~F.col("passed"))).first()
     if failed:

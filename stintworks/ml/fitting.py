@@ -41,7 +41,8 @@ class Fitter:
         self.inputs = tuple(name for name in task.features if profile[name]) or task.features
         # Trees draw their samples partition by partition, so a fixed layout makes fits repeatable,
         # also when a lost partition has to be rebuilt.
-        self.rows = rows.repartition(_partitions(self.size), "lap_id").sortWithinPartitions("lap_id")
+        partitions = _partitions(self.size)
+        self.rows = rows.repartition(partitions, "lap_id").sortWithinPartitions("lap_id")
 
     def __enter__(self) -> "Fitter":
         enable_checkpoints(self.rows.sparkSession)
@@ -54,8 +55,10 @@ class Fitter:
     def fit(self, candidate: Candidate, only: Column | None = None) -> Predictor:
         """Fit a candidate on the rows, or on those for which ``only`` holds."""
         label = F.col(self.task.label).cast("double")
+        # The metadata spares MLlib the passes that would find the numbers of features and classes.
+        width = {"ml_attr": {"num_attrs": len(self.inputs)}}
         examples = (self.rows if only is None else self.rows.where(only)).select(
-            as_vector(self.inputs).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(self.inputs)}}),
+            as_vector(self.inputs).alias(VECTOR, metadata=width),
             label.alias("label", metadata=_TWO_CLASSES if self.task.is_classification else {}),
             self._weight(candidate).alias("weight"),
         )
@@ -64,7 +67,7 @@ class Fitter:
         return Predictor(self.task, candidate, self.compounds, self.inputs, model)
 
     def _weight(self, candidate: Candidate) -> Column:
-        """Pit laps are rare, so each class gets the same total weight, as ``class_balance`` shows."""
+        """Pit laps are rare, so both classes get the same total weight; see ``class_balance``."""
         if not self.task.is_classification or 0 in self.class_sizes:
             return F.lit(1.0)
         negatives, positives = self.class_sizes
@@ -76,7 +79,7 @@ class Fitter:
         if candidate.family == LINEAR:
             return LinearRegression(solver="normal", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
         if candidate.family == LOGISTIC:
-            # MLlib averages the loss, so a penalty meant for its sum is divided by the total weight.
+            # MLlib averages the loss, so a penalty meant for its sum is divided by the weight.
             (total_weight,) = examples.agg(F.sum("weight")).first()
             return LogisticRegression(
                 weightCol="weight",
@@ -91,12 +94,13 @@ class Fitter:
             "maxDepth": candidate.max_depth,
             "featureSubsetStrategy": str(float(candidate.feature_share)),
         }
+        classifies = self.task.is_classification
         if candidate.family == FOREST:
-            forest = RandomForestClassifier if self.task.is_classification else RandomForestRegressor
+            forest = RandomForestClassifier if classifies else RandomForestRegressor
             return forest(
                 numTrees=candidate.trees, minInstancesPerNode=candidate.min_leaf_rows, **shared
             )
-        boosted = GBTClassifier if self.task.is_classification else GBTRegressor
+        boosted = GBTClassifier if classifies else GBTRegressor
         return boosted(
             maxIter=candidate.trees,
             stepSize=candidate.learning_rate,
@@ -121,5 +125,5 @@ def _drop_summary(spark: SparkSession, model: Model) -> None:
 
 
 def _partitions(rows: int) -> int:
-    """A fit makes hundreds of passes, each paying per task and per row; the root balances the two."""
+    """A fit makes hundreds of passes, paying per task and per row. The root balances the two."""
     return max(math.ceil(math.sqrt(rows / 700)), math.ceil(rows / MAX_PARTITION_ROWS))

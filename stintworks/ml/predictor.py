@@ -87,5 +87,5 @@ class Predictor:
 
 
 def as_vector(inputs) -> Column:
-    """Numeric columns as one MLlib vector, in which a compound's code is a number like any other."""
+    """Numeric columns as one MLlib vector, in which a compound's code is a plain number."""
     return array_to_vector(F.array(*inputs))

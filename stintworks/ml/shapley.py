@@ -82,8 +82,8 @@ def _levels(tree: Tree, features: int) -> list[_Level]:
     paths = np.tile([-np.inf, np.inf, 1.0], (1, features, 1))
     levels = []
     for nodes in by_depth:
-        feature, threshold, branches = tree.feature[nodes], tree.threshold[nodes], tree.children[nodes]
-        each = np.arange(nodes.size)
+        feature, threshold = tree.feature[nodes], tree.threshold[nodes]
+        branches, each = tree.children[nodes], np.arange(nodes.size)
         low, high, share = paths[each, feature].T
         cover = tree.cover[branches]
         branch_share = share[:, None] * cover / cover.sum(axis=1, keepdims=True)
@@ -130,5 +130,6 @@ def _sweep(levels: list[_Level], values: np.ndarray) -> np.ndarray:
         output[level.branch_splits] = below
         below = output[0::2] + output[1::2]
         by_state = level.credit @ output.reshape(len(state), -1, rows)
-        attributions += np.eye(features)[:, level.feature] @ np.einsum("nsr,nsr->nr", by_state, state)
+        by_split = np.einsum("nsr,nsr->nr", by_state, state)
+        attributions += np.eye(features)[:, level.feature] @ by_split
     return attributions

@@ -1,4 +1,4 @@
-"""The two things that are predicted, the laps they are learnt from and the models in the running."""
+"""What is predicted, from which laps, and which models are in the running."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass

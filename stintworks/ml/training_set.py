@@ -53,10 +53,10 @@ class TrainingSet:
 def as_numbers(features: Sequence[str], compounds: Sequence[str]) -> list[Column]:
     """The named features of a lap as doubles, with 0 for a missing value.
 
-    ``compound_encoded`` is the place of the lap's compound in ``compounds``. One that training never
-    saw is treated as unknown, and failing that gets the next free code.
+    ``compound_encoded`` is the place of the lap's compound in ``compounds``. One that training
+    never saw is treated as unknown, and failing that gets the next free code.
     """
-    fallback = compounds.index(UNKNOWN_COMPOUND) if UNKNOWN_COMPOUND in compounds else len(compounds)
+    fallback = [*compounds, UNKNOWN_COMPOUND].index(UNKNOWN_COMPOUND)
     place = F.array_position(F.lit(list(compounds)).cast("array<string>"), F.col("compound"))
     code = F.coalesce(F.nullif(place, F.lit(0)) - 1, F.lit(fallback))
     values = {name: code if name == "compound_encoded" else F.col(name) for name in features}

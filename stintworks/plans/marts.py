@@ -155,7 +155,7 @@ def tire_degradation(laps: DataFrame, lap_telemetry: DataFrame) -> DataFrame:
 def ml_features(
     laps: DataFrame, weather: DataFrame, stops: DataFrame, lap_telemetry: DataFrame
 ) -> DataFrame:
-    """One row per lap with everything that the models learn from, and the label ``pitted_this_lap``.
+    """One row per lap with all that the models learn from, and the label ``pitted_this_lap``.
 
     No lap is filtered out: pit laps are never representative, so that would leave no positives.
     Every joined side has one row per key, so no lap is multiplied either.

@@ -70,21 +70,21 @@ def paired_stops(laps: DataFrame, safety_car_codes: str = SAFETY_CAR_CODES) -> D
 
 def plausible_stops(pairs: DataFrame, rule: DurationRule = DurationRule()) -> DataFrame:
     """The paired stops whose duration is plausible for their race."""
-    return _judged(pairs, rule).where("in_bounds").select(*pairs.columns)
+    return _against_bounds(pairs, rule).where("in_bounds").select(*pairs.columns)
 
 
 def duration_audit(pairs: DataFrame, rule: DurationRule = DurationRule()) -> DataFrame:
     """Per race: the quartiles and bounds of the rule, and how many stops it keeps and drops."""
     paired = F.col("observations").alias("paired_stops")
     return (
-        _judged(pairs, rule)
+        _against_bounds(pairs, rule)
         .groupBy(*SESSION, paired, "q1", "q3", "lower_bound", "upper_bound")
         .agg(F.sum(F.when(F.col("in_bounds"), F.col(COPIES)).otherwise(0)).alias("kept_stops"))
         .withColumn("dropped_stops", F.col("paired_stops") - F.col("kept_stops"))
     )
 
 
-def _judged(pairs: DataFrame, rule: DurationRule) -> DataFrame:
+def _against_bounds(pairs: DataFrame, rule: DurationRule) -> DataFrame:
     bounds = iqr_bounds(
         pairs,
         DURATION,

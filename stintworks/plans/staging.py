@@ -1,4 +1,4 @@
-"""Staging models: the raw rows, repeats included, under names that carry their units, with a key."""
+"""Staging models: the raw rows, repeats included, with a key and names that carry units."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

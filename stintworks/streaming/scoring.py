@@ -55,15 +55,14 @@ def rejects(messages: DataFrame, store: DataFrame) -> DataFrame:
 
     Empty messages and warm-up laps are skipped on purpose, so they aren't rejects.
     """
-    due = inspect_messages(messages.where(F.length("body") > 0)).where(
-        F.col("lap_number").isNull() | ~_is_warm_up()
-    )
+    no_lap = F.col("lap_number").isNull()
+    due = inspect_messages(messages.where(F.length("body") > 0)).where(no_lap | ~_is_warm_up())
     # Messages without a lap number match nothing anyway. Left with equal null keys, a flood of
     # them would all be shuffled to one task.
-    session = F.when(F.col("lap_number").isNull(), F.col("message_id")).otherwise(F.col("session_key"))
+    session = F.when(no_lap, F.col("message_id")).otherwise(F.col("session_key"))
     reason = (
         F.when(~F.col("is_object"), "malformed")
-        .when(F.col("lap_number").isNull(), "no_lap_number")
+        .when(no_lap, "no_lap_number")
         .otherwise("no_features")
     )
     return (

@@ -18,7 +18,7 @@ _PARTITION_BITS = 16
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A Parquet file or folder of messages. ``batch_bytes`` bounds a micro-batch during catch-up."""
+    """A Parquet file or folder of messages. ``batch_bytes`` bounds each micro-batch."""
 
     path: str
     batch_bytes: int = 64 * 2**30
@@ -88,4 +88,5 @@ def kafka_records(messages: DataFrame) -> DataFrame:
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Messages from the columns that Spark's Kafka source reads."""
     message_id = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
-    return records.select(message_id.alias("message_id"), F.col("value").cast("string").alias("body"))
+    body = F.col("value").cast("string")
+    return records.select(message_id.alias("message_id"), body.alias("body"))

@@ -82,7 +82,10 @@ def payloads(session_key=7, driver_number=1, first_id=1, **feeds):
 def exports_of(spark, **tables):
     """All exports as DataFrames: empty unless given, with the race on the schedule."""
     tables = _scheduled(tables)
-    return {name: literal_table(spark, tables.get(name, []), s) for name, s in EXPORT_SCHEMAS.items()}
+    return {
+        name: literal_table(spark, tables.get(name, []), schema)
+        for name, schema in EXPORT_SCHEMAS.items()
+    }
 
 
 def models_from(spark, **tables):

@@ -49,9 +49,10 @@ def test_the_archive_is_accepted_as_csv(spark, tiny, tmp_path, archive_headers):
     for table, headers in ARCHIVE_HEADERS.items():
         rows = read_rows(tiny, table)
         columns = list(reversed(rows[0]))
+        header = [headers.get(column, column) for column in columns] if archive_headers else columns
         with (tmp_path / f"{table}.csv").open("w", newline="", encoding="utf-8") as file:
             lines = csv.writer(file, quoting=csv.QUOTE_ALL)
-            lines.writerow(["extra", *(headers.get(c, c) if archive_headers else c for c in columns)])
+            lines.writerow(["extra", *header])
             lines.writerows(["x", *(row[column] for column in columns)] for row in rows)
     from_csv = ingestion.ingest_history_results(spark, str(tmp_path))
     assert_matches_sql(from_csv, "ingest_history_results", tiny)

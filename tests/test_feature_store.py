@@ -19,7 +19,7 @@ def test_the_last_report_of_a_lap_wins_even_without_a_start(spark):
     landed = payloads(laps=laps({1: 0, 2: 90, 3: 180, 5: 360}))
     landed += payloads(first_id=2, laps=laps({3: None}))
     bounds, _ = parsed(spark, landed)
-    known = bounds.selectExpr("*", "start_time IS NOT NULL AS starts", "end_time IS NOT NULL AS ends")
+    known = bounds.selectExpr("*", "isnotnull(start_time) AS starts", "isnotnull(end_time) AS ends")
     assert values(known, "lap_number", "starts", "ends", "laps_remaining") == [
         (1, True, True, 4),
         (2, True, False, 3),

@@ -42,7 +42,8 @@ def test_whole_number_accepts_only_plain_positions(spark):
 
 def test_durations_become_seconds(spark):
     expected = {timedelta(days=1, seconds=91.234): 86491.234, None: None}
-    assert applied(spark, numeric.interval_to_seconds, "interval day to second", expected) == expected
+    seconds = applied(spark, numeric.interval_to_seconds, "interval day to second", expected)
+    assert seconds == expected
 
 
 def test_ratios_survive_a_zero_divisor(spark):
@@ -94,7 +95,9 @@ def test_only_a_whole_array_of_objects_is_parsed(spark):
 def test_only_a_whole_object_is_parsed(spark):
     # Made-up bodies, most of them broken on purpose.
     expected = {"{}": True, ' {"other": [1]} ': True, '{"count": "x"}': True}
-    expected |= dict.fromkeys([None, "", "ping", "[{}]", "{}{}", "{},{}", "{}]", '{"a":', "5"], False)
+    expected |= dict.fromkeys(
+        [None, "", "ping", "[{}]", "{}{}", "{},{}", "{}]", '{"a":', "5"], False
+    )
 
     def valid(text):
         return strict_json.parse_object(text, FIELDS).isNotNull()
@@ -103,14 +106,15 @@ def test_only_a_whole_object_is_parsed(spark):
 
 
 def test_a_field_of_the_wrong_type_is_null_and_harms_no_other(spark):
-    good = {"count": 3, "speed": 7, "name": "SOFT", "flag": True, "date": "2026-03-08T08:00:00+02:00"}
+    date = "2026-03-08T08:00:00+02:00"
+    good = {"count": 3, "speed": 7, "name": "SOFT", "flag": True, "date": date}
     typed = {**good, "speed": 7.0, "date": datetime(2026, 3, 8, 6, tzinfo=timezone.utc)}
     wrong = {
         "count": ["3", 3.0, 2**31, [3], {"n": 3}, True],
         "speed": ["7", "NaN", "+1 LAP", [7], False],
         "name": [5, True, ["SOFT"], {"a": 1}],
         "flag": ["true", 1],
-        "date": ["2026-03-08T06:00:00", "2026-03-08", "2026-13-08T06:00:00Z", "pending", 1772949600],
+        "date": ["2026-03-08T06:00:00", "2026-03-08", "2026-13-08T06:00:00Z", "soon", 1772949600],
     }
     cases = [(name, value) for name, bad in wrong.items() for value in [*bad, None]]
     bodies = frame(spark, "body string", [(json.dumps({**good, n: v}),) for n, v in cases])

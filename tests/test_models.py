@@ -92,9 +92,10 @@ def test_results_get_numeric_places_and_retirement_flags(spark):
 def test_race_performance_and_a_result_without_laps(spark):
     laps = [lap(2), lap(2), lap(3, lap_time=92.0), *stop(4, 22)]
     laps += stop(8, 22, stint=2, compound="MEDIUM", onto="HARD")
-    models = models_from(spark, session_laps=laps, session_results=[result(), result(), result("2")])
-    columns = ["driver_code", "avg_rep_lap_seconds", "total_laps", "pit_stop_count", "compound_sequence"]
-    assert values(models.driver_race_performance, *columns) == [
+    results = [result(), result(), result("2")]
+    models = models_from(spark, session_laps=laps, session_results=results)
+    columns = ["avg_rep_lap_seconds", "total_laps", "pit_stop_count", "compound_sequence"]
+    assert values(models.driver_race_performance, "driver_code", *columns) == [
         (None, None, None, 0, None),
         ("D1", 91, 6, 2, "SOFT -> MEDIUM"),
     ]
@@ -121,8 +122,8 @@ def test_the_three_braking_shares(spark):
     samples = [sample(2, brake=brake) for brake in (True, False, None, None)]
     samples += [sample(3, brake=False)]
     models = models_from(spark, session_laps=[lap(2), lap(3), lap(4)], telemetry_samples=samples)
-    summary = values(models.raw.telemetry_summary, "lap_number", "heavy_braking_pct", "drs_open_pct")
-    assert summary == [(2, 50, None), (3, 0, None)]
+    columns = ["lap_number", "heavy_braking_pct", "drs_open_pct"]
+    assert values(models.raw.telemetry_summary, *columns) == [(2, 50, None), (3, 0, None)]
     intensity = values(models.tire_degradation, "tyre_life", "braking_intensity")
     assert intensity == [(2, 0.25), (3, None), (4, None)]
     feature = values(models.ml_features, "lap_number", "heavy_braking_pct")
@@ -167,7 +168,8 @@ def test_dominance_and_margin(spark):
         result("2", classified_position="R", points=None, grid_position=1),
         result("2", classified_position="1", points=25.0, grid_position=1, race="Beta GP"),
     ]
-    seasons = models_from(spark, event_schedule=schedule, session_results=results).historical_champions
+    models = models_from(spark, event_schedule=schedule, session_results=results)
+    seasons = models.historical_champions
     assert values(seasons, "driver_code", "dominance_score", "poles_to_wins_ratio") == [
         ("D1", 0.5, None),
         ("D2", pytest.approx(0.290698, abs=1e-6), 0.5),
@@ -180,9 +182,13 @@ def test_braking_events_are_runs_of_braking_points(spark):
     trace = [(0, 300, True), (10, 250, False), (20, 240, False), (20, 200, True), (30, 120, True)]
     trace += [(40, 130, None), (50, None, True), (None, 1, True)]
     samples = [sample(distance=at, speed=speed, brake=brake) for at, speed, brake in trace] * 2
-    events = telemetry.braking_events(models_from(spark, telemetry_samples=samples).stg_telemetry_raw)
+    staged = models_from(spark, telemetry_samples=samples).stg_telemetry_raw
     columns = ["event_number", "start_distance_m", "point_count", "min_speed", "speed_span"]
-    assert values(events, *columns) == [(1, 0, 1, 300, 0), (2, 20, 2, 120, 120), (3, 50, 1, None, None)]
+    assert values(telemetry.braking_events(staged), *columns) == [
+        (1, 0, 1, 300, 0),
+        (2, 20, 2, 120, 120),
+        (3, 50, 1, None, None),
+    ]
 
 
 def test_laps_of_chosen_drivers(spark):
@@ -194,7 +200,8 @@ def test_laps_of_chosen_drivers(spark):
 
 def test_quality_checks_count_repeated_values_and_null_rows(spark):
     laps = [lap(2)] * 3 + [lap(2, "2", driver=None), lap(3, "2", driver=None)]
-    report = quality.quality_report(models_from(spark, session_laps=laps, session_results=[result()]))
+    models = models_from(spark, session_laps=laps, session_results=[result()])
+    report = quality.quality_report(models)
     assert values(report.where("NOT passed"), "model", "check_name", "failures") == [
         ("stg_lap_times", "not_null", 2),
         ("stg_lap_times", "unique", 1),

@@ -70,7 +70,7 @@ def test_asof_join_matches_brute_force(spark, chance, direction, bucket_width):
         return min(ranked)[-1] if ranked else None
 
     joined = join_as_of(spark, rows, readings, direction, bucket_width)
-    assert Counter(values(joined, "id", "value")) == Counter((n, expected(k, t)) for n, k, t in rows)
+    assert values(joined, "id", "value") == sorted((n, expected(key, at)) for n, key, at in rows)
 
 
 @pytest.mark.parametrize("direction", ["backward", "nearest"])
@@ -184,7 +184,9 @@ def test_a_small_lookup_is_broadcast(facts, names):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize(("operator", "extreme"), [(with_group_max, F.max), (with_group_min, F.min)])
+@pytest.mark.parametrize(
+    ("operator", "extreme"), [(with_group_max, F.max), (with_group_min, F.min)]
+)
 def test_group_extremes_equal_a_window(facts, operator, extreme):
     assert_same_rows(
         operator(facts, "x", "extreme", by=["key"], spread_by=["id"]),
@@ -208,7 +210,9 @@ def test_number_rows_equals_row_number(spark, facts):
         assert_same_rows(numbered, facts.withColumn("place", place))
 
 
-@pytest.mark.parametrize("operator", ["lookup", "extreme", "previous", "number", "asof", "interval"])
+@pytest.mark.parametrize(
+    "operator", ["lookup", "extreme", "previous", "number", "asof", "interval"]
+)
 def test_a_key_with_all_the_rows_is_still_spread_over_tasks(spark, no_broadcasts, names, operator):
     rows = spark.range(4000).withColumn("key", F.lit("hot"))
     place, by = F.col("id"), {"by": ["key"]}

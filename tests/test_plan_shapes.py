@@ -31,7 +31,8 @@ def names_in(expressions):
 @pytest.mark.parametrize("name", [name for names in LAYERS.values() for name in names])
 def test_models_stay_in_the_jvm_and_never_gather_a_session(spark, tiny, no_broadcasts, name):
     model = models_of(spark, tiny)[name]
-    assert not re.search("Cartesian|NestedLoop|Broadcast|Python|SinglePartition", physical_plan(model))
+    plan = physical_plan(model)
+    assert not re.search("Cartesian|NestedLoop|Broadcast|Python|SinglePartition", plan)
     for node in optimized_nodes(model):
         if node.nodeName() == "Window" and names_in(node.partitionSpec()) <= WIDE_KEYS:
             assert names_in(node.orderSpec()) == {"_bucket"}
@@ -57,7 +58,8 @@ def test_the_as_of_join_reads_its_readings_once(spark, tiny):
 
 
 def test_the_top_two_of_a_season_are_picked_before_the_shuffle(spark, tiny):
-    assert re.search("WindowGroupLimit.*Partial", physical_plan(reports.championship_margins(spark, tiny)))
+    plan = physical_plan(reports.championship_margins(spark, tiny))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_json_is_parsed_once(spark, tiny):

@@ -33,7 +33,8 @@ def store(replayed):
 
 @pytest.fixture(scope="module")
 def models(spark, replayed):
-    return [Predictor.load(spark, replayed[0].path("models", task.name), task) for task in (PIT, LAP)]
+    workspace, _ = replayed
+    return [Predictor.load(spark, workspace.path("models", task.name), task) for task in (PIT, LAP)]
 
 
 @pytest.fixture
@@ -61,7 +62,8 @@ def test_restarts_neither_lose_nor_double_predictions(
     spark, tiny, tmp_path, store, models, run_with_stops
 ):
     predictions = run_with_stops(live.score_lap_stream)
-    in_one_batch = scoring.score(scoring.enrich(read_export(spark, tiny, "lap_messages"), store), *models)
+    all_messages = read_export(spark, tiny, "lap_messages")
+    in_one_batch = scoring.score(scoring.enrich(all_messages, store), *models)
     assert_same_rows(predictions, in_one_batch.select(*predictions.columns))
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/live/rejects"), "rejected_lap_events", tiny)
 
@@ -95,7 +97,7 @@ def test_every_message_is_skipped_rejected_or_enriched(spark, store):
     lap = known.first().asDict()
     # Made-up messages, most of them broken on purpose.
     bodies = [None, "", "ping", json.dumps([lap]), json.dumps({**lap, "lap_number": "3"})]
-    bodies += [json.dumps({**lap, **change}) for change in ({"lap_number": 2}, {"session_key": None})]
+    bodies += [json.dumps({**lap, "lap_number": 2}), json.dumps({**lap, "session_key": None})]
     bodies += [json.dumps(lap)] * 2
     arrived = frame(spark, "message_id long, body string", list(enumerate(bodies)))
     assert values(scoring.enrich(arrived, store), "message_id") == [7, 8]
@@ -115,7 +117,8 @@ def test_a_replay_accounts_for_every_message(spark, tiny, replayed):
                count(stint) FILTER (lap_number >= 3) AS scored, published - skipped - scored,
                count(DISTINCT driver_number) FILTER (lap_number >= 3 AND stint IS NOT NULL)
         FROM ({statement("publish_lap_events")})
-        LEFT JOIN ({statement("build_feature_store")}) USING (session_key, driver_number, lap_number)
+        LEFT JOIN ({statement("build_feature_store")})
+            USING (session_key, driver_number, lap_number)
         GROUP BY session_key ORDER BY session_key NULLS FIRST
         """,
         tiny,
@@ -126,8 +129,8 @@ def test_a_replay_accounts_for_every_message(spark, tiny, replayed):
 
 
 def test_published_messages_have_twelve_fields_and_ids_in_running_order(replayed):
-    sent = {}
-    for _, number, body in values(replayed[0].read("live", "topic"), "message_id", "sequence_number", "body"):
+    topic, sent = replayed[0].read("live", "topic"), {}
+    for _, number, body in values(topic, "message_id", "sequence_number", "body"):
         message = json.loads(body)
         assert list(message) == messages.MESSAGE.names
         sent[message["session_key"]] = sent.get(message["session_key"], 0) + 1

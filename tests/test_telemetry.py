@@ -25,7 +25,8 @@ def test_speed_quartiles_are_within_their_rank_error(spark, small):
         assert count == len(speeds)
         for share, estimate in zip((0.25, 0.5, 0.75), quartiles, strict=True):
             assert (speeds == estimate).any()
-            assert (speeds < estimate).mean() - 0.005 <= share <= (speeds <= estimate).mean() + 0.005
+            assert (speeds < estimate).mean() <= share + 0.005
+            assert (speeds <= estimate).mean() >= share - 0.005
 
 
 def test_coverage_estimates_are_close_and_ignore_order_and_repeats(spark):
@@ -53,25 +54,26 @@ def test_corners_are_found_where_the_field_slows_hard(spark):
 
     def lap_samples(number, slower_by):
         for distance in range(25, 5000, 50):
-            dip = sum(depth * max(0, 1 - abs(distance - apex) / 300) for apex, depth in dips.items())
+            dip = sum(depth * max(0, 1 - abs(distance - at) / 300) for at, depth in dips.items())
             x, y = (radius * f(distance / radius) for f in (math.cos, math.sin))
             yield sample(number, distance=distance, speed=300 - dip - slower_by, x=x, y=y)
 
     odd = [sample(2, distance=2000, speed=0)] * 200 + [sample(2, distance=1025), sample(2, speed=9)]
     samples = [*lap_samples(2, 0), *lap_samples(3, 10), *odd]
     staged = models_from(spark, telemetry_samples=samples).stg_telemetry_raw
-    assert values(corners.track_corners(staged), "corner_number", "apex_distance_m", "lateral_g") == [
+    found = corners.track_corners(staged)
+    assert values(found, "corner_number", "apex_distance_m", "lateral_g") == [
         (1, 1025, pytest.approx((95 / 3.6) ** 2 / radius / corners.GRAVITY)),
         (2, 3525, pytest.approx((175 / 3.6) ** 2 / radius / corners.GRAVITY)),
     ]
-    features = values(corners.corner_features(staged), "lap_number", "corner_number", "min_speed_kmh")
-    assert features == [(2, 1, 100), (2, 2, 180), (3, 1, 90), (3, 2, 170)]
+    minima = values(corners.corner_features(staged), "lap_number", "corner_number", "min_speed_kmh")
+    assert minima == [(2, 1, 100), (2, 2, 180), (3, 1, 90), (3, 2, 170)]
 
 
 def test_corner_minima_match_brute_force(spark, tiny):
     speeds = defaultdict(list)
-    samples = stg_telemetry_raw(spark, tiny).dropna(subset=["driver_code", "lap_number", "distance_m"])
-    samples = samples.where("speed_kmh > 0").collect()
+    samples = stg_telemetry_raw(spark, tiny).where("speed_kmh > 0")
+    samples = samples.dropna(subset=["driver_code", "lap_number", "distance_m"]).collect()
     for corner in reports.track_corners(spark, tiny).collect():
         for row in samples:
             in_zone = -225 <= row.distance_m - corner.apex_distance_m < 225
@@ -89,7 +91,10 @@ def test_an_upgrade_is_a_gain_on_the_field_between_consecutive_events(spark):
         "Alpha GP": {"A": 79.2, "B": 80, "C": 80.4},
         "Beta GP": {"A": 59.4, "B": 60, "C": 60.3},
     }
-    schedule = [{"event_name": race, "year": 2024, "event_number": n} for n, race in enumerate(bests)]
+    schedule = [
+        {"event_name": race, "year": 2024, "event_number": number}
+        for number, race in enumerate(bests, start=1)
+    ]
     laps = [
         lap(2, team, race=race, team=team, lap_time=time, session_type=session_type)
         for (race, times), session_type in zip(bests.items(), "QQR", strict=True)

@@ -21,7 +21,7 @@ from stintworks.sources.workspace import Workspace
 from tests.support import assert_same_rows, frame, values
 from tests.test_shapley import brute_force
 
-MODELS = {f"{task.name}_{family}": (task, family) for task in (PIT, LAP) for family in task.families}
+MODELS = {f"{task.name}_{name}": (task, name) for task in (PIT, LAP) for name in task.families}
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,8 @@ def least_squares(train_rows, rows):
 
 def test_the_linear_model_is_the_least_squares_solution(backtests):
     backtest = backtests["lap_linear"]
-    expected = least_squares(by_lap(backtest.training_set.train), by_lap(backtest.training_set.test))
+    training_set = backtest.training_set
+    expected = least_squares(by_lap(training_set.train), by_lap(training_set.test))
     np.testing.assert_allclose(by_lap(backtest.scores())[LAP.output], expected, rtol=1e-10)
 
 
