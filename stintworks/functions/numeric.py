@@ -28,7 +28,8 @@ def millis_to_seconds(millis: Column) -> Column:
 
 def seconds_to_millis(seconds: Column) -> Column:
     """Seconds as whole milliseconds, on which equal distances compare as equal."""
-    return F.round(seconds * 1000).try_cast("long")
+    # The cast cuts towards zero. Spark's round() would take each value through a decimal.
+    return (seconds * 1000 + F.signum(seconds) / 2).try_cast("long")
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

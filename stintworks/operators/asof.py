@@ -23,15 +23,16 @@ class Readings:
 
 
 class _Look(NamedTuple):
-    """A direction in time: the reading that stands for a stretch, and the order to scan in."""
+    """A direction in time: the aggregate that picks the closest of several readings there, and the
+    window function that fetches a neighbouring row from there."""
 
     name: str
     closest: Callable[[str], Column]
-    scan: Callable[[str], Column]
+    neighbour: str
 
 
-_BACK = _Look("back", F.max, F.asc)
-_AHEAD = _Look("ahead", F.min, F.desc)
+_BACK = _Look("back", F.max, "lag")
+_AHEAD = _Look("ahead", F.min, "lead")
 _LOOKS = {"backward": [_BACK], "nearest": [_BACK, _AHEAD]}
 
 
@@ -88,22 +89,14 @@ def _fill_gaps(
     """Give each instant its closest reading: from its own bucket, else carried in from another."""
     bucket = ["_bucket", *by]
     instants = instants.withColumn("_bucket", F.floor(F.col("_at") / bucket_width))
+    all_buckets = Window.partitionBy(*by).orderBy("_bucket")
+    own_bucket = Window.partitionBy(*bucket).orderBy("_at")
     summaries, carried, filled = [], [], {}
     for name, look in tracks.items():
-        other_buckets = (
-            Window.partitionBy(*by)
-            .orderBy(look.scan("_bucket"))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        own_bucket = (
-            Window.partitionBy(*bucket)
-            .orderBy(look.scan("_at"))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        last_seen = F.last(name, ignorenulls=True)
+        neighbour = F.expr(f"{look.neighbour}({name}) IGNORE NULLS")
         summaries.append(look.closest(name).alias(name))
-        carried.append(last_seen.over(other_buckets).alias(f"{name}_carried"))
-        filled[name] = F.coalesce(last_seen.over(own_bucket), f"{name}_carried")
+        carried.append(neighbour.over(all_buckets).alias(f"{name}_carried"))
+        filled[name] = F.coalesce(name, neighbour.over(own_bucket), f"{name}_carried")
     carry = instants.groupBy(*bucket).agg(*summaries).select(*bucket, *carried)
     # Every bucket matches. An inner join would add null filters to only one of the two branches,
     # and Spark would then compute the instants twice instead of sharing their shuffle.
