@@ -33,6 +33,7 @@ _OPTIONS = {
     "resume": {"action": "store_true", "help": "skip seasons that are already finished"},
     "drivers": {"nargs": "+", "metavar": "CODE", "help": "only these drivers"},
     "pit_only": {"action": argparse.BooleanOptionalAction, "help": "only pit-entry laps"},
+    "qualifying_only": {"action": "store_true", "help": "never fall back on race laps"},
     "trial_budget": {"type": int, "metavar": "N", "help": "how many settings to try"},
     "min_laps": {"type": int, "metavar": "N", "help": "leave out cars with fewer laps"},
     "topic": {"type": parse_topic, "help": "a folder, or kafka://host:port/name"},

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.jobs.models import models_of
 from stintworks.plans import analysis, corners, marts, pit_stops, telemetry, upgrades
-from stintworks.plans.calendar import SEASONS, championship_events
+from stintworks.plans.calendar import QUALIFYING, SEASONS, championship_events, of_seasons
 from stintworks.sources.exports import Exports
 
 
@@ -104,12 +104,20 @@ def corner_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def qualifying_upgrade_detection(
-    spark: SparkSession, source_dir: str, seasons: Sequence[int] = SEASONS
+    spark: SparkSession,
+    source_dir: str,
+    seasons: Sequence[int] = SEASONS,
+    qualifying_only: bool = False,
 ) -> DataFrame:
-    """Flag the events at which a team's single-lap pace stepped up against the field."""
+    """Flag the events at which a team's single-lap pace stepped up against the field.
+
+    Race laps stand in for a missing qualifying session, unless ``qualifying_only`` is set.
+    """
     exports = Exports(spark, source_dir)
-    events = championship_events(exports["event_schedule"], seasons)
-    return upgrades.upgrade_signals(exports["session_laps"], events)
+    laps = exports["session_laps"]
+    if qualifying_only:
+        laps = of_seasons(laps, seasons, QUALIFYING)
+    return upgrades.upgrade_signals(laps, championship_events(exports["event_schedule"], seasons))
 
 
 def _reduce_telemetry(

@@ -33,6 +33,12 @@ class Warehouse:
         self.workspace = workspace
         self.views = Models({name: workspace.read("raw", name) for name in RAW_SCHEMAS})
 
+    @staticmethod
+    def is_built(workspace: Workspace) -> bool:
+        """Whether all raw tables and marts have been written to the end."""
+        stored = {"raw": RAW_SCHEMAS, STORED_LAYER: LAYERS[STORED_LAYER]}
+        return all(workspace.has(layer, name) for layer in stored for name in stored[layer])
+
     def read(self, layer: str, name: str) -> DataFrame:
         """A raw table or a model, by layer and name."""
         if name not in {"raw": RAW_SCHEMAS, **LAYERS}.get(layer, ()):
@@ -98,8 +104,15 @@ def build_warehouse(
 def quality_report(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the fifteen uniqueness and not-null checks on the models of the given exports."""
-    return check_models(models_of(spark, source_dir), Workspace(spark, output_dir))[0]
+    """Run the fifteen uniqueness and not-null checks and log whether all of them passed.
+
+    They run on the warehouse in ``output_dir``, or without one on the models of the exports.
+    """
+    workspace = Workspace(spark, output_dir)
+    built = Warehouse.is_built(workspace)
+    models = Warehouse(workspace).publish() if built else models_of(spark, source_dir)
+    report, _ = check_models(models, workspace)
+    return report
 
 
 def check_models(models: Mapping[str, DataFrame], workspace: Workspace) -> tuple[DataFrame, bool]:

@@ -1,6 +1,7 @@
 """Fit candidates with MLlib. The rows stay on the executors throughout."""
 
 import math
+from contextlib import nullcontext
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -23,7 +24,7 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 class Fitter:
-    """Some rows of a training set, cached for repeated fits while the ``with`` block lasts."""
+    """Some rows of a training set to fit on. A ``with`` block lays them out and caches them."""
 
     def __init__(self, training_set: TrainingSet, rows: DataFrame):
         self.task = task = training_set.task
@@ -39,14 +40,15 @@ class Fitter:
         self.class_sizes = (profile.rows - profile.positives, profile.positives)
         # A constant feature teaches nothing, and would make the least-squares equations singular.
         self.inputs = tuple(name for name in task.features if profile[name]) or task.features
-        # Trees draw their samples partition by partition, so a fixed layout makes fits repeatable,
-        # also when a lost partition has to be rebuilt.
-        partitions = _partitions(self.size)
-        self.rows = rows.repartition(partitions, "lap_id").sortWithinPartitions("lap_id")
+        self.rows = rows
 
     def __enter__(self) -> "Fitter":
         enable_checkpoints(self.rows.sparkSession)
-        self.rows.persist().count()
+        # Trees draw their samples partition by partition, so a fixed layout makes fits repeatable,
+        # also when a lost partition has to be rebuilt.
+        dealt = self.rows.repartition(_partitions(self.size), "lap_id")
+        self.rows = dealt.sortWithinPartitions("lap_id").persist()
+        self.rows.count()
         return self
 
     def __exit__(self, *error) -> None:
@@ -110,8 +112,9 @@ class Fitter:
 
 
 def fit(training_set: TrainingSet, rows: DataFrame, candidate: Candidate) -> Predictor:
-    """Fit one candidate on the given rows of a training set."""
-    with Fitter(training_set, rows) as fitter:
+    """Fit one candidate. A linear model has one optimum, so it takes the rows as they lie."""
+    fitter = Fitter(training_set, rows)
+    with fitter if candidate.has_trees else nullcontext():
         return fitter.fit(candidate)
 
 

@@ -30,7 +30,7 @@ def load_by_name(rows: DataFrame, schema: StructType, path: str) -> DataFrame:
 
 
 def upsert(
-    changes: DataFrame, path: str, *, key: Sequence[str], bucket_by: str, buckets: int, version: int
+    changes: DataFrame, path: str, *, key: Sequence[str], bucket_by: str, buckets: int, version: str
 ) -> None:
     """Insert or replace rows by ``key``, rewriting only the buckets that ``changes`` falls in.
 
@@ -49,7 +49,7 @@ def upsert(
                 stored = spark.read.schema(changes.schema).parquet(path)
                 kept = stored.where(F.col(BUCKET).isin(touched)).join(changes, list(key), "anti")
                 merged = changes.unionByName(kept)
-            replace_table(merged.withColumn("_version", F.lit(version).cast("long")), journal)
+            replace_table(merged.withColumn("_version", F.lit(version)), journal)
     finally:
         changes.unpersist()
     (
@@ -61,8 +61,8 @@ def upsert(
     )
 
 
-def _journal_holds(spark: SparkSession, journal: str, version: int) -> bool:
+def _journal_holds(spark: SparkSession, journal: str, version: str) -> bool:
     if not is_finished(spark, journal):
         return False
-    entries = spark.read.schema("_version long").parquet(journal)
+    entries = spark.read.schema("_version string").parquet(journal)
     return not entries.where(F.col("_version") == version).isEmpty()

@@ -40,8 +40,16 @@ class Upsert:
 
     def writer(self, path: str) -> DataStreamWriter:
         def merge(changes: DataFrame, batch_id: int) -> None:
-            layout = {"key": self.key, "bucket_by": self.bucket_by, "buckets": self.buckets}
-            upsert(changes, path, version=batch_id, **layout)
+            # A stream's id lasts as long as its checkpoint, whereas every stream has a batch 0.
+            stream_id = changes.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            upsert(
+                changes,
+                path,
+                key=self.key,
+                bucket_by=self.bucket_by,
+                buckets=self.buckets,
+                version=f"{stream_id}/{batch_id}",
+            )
 
         return self.rows.writeStream.outputMode("update").foreachBatch(merge)
 

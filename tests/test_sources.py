@@ -105,7 +105,7 @@ def test_upsert_recovers_the_rows_of_a_partition_lost_in_mid_swap(spark, tmp_pat
     def upsert(version, rows):
         changes = frame(spark, "session int, car int, lap int", rows)
         layout = {"key": ["session", "car"], "bucket_by": "session", "buckets": 1}
-        tables.upsert(changes, str(path), version=version, **layout)
+        tables.upsert(changes, str(path), version=str(version), **layout)
         return values(spark.read.parquet(str(path)), "car", "lap")
 
     assert upsert(0, [(7, 1, 3), (7, 2, 3)]) == [(1, 3), (2, 3)]

@@ -3,12 +3,13 @@
 import json
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from stintworks.jobs import live
-from stintworks.jobs.sql import statement
 from stintworks.ml.predictor import Predictor
 from stintworks.ml.tasks import LAP, PIT
 from stintworks.sources.exports import read_export
@@ -16,7 +17,7 @@ from stintworks.sources.workspace import Workspace
 from stintworks.streaming import messages, scoring
 from stintworks.streaming.topics import FolderTopic, kafka_messages, kafka_records
 from tests.racing_data import read_rows, write_export
-from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql, values
+from tests.support import assert_matches_sql, assert_same_rows, frame, values
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +77,34 @@ def test_restarts_and_late_messages_leave_the_board_right(tiny, run_with_stops):
     assert_matches_sql(run_with_stops(live.live_driver_board), "live_driver_board", tiny)
 
 
+def test_a_stream_with_a_new_checkpoint_brings_the_board_up_to_date(spark, tiny, store, tmp_path):
+    Workspace(spark, str(tmp_path)).write("live", "feature_store", store)
+    early = tmp_path / "early.parquet"
+    write_export(early, "lap_messages", read_rows(tiny, "lap_messages")[:40])
+    live.live_driver_board(spark, tiny, str(tmp_path), FolderTopic(str(early)))
+    shutil.rmtree(tmp_path / "checkpoints")
+    board = live.live_driver_board(spark, tiny, str(tmp_path))
+    assert_matches_sql(board, "live_driver_board", tiny)
+
+
+def test_a_following_stream_takes_new_files_until_it_is_stopped(spark, tiny, tmp_path):
+    arriving, topic = read_rows(tiny, "lap_messages"), FolderTopic(str(tmp_path / "topic"))
+    write_export(tmp_path / "topic" / "0.parquet", "lap_messages", arriving[:50])
+    write_export(tmp_path / "1.parquet", "lap_messages", arriving[50:])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(live.decode_lap_stream, spark, tiny, str(tmp_path), topic, True)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "1.parquet").rename(tmp_path / "topic" / "1.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), "decode_lap_stream", tiny)
+
+
 def test_a_probability_at_the_threshold_is_a_call_to_pit(store, models):
     enriched = store.withColumns({"message_id": F.lit(1), "lap_duration": F.lit(90.0)})
     highest = max(values(scoring.score(enriched, *models), "pit_probability"))
@@ -111,20 +140,9 @@ def test_every_message_is_skipped_rejected_or_enriched(spark, store):
 
 def test_a_replay_accounts_for_every_message(spark, tiny, replayed):
     workspace, account = replayed
-    expected = run_sql(
-        f"""
-        SELECT session_key, count(*) AS published, count(*) FILTER (lap_number < 3) AS skipped,
-               count(stint) FILTER (lap_number >= 3) AS scored, published - skipped - scored,
-               count(DISTINCT driver_number) FILTER (lap_number >= 3 AND stint IS NOT NULL)
-        FROM ({statement("publish_lap_events")})
-        LEFT JOIN ({statement("build_feature_store")})
-            USING (session_key, driver_number, lap_number)
-        GROUP BY session_key ORDER BY session_key NULLS FIRST
-        """,
-        tiny,
-    )
-    columns = ["session_key", "published", "warmup_skipped", "scored", "rejected", "drivers_scored"]
-    assert values(account, *columns) == [tuple(row.values()) for row in expected.to_pylist()]
+    assert_matches_sql(account.drop("pit_calls"), "message_accounts", tiny)
+    calls = spark.read.parquet(workspace.path("live", "predictions")).where("pit_recommendation")
+    assert sum(values(account, "pit_calls")) == calls.count()
     assert_same_rows(live.replay_sessions(spark, tiny, workspace.root), account)
 
 
