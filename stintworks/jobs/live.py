@@ -2,7 +2,8 @@
 
 The streaming jobs keep their checkpoints in ``output_dir``, so calling one again with the same
 folder carries on where it stopped. They read the ``lap_messages`` export unless given a ``topic``,
-and return once they have caught up unless told to ``follow`` it.
+and return once they have caught up unless told to ``follow`` it. Naming the ``sessions`` being run
+keeps each micro-batch from reading the rest of the feature store; other sessions then have none.
 """
 
 from collections.abc import Sequence
@@ -79,8 +80,7 @@ def publish_laps(
     spark: SparkSession, source_dir: str, topic: Topic, min_laps: int | None = None
 ) -> None:
     """Publish the fetched laps in running order, optionally only of cars that ran ``min_laps``."""
-    events = materialize(messages.lap_events(_payloads(spark, source_dir)), "lap_events")
-    events = messages.in_running_order(events)
+    events = _events_in_order(spark, source_dir)
     if min_laps is not None:
         events = messages.without_early_retirements(events, min_laps)
     topic.publish(messages.encode(events))
@@ -99,8 +99,7 @@ def drop_early_retirements(
     spark: SparkSession, source_dir: str, min_laps: int = messages.MIN_CAR_LAPS
 ) -> DataFrame:
     """List the laps that are left to publish once cars that retired early are taken out."""
-    events = materialize(messages.lap_events(_payloads(spark, source_dir)), "lap_events")
-    kept = messages.without_early_retirements(messages.in_running_order(events), min_laps)
+    kept = messages.without_early_retirements(_events_in_order(spark, source_dir), min_laps)
     return kept.select("sequence_number", *LIVE_LAP, "lap_duration", "date_start", "car_laps")
 
 
@@ -122,10 +121,12 @@ def enrich_lap_stream(
     output_dir: str | None = None,
     topic: Topic | None = None,
     follow: bool = False,
+    sessions: Sequence[int] | None = None,
 ) -> DataFrame:
     """Append each message past the warm-up laps to ``live/enriched_laps``, with its features."""
     workspace = Workspace(spark, output_dir)
-    enriched = scoring.enrich(_subscribe(spark, source_dir, topic), _store(source_dir, workspace))
+    store = _store(source_dir, workspace, sessions)
+    enriched = scoring.enrich(_subscribe(spark, source_dir, topic), store)
     return run_streams(workspace, [Append("enriched_laps", enriched)], follow)[0]
 
 
@@ -135,10 +136,12 @@ def rejected_lap_events(
     output_dir: str | None = None,
     topic: Topic | None = None,
     follow: bool = False,
+    sessions: Sequence[int] | None = None,
 ) -> DataFrame:
     """Append the messages that can't be scored to ``live/rejects``, each with its reason."""
     workspace = Workspace(spark, output_dir)
-    rejects = scoring.rejects(_subscribe(spark, source_dir, topic), _store(source_dir, workspace))
+    store = _store(source_dir, workspace, sessions)
+    rejects = scoring.rejects(_subscribe(spark, source_dir, topic), store)
     return run_streams(workspace, [Append("rejects", rejects)], follow)[0]
 
 
@@ -148,11 +151,13 @@ def live_driver_board(
     output_dir: str | None = None,
     topic: Topic | None = None,
     follow: bool = False,
+    sessions: Sequence[int] | None = None,
     buckets: int = BOARD_BUCKETS,
 ) -> DataFrame:
     """Keep ``live/board`` at one current row per car as messages arrive."""
     workspace = Workspace(spark, output_dir)
-    enriched = scoring.enrich(_subscribe(spark, source_dir, topic), _store(source_dir, workspace))
+    store = _store(source_dir, workspace, sessions)
+    enriched = scoring.enrich(_subscribe(spark, source_dir, topic), store)
     board = Upsert("board", driver_board(enriched), LIVE_CAR, "session_key", buckets)
     return run_streams(workspace, [board], follow)[0]
 
@@ -168,8 +173,7 @@ def score_lap_stream(
     """Append both models' predictions to ``live/predictions``, and failures to ``live/rejects``.
 
     The models and the feature store are loaded from ``output_dir`` at the start; what is missing
-    there is built first. Naming the ``sessions`` being run keeps each batch from reading the rest
-    of the store. The table's ``advice`` and ``predicted_at`` are left out of the returned rows.
+    there is built first. The table's ``advice`` and ``predicted_at`` are left out of the result.
     """
     stream = _subscribe(spark, source_dir, topic)
     predictions, _ = _score(stream, source_dir, Workspace(spark, output_dir), follow, sessions)
@@ -206,14 +210,22 @@ def _laps_and_feeds(spark: SparkSession, source_dir: str, *feeds: str) -> list[D
     )
 
 
+def _events_in_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A range sort reads its input twice, so the parsed laps are written down first."""
+    events = materialize(messages.lap_events(_payloads(spark, source_dir)), "lap_events")
+    return messages.in_running_order(events)
+
+
 def _subscribe(spark: SparkSession, source_dir: str, topic: Topic | None) -> DataFrame:
     return (topic or FolderTopic(f"{source_dir}/lap_messages.parquet")).subscribe(spark)
 
 
-def _store(source_dir: str, workspace: Workspace) -> DataFrame:
+def _store(source_dir: str, workspace: Workspace, sessions: Sequence[int] | None) -> DataFrame:
     if workspace.has(LIVE_LAYER, "feature_store"):
-        return workspace.read(LIVE_LAYER, "feature_store")
-    return build_feature_store(workspace.spark, source_dir, workspace.root)
+        store = workspace.read(LIVE_LAYER, "feature_store")
+    else:
+        store = build_feature_store(workspace.spark, source_dir, workspace.root)
+    return store if sessions is None else store.where(F.col("session_key").isin(list(sessions)))
 
 
 def _saved_models(source_dir: str, workspace: Workspace) -> list[Predictor]:
@@ -239,10 +251,9 @@ def _score(
     follow: bool = False,
     sessions: Sequence[int] | None = None,
 ) -> list[DataFrame]:
-    preparations = [partial(prepare, source_dir, workspace) for prepare in (_store, _saved_models)]
-    store, models = run_together(workspace.spark, preparations)
-    if sessions is not None:
-        store = store.where(F.col("session_key").isin(list(sessions)))
+    load_store = partial(_store, source_dir, workspace, sessions)
+    load_models = partial(_saved_models, source_dir, workspace)
+    store, models = run_together(workspace.spark, [load_store, load_models])
     sinks = [
         Append("predictions", scoring.score(scoring.enrich(stream, store), *models)),
         Append("rejects", scoring.rejects(stream, store)),

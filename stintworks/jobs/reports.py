@@ -1,4 +1,4 @@
-"""Analyses of pace, strategy and telemetry. All are lazy plans that store nothing."""
+"""Analyses of pace, strategy and telemetry. They return their result and keep no table."""
 
 from collections.abc import Callable, Sequence
 
@@ -8,11 +8,12 @@ from stintworks.jobs.models import models_of
 from stintworks.plans import analysis, corners, marts, pit_stops, telemetry, upgrades
 from stintworks.plans.calendar import QUALIFYING, SEASONS, championship_events, of_seasons
 from stintworks.sources.exports import Exports
+from stintworks.sources.workspace import materialize
 
 
 def pit_duration_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show, race by race, which stop durations count as plausible and how many don't."""
-    return pit_stops.duration_audit(models_of(spark, source_dir).raw["paired_stops"])
+    return pit_stops.duration_audit(models_of(spark, source_dir).raw.paired_stops)
 
 
 def driver_pit_laps(
@@ -22,7 +23,7 @@ def driver_pit_laps(
     pit_only: bool = True,
 ) -> DataFrame:
     """List the laps on which the given drivers, or all of them, entered the pit lane."""
-    return analysis.driver_laps(models_of(spark, source_dir).raw["lap_times"], drivers, pit_only)
+    return analysis.driver_laps(models_of(spark, source_dir).raw.lap_times, drivers, pit_only)
 
 
 def proactive_pit_strategy(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,7 +44,9 @@ def fastest_lap(spark: SparkSession, source_dir: str) -> DataFrame:
 def fastest_lap_trace(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fetch all telemetry samples of each car's fastest lap."""
     models = models_of(spark, source_dir)
-    return telemetry.lap_traces(analysis.fastest_laps(models.stg_lap_times), models.lap_samples)
+    # Written down first: if it proves small, the telemetry is never shuffled.
+    fastest = materialize(analysis.fastest_laps(models.stg_lap_times), "fastest_laps")
+    return telemetry.lap_traces(fastest, models.lap_samples)
 
 
 def strict_pace_laps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,7 +78,7 @@ def championship_margins(spark: SparkSession, source_dir: str) -> DataFrame:
 def driver_style_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare how drivers use throttle, brakes and DRS over a season."""
     raw = models_of(spark, source_dir).raw
-    return telemetry.driver_style_summary(raw["telemetry_summary"], raw["lap_times"])
+    return telemetry.driver_style_summary(raw.telemetry_summary, raw.lap_times)
 
 
 def braking_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,7 +103,8 @@ def track_corners(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def corner_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure each lap's least speed in every high-load corner."""
-    return _reduce_telemetry(spark, source_dir, corners.corner_features, "driver_code")
+    mapped = materialize(track_corners(spark, source_dir), "corners")
+    return corners.corner_features(models_of(spark, source_dir).lap_samples, mapped)
 
 
 def qualifying_upgrade_detection(

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stintworks.operators.salts import Spread, salt
+
 # An interval over more buckets than this is matched with the buckets that hold points instead.
 SHORT_SPAN = 16
 
@@ -18,6 +20,7 @@ def interval_join(
     start: Column,
     end: Column,
     bucket_width: int,
+    spread_by: Spread = (),
 ) -> DataFrame:
     """One row per point and interval of the same key with ``start <= at < end``.
 
@@ -27,26 +30,32 @@ def interval_join(
     Both sides are cut into buckets of ``bucket_width`` and joined on key and bucket, so a point
     is compared only with the intervals near it. An open or very long interval goes only to
     buckets that hold a point, so a wild bound costs no more than the matches that it has.
+    Points that may crowd into one bucket are parted by their ``spread_by`` columns.
     """
 
     def bucket(name: str) -> Column:
         return F.floor(F.col(name) / bucket_width)
 
-    points = points.withColumn("_at", at).withColumn("_bucket", bucket("_at"))
+    cell = [*by, "_bucket", "_salt"]
+    points = points.withColumn("_at", at)
+    points = points.withColumns({"_bucket": bucket("_at"), "_salt": salt(spread_by)})
+    occupied = points.select(*cell).distinct().dropna()
     intervals = intervals.withColumns({"_start": start, "_end": end})
     is_open = F.col("_end").isNull()
     first, last = bucket("_start"), bucket("_end")
 
-    short = intervals.where((last - first).between(0, SHORT_SPAN)).withColumn(
-        "_bucket", F.explode(F.sequence(first, last))
+    short = (
+        intervals.where((last - first).between(0, SHORT_SPAN))
+        .withColumn("_bucket", F.explode(F.sequence(first, last)))
+        .join(occupied, [*by, "_bucket"])
     )
     long = (
         intervals.where(is_open | (last - first > SHORT_SPAN))
-        .join(points.select(*by, "_bucket").distinct(), list(by))
+        .join(occupied, list(by))
         .where((F.col("_bucket") >= first) & (is_open | (F.col("_bucket") <= last)))
     )
     return (
-        points.join(short.unionByName(long), [*by, "_bucket"])
+        points.join(short.unionByName(long), cell)
         .where((F.col("_at") >= F.col("_start")) & (is_open | (F.col("_at") < F.col("_end"))))
-        .drop("_at", "_bucket", "_start", "_end")
+        .drop("_at", "_bucket", "_salt", "_start", "_end")
     )

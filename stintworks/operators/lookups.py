@@ -5,16 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stintworks.operators.salts import Spread, salt
 from stintworks.operators.sizing import fits_broadcast
 
-# The most tasks that one key is spread over.
-SALTS = 4096
-
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str]
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, spread_by: Spread
 ) -> DataFrame:
-    """Join ``facts`` to a table with one row per key: inner, left, left_semi or left_anti.
+    """Join ``facts`` to a table with a row or two per key: inner, left, left_semi or left_anti.
 
     A lookup known to be small is broadcast. Otherwise each fact is salted by its ``spread_by``
     columns and a lookup row is copied to just those salts that its facts use, so a hot key is
@@ -25,20 +23,20 @@ def lookup_join(
         return facts.join(F.broadcast(lookup), list(on), how)
     if not spread_by:
         return facts.join(lookup, list(on), how)
-    salted = facts.withColumn("_salt", _salt(spread_by))
+    salted = facts.withColumn("_salt", salt(spread_by))
     copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def with_group_max(
-    rows: DataFrame, column: str, name: str, *, by: Sequence[str], spread_by: Sequence[str]
+    rows: DataFrame, column: str, name: str, *, by: Sequence[str], spread_by: Spread
 ) -> DataFrame:
     """Add each group's greatest ``column`` to its rows as ``name``. Null keys group together."""
     return _with_extreme(rows, F.max, column, name, by, spread_by)
 
 
 def with_group_min(
-    rows: DataFrame, column: str, name: str, *, by: Sequence[str], spread_by: Sequence[str]
+    rows: DataFrame, column: str, name: str, *, by: Sequence[str], spread_by: Spread
 ) -> DataFrame:
     """Add each group's least ``column`` to its rows as ``name``. Null keys group together."""
     return _with_extreme(rows, F.min, column, name, by, spread_by)
@@ -50,15 +48,10 @@ def _with_extreme(
     column: str,
     name: str,
     by: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Spread,
 ) -> DataFrame:
     """The window runs over one partial result per salt instead of over the group's rows."""
-    salted = rows.withColumns({"_group": F.struct(*by), "_salt": _salt(spread_by)})
+    salted = rows.withColumns({"_group": F.struct(*by), "_salt": salt(spread_by)})
     partial = salted.groupBy("_group", "_salt").agg(extreme(column).alias(name))
     overall = partial.withColumn(name, extreme(name).over(Window.partitionBy("_group")))
     return salted.join(overall, ["_group", "_salt"], "left").drop("_group", "_salt")
-
-
-def _salt(columns: Sequence[str]) -> Column:
-    """A hash rather than a random number, so that a retried task deals its rows the same way."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.operators.lookups import lookup_join
+from stintworks.operators.salts import Spread
 from stintworks.operators.unions import union_all
 from stintworks.plans.grain import SESSION
 
@@ -33,7 +34,7 @@ def of_seasons(export: DataFrame, seasons: Sequence[int], session_type: str = RA
     return export.where((F.col("session_type") == session_type) & F.col("year").isin(*seasons))
 
 
-def on_calendar(rows: DataFrame, calendar: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+def on_calendar(rows: DataFrame, calendar: DataFrame, spread_by: Spread) -> DataFrame:
     """The rows whose year and race, compared exactly, are on the calendar."""
     return lookup_join(rows, calendar, SESSION, "left_semi", spread_by=spread_by).select(
         *rows.columns

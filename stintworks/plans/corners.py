@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintworks.functions.numeric import safe_ratio
+from stintworks.operators.lookups import lookup_join
+from stintworks.operators.salts import file_blocks
 from stintworks.plans.grain import SESSION
 
 GRAVITY = 9.80665
@@ -33,32 +35,10 @@ class CornerRule:
 
 
 def track_corners(telemetry: DataFrame, rule: CornerRule = CornerRule()) -> DataFrame:
-    """One row per race and high-load corner, numbered along the lap."""
-    return _apexes(telemetry, rule).drop("step")
+    """One row per race and high-load corner, numbered along the lap.
 
-
-def corner_features(telemetry: DataFrame, rule: CornerRule = CornerRule()) -> DataFrame:
-    """One row per lap and high-load corner in which it has a sample, with its least speed there."""
-    apexes = _apexes(telemetry, rule)
-    zone = F.sequence(F.col("step") - rule.zone_steps, F.col("step") + rule.zone_steps)
-    corner = apexes.drop(*SESSION, "step").columns
-    return (
-        _moving_samples(telemetry, rule)
-        .dropna(subset=["driver_code", "lap_number"])
-        .join(apexes.withColumn("step", F.explode(zone)), [*SESSION, "step"])
-        .groupBy(*SESSION, "driver_code", "lap_number", *corner)
-        .agg(F.min("speed_kmh").alias("min_speed_kmh"), F.count("*").alias("samples"))
-    )
-
-
-def _moving_samples(telemetry: DataFrame, rule: CornerRule) -> DataFrame:
-    """A parked car says nothing about a corner, and its repeated samples would look like one."""
-    moving = telemetry.where((F.col("speed_kmh") > 0) & (F.col("distance_m") >= 0))
-    return moving.withColumn("step", F.floor(F.col("distance_m") / rule.step_m))
-
-
-def _apexes(telemetry: DataFrame, rule: CornerRule) -> DataFrame:
-    """The windows see one row per step of the circuit, however many cars ran on it."""
+    The windows see one row per step of the circuit, however many cars ran on it.
+    """
     profile = (
         _moving_samples(telemetry, rule)
         .groupBy(*SESSION, "step")
@@ -90,7 +70,6 @@ def _apexes(telemetry: DataFrame, rule: CornerRule) -> DataFrame:
     is_apex = F.col("step") == F.col("slowest_step")
     return measured.where(is_apex & (hard_braking | hard_turning)).select(
         *SESSION,
-        "step",
         F.row_number().over(along_lap).alias("corner_number"),
         ((F.col("step") + 0.5) * rule.step_m).alias("apex_distance_m"),
         F.col("point.x").alias("apex_x"),
@@ -101,6 +80,40 @@ def _apexes(telemetry: DataFrame, rule: CornerRule) -> DataFrame:
     )
 
 
+def corner_features(
+    telemetry: DataFrame, corners: DataFrame, rule: CornerRule = CornerRule()
+) -> DataFrame:
+    """One row per lap and each of ``track_corners`` in which it has a sample, with its least speed.
+
+    A sector is as long as a corner, so a sample need only be compared with the two in its sector.
+    """
+
+    def sector(step: Column) -> Column:
+        return F.floor(step / (2 * rule.zone_steps + 1))
+
+    apex = F.floor(F.col("apex_distance_m") / rule.step_m)
+    first, last = apex - rule.zone_steps, apex + rule.zone_steps
+    sectors = corners.withColumn("sector", F.explode(F.sequence(sector(first), sector(last))))
+    samples = (
+        _moving_samples(telemetry, rule)
+        .dropna(subset=["driver_code", "lap_number"])
+        .withColumn("sector", sector(F.col("step")))
+    )
+    blocks = file_blocks(samples, "driver_code")
+    return (
+        lookup_join(samples, sectors, [*SESSION, "sector"], "inner", spread_by=blocks)
+        .where(F.col("step").between(first, last))
+        .groupBy(*SESSION, "driver_code", "lap_number", *corners.drop(*SESSION).columns)
+        .agg(F.min("speed_kmh").alias("min_speed_kmh"), F.count("*").alias("samples"))
+    )
+
+
+def _moving_samples(telemetry: DataFrame, rule: CornerRule) -> DataFrame:
+    """A parked car says nothing about a corner, and its repeated samples would look like one."""
+    moving = telemetry.where((F.col("speed_kmh") > 0) & (F.col("distance_m") >= 0))
+    return moving.withColumn("step", F.floor(F.col("distance_m") / rule.step_m))
+
+
 def _curvature(a: Column, b: Column, c: Column) -> Column:
     """One over the radius of the circle through three points."""
 

@@ -12,6 +12,7 @@ from stintworks.functions.numeric import (
 from stintworks.functions.racing import SAFETY_CAR_CODES, YELLOW_FLAG_CODES, status_has
 from stintworks.operators.asof import Readings, asof_join
 from stintworks.operators.lookups import lookup_join
+from stintworks.operators.salts import file_blocks
 from stintworks.plans.grain import RAW_CODED_LAP, SESSION
 from stintworks.sources.schemas import RAW_SCHEMAS, STRING, WEATHER_VALUES
 
@@ -53,17 +54,17 @@ def lap_times(laps: DataFrame, safety_car_codes: str = SAFETY_CAR_CODES) -> Data
     return laps.withColumns(flags).select(*RAW_SCHEMAS["lap_times"].names)
 
 
-def lap_weather(laps: DataFrame, readings: DataFrame) -> DataFrame:
-    """Give each lap the reading of its session nearest to the lap's end, to the millisecond."""
+def with_nearest_weather(laps: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add to each lap the reading of its session nearest to the lap's end, to the millisecond."""
     instant = seconds_to_millis(F.col("session_time"))
     return asof_join(
-        laps.select(*RAW_CODED_LAP, "session_time"),
+        laps,
         Readings(readings, instant, F.col("reading_id"), list(WEATHER_VALUES)),
         at=instant,
         by=SESSION,
         bucket_width=_MINUTE_IN_MILLIS,
         direction="nearest",
-    ).select(*RAW_SCHEMAS["lap_weather"].names)
+    )
 
 
 def results(exported: DataFrame) -> DataFrame:
@@ -85,8 +86,9 @@ def history_results(
     A result whose driver or race the archive doesn't list is kept, without those names.
     """
     rows = _empty_text_as_null(archived.where(F.col("year") < before))
-    for names, key, other in [(drivers, "driver_id", "race_id"), (races, "race_id", "driver_id")]:
-        rows = lookup_join(rows, _empty_text_as_null(names), [key], "left", spread_by=[other])
+    rows = rows.withColumn("block", F.xxhash64(*file_blocks(rows, "driver_id", "race_id")))
+    for names, key in [(drivers, "driver_id"), (races, "race_id")]:
+        rows = lookup_join(rows, _empty_text_as_null(names), [key], "left", spread_by=["block"])
     modern_columns = {
         "team_name": F.col("constructor_id"),
         "grid_position": F.col("grid_position_number"),

@@ -139,7 +139,7 @@ def car_stats(bounds: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """
     laps = _started(bounds).select(*LIVE_LAP, "start_time", "end_time")
     samples = of_feeds(feed_rows, "car_data").select(
-        *LIVE_CAR, "event_time", "speed", "throttle", "brake"
+        *LIVE_CAR, "payload_id", "event_time", "speed", "throttle", "brake"
     )
     in_laps = interval_join(
         samples,
@@ -149,6 +149,7 @@ def car_stats(bounds: DataFrame, feed_rows: DataFrame) -> DataFrame:
         start=F.unix_micros("start_time"),
         end=F.unix_micros("end_time"),
         bucket_width=5 * _MINUTE_IN_MICROS,
+        spread_by=["payload_id"],
     )
     stats = in_laps.groupBy(*LIVE_LAP).agg(
         F.count("*").alias("sample_count"),

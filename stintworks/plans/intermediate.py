@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stintworks.functions.racing import strategy_outcome
 from stintworks.plans.extracts import MODERN_REGIME
 from stintworks.plans.grain import CAR, CODED_LAP, LAP
-from stintworks.plans.laps import LAP_WEATHER, distinct_laps, weather_per_lap
+from stintworks.plans.laps import LAP_WEATHER, distinct_laps
 from stintworks.plans.staging import CAR_IDENTITY, lap_id
 
 # Laps after a stop by which rivals have answered it and the order has settled.
@@ -104,8 +104,11 @@ def pit_strategy_outcomes(distinct_stops: DataFrame, laps: DataFrame) -> DataFra
     )
 
 
-def weather_pace_impact(laps: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each lap's weather, and its time against the car's mean over dry representative laps."""
+def weather_pace_impact(laps: DataFrame, lap_conditions: DataFrame) -> DataFrame:
+    """Each lap's weather, and its time against the car's mean over dry representative laps.
+
+    ``lap_conditions`` comes from ``weather_per_lap``. A lap with unknown rain doesn't count as dry.
+    """
     columns = [
         *CAR_IDENTITY,
         "lap_number",
@@ -117,7 +120,7 @@ def weather_pace_impact(laps: DataFrame, weather: DataFrame) -> DataFrame:
     dry_time = F.when(F.col("is_rep_lap") & ~F.col("is_raining"), F.col("lap_time_seconds"))
     return (
         distinct_laps(laps, *columns)
-        .join(weather_per_lap(weather), CODED_LAP, "left")
+        .join(lap_conditions, CODED_LAP, "left")
         .withColumn("dry_baseline_seconds", F.avg(dry_time).over(Window.partitionBy(*CAR)))
         .select(lap_id(), *columns, *LAP_WEATHER, "dry_baseline_seconds")
         .withColumn("pace_delta_seconds", F.col("lap_time_seconds") - F.col("dry_baseline_seconds"))

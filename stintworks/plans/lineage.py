@@ -8,12 +8,15 @@ from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stintworks.operators.copies import expand_copies
+from stintworks.operators.copies import count_copies, expand_copies
+from stintworks.operators.salts import file_blocks
 from stintworks.plans import calendar, extracts, intermediate, marts, pit_stops, staging
 from stintworks.plans.calendar import SEASONS
 from stintworks.plans.extracts import FIRST_MODERN_SEASON
-from stintworks.plans.laps import telemetry_per_lap
+from stintworks.plans.grain import CODED_LAP, RAW_CODED_LAP
+from stintworks.plans.laps import LAP_WEATHER, telemetry_per_lap, weather_per_lap
 from stintworks.sources.schemas import RAW_SCHEMAS
 
 SESSION_EXPORTS = ("session_laps", "session_results", "weather_readings", "telemetry_samples")
@@ -75,21 +78,27 @@ class Extraction(_ByName):
         """The rows of calendar races. ``spread_by`` names columns that vary within a race."""
         return calendar.on_calendar(rows, self.race_calendar, spread_by)
 
+    def _scan_on_calendar(self, scan: DataFrame, *spread_by: str) -> DataFrame:
+        return calendar.on_calendar(scan, self.race_calendar, file_blocks(scan, *spread_by))
+
+    def with_weather(self, laps: DataFrame) -> DataFrame:
+        """Laps with the weather reading nearest to their ``session_time``."""
+        return extracts.with_nearest_weather(laps, self.races_in("weather_readings"))
+
     @cached_property
     def race_calendar(self) -> DataFrame:
         return calendar.race_calendar(self.exports["event_schedule"], self.seasons)
 
-    @cached_property
-    def race_laps(self) -> DataFrame:
-        return self.on_calendar(self.races_in("session_laps"), "driver_number")
-
     @cached_property
     def lap_times(self) -> DataFrame:
-        return extracts.lap_times(self.race_laps)
+        laps = extracts.lap_times(self.races_in("session_laps"))
+        return self._scan_on_calendar(laps, "driver_number")
 
     @cached_property
     def lap_weather(self) -> DataFrame:
-        return extracts.lap_weather(self.race_laps, self.races_in("weather_readings"))
+        laps = count_copies(self.races_in("session_laps").select(*RAW_CODED_LAP, "session_time"))
+        laps = self.with_weather(self.on_calendar(laps, "driver"))
+        return expand_copies(laps).select(*RAW_SCHEMAS["lap_weather"].names)
 
     @cached_property
     def paired_stops(self) -> DataFrame:
@@ -106,7 +115,8 @@ class Extraction(_ByName):
 
     @cached_property
     def results(self) -> DataFrame:
-        return self.on_calendar(extracts.results(self.races_in("session_results")), "driver_number")
+        results = extracts.results(self.races_in("session_results"))
+        return self._scan_on_calendar(results, "driver_number")
 
     @cached_property
     def history_results(self) -> DataFrame:
@@ -129,7 +139,7 @@ class Extraction(_ByName):
     @cached_property
     def telemetry_raw(self) -> DataFrame:
         samples = self.car_samples.select(*RAW_SCHEMAS["telemetry_raw"].names)
-        return self.on_calendar(samples, "driver", "lap_number")
+        return self._scan_on_calendar(samples, "driver", "lap_number")
 
 
 class Models(_ByName):
@@ -166,6 +176,10 @@ class Models(_ByName):
     def distinct_stops(self) -> DataFrame:
         return self.stg_pit_stops.distinct()
 
+    @cached_property
+    def lap_conditions(self) -> DataFrame:
+        return weather_per_lap(self.stg_weather)
+
     @cached_property
     def lap_samples(self) -> DataFrame:
         """The staged samples, for joining onto laps."""
@@ -187,7 +201,7 @@ class Models(_ByName):
 
     @cached_property
     def weather_pace_impact(self) -> DataFrame:
-        return intermediate.weather_pace_impact(self.stg_lap_times, self.stg_weather)
+        return intermediate.weather_pace_impact(self.stg_lap_times, self.lap_conditions)
 
     @cached_property
     def driver_era_unified(self) -> DataFrame:
@@ -216,22 +230,31 @@ class Models(_ByName):
     @cached_property
     def ml_features(self) -> DataFrame:
         return marts.ml_features(
-            self.stg_lap_times, self.stg_weather, self.distinct_stops, self.lap_telemetry
+            self.stg_lap_times, self.lap_conditions, self.distinct_stops, self.lap_telemetry
         )
 
 
 class DirectModels(Models):
     """The same models straight from the source exports, with no tables in between."""
 
+    raw: Extraction
+
     def __init__(self, exports: Mapping[str, DataFrame], seasons: Sequence[int] = SEASONS):
         super().__init__(Extraction(exports, seasons))
 
     @cached_property
     def distinct_stops(self) -> DataFrame:
         """Taken before repeats are written out, only to be removed again."""
-        return staging.stg_pit_stops(self.raw["distinct_stops"])
+        return staging.stg_pit_stops(self.raw.distinct_stops)
+
+    @cached_property
+    def lap_conditions(self) -> DataFrame:
+        """Each lap's earliest time is picked first, so only that time's weather is looked up."""
+        laps = self.raw.races_in("session_laps").where(F.col("driver").isNotNull())
+        earliest = laps.groupBy(*RAW_CODED_LAP).agg(F.min("session_time").alias("session_time"))
+        return staging.stg_weather(self.raw.with_weather(earliest)).select(*CODED_LAP, *LAP_WEATHER)
 
     @cached_property
     def lap_samples(self) -> DataFrame:
         """The laps are all on the calendar, so the samples need no join with it of their own."""
-        return staging.stg_telemetry_raw(self.raw["car_samples"])
+        return staging.stg_telemetry_raw(self.raw.car_samples)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stintworks.functions.numeric import safe_ratio
 from stintworks.operators.lookups import with_group_max, with_group_min
 from stintworks.plans.grain import CAR, CODED_LAP, SESSION
-from stintworks.plans.laps import distinct_laps, race_length_per_car, weather_per_lap, with_gaps
+from stintworks.plans.laps import distinct_laps, race_length_per_car, with_gaps
 from stintworks.plans.staging import CAR_IDENTITY, lap_id
 
 PODIUM_PLACES = 3
@@ -153,12 +153,13 @@ def tire_degradation(laps: DataFrame, lap_telemetry: DataFrame) -> DataFrame:
 
 
 def ml_features(
-    laps: DataFrame, weather: DataFrame, stops: DataFrame, lap_telemetry: DataFrame
+    laps: DataFrame, lap_conditions: DataFrame, stops: DataFrame, lap_telemetry: DataFrame
 ) -> DataFrame:
     """One row per lap with all that the models learn from, and the label ``pitted_this_lap``.
 
     No lap is filtered out: pit laps are never representative, so that would leave no positives.
-    Every joined side has one row per key, so no lap is multiplied either.
+    ``lap_conditions`` and ``lap_telemetry`` come from ``weather_per_lap`` and ``telemetry_per_lap``
+    and have one row per key, so no lap is multiplied either.
     """
     columns = [
         *CAR_IDENTITY,
@@ -179,7 +180,7 @@ def ml_features(
         with_gaps(distinct_laps(laps, *columns))
         .join(race_length, CAR, "left")
         .join(pit_laps, CAR, "left")
-        .join(weather_per_lap(weather), CODED_LAP, "left")
+        .join(lap_conditions, CODED_LAP, "left")
         .join(lap_telemetry, CODED_LAP, "left")
         .select(
             lap_id(),

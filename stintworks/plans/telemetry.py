@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stintworks.operators.lookups import lookup_join
+from stintworks.operators.salts import file_blocks
 from stintworks.plans.grain import CAR, CODED_LAP, RAW_CODED_LAP, SESSION
 from stintworks.plans.staging import TELEMETRY_CHANNELS
 
@@ -14,7 +16,8 @@ SKETCH_SIZE_LOG2 = 14
 
 def lap_traces(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Every sample of the given laps, with the lap's car and time."""
-    return telemetry.join(laps, CODED_LAP).select(
+    blocks = file_blocks(telemetry)
+    return lookup_join(telemetry, laps, CODED_LAP, "inner", spread_by=blocks).select(
         *CAR, "driver_code", "lap_number", "lap_time_seconds", *TELEMETRY_CHANNELS
     )
 

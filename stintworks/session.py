@@ -22,7 +22,7 @@ STARTUP_SETTINGS = {
 # Applied unless the cluster or the caller has set them.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Exact copies of a row hash alike, so no salt can part them in a join. Adaptive execution can.
+    # Splits an oversized join partition even where that costs a later step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hash instead of by sorting when every partition of one side proves to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

@@ -50,7 +50,7 @@ def without_early_retirements(events: DataFrame, min_laps: int = MIN_CAR_LAPS) -
         .agg(F.count_distinct("lap_number").alias("car_laps"))
         .where(F.col("car_laps") >= min_laps)
     )
-    kept = lookup_join(events, cars, LIVE_CAR, "inner", spread_by=["lap_number"])
+    kept = lookup_join(events, cars, LIVE_CAR, "inner", spread_by=["payload_id"])
     return kept.select(*events.columns, "car_laps")
 
 

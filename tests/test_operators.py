@@ -16,7 +16,9 @@ from stintworks.operators.intervals import interval_join
 from stintworks.operators.lookups import lookup_join, with_group_max, with_group_min
 from stintworks.operators.ordering import number_rows, with_previous
 from stintworks.operators.quantiles import group_quantiles, iqr_bounds, mark_in_bounds
+from stintworks.operators.salts import file_blocks
 from stintworks.operators.unions import union_all
+from stintworks.sources.workspace import materialize
 from tests.support import assert_same_rows, frame, physical_plan, spark_settings, values
 
 KEYS = ["hot"] * 3 + ["a", "b", "c", None]
@@ -88,8 +90,9 @@ def test_asof_join_breaks_ties_as_pandas_does(spark, chance, direction):
     assert values(joined, "id", "value") == list(enumerate(expected["value"].fillna(-1)))
 
 
+@pytest.mark.parametrize("spread_by", [[], ["point"]])
 @pytest.mark.parametrize("bucket_width", [1, 10, 1000])
-def test_interval_join_matches_brute_force(spark, chance, bucket_width):
+def test_interval_join_matches_brute_force(spark, chance, bucket_width, spread_by):
     points = [
         (n, chance.choice(KEYS), sometimes_null(chance, chance.randrange(-20, 300)))
         for n in range(300)
@@ -110,6 +113,7 @@ def test_interval_join_matches_brute_force(spark, chance, bucket_width):
         start=F.col("opens"),
         end=F.col("closes"),
         bucket_width=bucket_width,
+        spread_by=spread_by,
     )
     assert values(joined, "point", "span") == sorted(
         (point, span)
@@ -231,6 +235,16 @@ def test_a_key_with_all_the_rows_is_still_spread_over_tasks(spark, no_broadcasts
         assert largest_share(operators[operator]()) < 0.2
 
 
+def test_exact_copies_are_spread_by_their_place_in_the_file(spark, no_broadcasts, names):
+    copies = materialize(spark.range(200_000).select(F.lit("hot").alias("key")), "copies")
+    joined = lookup_join(copies, names, ["key"], "inner", spread_by=file_blocks(copies))
+    with spark_settings(spark, {**FIXED_PARTITIONS, "spark.sql.shuffle.partitions": "32"}):
+        assert largest_share(joined) < 0.25
+    assert joined.count() == 200_000
+    for not_a_scan in (names, copies.distinct(), copies.limit(5)):
+        assert file_blocks(not_a_scan, "key") == ("key",)
+
+
 def test_copies_expand_to_the_rows_that_were_counted(spark):
     rows = frame(spark, "key string, x int", [("a", 1)] * 11 + [(None, None)] * 4 + [("b", 2)])
     counted = count_copies(rows)

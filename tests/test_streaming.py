@@ -87,6 +87,14 @@ def test_a_stream_with_a_new_checkpoint_brings_the_board_up_to_date(spark, tiny,
     assert_matches_sql(board, "live_driver_board", tiny)
 
 
+def test_a_stream_can_be_held_to_some_sessions(spark, tiny, store, tmp_path):
+    Workspace(spark, str(tmp_path)).write("live", "feature_store", store)
+    session = store.first().session_key
+    enriched = live.enrich_lap_stream(spark, tiny, str(tmp_path), sessions=[session])
+    of_all_sessions = scoring.enrich(read_export(spark, tiny, "lap_messages"), store)
+    assert_same_rows(enriched, of_all_sessions.where(F.col("session_key") == session))
+
+
 def test_a_following_stream_takes_new_files_until_it_is_stopped(spark, tiny, tmp_path):
     arriving, topic = read_rows(tiny, "lap_messages"), FolderTopic(str(tmp_path / "topic"))
     write_export(tmp_path / "topic" / "0.parquet", "lap_messages", arriving[:50])

@@ -66,7 +66,8 @@ def test_corners_are_found_where_the_field_slows_hard(spark):
         (1, 1025, pytest.approx((95 / 3.6) ** 2 / radius / corners.GRAVITY)),
         (2, 3525, pytest.approx((175 / 3.6) ** 2 / radius / corners.GRAVITY)),
     ]
-    minima = values(corners.corner_features(staged), "lap_number", "corner_number", "min_speed_kmh")
+    features = corners.corner_features(staged, found)
+    minima = values(features, "lap_number", "corner_number", "min_speed_kmh")
     assert minima == [(2, 1, 100), (2, 2, 180), (3, 1, 90), (3, 2, 170)]
 
 
