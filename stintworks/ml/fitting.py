@@ -16,8 +16,10 @@ from stintworks.ml.training_set import TrainingSet
 from stintworks.sources.paths import enable_checkpoints
 
 MAX_ITERATIONS = 1000
-# Tight enough for the solvers to stop at the optimum itself, wherever the rows happen to lie.
-TOLERANCE = 1e-13
+# Probabilities are then right to five places. Any tighter, and the line search drowns in rounding.
+LOGISTIC_TOLERANCE = 1e-7
+# Least squares is solved directly, and iterates only if features are collinear.
+LINEAR_TOLERANCE = 1e-13
 MAX_PARTITION_ROWS = 2_000_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -79,7 +81,7 @@ class Fitter:
 
     def _estimator(self, candidate: Candidate, examples: DataFrame) -> Estimator:
         if candidate.family == LINEAR:
-            return LinearRegression(solver="normal", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+            return LinearRegression(solver="normal", maxIter=MAX_ITERATIONS, tol=LINEAR_TOLERANCE)
         if candidate.family == LOGISTIC:
             # MLlib averages the loss, so a penalty meant for its sum is divided by the weight.
             (total_weight,) = examples.agg(F.sum("weight")).first()
@@ -88,7 +90,7 @@ class Fitter:
                 regParam=1 / (candidate.inverse_penalty * total_weight),
                 standardization=False,
                 maxIter=MAX_ITERATIONS,
-                tol=TOLERANCE,
+                tol=LOGISTIC_TOLERANCE,
             )
         shared = {
             "weightCol": "weight",
