@@ -23,8 +23,7 @@ class Readings:
 
 
 class _Look(NamedTuple):
-    """A direction in time: the aggregate that picks the closest of several readings there, and the
-    window function that fetches a neighbouring row from there."""
+    """A direction in time, with the aggregate and the window function that look that way."""
 
     name: str
     closest: Callable[[str], Column]
@@ -52,7 +51,7 @@ def asof_join(
 
     Only distinct instants are sorted, in buckets of ``bucket_width``: a window holds at most that
     many rows, or one row per bucket, however many rows share the key. The rows themselves go
-    through a single equi-join on key and instant.
+    through a single equi-join on key and instant; pass heavily repeated ones by ``count_copies``.
     """
     rows = rows.withColumn("_at", at)
     timeline = rows.select(*by, "_at")

@@ -17,9 +17,8 @@ def expand_copies(counted: DataFrame, block: int = 100_000) -> DataFrame:
     last = F.col(COPIES) - 1
     blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(block))))
     in_block = F.sequence("_first", F.least(last, F.col("_first") + (block - 1)))
-    cores = counted.sparkSession.sparkContext.defaultParallelism
     return (
-        blocks.repartition(cores, *columns, "_first")
+        blocks.repartition(*columns, "_first")
         .withColumn("_copy", F.explode(in_block))
         .select(*columns)
     )

@@ -75,18 +75,19 @@ def test_asof_join_matches_brute_force(spark, chance, direction, bucket_width):
     assert values(joined, "id", "value") == sorted((n, expected(key, at)) for n, key, at in rows)
 
 
+@pytest.mark.parametrize(("length", "bucket_width"), [(100, 8), (20_000, 1), (20_000, 10_000)])
 @pytest.mark.parametrize("direction", ["backward", "nearest"])
-def test_asof_join_breaks_ties_as_pandas_does(spark, chance, direction):
-    rows = [(n, "key", n) for n in range(100)]
-    times = sorted(chance.randrange(5, 45) * 2 for _ in range(40))
+def test_asof_join_breaks_ties_as_pandas_does(spark, chance, direction, length, bucket_width):
+    rows = [(n, "key", n) for n in range(length)]
+    times = sorted(chance.randrange(5, length // 2 - 5) * 2 for _ in range(40))
     readings = [("key", time, n, n) for n, time in enumerate(times)]
     expected = pd.merge_asof(
-        pd.DataFrame({"time": range(100)}),
+        pd.DataFrame({"time": range(length)}),
         pd.DataFrame({"time": times, "value": range(40)}),
         on="time",
         direction=direction,
     )
-    joined = join_as_of(spark, rows, readings, direction, 8).fillna(-1)
+    joined = join_as_of(spark, rows, readings, direction, bucket_width).fillna(-1)
     assert values(joined, "id", "value") == list(enumerate(expected["value"].fillna(-1)))
 
 
