@@ -20,6 +20,8 @@ MAX_ITERATIONS = 1000
 LOGISTIC_TOLERANCE = 1e-7
 # Least squares is solved directly, and iterates only if features are collinear.
 LINEAR_TOLERANCE = 1e-13
+# A split that gains less than this has only found rounding noise.
+MIN_SPLIT_GAIN = 1e-12
 MAX_PARTITION_ROWS = 2_000_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -59,11 +61,13 @@ class Fitter:
     def fit(self, candidate: Candidate, only: Column | None = None) -> Predictor:
         """Fit a candidate on the rows, or on those for which ``only`` holds."""
         label = F.col(self.task.label).cast("double")
-        # The metadata spares MLlib the passes that would find the numbers of features and classes.
         width = {"ml_attr": {"num_attrs": len(self.inputs)}}
+        # A forest must be told of both classes, or without pit laps it has no pit probability.
+        # Logistic regression must not: it would then take every lap for a pit lap.
+        name_classes = self.task.is_classification and candidate.family == FOREST
         examples = (self.rows if only is None else self.rows.where(only)).select(
             as_vector(self.inputs).alias(VECTOR, metadata=width),
-            label.alias("label", metadata=_TWO_CLASSES if self.task.is_classification else {}),
+            label.alias("label", metadata=_TWO_CLASSES if name_classes else {}),
             self._weight(candidate).alias("weight"),
         )
         model = self._estimator(candidate, examples).fit(examples)
@@ -95,6 +99,7 @@ class Fitter:
         shared = {
             "weightCol": "weight",
             "seed": SEED,
+            "minInfoGain": MIN_SPLIT_GAIN,
             "maxDepth": candidate.max_depth,
             "featureSubsetStrategy": str(float(candidate.feature_share)),
         }

@@ -34,6 +34,11 @@ def by_lap(rows):
     return rows.toArrow().to_pandas().sort_values("lap_id", ignore_index=True)
 
 
+def with_few_trees(task):
+    few_trees = {name: replace(task.families[name], trees=2) for name in (FOREST, BOOSTED)}
+    return replace(task, families={**task.families, **few_trees})
+
+
 def design(rows, task):
     return np.column_stack([np.ones(len(rows)), rows[list(task.features)]])
 
@@ -195,8 +200,7 @@ def test_held_out_labels_influence_no_fit(features):
     ("task", "report"), [(PIT, "confusion_matrix"), (LAP, "residual_histogram")], ids=["pit", "lap"]
 )
 def test_training_end_to_end(spark, features, tmp_path, task, report):
-    few_trees = {name: replace(task.families[name], trees=2) for name in (FOREST, BOOSTED)}
-    task = replace(task, families={**task.families, **few_trees})
+    task = with_few_trees(task)
     workspace = Workspace(spark, str(tmp_path))
     scored = train(task, features, workspace, trial_budget=2)
 
@@ -213,3 +217,32 @@ def test_training_end_to_end(spark, features, tmp_path, task, report):
     held_out = scored.where("year = 2025").count()
     assert stored("attributions").count() == 13 * held_out
     assert sum(values(stored(report), stored(report).columns[-1])) == held_out
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_a_label_that_never_varies_gives_a_flat_model(spark, features, name):
+    task, family = MODELS[name]
+    flat = features.withColumns({PIT.label: F.lit(0), LAP.label: F.lit(90.0)})
+    backtest = Backtest(with_few_trees(task), family, flat)
+    (output,) = values(backtest.scores().select(task.output).distinct(), task.output)
+    assert output < 0.2 if task.is_classification else output == pytest.approx(90)
+    attributed = explain.attributions(backtest.predictor, backtest.training_set.test)
+    assert values(attributed.select("attribution").distinct(), "attribution") == [0]
+    assert not any(values(explain.feature_importance(spark, backtest.predictor), "importance"))
+
+
+@pytest.mark.parametrize("task", [PIT, LAP], ids=["pit", "lap"])
+def test_training_on_fewer_laps_than_folds_and_no_held_out_season(spark, features, tmp_path, task):
+    workspace = Workspace(spark, str(tmp_path))
+    past = features.where(task.eligible).where("year < 2025")
+    ends = [past.orderBy(order(task.label), "lap_id").limit(2) for order in (F.asc, F.desc)]
+    few = workspace.write("marts", "ml_features", ends[0].union(ends[1]))
+    scored = by_lap(train(with_few_trees(task), few, workspace, trial_budget=2))
+    assert len(scored) == 4 and np.isfinite(scored[task.output]).all()
+    assert workspace.read("reports", f"{task.name}/attributions").isEmpty()
+
+
+def test_fitting_without_laps_says_so(features):
+    training_set = TrainingSet(PIT, features.where("year = 2025"))
+    with pytest.raises(ValueError, match="no laps"):
+        fit(training_set, training_set.train, PIT.families[LOGISTIC])
