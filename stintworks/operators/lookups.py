@@ -5,12 +5,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stintworks.operators.salts import Spread, salt
+from stintworks.operators.salts import SALTS, Spread, salt
 from stintworks.operators.sizing import fits_broadcast
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, spread_by: Spread
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    *,
+    spread_by: Spread,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Join ``facts`` to a table with a row or two per key: inner, left, left_semi or left_anti.
 
@@ -23,7 +29,7 @@ def lookup_join(
         return facts.join(F.broadcast(lookup), list(on), how)
     if not spread_by:
         return facts.join(lookup, list(on), how)
-    salted = facts.withColumn("_salt", salt(spread_by))
+    salted = facts.withColumn("_salt", salt(spread_by, salts))
     copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 

@@ -12,9 +12,9 @@ BLOCK_ROWS = 4096
 Spread = Sequence[str | Column]
 
 
-def salt(spread_by: Spread) -> Column:
+def salt(spread_by: Spread, salts: int = SALTS) -> Column:
     """A hash rather than a random number, so that a retried task deals its rows the same way."""
-    return F.pmod(F.xxhash64(F.lit(0), *spread_by), F.lit(SALTS))
+    return F.pmod(F.xxhash64(F.lit(0), *spread_by), F.lit(salts))
 
 
 def file_blocks(rows: DataFrame, *otherwise: str) -> Spread:

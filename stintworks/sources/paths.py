@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -12,9 +13,15 @@ class UnfinishedOutputError(FileNotFoundError):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    return location.getFileSystem(settings).exists(location)
+    store, location = _locate(spark, path)
+    return store.exists(location)
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if ``path`` is taken."""
+    store, location = _locate(spark, path)
+    with closing(store.create(location, False)) as stream:
+        stream.write(content)
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
@@ -51,3 +58,8 @@ def enable_checkpoints(spark: SparkSession) -> None:
     folder = shared_folder(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
