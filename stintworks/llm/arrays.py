@@ -101,3 +101,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     values *= _MIX_SECOND
     values ^= values >> np.uint64(31)
     return values
+
+
+def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The union of half-open spans as sorted, maximal spans. Spans that touch are joined."""
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > reach[:-1]
+    return starts[opens], reach[np.roll(opens, -1)]

@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stintworks.llm.arrays import byte_view
 from stintworks.sources.shipping import ship_package
@@ -41,3 +42,19 @@ def map_blocks(
     """Apply ``kernel`` to every block of ``rows``. Nothing is shuffled."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(kernel, blocks_of(batches)), schema)
+
+
+def text_function(
+    spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], result_type: str
+) -> Callable[[Column], Column]:
+    """A column function that has ``kernel`` turn each block of texts into one value per text.
+
+    The kernel sees a null text as an empty one, and U+FFFD in place of any malformed UTF-8.
+    """
+    ship_package(spark)
+
+    @F.arrow_udf(result_type)
+    def by_block(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([kernel(texts[rows]) for rows in block_bounds(texts)])
+
+    return lambda text: by_block(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))

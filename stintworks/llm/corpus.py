@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintworks.operators.bloom import certain_misses, possible_matches
 from stintworks.operators.lookups import lookup_join
 from stintworks.sources.workspace import materialize
 
@@ -38,11 +39,20 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return named.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
 
 
+def among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``docs`` joined to the few ``chosen`` ids. Little other text than theirs is shuffled."""
+    return possible_matches(docs, chosen, ["doc_id"]).join(chosen.hint("merge"), "doc_id")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``rejected``."""
-    ids = store(rejected.select("doc_id").distinct(), "rejected")
-    kept = lookup_join(docs, ids, ["doc_id"], "left_anti", spread_by=())
-    return kept.select(*map(quoted, docs.columns))
+    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``rejected``.
+
+    Most rows are cleared by a Bloom filter where they are read, and only the rest is shuffled.
+    """
+    ids = store(rejected.select("doc_id"), "rejected")
+    doubtful = possible_matches(docs, ids, ["doc_id"])
+    cleared = doubtful.join(ids.hint("merge"), "doc_id", "left_anti")
+    return certain_misses(docs, ids, ["doc_id"]).unionByName(cleared)
 
 
 def quoted(name: str) -> str:
