@@ -5,16 +5,24 @@ two systems can be compared without moving the data.
 """
 
 import hashlib
+import os
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintworks.llm.blocks import map_blocks
-from stintworks.llm.corpus import texts
+from stintworks.llm.arrays import binary_column
+from stintworks.llm.blocks import map_blocks, text_function
+from stintworks.llm.bpe import SharedTokenizer, Tokenizer
+from stintworks.llm.corpus import sample_ids, texts
+from stintworks.llm.decontamination import find_contamination
 from stintworks.llm.exact_dedup import exact_duplicates
+from stintworks.llm.jaccard_join import similar_groups
+from stintworks.llm.quality import fit_importance, resample
 from stintworks.llm.sharding import Ring, assign_shards
+from stintworks.llm.substring_dedup import remove_repeats
+from stintworks.llm.toxicity import fit_toxicity, score_toxicity
 from stintworks.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 
 # The crawl policy: verdict, host and path.
@@ -25,6 +33,8 @@ URL_RULES = (
     Rule(ALLOW, "org", "/fr/"),
 )
 SHARDS = 24
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+FOLDS = 5
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -32,11 +42,61 @@ def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{table}.parquet")
 
 
+def held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth of all documents whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+
+
+def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``labels`` that models may learn from."""
+    return read(spark, source_dir, "labels").where(~held_out())
+
+
+def multilingual_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
+    """``RANK_FILE`` in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names."""
+    return Tokenizer.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Allow or block every page, by ``URL_RULES`` or else by the link graph."""
     return filter_urls(read(spark, source_dir, "pages"), URL_RULES)
 
 
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model fitted to the labels that are not held out."""
+    docs = read(spark, source_dir, "documents")
+    scores = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, source_dir)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select(
+        "doc_id", held_out().alias("held_out"), "score", predicted, "abuse", "n_clauses"
+    )
+
+
+def token_digests(
+    spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode every document: its number of tokens, and digests of ids and decoded text.
+
+    The ids are digested as little-endian 32-bit integers.
+    """
+    shared = SharedTokenizer(spark, multilingual_tokenizer(tokenizer_dir)).broadcast
+
+    def digest(block: pa.Array) -> pa.Array:
+        ids = shared.value.encode(block)
+        packed = binary_column(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+        digests = {
+            "n_tokens": ids.value_lengths().cast("int64"),
+            "ids_sha256": _sha256(packed),
+            "decoded_sha256": _sha256(shared.value.decode(ids)),
+        }
+        return pa.record_batch(digests).to_struct_array()
+
+    fields = "struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>"
+    digests = text_function(spark, digest, fields)(F.col("text")).alias("digests")
+    docs = read(spark, source_dir, "documents")
+    return docs.select("doc_id", digests).select("doc_id", "digests.*")
+
+
 def duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's group of equal texts, with the digest of its text, A-Z in lower case."""
 
@@ -49,6 +109,28 @@ def duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return exact_duplicates(docs).join(digests, "doc_id")
 
 
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each document loses to 100-byte strings that occur earlier, and a digest of the rest."""
+    return remove_repeats(read(spark, source_dir, "documents"), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's group, by links of 85% Jaccard similarity between four-word shingles."""
+    return similar_groups(read(spark, source_dir, "documents"), words=4, threshold=0.85)
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, the benchmark items that it holds with up to a fifth of words edited."""
+    docs, benchmark = (read(spark, source_dir, table) for table in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark)
+
+
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's shard and slot, on a ring that keeps the shards' row counts level.
 
@@ -64,6 +146,21 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     return assign_shards(records, Ring(SHARDS)).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def quality_sample(spark: SparkSession, source_dir: str, max_examples: int = 100_000) -> DataFrame:
+    """Every document's importance weight, and whether a draw towards good text selects it.
+
+    The target is up to ``max_examples`` training documents that are labelled good; the raw model
+    counts all documents. The draw takes the share of the corpus that is good among the training
+    labels, or everything if there are none.
+    """
+    docs, labels = read(spark, source_dir, "documents"), training_labels(spark, source_dir)
+    is_good = F.col("quality") == 1
+    good_ids = sample_ids(labels.where(is_good), max_examples)
+    model = fit_importance(docs, docs.join(F.broadcast(good_ids), "doc_id", "left_semi"))
+    share = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
+    return resample(docs, model, round(share * docs.count())).withColumn("held_out", held_out())
+
+
 def _sha256(values: pa.Array) -> pa.Array:
     digests = [hashlib.sha256(value.as_buffer()).hexdigest() for value in values]
     return pa.array(digests, pa.string())
