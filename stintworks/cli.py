@@ -33,13 +33,18 @@ _OPTIONS = {
     "resume": {"action": "store_true", "help": "skip seasons that are already finished"},
     "drivers": {"nargs": "+", "metavar": "CODE", "help": "only these drivers"},
     "pit_only": {"action": argparse.BooleanOptionalAction, "help": "only pit-entry laps"},
-    "qualifying_only": {"action": "store_true", "help": "never fall back on race laps"},
+    "after": {"type": int, "metavar": "YEAR", "help": "the last season to leave out"},
+    "driver_incidents": {"nargs": "+", "metavar": "REASON", "help": "reasons that aren't failures"},
+    "skip_unreadable": {"action": "store_true", "help": "leave out and list unreadable files"},
     "trial_budget": {"type": int, "metavar": "N", "help": "how many settings to try"},
     "min_laps": {"type": int, "metavar": "N", "help": "leave out cars with fewer laps"},
     "topic": {"type": parse_topic, "help": "a folder, or kafka://host:port/name"},
     "follow": {"action": "store_true", "help": "keep waiting for new messages"},
-    "sessions": {"type": int, "nargs": "+", "metavar": "KEY", "help": "only these live sessions"},
-    "buckets": {"type": int, "metavar": "N", "help": "partitions of the stored table"},
+    "starter_models": {
+        "action": "store_true",
+        "default": False,
+        "help": "score with untuned linear models where none has been trained",
+    },
 }
 
 
@@ -107,8 +112,7 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.name in _OPTIONS:
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
-                    default=argparse.SUPPRESS,
                     required=parameter.default is parameter.empty,
-                    **_OPTIONS[parameter.name],
+                    **{"default": argparse.SUPPRESS, **_OPTIONS[parameter.name]},
                 )
     return parser

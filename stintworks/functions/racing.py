@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # Digits of a lap's track status: 2 yellow flag, 4 safety car, 5 virtual safety car.
 YELLOW_FLAG_CODES = "2"
+FULL_SAFETY_CAR_CODES = "4"
 SAFETY_CAR_CODES = "45"
 
 # Tyre codes of the live feature store. Any other compound is taken for MEDIUM.

@@ -2,6 +2,8 @@
 
 Every job replaces its own output, so running one again, after a stop or not, is always safe.
 A calendar race that an export lacks is skipped, and listed under ``reports/missing_sessions``.
+An unreadable Parquet file ends the run, unless ``skip_unreadable`` is set: it is then left out
+whole and listed under ``reports/skipped_files``.
 """
 
 import logging
@@ -14,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stintworks.operators.unions import union_all
+from stintworks.plans import quality
 from stintworks.plans.calendar import SEASONS
 from stintworks.plans.extracts import FIRST_MODERN_SEASON
 from stintworks.plans.grain import SESSION
-from stintworks.plans.lineage import Extraction
+from stintworks.plans.lineage import SESSION_EXPORTS, Extraction
 from stintworks.session import run_together
 from stintworks.sources.csv_files import read_seasons, write_csv, write_seasons
-from stintworks.sources.exports import Exports
+from stintworks.sources.exports import Exports, read_past_bad_files
 from stintworks.sources.schemas import INT, RAW_SCHEMAS
 from stintworks.sources.tables import load_by_name
 from stintworks.sources.workspace import Workspace
@@ -45,6 +48,25 @@ TELEMETRY_SUMMARY = Extract("telemetry_summary", ("telemetry_samples",), by_seas
 EXTRACTS = (HISTORY_RESULTS, LAP_TIMES, LAP_WEATHER, PIT_STOPS, RESULTS, TELEMETRY_SUMMARY)
 
 
+def import_deliveries(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Land the four session exports from Parquet files in whatever types the source gave them.
+
+    A delivery is a folder ``<table>/<year>`` in ``source_dir``. Unreadable files are skipped and
+    listed. The tables are replaced in ``exports``, which the other jobs can take as their source.
+    The result accounts for every delivery, from what was landed.
+    """
+    workspace = Workspace(spark, output_dir, source_dir)
+
+    def land_table(name: str) -> DataFrame:
+        rows, skipped = read_past_bad_files(name, f"{source_dir}/{name}", workspace)
+        landed = workspace.write("exports", f"{name}.parquet", rows)
+        return quality.delivery_account(name, landed, skipped)
+
+    return union_all(run_together(spark, [partial(land_table, name) for name in SESSION_EXPORTS]))
+
+
 def race_calendar(
     spark: SparkSession, source_dir: str, seasons: Sequence[int] = SEASONS
 ) -> DataFrame:
@@ -78,9 +100,10 @@ def ingest_lap_times(
     source_dir: str,
     output_dir: str | None = None,
     seasons: Sequence[int] = SEASONS,
+    skip_unreadable: bool = False,
 ) -> DataFrame:
     """Extract every race lap, with flags for representative and yellow-flag laps."""
-    return _ingest(LAP_TIMES, spark, source_dir, output_dir, seasons)
+    return land(LAP_TIMES, *open_run(spark, source_dir, output_dir, seasons, skip_unreadable))
 
 
 def ingest_lap_weather(
@@ -88,9 +111,10 @@ def ingest_lap_weather(
     source_dir: str,
     output_dir: str | None = None,
     seasons: Sequence[int] = SEASONS,
+    skip_unreadable: bool = False,
 ) -> DataFrame:
     """Extract, for every race lap, the weather reading nearest to it in time."""
-    return _ingest(LAP_WEATHER, spark, source_dir, output_dir, seasons)
+    return land(LAP_WEATHER, *open_run(spark, source_dir, output_dir, seasons, skip_unreadable))
 
 
 def ingest_pit_stops(
@@ -98,9 +122,10 @@ def ingest_pit_stops(
     source_dir: str,
     output_dir: str | None = None,
     seasons: Sequence[int] = SEASONS,
+    skip_unreadable: bool = False,
 ) -> DataFrame:
     """Extract pit stops from their entry and exit laps, without those of implausible length."""
-    return _ingest(PIT_STOPS, spark, source_dir, output_dir, seasons)
+    return land(PIT_STOPS, *open_run(spark, source_dir, output_dir, seasons, skip_unreadable))
 
 
 def ingest_results(
@@ -108,9 +133,10 @@ def ingest_results(
     source_dir: str,
     output_dir: str | None = None,
     seasons: Sequence[int] = SEASONS,
+    skip_unreadable: bool = False,
 ) -> DataFrame:
     """Extract race results with numeric positions, places gained and did-not-finish flags."""
-    return _ingest(RESULTS, spark, source_dir, output_dir, seasons)
+    return land(RESULTS, *open_run(spark, source_dir, output_dir, seasons, skip_unreadable))
 
 
 def ingest_telemetry_summary(
@@ -119,13 +145,14 @@ def ingest_telemetry_summary(
     output_dir: str | None = None,
     seasons: Sequence[int] = SEASONS,
     resume: bool = False,
+    skip_unreadable: bool = False,
 ) -> DataFrame:
     """Extract one row of telemetry figures per lap, saved season by season.
 
     Stored seasons other than ``seasons`` are left alone. With ``resume``, so are the finished ones.
     """
-    extraction = Extraction(Exports(spark, source_dir), seasons)
-    return land(TELEMETRY_SUMMARY, extraction, Workspace(spark, output_dir), resume)
+    extraction, workspace = open_run(spark, source_dir, output_dir, seasons, skip_unreadable)
+    return land(TELEMETRY_SUMMARY, extraction, workspace, resume)
 
 
 def run_ingestion(
@@ -133,10 +160,10 @@ def run_ingestion(
     source_dir: str,
     output_dir: str | None = None,
     seasons: Sequence[int] = SEASONS,
+    skip_unreadable: bool = False,
 ) -> DataFrame:
     """Run all six extracts and report the rows, seasons and sessions read back from each."""
-    extraction = Extraction(Exports(spark, source_dir), seasons)
-    workspace = Workspace(spark, output_dir)
+    extraction, workspace = open_run(spark, source_dir, output_dir, seasons, skip_unreadable)
     landed = run_together(spark, [partial(land, each, extraction, workspace) for each in EXTRACTS])
     return union_all(
         rows.groupBy(*SESSION)
@@ -157,10 +184,11 @@ def load_telemetry_raw(
     source_dir: str,
     output_dir: str | None = None,
     seasons: Sequence[int] = SEASONS,
+    skip_unreadable: bool = False,
 ) -> DataFrame:
     """Replace the raw telemetry table with the cars' own samples, and return its rows."""
-    samples = Extraction(Exports(spark, source_dir), seasons).telemetry_raw
-    return load_raw_table("telemetry_raw", samples, Workspace(spark, output_dir))
+    extraction, workspace = open_run(spark, source_dir, output_dir, seasons, skip_unreadable)
+    return load_raw_table("telemetry_raw", extraction.telemetry_raw, workspace)
 
 
 def refresh_season(
@@ -186,6 +214,19 @@ def refresh_season(
     )
 
 
+def open_run(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None,
+    seasons: Sequence[int],
+    skip_unreadable: bool,
+) -> tuple[Extraction, Workspace]:
+    """What a run reads, and where it writes."""
+    workspace = Workspace(spark, output_dir, source_dir, seasons)
+    exports = Exports(spark, source_dir, workspace if skip_unreadable else None)
+    return Extraction(exports, seasons), workspace
+
+
 def land(
     extract: Extract, extraction: Extraction, workspace: Workspace, resume: bool = False
 ) -> DataFrame:
@@ -198,22 +239,11 @@ def land(
 
 def load_raw_table(name: str, rows: DataFrame, workspace: Workspace) -> DataFrame:
     """Replace a raw table with ``rows``, matched to its schema by name, and return it as stored."""
-    loaded = load_by_name(rows, RAW_SCHEMAS[name], workspace.path("raw", name))
+    loaded = load_by_name(rows, RAW_SCHEMAS[name], workspace.path("raw", name), workspace.origin)
     log.info("raw table %s: loaded %d rows", name, loaded.count())
     return loaded
 
 
-def _ingest(
-    extract: Extract,
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None,
-    seasons: Sequence[int],
-) -> DataFrame:
-    extraction = Extraction(Exports(spark, source_dir), seasons)
-    return land(extract, extraction, Workspace(spark, output_dir))
-
-
 def _write_extract(
     extract: Extract, extraction: Extraction, workspace: Workspace, resume: bool
 ) -> DataFrame:
@@ -227,6 +257,5 @@ def _write_extract(
 
 def _report_missing(extract: Extract, extraction: Extraction, workspace: Workspace) -> None:
     path = workspace.path("reports", f"missing_sessions/{extract.name}")
-    skipped = write_csv(extraction.missing_sessions(extract.session_exports), path).count()
-    if skipped:
-        log.warning("%s: skipped %d sessions without data, see %s", extract.name, skipped, path)
+    if not write_csv(extraction.missing_sessions(extract.session_exports), path).isEmpty():
+        log.warning("%s: skipped sessions without data, see %s", extract.name, path)

@@ -2,15 +2,14 @@
 
 The streaming jobs keep their checkpoints in ``output_dir``, so calling one again with the same
 folder carries on where it stopped. They read the ``lap_messages`` export unless given a ``topic``,
-and return once they have caught up unless told to ``follow`` it. Naming the ``sessions`` being run
-keeps each micro-batch from reading the rest of the feature store; other sessions then have none.
+and return once they have caught up unless told to ``follow`` it.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stintworks.jobs.training import feature_mart
 from stintworks.ml.fitting import fit
@@ -19,19 +18,23 @@ from stintworks.ml.tasks import LAP, LINEAR, LOGISTIC, PIT, Task
 from stintworks.ml.training_set import TrainingSet
 from stintworks.plans import feature_store
 from stintworks.plans.feeds import FEEDS, of_feeds, parse_feeds
-from stintworks.plans.grain import LIVE_CAR, LIVE_LAP
+from stintworks.plans.grain import LIVE_LAP
 from stintworks.session import run_together
 from stintworks.sources.exports import read_export
+from stintworks.sources.versions import UnfinishedOutputError
 from stintworks.sources.workspace import Workspace, materialize
 from stintworks.streaming import messages, scoring
-from stintworks.streaming.board import driver_board
-from stintworks.streaming.sinks import LIVE_LAYER, Append, Upsert, run_streams
+from stintworks.streaming.board import driver_board, merge_boards
+from stintworks.streaming.sinks import LIVE_LAYER, Append, Upsert, run_stream
+from stintworks.streaming.store import FeatureStore
 from stintworks.streaming.topics import FolderTopic, Topic
 
-BOARD_BUCKETS = 16
+log = logging.getLogger(__name__)
 
-# Fitted when scoring starts in a folder for which no models have been trained yet.
-_STARTER_MODELS = ((PIT, LOGISTIC), (LAP, LINEAR))
+BOARD = Upsert("board", lambda batch: driver_board(scoring.enriched(batch)), merge_boards)
+
+# The untuned family that can stand in for each task's trained model.
+_STARTER_FAMILIES = {PIT.name: LOGISTIC, LAP.name: LINEAR}
 
 
 def parse_feed_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,37 +72,38 @@ def build_feature_store(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the stored table of model features per live lap."""
-    others = [feed for feed in FEEDS if feed != "laps"]
-    store = feature_store.feature_store(*_laps_and_feeds(spark, source_dir, *others))
-    # Sorted files let a stream that follows a few sessions skip the pages of all the others.
-    store = store.sortWithinPartitions(*LIVE_LAP)
-    return Workspace(spark, output_dir).write(LIVE_LAYER, "feature_store", store)
+    return _build_store(source_dir, Workspace(spark, output_dir, source_dir)).rows.drop("bucket")
 
 
 def publish_laps(
     spark: SparkSession, source_dir: str, topic: Topic, min_laps: int | None = None
 ) -> None:
-    """Publish the fetched laps in running order, optionally only of cars that ran ``min_laps``."""
-    events = _events_in_order(spark, source_dir)
+    """Publish, in running order, the fetched laps that the topic doesn't have yet.
+
+    With ``min_laps``, only those of cars that have run so many.
+    """
+    events = _lap_events(spark, source_dir)
+    due = messages.still_to_publish(events, topic.published(spark))
     if min_laps is not None:
-        events = messages.without_early_retirements(events, min_laps)
-    topic.publish(messages.encode(events))
+        due = messages.of_cars(due, messages.lasting_cars(events, min_laps))
+    topic.publish(messages.encode(due))
 
 
 def publish_lap_events(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the fetched laps to the folder ``live/topic``; return the messages as read back."""
-    workspace = Workspace(spark, output_dir)
-    publish_laps(spark, source_dir, FolderTopic(workspace.path(LIVE_LAYER, "topic")))
-    return messages.decode(workspace.read(LIVE_LAYER, "topic"), "sequence_number")
+    """Publish the fetched laps to the folder ``live/topic``; return all of its messages."""
+    topic = FolderTopic(Workspace(spark, output_dir).path(LIVE_LAYER, "topic"))
+    publish_laps(spark, source_dir, topic)
+    return messages.decode(topic.published(spark), "sequence_number")
 
 
 def drop_early_retirements(
     spark: SparkSession, source_dir: str, min_laps: int = messages.MIN_CAR_LAPS
 ) -> DataFrame:
     """List the laps that are left to publish once cars that retired early are taken out."""
-    kept = messages.without_early_retirements(_events_in_order(spark, source_dir), min_laps)
+    events = messages.in_running_order(_lap_events(spark, source_dir))
+    kept = messages.of_cars(events, messages.lasting_cars(events, min_laps))
     return kept.select("sequence_number", *LIVE_LAP, "lap_duration", "date_start", "car_laps")
 
 
@@ -111,8 +115,8 @@ def decode_lap_stream(
     follow: bool = False,
 ) -> DataFrame:
     """Append the stream's messages to ``live/laps`` as typed rows."""
-    decoded = messages.decode(_subscribe(spark, source_dir, topic))
-    return run_streams(Workspace(spark, output_dir), [Append("laps", decoded)], follow)[0]
+    stream, sinks = _subscribe(spark, source_dir, topic), [Append("laps", messages.decode)]
+    return run_stream(Workspace(spark, output_dir), stream, sinks, follow=follow)[0]
 
 
 def enrich_lap_stream(
@@ -121,13 +125,10 @@ def enrich_lap_stream(
     output_dir: str | None = None,
     topic: Topic | None = None,
     follow: bool = False,
-    sessions: Sequence[int] | None = None,
 ) -> DataFrame:
     """Append each message past the warm-up laps to ``live/enriched_laps``, with its features."""
-    workspace = Workspace(spark, output_dir)
-    store = _store(source_dir, workspace, sessions)
-    enriched = scoring.enrich(_subscribe(spark, source_dir, topic), store)
-    return run_streams(workspace, [Append("enriched_laps", enriched)], follow)[0]
+    sink = Append("enriched_laps", scoring.enriched)
+    return _stream_into(sink, spark, source_dir, output_dir, topic, follow)
 
 
 def rejected_lap_events(
@@ -136,13 +137,10 @@ def rejected_lap_events(
     output_dir: str | None = None,
     topic: Topic | None = None,
     follow: bool = False,
-    sessions: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Append the messages that can't be scored to ``live/rejects``, each with its reason."""
-    workspace = Workspace(spark, output_dir)
-    store = _store(source_dir, workspace, sessions)
-    rejects = scoring.rejects(_subscribe(spark, source_dir, topic), store)
-    return run_streams(workspace, [Append("rejects", rejects)], follow)[0]
+    """Append the messages that can't be scored to ``live/rejected_laps``, each with its reason."""
+    sink = Append("rejected_laps", scoring.rejects)
+    return _stream_into(sink, spark, source_dir, output_dir, topic, follow)
 
 
 def live_driver_board(
@@ -151,15 +149,12 @@ def live_driver_board(
     output_dir: str | None = None,
     topic: Topic | None = None,
     follow: bool = False,
-    sessions: Sequence[int] | None = None,
-    buckets: int = BOARD_BUCKETS,
 ) -> DataFrame:
-    """Keep ``live/board`` at one current row per car as messages arrive."""
-    workspace = Workspace(spark, output_dir)
-    store = _store(source_dir, workspace, sessions)
-    enriched = scoring.enrich(_subscribe(spark, source_dir, topic), store)
-    board = Upsert("board", driver_board(enriched), LIVE_CAR, "session_key", buckets)
-    return run_streams(workspace, [board], follow)[0]
+    """Keep ``live/board`` at one current row per car as messages arrive.
+
+    A dashboard gets those rows at any time from ``BOARD.read``.
+    """
+    return _stream_into(BOARD, spark, source_dir, output_dir, topic, follow)
 
 
 def score_lap_stream(
@@ -168,32 +163,43 @@ def score_lap_stream(
     output_dir: str | None = None,
     topic: Topic | None = None,
     follow: bool = False,
-    sessions: Sequence[int] | None = None,
+    starter_models: bool = True,
 ) -> DataFrame:
     """Append both models' predictions to ``live/predictions``, and failures to ``live/rejects``.
 
-    The models and the feature store are loaded from ``output_dir`` at the start; what is missing
-    there is built first. The table's ``advice`` and ``predicted_at`` are left out of the result.
+    The models and the feature store are loaded from ``output_dir`` at the start, and the store is
+    built if it is missing. A missing model is an error, unless ``starter_models`` allows an untuned
+    linear one to stand in. The table's ``advice`` and ``predicted_at`` are left out of the result.
     """
-    stream = _subscribe(spark, source_dir, topic)
-    predictions, _ = _score(stream, source_dir, Workspace(spark, output_dir), follow, sessions)
+    workspace = Workspace(spark, output_dir, source_dir)
+    get_store = partial(_store, source_dir, workspace)
+    get_models = partial(_saved_models, source_dir, workspace, starter_models)
+    store, models = run_together(spark, [get_store, get_models])
+    predictions, _ = _score(_subscribe(spark, source_dir, topic), store, models, workspace, follow)
     return predictions.drop("advice", "predicted_at")
 
 
 def replay_sessions(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    starter_models: bool = True,
 ) -> DataFrame:
     """Publish the recorded laps, score them as a stream and account for every message.
 
-    An interrupted replay resumes from the messages that it had published. Use a new
-    ``output_dir`` to replay from the start.
+    Run again, after a stop or after more laps have landed, it scores just the laps that it hasn't
+    yet. Use a new ``output_dir`` to replay from the start.
     """
-    workspace = Workspace(spark, output_dir)
+    workspace = Workspace(spark, output_dir, source_dir)
     topic = FolderTopic(workspace.path(LIVE_LAYER, "topic"))
-    if not workspace.has(LIVE_LAYER, "topic"):
-        publish_laps(spark, source_dir, topic)
-    predictions, rejects = _score(topic.subscribe(spark), source_dir, workspace)
-    return scoring.account_for(workspace.read(LIVE_LAYER, "topic"), predictions, rejects)
+    steps = [
+        partial(_build_store, source_dir, workspace),
+        partial(_saved_models, source_dir, workspace, starter_models),
+        partial(publish_laps, spark, source_dir, topic),
+    ]
+    store, models, _ = run_together(spark, steps)
+    predictions, rejects = _score(topic.subscribe(spark), store, models, workspace)
+    return scoring.account_for(topic.published(spark), predictions, rejects)
 
 
 def _payloads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -202,60 +208,80 @@ def _payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _laps_and_feeds(spark: SparkSession, source_dir: str, *feeds: str) -> list[DataFrame]:
     """The lap bounds and the rows of ``feeds``, written down so that no JSON is parsed twice."""
-    rows = parse_feeds(of_feeds(_payloads(spark, source_dir), *feeds))
-    bounds = live_lap_bounds(spark, source_dir)
+    payloads = _payloads(spark, source_dir)
+    rows = parse_feeds(of_feeds(payloads, *feeds))
+    bounds = feature_store.lap_bounds(parse_feeds(of_feeds(payloads, "laps")))
     return run_together(
         spark,
         [partial(materialize, bounds, "lap_bounds"), partial(materialize, rows, "feeds")],
     )
 
 
-def _events_in_order(spark: SparkSession, source_dir: str) -> DataFrame:
+def _lap_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """A range sort reads its input twice, so the parsed laps are written down first."""
-    events = materialize(messages.lap_events(_payloads(spark, source_dir)), "lap_events")
-    return messages.in_running_order(events)
+    return materialize(messages.lap_events(_payloads(spark, source_dir)), "lap_events")
 
 
 def _subscribe(spark: SparkSession, source_dir: str, topic: Topic | None) -> DataFrame:
     return (topic or FolderTopic(f"{source_dir}/lap_messages.parquet")).subscribe(spark)
 
 
-def _store(source_dir: str, workspace: Workspace, sessions: Sequence[int] | None) -> DataFrame:
-    if workspace.has(LIVE_LAYER, "feature_store"):
-        store = workspace.read(LIVE_LAYER, "feature_store")
-    else:
-        store = build_feature_store(workspace.spark, source_dir, workspace.root)
-    return store if sessions is None else store.where(F.col("session_key").isin(list(sessions)))
+def _build_store(source_dir: str, workspace: Workspace) -> FeatureStore:
+    others = [feed for feed in FEEDS if feed != "laps"]
+    bounds, feed_rows = _laps_and_feeds(workspace.spark, source_dir, *others)
+    rows = feature_store.feature_store(bounds, feed_rows)
+    return FeatureStore.save(workspace, rows, bounds.count())
+
+
+def _store(source_dir: str, workspace: Workspace) -> FeatureStore:
+    return FeatureStore.open(workspace) or _build_store(source_dir, workspace)
 
 
-def _saved_models(source_dir: str, workspace: Workspace) -> list[Predictor]:
-    spark = workspace.spark
-    paths = {task.name: workspace.path("models", task.name) for task, _ in _STARTER_MODELS}
+def _stream_into(
+    sink: Append,
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None,
+    topic: Topic | None,
+    follow: bool,
+) -> DataFrame:
+    workspace = Workspace(spark, output_dir, source_dir)
+    look_up = partial(scoring.looked_up_once, store=_store(source_dir, workspace))
+    return run_stream(workspace, _subscribe(spark, source_dir, topic), [sink], look_up, follow)[0]
+
+
+def _saved_models(source_dir: str, workspace: Workspace, starter_models: bool) -> list[Predictor]:
+    """A starter is saved under a name of its own, so that it never passes for a trained model."""
+    spark, paths = workspace.spark, {}
+    for task in (PIT, LAP):
+        paths[task.name] = path = workspace.path("models", task.name)
+        if not Predictor.is_saved(spark, path):
+            if not starter_models:
+                raise UnfinishedOutputError(f"no model in {path}; train one or allow starter models")
+            log.warning("no model in %s: scoring with an untuned linear starter instead", path)
+            paths[task.name] = workspace.path("models", f"{task.name}_starter")
     missing = {name for name, path in paths.items() if not Predictor.is_saved(spark, path)}
     features = feature_mart(spark, source_dir, workspace.root) if missing else None
 
-    def load(task: Task, family: str) -> Predictor:
+    def load(task: Task) -> Predictor:
         if task.name in missing:
             training_set = TrainingSet(task, features)
-            starter = fit(training_set, training_set.rows, task.families[family])
-            starter.save(spark, paths[task.name])
+            family = task.families[_STARTER_FAMILIES[task.name]]
+            fit(training_set, training_set.rows, family).save(spark, paths[task.name])
         return Predictor.load(spark, paths[task.name], task)
 
-    return run_together(spark, [partial(load, *starter) for starter in _STARTER_MODELS])
+    return run_together(spark, [partial(load, PIT), partial(load, LAP)])
 
 
 def _score(
     stream: DataFrame,
-    source_dir: str,
+    store: FeatureStore,
+    models: Sequence[Predictor],
     workspace: Workspace,
     follow: bool = False,
-    sessions: Sequence[int] | None = None,
 ) -> list[DataFrame]:
-    load_store = partial(_store, source_dir, workspace, sessions)
-    load_models = partial(_saved_models, source_dir, workspace)
-    store, models = run_together(workspace.spark, [load_store, load_models])
     sinks = [
-        Append("predictions", scoring.score(scoring.enrich(stream, store), *models)),
-        Append("rejects", scoring.rejects(stream, store)),
+        Append("predictions", lambda batch: scoring.score(scoring.enriched(batch), *models)),
+        Append("rejects", scoring.rejects),
     ]
-    return run_streams(workspace, sinks, follow)
+    return run_stream(workspace, stream, sinks, partial(scoring.looked_up_once, store=store), follow)

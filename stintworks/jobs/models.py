@@ -1,18 +1,24 @@
 """Any one warehouse model, computed straight from the source exports.
 
-Views come back as lazy plans. Marts replace their stored table and come back as read from it.
+Views keep no table of their own. Marts replace their stored table and come back as read from it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stintworks.plans.lineage import DirectModels
+from stintworks.plans import staging
+from stintworks.plans.calendar import SEASONS
+from stintworks.plans.lineage import DirectModels, Extraction
 from stintworks.sources.exports import Exports
 from stintworks.sources.workspace import Workspace
 
 
-def models_of(spark: SparkSession, source_dir: str) -> DirectModels:
+def models_of(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] = SEASONS
+) -> DirectModels:
     """All models over a folder of exports, none of them computed yet."""
-    return DirectModels(Exports(spark, source_dir))
+    return DirectModels(Exports(spark, source_dir), seasons)
 
 
 def stg_lap_times(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -22,7 +28,7 @@ def stg_lap_times(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stg_pit_stops(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage pit stops under clean names, with a stop key."""
-    return models_of(spark, source_dir).stg_pit_stops
+    return staging.stg_pit_stops(Extraction(Exports(spark, source_dir)).pit_stops)
 
 
 def stg_results(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,12 +104,22 @@ def tire_degradation(
     return _rebuild_mart("tire_degradation", spark, source_dir, output_dir)
 
 
-def ml_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def ml_features(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    seasons: Sequence[int] = SEASONS,
+) -> DataFrame:
     """Rebuild the mart of per-lap features from which both models learn."""
-    return _rebuild_mart("ml_features", spark, source_dir, output_dir)
+    return _rebuild_mart("ml_features", spark, source_dir, output_dir, seasons)
 
 
 def _rebuild_mart(
-    name: str, spark: SparkSession, source_dir: str, output_dir: str | None
+    name: str,
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None,
+    seasons: Sequence[int] = SEASONS,
 ) -> DataFrame:
-    return Workspace(spark, output_dir).write("marts", name, models_of(spark, source_dir)[name])
+    mart = models_of(spark, source_dir, seasons)[name]
+    return Workspace(spark, output_dir, source_dir, seasons).write("marts", name, mart)

@@ -5,15 +5,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.jobs.models import models_of
-from stintworks.plans import analysis, corners, marts, pit_stops, telemetry, upgrades
-from stintworks.plans.calendar import QUALIFYING, SEASONS, championship_events, of_seasons
-from stintworks.sources.exports import Exports
+from stintworks.operators.salts import salt
+from stintworks.plans import analysis, corners, incidents, marts, pit_stops, qualifying, telemetry
+from stintworks.plans.calendar import QUALIFYING, SEASONS, of_seasons
+from stintworks.plans.lineage import DirectModels, Extraction
+from stintworks.sources.exports import Exports, read_export
+from stintworks.sources.literals import literal_table
+from stintworks.sources.schemas import EXPORT_SCHEMAS
 from stintworks.sources.workspace import materialize
 
 
 def pit_duration_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show, race by race, which stop durations count as plausible and how many don't."""
-    return pit_stops.duration_audit(models_of(spark, source_dir).raw.paired_stops)
+    raw = Extraction(Exports(spark, source_dir))
+    return pit_stops.duration_audit(raw.paired_stops, raw.stop_bounds)
 
 
 def driver_pit_laps(
@@ -46,7 +51,7 @@ def fastest_lap_trace(spark: SparkSession, source_dir: str) -> DataFrame:
     models = models_of(spark, source_dir)
     # Written down first: if it proves small, the telemetry is never shuffled.
     fastest = materialize(analysis.fastest_laps(models.stg_lap_times), "fastest_laps")
-    return telemetry.lap_traces(fastest, models.lap_samples)
+    return telemetry.lap_traces(fastest, models.lap_samples, models.raw.spread("telemetry_samples"))
 
 
 def strict_pace_laps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,30 +103,76 @@ def approx_telemetry_coverage(spark: SparkSession, source_dir: str) -> DataFrame
 
 def track_corners(spark: SparkSession, source_dir: str) -> DataFrame:
     """Map the high-load corners of each race's circuit from its telemetry."""
-    return _reduce_telemetry(spark, source_dir, corners.track_corners)
+    models = models_of(spark, source_dir)
+    return models.raw.on_calendar(corners.track_corners(_corner_samples(models)))
 
 
 def corner_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure each lap's least speed in every high-load corner."""
-    mapped = materialize(track_corners(spark, source_dir), "corners")
-    return corners.corner_features(models_of(spark, source_dir).lap_samples, mapped)
+    samples = _corner_samples(models_of(spark, source_dir))
+    return corners.corner_features(samples, track_corners(spark, source_dir), spread_by=["salt"])
 
 
 def qualifying_upgrade_detection(
-    spark: SparkSession,
-    source_dir: str,
-    seasons: Sequence[int] = SEASONS,
-    qualifying_only: bool = False,
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] = SEASONS
 ) -> DataFrame:
-    """Flag the events at which a team's single-lap pace stepped up against the field.
+    """Flag the rounds at which a team's pace in final qualifying stepped up against the field.
 
-    Race laps stand in for a missing qualifying session, unless ``qualifying_only`` is set.
+    The order of the rounds comes from ``event_rounds``. Without that export, nothing is compared.
     """
     exports = Exports(spark, source_dir)
-    laps = exports["session_laps"]
-    if qualifying_only:
-        laps = of_seasons(laps, seasons, QUALIFYING)
-    return upgrades.upgrade_signals(laps, championship_events(exports["event_schedule"], seasons))
+    if not exports.is_delivered("event_rounds"):
+        exports["event_rounds"] = literal_table(spark, [], EXPORT_SCHEMAS["event_rounds"])
+    baselines = _baselines(Extraction(exports, seasons))
+    return qualifying.upgrade_signals(baselines, exports["event_rounds"])
+
+
+def race_pace_vs_qualifying(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] = SEASONS
+) -> DataFrame:
+    """Measure how much of its pace in final qualifying each car gives up in the race."""
+    models = models_of(spark, source_dir, seasons)
+    race_laps = analysis.strict_pace_laps(models.stg_lap_times, models.stg_results)
+    return qualifying.race_pace_against_baseline(_baselines(models.raw), race_laps)
+
+
+def safety_car_periods(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] = SEASONS
+) -> DataFrame:
+    """Find each race's safety-car periods, how much they slowed it and what stops in them gained."""
+    models = models_of(spark, source_dir, seasons)
+    periods = incidents.safety_car_periods(models.distinct_laps, models.pit_strategy_outcomes)
+    return models.raw.on_calendar(periods)
+
+
+def constructor_reliability(
+    spark: SparkSession,
+    source_dir: str,
+    after: int = incidents.RELIABILITY_AFTER,
+    driver_incidents: Sequence[str] = incidents.DRIVER_INCIDENTS,
+) -> DataFrame:
+    """Split each constructor's retirements per season into car failures and driver incidents."""
+    archived = read_export(spark, source_dir, "history_results")
+    return incidents.constructor_reliability(archived, after, driver_incidents)
+
+
+def _baselines(raw: Extraction) -> DataFrame:
+    laps = of_seasons(raw.exports["qualifying_laps"], raw.seasons, QUALIFYING)
+    on_calendar = raw.on_calendar(qualifying.baseline_laps(laps), "driver_number")
+    return materialize(on_calendar, "baselines")
+
+
+def _corner_samples(models: DirectModels) -> DataFrame:
+    """The cars' samples and, where they were delivered, the full-rate traces, each with a salt."""
+
+    def salted(rows: DataFrame, export: str, driver: str) -> DataFrame:
+        return rows.withColumn("salt", salt(models.raw.spread(export, driver)))
+
+    samples = salted(models.lap_samples, "telemetry_samples", "driver_code")
+    if not models.raw.exports.is_delivered("telemetry_traces"):
+        return samples
+    traces = salted(models.raw.races_in("telemetry_traces"), "telemetry_traces", "driver")
+    return corners.with_traces(samples, traces)
 
 
 def _reduce_telemetry(

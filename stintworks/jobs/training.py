@@ -1,7 +1,7 @@
 """Prepare training data, choose and tune the two models, and train them end to end."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -16,14 +16,12 @@ from stintworks.ml.selection import TRIAL_BUDGET, ModelSelection
 from stintworks.ml.tasks import LAP, PIT, Candidate, Task
 from stintworks.ml.training_set import TrainingSet, class_balance, target_stats
 from stintworks.operators.unions import union_all
+from stintworks.plans.calendar import SEASONS
 from stintworks.session import run_together
 from stintworks.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-# Enough trials to exercise every step of a search, for a first look or a routine retrain.
-QUICK_TRIAL_BUDGET = 2
-
 _HELD_OUT_REPORTS = {
     PIT.name: {
         "classification_report": metrics.classification_report,
@@ -38,12 +36,20 @@ _HELD_OUT_REPORTS = {
 }
 
 
-def feature_mart(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The feature mart stored in ``output_dir``, built from the exports first if it isn't there."""
-    workspace = Workspace(spark, output_dir)
+def feature_mart(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    seasons: Sequence[int] = SEASONS,
+) -> DataFrame:
+    """The feature mart stored in ``output_dir``, built from the exports first if it isn't there.
+
+    A stored mart that was made from other exports or seasons is refused.
+    """
+    workspace = Workspace(spark, output_dir, source_dir, seasons)
     if workspace.has("marts", "ml_features"):
         return workspace.read("marts", "ml_features")
-    return ml_features(spark, source_dir, workspace.root)
+    return ml_features(spark, source_dir, workspace.root, seasons)
 
 
 def pit_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,10 +116,12 @@ def train_pit_model(
     source_dir: str,
     output_dir: str | None = None,
     trial_budget: int = TRIAL_BUDGET,
+    seasons: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Run ``train`` for the pit classifier and replace the mart of its predictions."""
-    workspace = Workspace(spark, output_dir)
-    scored = train(PIT, feature_mart(spark, source_dir, workspace.root), workspace, trial_budget)
+    workspace = Workspace(spark, output_dir, source_dir, seasons)
+    features = feature_mart(spark, source_dir, workspace.root, seasons)
+    scored = train(PIT, features, workspace, trial_budget)
     predictions = scored.select(
         "lap_id",
         "tyre_life",
@@ -134,10 +142,12 @@ def train_lap_model(
     source_dir: str,
     output_dir: str | None = None,
     trial_budget: int = TRIAL_BUDGET,
+    seasons: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Run ``train`` for the lap-time regressor and replace the mart of its predictions."""
-    workspace = Workspace(spark, output_dir)
-    scored = train(LAP, feature_mart(spark, source_dir, workspace.root), workspace, trial_budget)
+    workspace = Workspace(spark, output_dir, source_dir, seasons)
+    features = feature_mart(spark, source_dir, workspace.root, seasons)
+    scored = train(LAP, features, workspace, trial_budget)
     predictions = scored.select(
         "lap_id",
         LAP.label,
@@ -156,30 +166,6 @@ def train_lap_model(
     return workspace.write("marts", "lap_predictions", predictions)
 
 
-def quick_tune_pit_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``tune_pit_classifier`` on the quick trial budget."""
-    return tune_pit_classifier(spark, source_dir, QUICK_TRIAL_BUDGET)
-
-
-def quick_tune_lap_regressor(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``tune_lap_regressor`` on the quick trial budget."""
-    return tune_lap_regressor(spark, source_dir, QUICK_TRIAL_BUDGET)
-
-
-def quick_train_pit_model(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """``train_pit_model`` on the quick trial budget."""
-    return train_pit_model(spark, source_dir, output_dir, QUICK_TRIAL_BUDGET)
-
-
-def quick_train_lap_model(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """``train_lap_model`` on the quick trial budget."""
-    return train_lap_model(spark, source_dir, output_dir, QUICK_TRIAL_BUDGET)
-
-
 def train(task: Task, features: DataFrame, workspace: Workspace, trial_budget: int) -> DataFrame:
     """Compare, tune, evaluate, explain, refit and save; return the task's laps, scored.
 

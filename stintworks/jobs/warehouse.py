@@ -7,14 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintworks.jobs.ingestion import EXTRACTS, Extract, land, load_raw_table
+from stintworks.jobs.ingestion import EXTRACTS, Extract, land, load_raw_table, open_run
 from stintworks.jobs.models import models_of
 from stintworks.operators.unions import union_all
 from stintworks.plans import quality
 from stintworks.plans.calendar import SEASONS
-from stintworks.plans.lineage import LAYERS, Extraction, Models
+from stintworks.plans.lineage import LAYERS, Models
 from stintworks.session import run_together
-from stintworks.sources.exports import Exports
 from stintworks.sources.schemas import RAW_SCHEMAS
 from stintworks.sources.workspace import Workspace, materialize
 
@@ -58,13 +57,14 @@ class Warehouse:
     def rebuild_marts(self) -> None:
         """Replace all marts. What two of them share is computed once, raw telemetry above all."""
         spark, models = self.workspace.spark, Models(self.views.raw)
-        models.lap_telemetry, models.driver_race_performance = run_together(
+        models.lap_telemetry, models.distinct_laps = run_together(
             spark,
             [
                 partial(materialize, models.lap_telemetry, "lap_telemetry"),
-                partial(materialize, models.driver_race_performance, "race_performance"),
+                partial(materialize, models.distinct_laps, "laps"),
             ],
         )
+        models.driver_race_performance = materialize(models.driver_race_performance, "performance")
         write = partial(self.workspace.write, STORED_LAYER)
         run_together(spark, [partial(write, name, models[name]) for name in LAYERS[STORED_LAYER]])
 
@@ -74,10 +74,10 @@ def build_warehouse(
     source_dir: str,
     output_dir: str | None = None,
     seasons: Sequence[int] = SEASONS,
+    skip_unreadable: bool = False,
 ) -> DataFrame:
     """Ingest, load the raw tables, build all sixteen models and report the rows in each."""
-    extraction = Extraction(Exports(spark, source_dir), seasons)
-    workspace = Workspace(spark, output_dir)
+    extraction, workspace = open_run(spark, source_dir, output_dir, seasons, skip_unreadable)
 
     def ingest_and_load(extract: Extract) -> None:
         load_raw_table(extract.name, land(extract, extraction, workspace), workspace)
@@ -102,15 +102,19 @@ def build_warehouse(
 
 
 def quality_report(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    seasons: Sequence[int] = SEASONS,
 ) -> DataFrame:
     """Run the fifteen uniqueness and not-null checks and log whether all of them passed.
 
     They run on the warehouse in ``output_dir``, or without one on the models of the exports.
+    A warehouse that was built from other exports or seasons is refused.
     """
-    workspace = Workspace(spark, output_dir)
+    workspace = Workspace(spark, output_dir, source_dir, seasons)
     built = Warehouse.is_built(workspace)
-    models = Warehouse(workspace).publish() if built else models_of(spark, source_dir)
+    models = Warehouse(workspace).publish() if built else models_of(spark, source_dir, seasons)
     report, _ = check_models(models, workspace)
     return report
 

@@ -1,19 +1,18 @@
 """A fitted model together with the encoding that it was trained with."""
 
+import json
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from stintworks.ml.tasks import Candidate, Task
 from stintworks.ml.training_set import as_numbers
-from stintworks.sources.literals import literal_table
-from stintworks.sources.paths import is_finished
-from stintworks.sources.schemas import DOUBLE, INT, STRING, schema_of
-from stintworks.sources.tables import read_table, replace_table
+from stintworks.sources.paths import mark_finished, read_file, write_file
+from stintworks.sources.schemas import DOUBLE, INT
+from stintworks.sources.versions import latest_version, new_version, require_version
 
 VECTOR = "features"
 
@@ -26,12 +25,6 @@ SETTING_TYPES = {
     "row_share": DOUBLE,
     "inverse_penalty": DOUBLE,
 }
-_CARD = schema_of(
-    task=STRING,
-    candidate=schema_of(family=STRING, **SETTING_TYPES),
-    compounds=ArrayType(STRING),
-    inputs=ArrayType(STRING),
-)
 
 
 @dataclass(frozen=True)
@@ -53,30 +46,33 @@ class Predictor:
         return self._scored(rows, self.inputs)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the model at ``path``. Its card is written last and so marks a finished save."""
-        PipelineModel([self.model]).write().overwrite().save(f"{path}/model")
+        """Write the next version of the model at ``path``. The last one serves until this is whole."""
+        folder = new_version(spark, path)
+        PipelineModel([self.model]).save(f"{folder}/model")
         card = {
             "task": self.task.name,
             "candidate": asdict(self.candidate),
             "compounds": self.compounds,
             "inputs": self.inputs,
         }
-        replace_table(literal_table(spark, [card], _CARD), f"{path}/card")
+        write_file(spark, f"{folder}/card.json", json.dumps(card).encode())
+        mark_finished(spark, folder)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
         """Whether there is a finished save at ``path``."""
-        return is_finished(spark, f"{path}/card")
+        return latest_version(spark, path) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, task: Task) -> "Predictor":
-        """Read back a saved model of the given task."""
-        card = read_table(spark, f"{path}/card").first()
-        if card.task != task.name:
-            raise ValueError(f"{path} holds a {card.task} model, not a {task.name} model")
-        model = PipelineModel.load(f"{path}/model").stages[0]
-        candidate = Candidate(**card.candidate.asDict())
-        return cls(task, candidate, tuple(card.compounds), tuple(card.inputs), model)
+        """Read back the latest saved model of the given task."""
+        folder = require_version(spark, path)
+        card = json.loads(read_file(spark, f"{folder}/card.json"))
+        if card["task"] != task.name:
+            raise ValueError(f"{path} holds a {card['task']} model, not a {task.name} model")
+        model = PipelineModel.load(f"{folder}/model").stages[0]
+        candidate = Candidate(**card["candidate"])
+        return cls(task, candidate, tuple(card["compounds"]), tuple(card["inputs"]), model)
 
     def _scored(self, rows: DataFrame, inputs) -> DataFrame:
         output = F.col("prediction")

@@ -23,15 +23,16 @@ class Readings:
 
 
 class _Look(NamedTuple):
-    """A direction in time, with the aggregate and the window function that look that way."""
+    """A direction in time, with the aggregates and the window function that look that way."""
 
     name: str
     closest: Callable[[str], Column]
+    closest_by: Callable[[str, Column], Column]
     neighbour: str
 
 
-_BACK = _Look("back", F.max, "lag")
-_AHEAD = _Look("ahead", F.min, "lead")
+_BACK = _Look("back", F.max, F.max_by, "lag")
+_AHEAD = _Look("ahead", F.min, F.min_by, "lead")
 _LOOKS = {"backward": [_BACK], "nearest": [_BACK, _AHEAD]}
 
 
@@ -88,12 +89,15 @@ def _fill_gaps(
     """Give each instant its closest reading: from its own bucket, else carried in from another."""
     bucket = ["_bucket", *by]
     instants = instants.withColumn("_bucket", F.floor(F.col("_at") / bucket_width))
+    # Both the buckets' summaries and the windows read this one shuffle.
+    instants = instants.repartition(*bucket)
     all_buckets = Window.partitionBy(*by).orderBy("_bucket")
     own_bucket = Window.partitionBy(*bucket).orderBy("_at")
     summaries, carried, filled = [], [], {}
     for name, look in tracks.items():
         neighbour = F.expr(f"{look.neighbour}({name}) IGNORE NULLS")
-        summaries.append(look.closest(name).alias(name))
+        read_at = F.when(F.col(name).isNotNull(), F.col("_at"))
+        summaries.append(look.closest_by(name, read_at).alias(name))
         carried.append(neighbour.over(all_buckets).alias(f"{name}_carried"))
         filled[name] = F.coalesce(name, neighbour.over(own_bucket), f"{name}_carried")
     carry = instants.groupBy(*bucket).agg(*summaries).select(*bucket, *carried)

@@ -5,8 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stintworks.operators.bloom import certain_misses, possible_matches
 from stintworks.operators.salts import SALTS, Spread, salt
-from stintworks.operators.sizing import fits_broadcast
+from stintworks.operators.sizing import fits_broadcast, shuffle_partitions
+from stintworks.sources.workspace import materialize
 
 
 def lookup_join(
@@ -34,6 +36,47 @@ def lookup_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def weighed_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
+    """An inner join to a stored table with a row per key, whose ``weight`` counts the key's facts.
+
+    The heaviest keys, as many as a shuffle has tasks, are broadcast, so their facts stay where they
+    are. No other key can then have more than one task's share, and those are shuffled unsalted.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(on))
+    tasks = shuffle_partitions(facts.sparkSession)
+    hot = F.broadcast(lookup.orderBy(F.desc(weight), *on).limit(tasks))
+    cold = facts.join(hot, list(on), "left_anti").join(lookup, list(on))
+    return cold.unionByName(facts.join(hot, list(on)))
+
+
+def selective_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], *, spread_by: Spread
+) -> DataFrame:
+    """An inner ``lookup_join`` that most facts don't survive. Those are dropped before the shuffle."""
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(on))
+    likely = possible_matches(facts.withColumn("_spread", salt(spread_by)), lookup, on)
+    return lookup_join(likely, lookup, on, "inner", spread_by=["_spread"]).drop("_spread")
+
+
+def keep_listed(
+    facts: DataFrame, listed: DataFrame, on: Sequence[str], *, spread_by: Spread
+) -> DataFrame:
+    """A semi-join that nearly all facts survive, without shuffling those.
+
+    Where the list is too large to broadcast, the keys that it lacks are found first. They are far
+    fewer, so a Bloom filter of them clears most facts in place, and only the rest is joined.
+    """
+    if fits_broadcast(listed):
+        return facts.join(F.broadcast(listed), list(on), "left_semi").select(*facts.columns)
+    keyed = facts.withColumn("_spread", salt(spread_by)).dropna(subset=list(on))
+    strays = materialize(keyed.select(*on).distinct().join(listed, list(on), "left_anti"), "strays")
+    doubtful = possible_matches(keyed, strays, on)
+    cleared = lookup_join(doubtful, strays, on, "left_anti", spread_by=["_spread"])
+    return certain_misses(keyed, strays, on).unionByName(cleared).drop("_spread")
+
+
 def with_group_max(
     rows: DataFrame, column: str, name: str, *, by: Sequence[str], spread_by: Spread
 ) -> DataFrame:

@@ -38,9 +38,16 @@ def with_previous(
 
 
 def number_rows(
-    rows: DataFrame, name: str, *, by: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame,
+    name: str,
+    *,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    overall: str | None = None,
 ) -> DataFrame:
-    """Number each group's rows 1, 2, 3... in ``order``, which must have no ties.
+    """Number each group's rows 1, 2, 3... in ``order``; tied rows in any order.
+
+    A column named by ``overall`` numbers all rows in the same way, group after group.
 
     One range sort spreads even a huge group evenly over tasks. Its result is written down at
     once, because range boundaries come from a sample and would differ on a second evaluation.
@@ -59,6 +66,11 @@ def number_rows(
         .agg(F.count("*").alias("_size"), F.max("_place").alias("_last_place"))
         .select("_group", "_piece", (so_far - F.col("_last_place")).alias("_shift"))
     )
-    return placed.join(shifts, ["_group", "_piece"]).select(
-        *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)
-    )
+    numbers = [(F.col("_place") + F.col("_shift")).alias(name)]
+    if overall:
+        # This window has one row for each task of the sort.
+        all_so_far = F.sum(F.count("*")).over(Window.orderBy("_piece"))
+        pieces = placed.groupBy("_piece").agg((all_so_far - F.max("_place")).alias("_overall"))
+        shifts = shifts.join(pieces, "_piece")
+        numbers.append((F.col("_place") + F.col("_overall")).alias(overall))
+    return placed.join(shifts, ["_group", "_piece"]).select(*rows.columns, *numbers)

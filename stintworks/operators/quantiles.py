@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stintworks.operators.lookups import lookup_join
+from stintworks.operators.lookups import weighed_join
+from stintworks.sources.workspace import materialize
 
 # Bands per factor of e. Values that share a band agree in about their first five digits.
 BANDS_PER_E = 65_536
@@ -26,24 +27,25 @@ def group_quantiles(
     A row counts ``weight`` times. Null values are skipped and null keys group together.
 
     Spark's ``percentile`` keeps all of a group's distinct values in one task's memory. Here they
-    are counted in narrow bands first, and only the bands that hold a wanted rank are sorted.
+    are written down and counted in narrow bands, and only bands that hold a wanted rank are sorted.
     """
     observations = F.col("observations")
     ranks = {name: (observations - 1) * share for name, share in quantiles.items()}
     values = (
         rows.where(F.col(column).isNotNull())
-        .groupBy(F.struct(*by).alias("_group"), F.col(column).alias("_value"))
+        .groupBy(*by, F.col(column).alias("_value"))
         .agg((F.sum(weight) if weight else F.count("*")).alias("_count"))
         .withColumn("_band", _band(F.col("_value")))
     )
+    values = materialize(values, "values")
 
-    group = Window.partitionBy("_group")
+    group = Window.partitionBy(*by)
     holds_a_rank = F.lit(False)
     for rank in ranks.values():
         after_band = F.col("_before") + F.col("_size")
         holds_a_rank |= (F.col("_before") <= F.ceil(rank)) & (F.floor(rank) < after_band)
     bands = (
-        values.groupBy("_group", "_band")
+        values.groupBy(*by, "_band")
         .agg(F.sum("_count").alias("_size"))
         .withColumn("_before", F.sum("_size").over(group.orderBy("_band")) - F.col("_size"))
         .withColumn("observations", F.sum("_size").over(group))
@@ -53,15 +55,20 @@ def group_quantiles(
     def interpolated(rank: Column) -> Column:
         low = F.min(F.when(F.col("_through") > F.floor(rank), F.col("_value")))
         high = F.min(F.when(F.col("_through") > F.ceil(rank), F.col("_value")))
-        return F.when(low == high, low).otherwise(low + (high - low) * (rank - F.floor(rank)))
+        return F.when(low == high, low).otherwise(low + (high - low) * F.max(rank - F.floor(rank)))
 
-    band = Window.partitionBy("_group", "_band").orderBy("_value")
+    # As one struct, keys with nulls match too. Naming both forms lets the window follow any join.
+    key = F.struct(*by).alias("_group")
+    band = Window.partitionBy(*by, "_group", "_band").orderBy("_value")
     return (
-        values.join(bands, ["_group", "_band"])
+        bands.select("*", key)
+        .join(values.select(key, "_band", "_value", "_count"), ["_group", "_band"], "left")
         .withColumn("_through", F.col("_before") + F.sum("_count").over(band))
-        .groupBy("_group", observations)
-        .agg(*(interpolated(rank).alias(name) for name, rank in ranks.items()))
-        .select("_group.*", observations, *ranks)
+        .groupBy(*by)
+        .agg(
+            F.max(observations).alias("observations"),
+            *(interpolated(rank).alias(name) for name, rank in ranks.items()),
+        )
     )
 
 
@@ -90,10 +97,10 @@ def iqr_bounds(
 
 
 def mark_in_bounds(
-    rows: DataFrame, column: str, bounds: DataFrame, *, by: Sequence[str], spread_by: Sequence[str]
+    rows: DataFrame, column: str, bounds: DataFrame, *, by: Sequence[str]
 ) -> DataFrame:
-    """Add each group's ``iqr_bounds`` to its rows, and ``in_bounds`` (both bounds inclusive)."""
-    return lookup_join(rows, bounds, by, "left", spread_by=spread_by).withColumn(
+    """The rows of the groups that have ``iqr_bounds``, with those and ``in_bounds`` (inclusive)."""
+    return weighed_join(rows, bounds, by, "observations").withColumn(
         "in_bounds", F.col(column).between(F.col("lower_bound"), F.col("upper_bound"))
     )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The most tasks that one key is spread over.
@@ -17,20 +17,10 @@ def salt(spread_by: Spread, salts: int = SALTS) -> Column:
     return F.pmod(F.xxhash64(F.lit(0), *spread_by), F.lit(salts))
 
 
-def file_blocks(rows: DataFrame, *otherwise: str) -> Spread:
-    """What to spread raw rows by: their place in their file, or else the ``otherwise`` columns.
+def file_blocks() -> Spread:
+    """What to spread the rows of a Parquet scan by: their place in their file.
 
     No column tells exact copies apart, and they compress too well for adaptive execution to notice
-    them, but their places differ. Only rows straight from a Parquet scan have a definite place.
+    them, but their places differ. The scan may have been filtered and projected, and no more.
     """
-    if not _is_parquet_scan(rows):
-        return otherwise
-    place = rows.metadataColumn("_metadata")
-    return [place["file_path"], F.floor(place["row_index"] / BLOCK_ROWS)]
-
-
-def _is_parquet_scan(rows: DataFrame) -> bool:
-    step = rows._jdf.queryExecution().analyzed()
-    while step.nodeName() in ("Project", "Filter"):
-        step = step.child()
-    return step.nodeName() == "LogicalRelation" and step.relation().toString() == "parquet"
+    return [F.col("_metadata.file_path"), F.floor(F.col("_metadata.row_index") / BLOCK_ROWS)]

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.operators.lookups import lookup_join
@@ -21,12 +21,12 @@ def championship_events(schedule: DataFrame, seasons: Sequence[int] = SEASONS) -
     """The schedule's listings of the chosen seasons, except those marked as testing."""
     is_testing = F.coalesce("is_testing", F.lit(False))
     listings = schedule.where(F.col("year").isin(*seasons) & ~is_testing)
-    return listings.withColumnRenamed("event_name", "race")
+    return listings.select("year", F.col("event_name").alias("race"))
 
 
 def race_calendar(schedule: DataFrame, seasons: Sequence[int] = SEASONS) -> DataFrame:
     """One row per ``year`` and ``race``, however often the schedule lists it."""
-    return championship_events(schedule, seasons).select(*SESSION).distinct()
+    return championship_events(schedule, seasons).distinct()
 
 
 def of_seasons(export: DataFrame, seasons: Sequence[int], session_type: str = RACE) -> DataFrame:
@@ -34,18 +34,21 @@ def of_seasons(export: DataFrame, seasons: Sequence[int], session_type: str = RA
     return export.where((F.col("session_type") == session_type) & F.col("year").isin(*seasons))
 
 
-def on_calendar(rows: DataFrame, calendar: DataFrame, spread_by: Spread) -> DataFrame:
-    """The rows whose year and race, compared exactly, are on the calendar."""
-    return lookup_join(rows, calendar, SESSION, "left_semi", spread_by=spread_by).select(
-        *rows.columns
-    )
+def on_calendar(rows: DataFrame, events: DataFrame, spread_by: Spread) -> DataFrame:
+    """The rows whose year and race, compared exactly, are among ``championship_events``."""
+    return lookup_join(rows, events, SESSION, "left_semi", spread_by=spread_by).select(*rows.columns)
 
 
-def missing_sessions(calendar: DataFrame, exports: Mapping[str, DataFrame]) -> DataFrame:
+def missing_sessions(events: DataFrame, exports: Mapping[str, DataFrame]) -> DataFrame:
     """One row per calendar race and export, named in ``source_table``, that has no row for it."""
-    return union_all(
-        calendar.join(rows.select(*SESSION).distinct(), SESSION, "left_anti").withColumn(
-            "source_table", F.lit(name)
-        )
-        for name, rows in exports.items()
+    sightings = union_all(
+        rows.select(*SESSION, F.lit(name).alias("seen_in"))
+        for name, rows in {"calendar": events, **exports}.items()
     )
+
+    def seen_in(name: str) -> Column:
+        return F.bool_or(F.col("seen_in") == name)
+
+    lacking = F.array(*(F.when(seen_in("calendar") & ~seen_in(name), name) for name in exports))
+    races = sightings.groupBy(*SESSION).agg(F.array_compact(lacking).alias("lacking"))
+    return races.select(*SESSION, F.explode("lacking").alias("source_table"))

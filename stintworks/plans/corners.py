@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintworks.functions.numeric import safe_ratio
-from stintworks.operators.lookups import lookup_join
-from stintworks.operators.salts import file_blocks
+from stintworks.operators.lookups import selective_join
+from stintworks.operators.salts import Spread
+from stintworks.operators.unions import union_all
 from stintworks.plans.grain import SESSION
+from stintworks.plans.staging import STAGED_NAMES
+from stintworks.sources.workspace import materialize
 
 GRAVITY = 9.80665
 KMH_PER_MS = 3.6
@@ -81,33 +84,36 @@ def track_corners(telemetry: DataFrame, rule: CornerRule = CornerRule()) -> Data
 
 
 def corner_features(
-    telemetry: DataFrame, corners: DataFrame, rule: CornerRule = CornerRule()
+    telemetry: DataFrame,
+    corners: DataFrame,
+    rule: CornerRule = CornerRule(),
+    spread_by: Spread = ("driver_code",),
 ) -> DataFrame:
     """One row per lap and each of ``track_corners`` in which it has a sample, with its least speed.
 
-    A sector is as long as a corner, so a sample need only be compared with the two in its sector.
+    Only samples on the steps of a corner can reach a shuffle.
     """
-
-    def sector(step: Column) -> Column:
-        return F.floor(step / (2 * rule.zone_steps + 1))
-
     apex = F.floor(F.col("apex_distance_m") / rule.step_m)
-    first, last = apex - rule.zone_steps, apex + rule.zone_steps
-    sectors = corners.withColumn("sector", F.explode(F.sequence(sector(first), sector(last))))
-    samples = (
-        _moving_samples(telemetry, rule)
-        .dropna(subset=["driver_code", "lap_number"])
-        .withColumn("sector", sector(F.col("step")))
-    )
-    blocks = file_blocks(samples, "driver_code")
+    zone = F.sequence(apex - rule.zone_steps, apex + rule.zone_steps)
+    steps = materialize(corners.withColumn("step", F.explode(zone)), "corner_steps")
+    samples = _moving_samples(telemetry, rule).dropna(subset=["driver_code", "lap_number"])
     return (
-        lookup_join(samples, sectors, [*SESSION, "sector"], "inner", spread_by=blocks)
-        .where(F.col("step").between(first, last))
+        selective_join(samples, steps, [*SESSION, "step"], spread_by=spread_by)
         .groupBy(*SESSION, "driver_code", "lap_number", *corners.drop(*SESSION).columns)
         .agg(F.min("speed_kmh").alias("min_speed_kmh"), F.count("*").alias("samples"))
     )
 
 
+def with_traces(telemetry: DataFrame, traces: DataFrame) -> DataFrame:
+    """Staged samples together with a second logger's raw full-rate ``traces``.
+
+    Distances and speeds of the two compare, but their positions don't. Only the traces are dense
+    enough to show how the line bends, so only theirs are kept.
+    """
+    thinned = telemetry.drop("pos_x", "pos_y")
+    return union_all([thinned, traces.withColumnsRenamed(STAGED_NAMES)])
+
+
 def _moving_samples(telemetry: DataFrame, rule: CornerRule) -> DataFrame:
     """A parked car says nothing about a corner, and its repeated samples would look like one."""
     moving = telemetry.where((F.col("speed_kmh") > 0) & (F.col("distance_m") >= 0))

@@ -12,7 +12,7 @@ from stintworks.functions.numeric import (
 from stintworks.functions.racing import SAFETY_CAR_CODES, YELLOW_FLAG_CODES, status_has
 from stintworks.operators.asof import Readings, asof_join
 from stintworks.operators.lookups import lookup_join
-from stintworks.operators.salts import file_blocks
+from stintworks.operators.salts import Spread
 from stintworks.plans.grain import RAW_CODED_LAP, SESSION
 from stintworks.sources.schemas import RAW_SCHEMAS, STRING, WEATHER_VALUES
 
@@ -34,6 +34,11 @@ _MINUTE_IN_MILLIS = 60_000
 
 
 def lap_times(laps: DataFrame, safety_car_codes: str = SAFETY_CAR_CODES) -> DataFrame:
+    """The laps ``with_lap_flags``, in the columns of the raw table."""
+    return with_lap_flags(laps, safety_car_codes).select(*RAW_SCHEMAS["lap_times"].names)
+
+
+def with_lap_flags(laps: DataFrame, safety_car_codes: str = SAFETY_CAR_CODES) -> DataFrame:
     """Flag the laps that show true race pace (``is_rep_lap``) and those run under a yellow flag.
 
     A representative lap is accurately timed, not deleted, not the first, free of safety cars and
@@ -51,7 +56,7 @@ def lap_times(laps: DataFrame, safety_car_codes: str = SAFETY_CAR_CODES) -> Data
         "is_rep_lap": F.coalesce(representative, F.lit(False)),
         "has_yellow_flag": status_has(status, YELLOW_FLAG_CODES),
     }
-    return laps.withColumns(flags).select(*RAW_SCHEMAS["lap_times"].names)
+    return laps.withColumns(flags)
 
 
 def with_nearest_weather(laps: DataFrame, readings: DataFrame) -> DataFrame:
@@ -79,14 +84,18 @@ def results(exported: DataFrame) -> DataFrame:
 
 
 def history_results(
-    archived: DataFrame, drivers: DataFrame, races: DataFrame, before: int = FIRST_MODERN_SEASON
+    archived: DataFrame,
+    drivers: DataFrame,
+    races: DataFrame,
+    spread_by: Spread,
+    before: int = FIRST_MODERN_SEASON,
 ) -> DataFrame:
     """The archive's results before the given season, in the columns of the modern results.
 
     A result whose driver or race the archive doesn't list is kept, without those names.
     """
     rows = _empty_text_as_null(archived.where(F.col("year") < before))
-    rows = rows.withColumn("block", F.xxhash64(*file_blocks(rows, "driver_id", "race_id")))
+    rows = rows.withColumn("block", F.xxhash64(*spread_by))
     for names, key in [(drivers, "driver_id"), (races, "race_id")]:
         rows = lookup_join(rows, _empty_text_as_null(names), [key], "left", spread_by=["block"])
     modern_columns = {

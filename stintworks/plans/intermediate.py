@@ -1,4 +1,7 @@
-"""Intermediate models: staged tables joined into facts per result, stop and lap."""
+"""Intermediate models: staged tables joined into facts per result, stop and lap.
+
+``laps`` always means staged laps without repeats.
+"""
 
 from typing import Literal
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from stintworks.functions.racing import strategy_outcome
 from stintworks.plans.extracts import MODERN_REGIME
 from stintworks.plans.grain import CAR, CODED_LAP, LAP
-from stintworks.plans.laps import LAP_WEATHER, distinct_laps
+from stintworks.plans.laps import LAP_WEATHER
 from stintworks.plans.staging import CAR_IDENTITY, lap_id
 
 # Laps after a stop by which rivals have answered it and the order has settled.
@@ -16,10 +19,10 @@ SETTLING_LAPS = 3
 
 
 def lap_metrics(laps: DataFrame) -> DataFrame:
-    """Per car: pace and consistency over representative laps, and counts over all laps."""
+    """Per car: pace and consistency over its representative laps, and counts over all of them."""
     pace = F.when(F.col("is_rep_lap"), F.col("lap_time_seconds"))
     return (
-        distinct_laps(laps, *CAR_IDENTITY, "lap_time_seconds", "is_rep_lap", "has_yellow_flag")
+        laps.repartition(*CAR)
         .groupBy(*CAR_IDENTITY)
         .agg(
             F.avg(pace).alias("avg_rep_lap_seconds"),
@@ -60,7 +63,7 @@ def driver_race_performance(
     pace = pace.withColumn("on_track", F.struct(*CAR_IDENTITY)).drop("driver_code", "team")
     identity = {"laps": ["on_track.*"], "results": CAR_IDENTITY}[identity_from]
     return (
-        results.distinct()
+        results.dropDuplicates(CAR)
         .join(pace, CAR, "left")
         .join(stops, CAR, "left")
         .fillna({"pit_stop_count": 0, "sc_pit_count": 0})
@@ -88,7 +91,7 @@ def pit_strategy_outcomes(distinct_stops: DataFrame, laps: DataFrame) -> DataFra
     later = Window.partitionBy(*CAR).orderBy(F.col("lap_number").cast("long"))
     later = later.rangeBetween(SETTLING_LAPS, SETTLING_LAPS)
     position_later = F.first("position").over(later)
-    before_and_after = distinct_laps(laps, "position", "lap_time_seconds").select(
+    before_and_after = laps.select(
         *LAP,
         F.col("position").alias("position_at_pit"),
         position_later.alias("position_3_laps_after"),
@@ -119,7 +122,7 @@ def weather_pace_impact(laps: DataFrame, lap_conditions: DataFrame) -> DataFrame
     ]
     dry_time = F.when(F.col("is_rep_lap") & ~F.col("is_raining"), F.col("lap_time_seconds"))
     return (
-        distinct_laps(laps, *columns)
+        laps.select(*columns)
         .join(lap_conditions, CODED_LAP, "left")
         .withColumn("dry_baseline_seconds", F.avg(dry_time).over(Window.partitionBy(*CAR)))
         .select(lap_id(), *columns, *LAP_WEATHER, "dry_baseline_seconds")

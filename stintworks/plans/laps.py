@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintworks.functions.numeric import share_of_rows
-from stintworks.operators.lookups import with_group_max
 from stintworks.operators.ordering import with_previous
 from stintworks.plans.grain import CAR, CODED_LAP, LAP, SESSION
 
@@ -20,11 +19,11 @@ def distinct_laps(laps: DataFrame, *columns: str) -> DataFrame:
     return laps.select(*dict.fromkeys([*LAP, *columns])).distinct()
 
 
-def race_length_per_car(laps: DataFrame) -> DataFrame:
-    """One row per car with ``race_laps``, the highest lap number of any car in its race."""
-    cars = laps.groupBy(*CAR).agg(F.max("lap_number").alias("car_laps"))
-    cars = with_group_max(cars, "car_laps", "race_laps", by=SESSION, spread_by=["driver_number"])
-    return cars.drop("car_laps")
+def race_lengths(laps: DataFrame) -> DataFrame:
+    """One row per race: ``race_laps``, the highest lap number of any car, and its ``lap_rows``."""
+    return laps.groupBy(*SESSION).agg(
+        F.max("lap_number").alias("race_laps"), F.count("*").alias("lap_rows")
+    )
 
 
 def weather_per_lap(weather: DataFrame) -> DataFrame:
@@ -69,7 +68,7 @@ def with_gaps(laps: DataFrame) -> DataFrame:
             by=["lap_number", *SESSION],
             order=[F.asc_nulls_last("position"), F.asc("driver_number")],
             # Classes count their own positions, so in a big field one position is many cars.
-            slices=[F.col("position"), F.substring("driver_number", 1, 3)],
+            slices=[F.col("position"), F.substring("driver_number", 1, 2)],
         )
         .withColumn("current_gap_seconds", lap_time - F.col("time_ahead"))
         .withColumns(

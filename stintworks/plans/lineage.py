@@ -1,23 +1,26 @@
 """What each raw table and model is made from.
 
-Every attribute is a lazy DataFrame, declared on first use, so asking for one model opens only the
-tables that it needs and hands Spark a single plan from source to result.
+Every attribute is a DataFrame, declared on first use, so asking for one model opens only the tables
+that it needs. What several steps read is written to scratch storage at that point, so that the laps
+are scanned once and each small table is joined by its true size.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stintworks.operators.copies import count_copies, expand_copies
-from stintworks.operators.salts import file_blocks
+from stintworks.operators.copies import COPIES, count_copies, expand_copies
+from stintworks.operators.lookups import keep_listed
+from stintworks.operators.salts import Spread, file_blocks
 from stintworks.plans import calendar, extracts, intermediate, marts, pit_stops, staging
 from stintworks.plans.calendar import SEASONS
 from stintworks.plans.extracts import FIRST_MODERN_SEASON
-from stintworks.plans.grain import CODED_LAP, RAW_CODED_LAP
-from stintworks.plans.laps import LAP_WEATHER, telemetry_per_lap, weather_per_lap
+from stintworks.plans.grain import RAW_CODED_LAP, SESSION
+from stintworks.plans.laps import race_lengths, telemetry_per_lap, weather_per_lap
+from stintworks.sources.exports import Exports
 from stintworks.sources.schemas import RAW_SCHEMAS
+from stintworks.sources.workspace import materialize
 
 SESSION_EXPORTS = ("session_laps", "session_results", "weather_readings", "telemetry_samples")
 
@@ -46,6 +49,10 @@ LAYERS = {
     ),
 }
 
+# What no model reads of a raw lap once its flags are set, and the same under staged names.
+_UNMODELLED = ("sector1_time", "sector2_time", "sector3_time", "is_accurate", "deleted")
+_UNMODELLED_STAGED = ("lap_id", *(staging.STAGED_NAMES.get(name, name) for name in _UNMODELLED))
+
 
 class _ByName:
     def __getitem__(self, name: str) -> DataFrame:
@@ -72,19 +79,25 @@ class Extraction(_ByName):
     def missing_sessions(self, exports: Sequence[str] = SESSION_EXPORTS) -> DataFrame:
         """The calendar races that each of the given exports lacks."""
         present = {name: self.races_in(name) for name in exports}
-        return calendar.missing_sessions(self.race_calendar, present)
+        return calendar.missing_sessions(self.events, present)
 
     def on_calendar(self, rows: DataFrame, *spread_by: str) -> DataFrame:
         """The rows of calendar races. ``spread_by`` names columns that vary within a race."""
-        return calendar.on_calendar(rows, self.race_calendar, spread_by)
+        return calendar.on_calendar(rows, self.events, spread_by)
 
-    def _scan_on_calendar(self, scan: DataFrame, *spread_by: str) -> DataFrame:
-        return calendar.on_calendar(scan, self.race_calendar, file_blocks(scan, *spread_by))
+    def spread(self, export: str, *otherwise: str) -> Spread:
+        """What to salt an export's rows by: their place in their file, if its reader knows that."""
+        placed = isinstance(self.exports, Exports) and self.exports.is_parquet_scan(export)
+        return file_blocks() if placed else otherwise
 
     def with_weather(self, laps: DataFrame) -> DataFrame:
         """Laps with the weather reading nearest to their ``session_time``."""
         return extracts.with_nearest_weather(laps, self.races_in("weather_readings"))
 
+    @cached_property
+    def events(self) -> DataFrame:
+        return calendar.championship_events(self.exports["event_schedule"], self.seasons)
+
     @cached_property
     def race_calendar(self) -> DataFrame:
         return calendar.race_calendar(self.exports["event_schedule"], self.seasons)
@@ -92,7 +105,8 @@ class Extraction(_ByName):
     @cached_property
     def lap_times(self) -> DataFrame:
         laps = extracts.lap_times(self.races_in("session_laps"))
-        return self._scan_on_calendar(laps, "driver_number")
+        spread_by = self.spread("session_laps", "driver_number")
+        return keep_listed(laps, self.events, SESSION, spread_by=spread_by)
 
     @cached_property
     def lap_weather(self) -> DataFrame:
@@ -100,14 +114,23 @@ class Extraction(_ByName):
         laps = self.with_weather(self.on_calendar(laps, "driver"))
         return expand_copies(laps).select(*RAW_SCHEMAS["lap_weather"].names)
 
+    @cached_property
+    def counted_laps(self) -> DataFrame:
+        """Distinct laps with their ``copies``: at least those that stops are made from."""
+        return count_copies(pit_stops.pit_laps(self.races_in("session_laps")))
+
     @cached_property
     def paired_stops(self) -> DataFrame:
-        pairs = pit_stops.paired_stops(self.races_in("session_laps"))
-        return self.on_calendar(pairs, "driver_number")
+        """Of all races. Only those on the calendar get bounds, and so any plausible stops."""
+        return materialize(pit_stops.paired_stops(self.counted_laps), "paired_stops")
+
+    @cached_property
+    def stop_bounds(self) -> DataFrame:
+        return materialize(self.on_calendar(pit_stops.duration_bounds(self.paired_stops)), "bounds")
 
     @cached_property
     def distinct_stops(self) -> DataFrame:
-        return pit_stops.plausible_stops(self.paired_stops)
+        return pit_stops.plausible_stops(self.paired_stops, self.stop_bounds)
 
     @cached_property
     def pit_stops(self) -> DataFrame:
@@ -116,7 +139,8 @@ class Extraction(_ByName):
     @cached_property
     def results(self) -> DataFrame:
         results = extracts.results(self.races_in("session_results"))
-        return self._scan_on_calendar(results, "driver_number")
+        spread_by = self.spread("session_results", "driver_number")
+        return calendar.on_calendar(results, self.events, spread_by)
 
     @cached_property
     def history_results(self) -> DataFrame:
@@ -124,6 +148,7 @@ class Extraction(_ByName):
             self.exports["history_results"],
             self.exports["history_drivers"],
             self.exports["history_races"],
+            self.spread("history_results", "driver_id", "race_id"),
             self.history_before,
         )
 
@@ -139,7 +164,17 @@ class Extraction(_ByName):
     @cached_property
     def telemetry_raw(self) -> DataFrame:
         samples = self.car_samples.select(*RAW_SCHEMAS["telemetry_raw"].names)
-        return self._scan_on_calendar(samples, "driver", "lap_number")
+        spread_by = self.spread("telemetry_samples", "driver", "lap_number")
+        return keep_listed(samples, self.events, SESSION, spread_by=spread_by)
+
+
+class _ModelExtraction(Extraction):
+    """For models, which need the other laps too: one stored table of them all serves every step."""
+
+    @cached_property
+    def counted_laps(self) -> DataFrame:
+        laps = extracts.with_lap_flags(self.races_in("session_laps"))
+        return materialize(count_copies(laps.drop("session_type", *_UNMODELLED)), "laps")
 
 
 class Models(_ByName):
@@ -172,6 +207,20 @@ class Models(_ByName):
     def stg_telemetry_raw(self) -> DataFrame:
         return staging.stg_telemetry_raw(self.raw["telemetry_raw"])
 
+    @cached_property
+    def distinct_laps(self) -> DataFrame:
+        """The staged laps without repeats, for joining onto results, stops and race lengths."""
+        return self.stg_lap_times.drop(*_UNMODELLED_STAGED).distinct()
+
+    @cached_property
+    def race_laps(self) -> DataFrame:
+        """The staged laps without repeats, for models that have a row for each."""
+        return self.distinct_laps
+
+    @cached_property
+    def race_lengths(self) -> DataFrame:
+        return materialize(race_lengths(self.stg_lap_times), "race_lengths")
+
     @cached_property
     def distinct_stops(self) -> DataFrame:
         return self.stg_pit_stops.distinct()
@@ -192,16 +241,16 @@ class Models(_ByName):
     @cached_property
     def driver_race_performance(self) -> DataFrame:
         return intermediate.driver_race_performance(
-            self.stg_results, self.stg_lap_times, self.distinct_stops
+            self.stg_results, self.distinct_laps, self.distinct_stops
         )
 
     @cached_property
     def pit_strategy_outcomes(self) -> DataFrame:
-        return intermediate.pit_strategy_outcomes(self.distinct_stops, self.stg_lap_times)
+        return intermediate.pit_strategy_outcomes(self.distinct_stops, self.distinct_laps)
 
     @cached_property
     def weather_pace_impact(self) -> DataFrame:
-        return intermediate.weather_pace_impact(self.stg_lap_times, self.lap_conditions)
+        return intermediate.weather_pace_impact(self.race_laps, self.lap_conditions)
 
     @cached_property
     def driver_era_unified(self) -> DataFrame:
@@ -230,17 +279,35 @@ class Models(_ByName):
     @cached_property
     def ml_features(self) -> DataFrame:
         return marts.ml_features(
-            self.stg_lap_times, self.lap_conditions, self.distinct_stops, self.lap_telemetry
+            self.distinct_laps,
+            self.race_lengths,
+            self.lap_conditions,
+            self.distinct_stops,
+            self.lap_telemetry,
         )
 
 
 class DirectModels(Models):
-    """The same models straight from the source exports, with no tables in between."""
+    """The same models straight from the source exports, with no raw tables in between."""
 
     raw: Extraction
 
     def __init__(self, exports: Mapping[str, DataFrame], seasons: Sequence[int] = SEASONS):
-        super().__init__(Extraction(exports, seasons))
+        super().__init__(_ModelExtraction(exports, seasons))
+
+    @cached_property
+    def distinct_laps(self) -> DataFrame:
+        """Whatever they are joined onto is on the calendar, so they need no join with it."""
+        laps = self.raw.counted_laps.drop(COPIES, "session_time")
+        return laps.withColumnsRenamed(staging.STAGED_NAMES)
+
+    @cached_property
+    def race_laps(self) -> DataFrame:
+        return self.raw.on_calendar(self.distinct_laps, "driver_number")
+
+    @cached_property
+    def race_lengths(self) -> DataFrame:
+        return materialize(self.raw.on_calendar(race_lengths(self.distinct_laps)), "race_lengths")
 
     @cached_property
     def distinct_stops(self) -> DataFrame:
@@ -249,10 +316,8 @@ class DirectModels(Models):
 
     @cached_property
     def lap_conditions(self) -> DataFrame:
-        """Each lap's earliest time is picked first, so only that time's weather is looked up."""
-        laps = self.raw.races_in("session_laps").where(F.col("driver").isNotNull())
-        earliest = laps.groupBy(*RAW_CODED_LAP).agg(F.min("session_time").alias("session_time"))
-        return staging.stg_weather(self.raw.with_weather(earliest)).select(*CODED_LAP, *LAP_WEATHER)
+        """Looked up for the distinct laps, so repeats are never written out."""
+        return weather_per_lap(staging.stg_weather(self.raw.with_weather(self.raw.counted_laps)))
 
     @cached_property
     def lap_samples(self) -> DataFrame:

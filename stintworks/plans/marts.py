@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.functions.numeric import safe_ratio
-from stintworks.operators.lookups import with_group_max, with_group_min
+from stintworks.operators.lookups import weighed_join, with_group_max, with_group_min
 from stintworks.plans.grain import CAR, CODED_LAP, SESSION
-from stintworks.plans.laps import distinct_laps, race_length_per_car, with_gaps
+from stintworks.plans.laps import distinct_laps, with_gaps
 from stintworks.plans.staging import CAR_IDENTITY, lap_id
 
 PODIUM_PLACES = 3
@@ -153,11 +153,16 @@ def tire_degradation(laps: DataFrame, lap_telemetry: DataFrame) -> DataFrame:
 
 
 def ml_features(
-    laps: DataFrame, lap_conditions: DataFrame, stops: DataFrame, lap_telemetry: DataFrame
+    laps: DataFrame,
+    race_lengths: DataFrame,
+    lap_conditions: DataFrame,
+    stops: DataFrame,
+    lap_telemetry: DataFrame,
 ) -> DataFrame:
     """One row per lap with all that the models learn from, and the label ``pitted_this_lap``.
 
-    No lap is filtered out: pit laps are never representative, so that would leave no positives.
+    ``laps`` has no repeats, and all those of the races in ``race_lengths`` are kept: pit laps are
+    never representative, so filtering on that would leave no positives.
     ``lap_conditions`` and ``lap_telemetry`` come from ``weather_per_lap`` and ``telemetry_per_lap``
     and have one row per key, so no lap is multiplied either.
     """
@@ -172,13 +177,12 @@ def ml_features(
         "lap_time_seconds",
         "is_rep_lap",
     ]
-    # Both are kept per car, so that they meet the laps where the last gap window has put them.
-    race_length = race_length_per_car(laps)
+    raced = weighed_join(laps.select(*columns), race_lengths, SESSION, "lap_rows")
+    # Kept per car, so that the stops meet the laps where the last gap window has put them.
     pit_laps = stops.groupBy(*CAR).agg(F.collect_set("lap_number").alias("pit_laps"))
     pitted = F.array_contains("pit_laps", F.col("lap_number"))
     return (
-        with_gaps(distinct_laps(laps, *columns))
-        .join(race_length, CAR, "left")
+        with_gaps(raced)
         .join(pit_laps, CAR, "left")
         .join(lap_conditions, CODED_LAP, "left")
         .join(lap_telemetry, CODED_LAP, "left")

@@ -7,17 +7,20 @@ with a number of ``copies``, and the join costs the same however often a lap was
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.functions.racing import SAFETY_CAR_CODES, status_has
-from stintworks.operators.copies import COPIES, count_copies
+from stintworks.operators.copies import COPIES
 from stintworks.operators.quantiles import iqr_bounds, mark_in_bounds
 from stintworks.plans.grain import SESSION
 from stintworks.sources.schemas import RAW_SCHEMAS
 
 DURATION = "pit_duration_seconds"
 
+_DRIVER = [*SESSION, "driver"]
+_ENTRY = ["driver_number", "team", "lap_number", "pit_in_time", "compound", "track_status"]
+
 
 @dataclass(frozen=True)
 class DurationRule:
@@ -32,28 +35,30 @@ class DurationRule:
     longest_seconds: float = 300.0
 
 
-def paired_stops(laps: DataFrame, safety_car_codes: str = SAFETY_CAR_CODES) -> DataFrame:
-    """Pair each pit entry with the same driver's exits in the following stint.
+def pit_laps(laps: DataFrame) -> DataFrame:
+    """The laps that enter or leave the pit lane, in the columns that stops are made from."""
+    halves = laps.where(F.col("pit_in_time").isNotNull() | F.col("pit_out_time").isNotNull())
+    return halves.select(*_DRIVER, "stint", *_ENTRY, "pit_out_time")
+
+
+def paired_stops(counted_laps: DataFrame, safety_car_codes: str = SAFETY_CAR_CODES) -> DataFrame:
+    """Pair each pit entry of laps from ``count_copies`` with the driver's exits in the next stint.
 
     Halves without a partner vanish: retirements in the pit lane, pit-lane starts and
     drive-throughs. A stop counts as made under a safety car if one was out on its entry lap.
+    Both halves meet in one shuffle, in groups no larger than one driver's distinct laps.
     """
-    driver = [*SESSION, "driver"]
-    entries = laps.where(F.col("pit_in_time").isNotNull()).select(
-        *driver,
-        "stint",
-        "driver_number",
-        "team",
-        "lap_number",
-        "pit_in_time",
-        "compound",
-        "track_status",
+
+    def half(time: str, stint: Column) -> Column:
+        fields = F.struct(F.lit(time == "pit_in_time").alias("is_entry"), stint.alias("ended"))
+        return F.when(F.col(time).isNotNull(), fields)
+
+    halves = F.array(
+        half("pit_in_time", F.col("stint")), half("pit_out_time", F.try_subtract("stint", F.lit(1)))
     )
-    exits = laps.where(F.col("pit_out_time").isNotNull()).select(
-        *driver,
-        F.try_subtract("stint", F.lit(1)).alias("stint"),
-        "pit_out_time",
-        F.col("compound").alias("compound_new"),
+    entry = F.struct(*_ENTRY, COPIES)
+    leaving = F.struct(
+        "pit_out_time", F.col("compound").alias("compound_new"), F.col(COPIES).alias("exit_copies")
     )
     measures = {
         DURATION: F.col("pit_out_time") - F.col("pit_in_time"),
@@ -61,31 +66,23 @@ def paired_stops(laps: DataFrame, safety_car_codes: str = SAFETY_CAR_CODES) -> D
         COPIES: F.col(COPIES) * F.col("exit_copies"),
     }
     return (
-        count_copies(entries)
-        .join(count_copies(exits).withColumnRenamed(COPIES, "exit_copies"), [*driver, "stint"])
+        counted_laps.select("*", F.inline(halves))
+        .dropna(subset=["driver", "ended"])
+        .groupBy(*_DRIVER, F.col("ended").alias("stint"))
+        .agg(
+            F.collect_list(F.when(F.col("is_entry"), entry)).alias("entries"),
+            F.collect_list(F.when(~F.col("is_entry"), leaving)).alias("exits"),
+        )
+        .select(*_DRIVER, "stint", "exits", F.inline("entries"))
+        .select("*", F.inline("exits"))
         .withColumns(measures)
         .select(*RAW_SCHEMAS["pit_stops"].names, COPIES)
     )
 
 
-def plausible_stops(pairs: DataFrame, rule: DurationRule = DurationRule()) -> DataFrame:
-    """The paired stops whose duration is plausible for their race."""
-    return _against_bounds(pairs, rule).where("in_bounds").select(*pairs.columns)
-
-
-def duration_audit(pairs: DataFrame, rule: DurationRule = DurationRule()) -> DataFrame:
-    """Per race: the quartiles and bounds of the rule, and how many stops it keeps and drops."""
-    paired = F.col("observations").alias("paired_stops")
-    return (
-        _against_bounds(pairs, rule)
-        .groupBy(*SESSION, paired, "q1", "q3", "lower_bound", "upper_bound")
-        .agg(F.sum(F.when(F.col("in_bounds"), F.col(COPIES)).otherwise(0)).alias("kept_stops"))
-        .withColumn("dropped_stops", F.col("paired_stops") - F.col("kept_stops"))
-    )
-
-
-def _against_bounds(pairs: DataFrame, rule: DurationRule) -> DataFrame:
-    bounds = iqr_bounds(
+def duration_bounds(pairs: DataFrame, rule: DurationRule = DurationRule()) -> DataFrame:
+    """Per race: the quartiles of its paired stops' durations, and the bounds of the rule."""
+    return iqr_bounds(
         pairs,
         DURATION,
         by=SESSION,
@@ -94,4 +91,20 @@ def _against_bounds(pairs: DataFrame, rule: DurationRule) -> DataFrame:
         cap=rule.longest_seconds,
         weight=COPIES,
     )
-    return mark_in_bounds(pairs, DURATION, bounds, by=SESSION, spread_by=["driver_number"])
+
+
+def plausible_stops(pairs: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The paired stops within their race's ``duration_bounds``; none of a race without any."""
+    marked = mark_in_bounds(pairs, DURATION, bounds, by=SESSION)
+    return marked.where("in_bounds").select(*pairs.columns)
+
+
+def duration_audit(pairs: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Each race's ``duration_bounds``, with how many stops they keep and drop."""
+    paired = F.col("observations").alias("paired_stops")
+    return (
+        mark_in_bounds(pairs, DURATION, bounds, by=SESSION)
+        .groupBy(*SESSION, paired, "q1", "q3", "lower_bound", "upper_bound")
+        .agg(F.sum(F.when(F.col("in_bounds"), F.col(COPIES)).otherwise(0)).alias("kept_stops"))
+        .withColumn("dropped_stops", F.col("paired_stops") - F.col("kept_stops"))
+    )

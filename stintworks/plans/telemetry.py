@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stintworks.operators.lookups import lookup_join
-from stintworks.operators.salts import file_blocks
+from stintworks.operators.lookups import selective_join
+from stintworks.operators.salts import Spread
 from stintworks.plans.grain import CAR, CODED_LAP, RAW_CODED_LAP, SESSION
 from stintworks.plans.staging import TELEMETRY_CHANNELS
 
@@ -14,10 +14,9 @@ QUANTILE_ACCURACY = 1000
 SKETCH_SIZE_LOG2 = 14
 
 
-def lap_traces(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
+def lap_traces(laps: DataFrame, telemetry: DataFrame, spread_by: Spread = ()) -> DataFrame:
     """Every sample of the given laps, with the lap's car and time."""
-    blocks = file_blocks(telemetry)
-    return lookup_join(telemetry, laps, CODED_LAP, "inner", spread_by=blocks).select(
+    return selective_join(telemetry, laps, CODED_LAP, spread_by=spread_by).select(
         *CAR, "driver_code", "lap_number", "lap_time_seconds", *TELEMETRY_CHANNELS
     )
 

@@ -30,10 +30,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Adaptive execution describes the whole plan anew after every stage, so keep that brief.
     "spark.sql.ui.explainMode": "simple",
-    # The live board keeps a row of state for every car, which must not have to fit in the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stintworks.sources.paths import is_finished, require_finished
 from stintworks.sources.schemas import conform
+from stintworks.sources.versions import latest_version, new_version, require_version
 from stintworks.sources.workspace import materialize
 
 _DIALECT = {
@@ -24,22 +24,31 @@ ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Create or replace the extract at ``path`` and return a scan of it."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
+    """Write ``rows`` as the next version of the extract at ``path`` and return a scan of it."""
+    folder = new_version(rows.sparkSession, path)
+    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder, mode="append")
     return read_csv(rows.sparkSession, rows.schema, path)
 
 
 def read_csv(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Read finished extracts. A header that doesn't match ``schema`` is an error."""
     reader = spark.read.schema(schema).options(**_READ_OPTIONS, enforceSchema=False)
-    return reader.csv([require_finished(spark, path) for path in paths])
+    return reader.csv([require_version(spark, path) for path in paths])
 
 
 def read_csv_by_name(
-    spark: SparkSession, path: str, schema: StructType, other_names: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    other_names: Mapping[str, str] | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Read somebody else's CSV, picking the columns of ``schema`` by their headers."""
-    return conform(spark.read.options(**_READ_OPTIONS).csv(path), schema, other_names)
+    """Read somebody else's CSV, picking the columns of ``schema`` by their headers.
+
+    If its values hold no ``line_breaks``, a large file is split between many tasks.
+    """
+    reader = spark.read.options(**{**_READ_OPTIONS, "multiLine": line_breaks})
+    return conform(reader.csv(path), schema, other_names)
 
 
 def write_seasons(
@@ -48,13 +57,14 @@ def write_seasons(
     """Replace the given seasons of an extract one by one, and return those written.
 
     The rows are computed in one pass. Each season is then committed before the next is touched,
-    so finished ones survive a stop, and ``resume`` skips them. Other seasons are left alone. A
-    season that no longer has rows is emptied, which a dynamic partition overwrite would not do.
+    so finished ones survive a stop, and ``resume`` skips them. A stored season stays readable
+    until its replacement is committed. Other seasons are left alone, and one that no longer has
+    rows is emptied.
     """
     due = [
         year
         for year in sorted(set(seasons))
-        if not (resume and is_finished(rows.sparkSession, _season_path(path, year)))
+        if not (resume and latest_version(rows.sparkSession, _season_path(path, year)))
     ]
     if len(due) > 1:
         rows = materialize(rows.where(F.col("year").isin(due)), "seasons")

@@ -1,10 +1,39 @@
 """Read the source exports: one Parquet or CSV file, or folder of files, per table."""
 
+import logging
+from collections.abc import Iterable
+from functools import partial
+from itertools import groupby
+from posixpath import dirname
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stintworks.operators.unions import union_all
+from stintworks.session import run_together
 from stintworks.sources.csv_files import read_csv_by_name
+from stintworks.sources.literals import literal_table
+from stintworks.sources.parquet_files import (
+    Unreadable,
+    data_files,
+    read_parquet_by_name,
+    read_readable,
+)
 from stintworks.sources.paths import exists
-from stintworks.sources.schemas import EXPORT_SCHEMAS, conform
+from stintworks.sources.schemas import EXPORT_SCHEMAS, STRING, schema_of
+from stintworks.sources.versions import is_versioned, require_version
+from stintworks.sources.workspace import Workspace
+
+log = logging.getLogger(__name__)
+
+# The large exports hold no free text, so their CSV files have a row per line and can be split.
+LINE_PER_ROW = (
+    "session_laps",
+    "qualifying_laps",
+    "weather_readings",
+    "telemetry_samples",
+    "telemetry_traces",
+)
 
 # The headers under which the historical archive's own CSV files list these columns.
 ARCHIVE_HEADERS = {
@@ -24,23 +53,78 @@ ARCHIVE_HEADERS = {
 }
 
 
-def read_export(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """``<name>.parquet``, or else ``<name>.csv``, in its declared schema and with NaN as null."""
-    schema = EXPORT_SCHEMAS[name]
-    parquet, csv = f"{source_dir}/{name}.parquet", f"{source_dir}/{name}.csv"
-    if not exists(spark, parquet) and exists(spark, csv):
-        return read_csv_by_name(spark, csv, schema, ARCHIVE_HEADERS.get(name))
-    return conform(spark.read.schema(schema).parquet(parquet), schema)
-
-
 class Exports(dict):
-    """The exports of one folder by table name, each opened when it is first asked for."""
+    """The exports of one folder by table name, each opened when it is first asked for.
+
+    An export is ``<name>.parquet``, or else ``<name>.csv``. Whatever its own column types, it comes
+    in its declared schema and with NaN as null. An unreadable Parquet file is an error, unless
+    there is a workspace to ``report_skipped_to``.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(
+        self, spark: SparkSession, source_dir: str, report_skipped_to: Workspace | None = None
+    ):
         super().__init__()
         self.spark = spark
         self.source_dir = source_dir
+        self._report_skipped_to = report_skipped_to
+        self._parquet_scans: set[str] = set()
+        self._opening = {name: Lock() for name in EXPORT_SCHEMAS}
 
     def __missing__(self, name: str) -> DataFrame:
-        self[name] = read_export(self.spark, self.source_dir, name)
+        with self._opening[name]:
+            if name not in self:
+                self[name] = self._open(name)
         return self[name]
+
+    def is_delivered(self, name: str) -> bool:
+        """Whether the folder has the export."""
+        return any(exists(self.spark, self._path(name, kind)) for kind in ("parquet", "csv"))
+
+    def is_parquet_scan(self, name: str) -> bool:
+        """Whether the export is one Parquet scan, whose rows know their places in their files."""
+        return self[name] is not None and name in self._parquet_scans
+
+    def _open(self, name: str) -> DataFrame:
+        spark, schema = self.spark, EXPORT_SCHEMAS[name]
+        path, csv = self._path(name, "parquet"), self._path(name, "csv")
+        if not exists(spark, path) and exists(spark, csv):
+            headers = ARCHIVE_HEADERS.get(name)
+            return read_csv_by_name(spark, csv, schema, headers, name not in LINE_PER_ROW)
+        if is_versioned(spark, path):
+            path = require_version(spark, path)
+        if self._report_skipped_to:
+            return read_past_bad_files(name, path, self._report_skipped_to)[0]
+        scans = read_parquet_by_name(spark, schema, path)
+        if len(scans) == 1:
+            self._parquet_scans.add(name)
+        return union_all(scans)
+
+    def _path(self, name: str, kind: str) -> str:
+        return f"{self.source_dir}/{name}.{kind}"
+
+
+def read_export(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One of the ``Exports`` of ``source_dir``."""
+    return Exports(spark, source_dir)[name]
+
+
+def read_past_bad_files(name: str, path: str, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The export ``name`` from all readable Parquet files below ``path``, and a list of the rest.
+
+    The list, of ``path`` and ``error``, is stored as ``reports/skipped_files/<name>``.
+    """
+    spark = workspace.spark
+    files, skipped = data_files(spark, path) if exists(spark, path) else ([], [])
+    folders = [list(group) for _, group in groupby(sorted(files, key=dirname), dirname)] or [[]]
+    read = partial(read_readable, spark, EXPORT_SCHEMAS[name])
+    scans, failures = zip(*run_together(spark, [partial(read, group) for group in folders]))
+    return union_all(scans), _report_skipped(name, sum(failures, skipped), workspace)
+
+
+def _report_skipped(name: str, skipped: Iterable[Unreadable], workspace: Workspace) -> DataFrame:
+    records = [file._asdict() for file in sorted(skipped)]
+    for record in records:
+        log.warning("%s: skipped the unreadable file %s", name, record["path"])
+    listed = literal_table(workspace.spark, records, schema_of(path=STRING, error=STRING))
+    return workspace.write("reports", f"skipped_files/{name}", listed)

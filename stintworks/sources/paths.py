@@ -7,16 +7,35 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-class UnfinishedOutputError(FileNotFoundError):
-    """A table or extract is missing, or the job that wrote it did not finish."""
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     store, location = _locate(spark, path)
     return store.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that two spellings of it compare as equal."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toString()
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names in the folder ``path``; none if it doesn't exist."""
+    store, location = _locate(spark, path)
+    if not store.exists(location):
+        return []
+    return [status.getPath().getName() for status in store.listStatus(location)]
+
+
+def read_file(spark: SparkSession, path: str, last: int | None = None) -> bytes:
+    """The content of a small file, or the ``last`` so many bytes of any."""
+    store, location = _locate(spark, path)
+    with closing(store.open(location)) as stream:
+        if last is not None:
+            stream.seek(max(store.getFileStatus(location).getLen() - last, 0))
+        return bytes(stream.readAllBytes())
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. It is an error if ``path`` is taken."""
     store, location = _locate(spark, path)
@@ -29,11 +48,9 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def require_finished(spark: SparkSession, path: str) -> str:
-    """Return ``path``, unless reading it could pass off part of an output as the whole."""
-    if not is_finished(spark, path):
-        raise UnfinishedOutputError(f"{path} is missing or unfinished; run the job that writes it")
-    return path
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Leave the marker of a committed write in ``path``."""
+    write_file(spark, f"{path}/_SUCCESS", b"")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

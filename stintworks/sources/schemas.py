@@ -126,13 +126,32 @@ _SAMPLE = {
 }
 
 EXPORT_SCHEMAS = {
-    "event_schedule": schema_of(event_name=STRING, year=INT, is_testing=BOOLEAN, event_number=INT),
+    "event_schedule": schema_of(event_name=STRING, year=INT, is_testing=BOOLEAN),
+    "event_rounds": schema_of(event_name=STRING, year=INT, event_number=INT),
     "session_laps": schema_of(**_SESSION, **_LAP, session_time=DOUBLE),
+    "qualifying_laps": schema_of(
+        **_SESSION,
+        segment=STRING,
+        driver=STRING,
+        driver_number=STRING,
+        team=STRING,
+        lap_number=INT,
+        lap_time=DOUBLE,
+        compound=STRING,
+        pit_in_time=DOUBLE,
+        pit_out_time=DOUBLE,
+        is_accurate=BOOLEAN,
+        deleted=BOOLEAN,
+        track_status=STRING,
+    ),
     "session_results": schema_of(**_SESSION, **_RESULT),
     "weather_readings": schema_of(
         reading_id=LONG, **_SESSION, session_time=DOUBLE, **WEATHER_VALUES
     ),
     "telemetry_samples": schema_of(**_SESSION, **_SAMPLE, source=STRING, drs=INT),
+    "telemetry_traces": schema_of(
+        **_SESSION, driver=STRING, lap_number=INT, distance=DOUBLE, speed=DOUBLE, x=DOUBLE, y=DOUBLE
+    ),
     "history_results": schema_of(
         race_id=LONG,
         year=INT,

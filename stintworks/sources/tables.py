@@ -1,68 +1,31 @@
-"""Parquet tables that can be replaced, bulk-loaded and upserted."""
+"""Parquet tables that can be replaced and bulk-loaded."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stintworks.sources.paths import exists, is_finished, require_finished
 from stintworks.sources.schemas import conform
+from stintworks.sources.versions import new_version, require_version
 
-BUCKET = "bucket"
 
-
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Create or replace the table at ``path`` and return a scan of it."""
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def replace_table(
+    rows: DataFrame, path: str, notes: Mapping | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write ``rows`` as the next version of the table at ``path`` and return a scan of it."""
+    folder = new_version(rows.sparkSession, path, notes)
+    rows.write.parquet(folder, mode="append", partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a finished table, with its column names in lower case."""
-    rows = spark.read.parquet(require_finished(spark, path))
+    """Scan the latest finished version of a table, with its column names in lower case."""
+    rows = spark.read.parquet(require_version(spark, path))
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
-def load_by_name(rows: DataFrame, schema: StructType, path: str) -> DataFrame:
+def load_by_name(
+    rows: DataFrame, schema: StructType, path: str, notes: Mapping | None = None
+) -> DataFrame:
     """Replace a table's contents with ``rows``, whose columns are matched to ``schema`` by name."""
-    return replace_table(conform(rows, schema), path)
-
-
-def upsert(
-    changes: DataFrame, path: str, *, key: Sequence[str], bucket_by: str, buckets: int, version: str
-) -> None:
-    """Insert or replace rows by ``key``, rewriting only the buckets that ``changes`` falls in.
-
-    Swapping a partition isn't atomic, and a stop in mid-swap would lose its unchanged rows. So the
-    merged buckets are first committed to a journal next to the table. Called again with the same
-    ``version``, as a restarted stream does, this publishes that journal instead of merging anew.
-    """
-    spark, journal = changes.sparkSession, f"{path}_journal"
-    bucket = F.pmod(F.xxhash64(bucket_by), F.lit(buckets)).cast("int")
-    changes = changes.withColumn(BUCKET, bucket).persist()
-    try:
-        touched = changes.agg(F.collect_set(BUCKET)).first()[0]
-        if not _journal_holds(spark, journal, version):
-            merged = changes
-            if exists(spark, path):
-                stored = spark.read.schema(changes.schema).parquet(path)
-                kept = stored.where(F.col(BUCKET).isin(touched)).join(changes, list(key), "anti")
-                merged = changes.unionByName(kept)
-            replace_table(merged.withColumn("_version", F.lit(version)), journal)
-    finally:
-        changes.unpersist()
-    (
-        spark.read.schema(changes.schema)
-        .parquet(journal)
-        .hint("rebalance", BUCKET)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite", partitionBy=BUCKET)
-    )
-
-
-def _journal_holds(spark: SparkSession, journal: str, version: str) -> bool:
-    if not is_finished(spark, journal):
-        return False
-    entries = spark.read.schema("_version string").parquet(journal)
-    return not entries.where(F.col("_version") == version).isEmpty()
+    return replace_table(conform(rows, schema), path, notes)

@@ -1,34 +1,66 @@
 """The folder in which jobs keep their outputs, as ``<root>/<layer>/<name>``."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stintworks.sources.paths import is_finished, scratch_path
+from stintworks.sources.paths import qualified, scratch_path
 from stintworks.sources.tables import read_table, replace_table
+from stintworks.sources.versions import latest_version, notes_on
+
+
+class OriginMismatchError(ValueError):
+    """A job was about to build on a stored table that was made from other exports or seasons."""
 
 
 class Workspace:
-    """An output folder. Without ``root``, a new one is taken under ``spark.checkpoint.dir``."""
+    """An output folder. Without ``root``, a new one is taken under ``spark.checkpoint.dir``.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    ``source_dir`` and ``seasons`` are the origin of what is written here, and are noted with it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        source_dir: str | None = None,
+        seasons: Iterable[int] | None = None,
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "run")
+        self.origin: dict[str, object] = {}
+        if source_dir is not None:
+            self.origin["source_dir"] = qualified(spark, str(source_dir))
+        if seasons is not None:
+            self.origin["seasons"] = sorted(set(seasons))
 
     def path(self, layer: str, name: str) -> str:
         """Where the named output lives."""
         return f"{self.root}/{layer}/{name}"
 
     def has(self, layer: str, name: str) -> bool:
-        """Whether the named output has been written to the end."""
-        return is_finished(self.spark, self.path(layer, name))
+        """Whether the named output is there to build on. One of another origin is an error."""
+        folder = latest_version(self.spark, self.path(layer, name))
+        if folder:
+            self._require_same_origin(folder, notes_on(self.spark, folder))
+        return folder is not None
 
     def write(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named table with ``rows`` and return it as stored."""
-        return replace_table(rows, self.path(layer, name))
+        return replace_table(rows, self.path(layer, name), self.origin)
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The named table, which must have been written to the end."""
         return read_table(self.spark, self.path(layer, name))
 
+    def _require_same_origin(self, folder: str, notes: Mapping) -> None:
+        for key, wanted in self.origin.items():
+            if notes.get(key, wanted) != wanted:
+                raise OriginMismatchError(
+                    f"{folder} was made with {key} {notes[key]}, not {wanted}; "
+                    "rebuild it or use another output folder"
+                )
+
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch storage and return a scan of the result.
@@ -36,4 +68,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that outlives any executor. Unlike a checkpoint, the Parquet
     table lets later steps prune columns and plan joins from its true size.
     """
-    return replace_table(rows, scratch_path(rows.sparkSession, label))
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -19,16 +19,22 @@ _CURRENT = [
 def driver_board(enriched: DataFrame) -> DataFrame:
     """Each car's furthest lap as last reported, its number of messages and its best lap time.
 
-    On a stream the state is one small row per car. A late message for an earlier lap is counted
-    but never moves the car backwards, so the order of arrival doesn't matter.
+    A late message for an earlier lap is counted but never moves the car backwards, so the order
+    of arrival doesn't matter.
     """
+    alone = {"messages": F.lit(1), "best_lap_seconds": F.col("lap_duration")}
+    return merge_boards(enriched.withColumns(alone))
+
+
+def merge_boards(boards: DataFrame) -> DataFrame:
+    """The board of all the messages, from the rows of boards that each cover some of them."""
     current = F.max_by(F.struct(*_CURRENT), F.struct("lap_number", "message_id"))
     return (
-        enriched.groupBy(*LIVE_CAR)
+        boards.groupBy(*LIVE_CAR)
         .agg(
             current.alias("current"),
-            F.count("*").alias("messages"),
-            F.min("lap_duration").alias("best_lap_seconds"),
+            F.sum("messages").alias("messages"),
+            F.min("best_lap_seconds").alias("best_lap_seconds"),
         )
         .select(*LIVE_CAR, "current.*", "messages", "best_lap_seconds")
     )

@@ -28,6 +28,8 @@ MESSAGE = schema_of(
 # A car that ran fewer laps than this retired too early to be worth following.
 MIN_CAR_LAPS = 20
 
+_LANDED_AT = ["payload_id", "element_index"]
+
 
 def lap_events(payloads: DataFrame) -> DataFrame:
     """The message fields of every fetched lap, repeats and incomplete laps included."""
@@ -37,19 +39,36 @@ def lap_events(payloads: DataFrame) -> DataFrame:
 def in_running_order(events: DataFrame) -> DataFrame:
     """Add ``sequence_number``, which interleaves a session's cars by the time their laps began.
 
-    Laps without a start go first. Ties go by car number, then by the order of landing.
+    Laps without a start go first. Ties go by car number, then by the order of landing. ``place``
+    runs on from session to session.
     """
-    order = ["date_start", "driver_number", "payload_id", "element_index"]
-    return number_rows(events, "sequence_number", by=["session_key"], order=order)
+    order = ["date_start", "driver_number", *_LANDED_AT]
+    return number_rows(events, "sequence_number", by=["session_key"], order=order, overall="place")
+
+
+def still_to_publish(events: DataFrame, published: DataFrame) -> DataFrame:
+    """The events that a topic lacks, ``in_running_order``, each session's numbers carrying on."""
+    if published.isEmpty():
+        return in_running_order(events)
+    fresh = in_running_order(events.join(published.select(*_LANDED_AT), _LANDED_AT, "left_anti"))
+    session = F.struct("session_key").alias("session")
+    sent = published.groupBy(session).agg(F.max("sequence_number").alias("sent"))
+    known = lookup_join(fresh.select("*", session), sent, ["session"], "left", spread_by=_LANDED_AT)
+    number = F.col("sequence_number") + F.coalesce("sent", F.lit(0))
+    return known.withColumn("sequence_number", number).select(*fresh.columns)
 
 
-def without_early_retirements(events: DataFrame, min_laps: int = MIN_CAR_LAPS) -> DataFrame:
-    """All events of the cars with at least ``min_laps`` different laps, counted in ``car_laps``."""
-    cars = (
+def lasting_cars(events: DataFrame, min_laps: int = MIN_CAR_LAPS) -> DataFrame:
+    """The cars with at least ``min_laps`` different laps, which are counted in ``car_laps``."""
+    return (
         events.groupBy(*LIVE_CAR)
         .agg(F.count_distinct("lap_number").alias("car_laps"))
         .where(F.col("car_laps") >= min_laps)
     )
+
+
+def of_cars(events: DataFrame, cars: DataFrame) -> DataFrame:
+    """All events of the ``lasting_cars``, with their ``car_laps``."""
     kept = lookup_join(events, cars, LIVE_CAR, "inner", spread_by=["payload_id"])
     return kept.select(*events.columns, "car_laps")
 
@@ -72,4 +91,5 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
 
 def decode(messages: DataFrame, key: str = "message_id") -> DataFrame:
     """The ``key`` and twelve fields of each message whose body is a JSON object."""
-    return inspect_messages(messages).where("is_object").select(key, *MESSAGE.names)
+    inspected = inspect_messages(messages.select(key, "body"))
+    return inspected.where("is_object").select(key, *MESSAGE.names)

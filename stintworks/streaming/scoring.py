@@ -4,14 +4,19 @@ Each message stands alone, so these steps keep no state and no message is ever t
 is either skipped, rejected with a reason or scored.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.functions.racing import advice_line
 from stintworks.ml.predictor import Predictor
+from stintworks.operators.lookups import lookup_join
 from stintworks.plans.feature_store import STORED_FEATURES
 from stintworks.plans.grain import LIVE_LAP
 from stintworks.streaming.messages import decode, inspect_messages
+from stintworks.streaming.store import FeatureStore
 
 # The opening laps are run on cold tyres in traffic, and nobody stops in them by choice.
 FIRST_SCORED_LAP = 3
@@ -19,26 +24,47 @@ FIRST_SCORED_LAP = 3
 PIT_CALL_THRESHOLD = 0.2
 
 
-def enrich(messages: DataFrame, store: DataFrame) -> DataFrame:
-    """The messages past the warm-up laps whose lap is in the store, with its features."""
-    return (
-        decode(messages)
-        .where(~_is_warm_up())
-        .join(store, LIVE_LAP)
-        .select("message_id", *LIVE_LAP, "lap_duration", *STORED_FEATURES)
+def due_messages(messages: DataFrame) -> DataFrame:
+    """The messages that should be scored, parsed. Empty ones and warm-up laps are skipped."""
+    inspected = inspect_messages(messages.where(F.length("body") > 0))
+    due = inspected.where(F.col("lap_number").isNull() | ~_is_warm_up())
+    return due.select("message_id", "body", "is_object", *LIVE_LAP, "lap_duration")
+
+
+def look_up(due: DataFrame, store: DataFrame) -> DataFrame:
+    """Add to each of ``due_messages`` whether its lap is ``in_store`` and, if so, its features.
+
+    The salt spreads copies of one message, and a flood of messages without keys, over all tasks.
+    """
+    features = store.withColumn("in_store", F.lit(True))
+    found = lookup_join(due, features, LIVE_LAP, "left", spread_by=["message_id"])
+    return found.fillna({"in_store": False})
+
+
+@contextmanager
+def looked_up_once(messages: DataFrame, store: FeatureStore) -> Iterator[DataFrame]:
+    """A micro-batch after ``look_up``, parsed and joined once however often it is then read."""
+    with _cached(due_messages(messages)) as due, _cached(look_up(due, store.around(due))) as found:
+        yield found
+
+
+def enriched(looked_up: DataFrame) -> DataFrame:
+    """The messages whose lap is in the store, with its features."""
+    return looked_up.where("in_store").select(
+        "message_id", *LIVE_LAP, "lap_duration", *STORED_FEATURES
     )
 
 
 def score(
-    enriched: DataFrame,
+    laps: DataFrame,
     pit_model: Predictor,
     lap_model: Predictor,
     threshold: float = PIT_CALL_THRESHOLD,
 ) -> DataFrame:
-    """Both models' predictions for each message, with a line of advice and the time of scoring."""
+    """Both models' predictions for ``enriched`` laps, with a line of advice and the time."""
     probability, lap_time = F.col(pit_model.task.output), F.col(lap_model.task.output)
     pit_now = probability >= threshold
-    return lap_model.score_laps(pit_model.score_laps(enriched)).select(
+    return lap_model.score_laps(pit_model.score_laps(laps)).select(
         "message_id",
         *LIVE_LAP,
         "lap_duration",
@@ -50,26 +76,14 @@ def score(
     )
 
 
-def rejects(messages: DataFrame, store: DataFrame) -> DataFrame:
-    """The messages that should be scored but can't be: ``message_id``, ``reason`` and ``body``.
-
-    Empty messages and warm-up laps are skipped on purpose, so they aren't rejects.
-    """
-    no_lap = F.col("lap_number").isNull()
-    due = inspect_messages(messages.where(F.length("body") > 0)).where(no_lap | ~_is_warm_up())
-    # Messages without a lap number match nothing anyway. Left with equal null keys, a flood of
-    # them would all be shuffled to one task.
-    session = F.when(no_lap, F.col("message_id")).otherwise(F.col("session_key"))
+def rejects(looked_up: DataFrame) -> DataFrame:
+    """The messages that should be scored but can't be: ``message_id``, ``reason`` and ``body``."""
     reason = (
         F.when(~F.col("is_object"), "malformed")
-        .when(no_lap, "no_lap_number")
+        .when(F.col("lap_number").isNull(), "no_lap_number")
         .otherwise("no_features")
     )
-    return (
-        due.withColumn("session_key", session)
-        .join(store, LIVE_LAP, "left_anti")
-        .select("message_id", reason.alias("reason"), "body")
-    )
+    return looked_up.where(~F.col("in_store")).select("message_id", reason.alias("reason"), "body")
 
 
 def account_for(messages: DataFrame, predictions: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -94,3 +108,11 @@ def account_for(messages: DataFrame, predictions: DataFrame, rejected: DataFrame
 
 def _is_warm_up() -> Column:
     return F.col("lap_number") < FIRST_SCORED_LAP
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,83 +1,129 @@
-"""Run streams into tables, exactly once: a restart neither loses nor doubles a row."""
+"""Run a stream into tables, exactly once: a restart neither loses nor doubles a row.
 
-from collections.abc import Sequence
+Each micro-batch writes its own folder, ``batch=<n>``, and a batch that is run again after a stop
+finds it finished or replaces it. A table's version lasts as long as the stream's checkpoint, so a
+stream that starts afresh also starts fresh tables.
+"""
+
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
 
+from stintworks.operators.sizing import estimated_bytes
 from stintworks.sources.literals import literal_table
-from stintworks.sources.paths import exists
-from stintworks.sources.tables import upsert
+from stintworks.sources.paths import children, exists, is_finished, mark_finished
+from stintworks.sources.tables import replace_table
+from stintworks.sources.versions import latest_version, new_version, notes_on, require_version
 from stintworks.sources.workspace import Workspace
 
 LIVE_LAYER = "live"
 
+Step = Callable[[DataFrame], DataFrame]
+
+# The number of the empty batch that gives a table its columns if the stream brought none.
+_NO_BATCH = -1
+
 
 @dataclass(frozen=True)
 class Append:
-    """Add a stream's rows to the table ``name``."""
+    """The table ``name``, to which ``rows`` of each micro-batch are added."""
 
     name: str
-    rows: DataFrame
+    rows: Step
 
-    def writer(self, path: str) -> DataStreamWriter:
-        return self.rows.writeStream.format("parquet").option("path", path)
+    def write(self, folder: str, batch: DataFrame, number: int) -> None:
+        """Store one micro-batch, unless an earlier attempt has."""
+        if not is_finished(batch.sparkSession, part := f"{folder}/batch={number}"):
+            self.rows(batch).write.parquet(part, mode="overwrite")
+
+    def read(self, workspace: Workspace) -> DataFrame:
+        """The table as it stands."""
+        return workspace.read(LIVE_LAYER, self.name).drop("batch")
 
 
 @dataclass(frozen=True)
-class Upsert:
-    """Keep the table ``name`` equal to a streaming aggregate, rewriting only the changed buckets.
+class Upsert(Append):
+    """A table of one row per key, kept as a snapshot and the changes since.
 
-    The number of ``buckets`` must stay the same for the life of the table.
+    A micro-batch writes only ``rows`` for the keys that it changes, and ``merge`` folds a key's
+    rows into one. Every ``compact_every`` batches, the changes become a new snapshot if they have
+    outgrown the old one. So all writing together stays in proportion to the changes.
     """
 
-    name: str
-    rows: DataFrame
-    key: Sequence[str]
-    bucket_by: str
-    buckets: int
-
-    def writer(self, path: str) -> DataStreamWriter:
-        def merge(changes: DataFrame, batch_id: int) -> None:
-            # A stream's id lasts as long as its checkpoint, whereas every stream has a batch 0.
-            stream_id = changes.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            upsert(
-                changes,
-                path,
-                key=self.key,
-                bucket_by=self.bucket_by,
-                buckets=self.buckets,
-                version=f"{stream_id}/{batch_id}",
-            )
-
-        return self.rows.writeStream.outputMode("update").foreachBatch(merge)
-
-
-def run_streams(
-    workspace: Workspace, sinks: Sequence[Append | Upsert], follow: bool = False
+    merge: Step
+    compact_every: int = 16
+
+    def write(self, folder: str, batch: DataFrame, number: int) -> None:
+        """Store one micro-batch's changes, and compact if that is due."""
+        super().write(folder, batch, number)
+        if number != _NO_BATCH and (number + 1) % self.compact_every == 0:
+            snapshot, changes = self._parts(batch.sparkSession, folder, number)
+            if changes and (not snapshot or estimated_bytes(changes) >= estimated_bytes(snapshot)):
+                merged = self._merged(snapshot, changes)
+                replace_table(merged, f"{folder}/_snapshot", {"batch": number})
+
+    def read(self, workspace: Workspace) -> DataFrame:
+        """The current row of every key."""
+        spark = workspace.spark
+        folder = require_version(spark, workspace.path(LIVE_LAYER, self.name))
+        last = max(_batches(spark, folder))
+        last -= not is_finished(spark, f"{folder}/batch={last}")
+        return self._merged(*self._parts(spark, folder, last))
+
+    def _merged(self, snapshot: DataFrame | None, changes: DataFrame | None) -> DataFrame:
+        return self.merge(snapshot.union(changes) if snapshot and changes else snapshot or changes)
+
+    @staticmethod
+    def _parts(spark: SparkSession, folder: str, last: int) -> list[DataFrame | None]:
+        """The latest snapshot and the changes from there to batch ``last``, where there are any."""
+        snapshot = latest_version(spark, f"{folder}/_snapshot")
+        first = notes_on(spark, snapshot)["batch"] + 1 if snapshot else min(last, 0)
+        changes = [f"{folder}/batch={number}" for number in range(first, last + 1)]
+        parts = ([snapshot] if snapshot else [], changes)
+        return [spark.read.parquet(*paths) if paths else None for paths in parts]
+
+
+def run_stream(
+    workspace: Workspace,
+    stream: DataFrame,
+    sinks: Sequence[Append],
+    prepare: Callable[[DataFrame], AbstractContextManager[DataFrame]] = nullcontext,
+    follow: bool = False,
 ) -> list[DataFrame]:
-    """Carry each stream on from its checkpoint to the end of its source; return the tables.
+    """Carry a stream on from its checkpoint to the end of its source; return the sinks' tables.
 
-    With ``follow`` they wait for new messages until stopped. If one fails, all are stopped.
+    ``prepare`` does the work that the sinks share, once per micro-batch. With ``follow``, the
+    stream waits for new messages until it is stopped.
     """
-    queries = []
+    spark, checkpoint = workspace.spark, workspace.path("checkpoints", sinks[0].name)
+    open_table = require_version if exists(spark, checkpoint) else _start_table
+    folders = [open_table(spark, workspace.path(LIVE_LAYER, sink.name)) for sink in sinks]
+
+    def write(batch: DataFrame, number: int) -> None:
+        with prepare(batch) as prepared:
+            for sink, folder in zip(sinks, folders):
+                sink.write(folder, prepared, number)
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    query = (writer if follow else writer.trigger(availableNow=True)).start()
     try:
-        for sink in sinks:
-            writer = sink.writer(workspace.path(LIVE_LAYER, sink.name))
-            writer = writer.option("checkpointLocation", workspace.path("checkpoints", sink.name))
-            queries.append((writer if follow else writer.trigger(availableNow=True)).start())
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
-    return [_stored(workspace, sink) for sink in sinks]
+        query.stop()
+    if not all(_batches(spark, folder) for folder in folders):
+        write(literal_table(spark, [], stream.schema), _NO_BATCH)
+    return [sink.read(workspace) for sink in sinks]
+
+
+def _start_table(spark: SparkSession, path: str) -> str:
+    """A new version that counts as finished from the start, so that it can be read as it grows."""
+    folder = new_version(spark, path)
+    mark_finished(spark, folder)
+    return folder
 
 
-def _stored(workspace: Workspace, sink: Append | Upsert) -> DataFrame:
-    spark, path = workspace.spark, workspace.path(LIVE_LAYER, sink.name)
-    if not exists(spark, path):
-        return literal_table(spark, [], sink.rows.schema)
-    return spark.read.schema(sink.rows.schema).parquet(path).select(*sink.rows.columns)
+def _batches(spark: SparkSession, folder: str) -> list[int]:
+    names = (name.partition("=") for name in children(spark, folder))
+    return [int(number) for kind, _, number in names if kind == "batch"]

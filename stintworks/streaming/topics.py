@@ -1,16 +1,22 @@
 """Where lap messages travel: a Kafka topic, or a folder of Parquet files standing in for one.
 
-``publish`` takes rows with ``session_key``, ``sequence_number`` and ``body``. ``subscribe`` gives a
-stream of ``message_id`` and ``body`` from the start of the topic.
+A topic only ever grows. ``publish`` appends rows that have a ``body``, the ``ENVELOPE`` and their
+``place`` among themselves. ``published`` gives back every message so far with its envelope, and
+``subscribe`` a stream of ``message_id`` and ``body`` from the start. One publisher runs at a time.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stintworks.sources.schemas import EXPORT_SCHEMAS
-from stintworks.sources.tables import replace_table
+from stintworks.sources.literals import literal_table
+from stintworks.sources.paths import exists
+from stintworks.sources.schemas import EXPORT_SCHEMAS, INT, LONG, schema_of
+
+# What travels beside a message: its place in its session, and the landed lap that it came from.
+ENVELOPE = schema_of(session_key=LONG, sequence_number=LONG, payload_id=LONG, element_index=INT)
 
 # A Kafka message's id is its offset followed by its partition, for which this many bits are kept.
 _PARTITION_BITS = 16
@@ -21,18 +27,24 @@ class FolderTopic:
     """A Parquet file or folder of messages. ``batch_bytes`` bounds each micro-batch."""
 
     path: str
-    batch_bytes: int = 64 * 2**30
+    batch_bytes: int = 8 * 2**30
 
     def publish(self, messages: DataFrame) -> None:
-        """Replace the topic's messages. Their ids rise in publishing order."""
-        stored = messages.select("session_key", "sequence_number", "body")
-        stored = stored.orderBy("session_key", "sequence_number").select(
-            F.monotonically_increasing_id().alias("message_id"),
+        """Append the messages. Their ids rise in publishing order and are never used again."""
+        last_id = self.published(messages.sparkSession).agg(F.max("message_id")).first()[0] or 0
+        messages.select(
+            (F.col("place") + last_id).alias("message_id"),
             F.current_timestamp().alias("sent_at"),
-            "sequence_number",
             "body",
-        )
-        replace_table(stored, self.path)
+            *ENVELOPE.names,
+        ).write.parquet(self.path, mode="append")
+
+    def published(self, spark: SparkSession) -> DataFrame:
+        """The messages that are in the folder."""
+        schema = StructType([*EXPORT_SCHEMAS["lap_messages"], *ENVELOPE])
+        if not exists(spark, self.path):
+            return literal_table(spark, [], schema)
+        return spark.read.schema(schema).parquet(self.path)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """Stream the messages that are there and, from a folder, those of files added later."""
@@ -52,23 +64,31 @@ class KafkaTopic:
 
     servers: str
     name: str
-    batch_messages: int = 100_000_000
+    batch_messages: int = 10_000_000
 
     def publish(self, messages: DataFrame) -> None:
-        """Append the messages, unkeyed and each with its sequence number as a header."""
+        """Append the messages, unkeyed and each with its envelope as headers."""
         kafka_records(messages).write.format("kafka").options(
             **{"kafka.bootstrap.servers": self.servers, "topic": self.name}
         ).save()
 
+    def published(self, spark: SparkSession) -> DataFrame:
+        """The messages that the topic still retains."""
+        return kafka_messages(spark.read.format("kafka").options(**self._reading()).load())
+
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """Stream the topic from its earliest offset, or from where a checkpoint left off."""
-        options = {
+        reader = spark.readStream.format("kafka").options(**self._reading())
+        records = reader.option("maxOffsetsPerTrigger", self.batch_messages).load()
+        return kafka_messages(records).select("message_id", "body")
+
+    def _reading(self) -> dict[str, str]:
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": self.batch_messages,
+            "includeHeaders": "true",
         }
-        return kafka_messages(spark.readStream.format("kafka").options(**options).load())
 
 
 Topic = FolderTopic | KafkaTopic
@@ -76,17 +96,20 @@ Topic = FolderTopic | KafkaTopic
 
 def kafka_records(messages: DataFrame) -> DataFrame:
     """Messages in the columns that Spark's Kafka sink writes."""
-    header = F.struct(
-        F.lit("sequence_number").alias("key"),
-        F.col("sequence_number").cast("string").cast("binary").alias("value"),
-    )
-    return messages.orderBy("session_key", "sequence_number").select(
-        F.col("body").cast("binary").alias("value"), F.array(header).alias("headers")
+    headers = [
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in ENVELOPE.names
+    ]
+    return messages.sortWithinPartitions("place").select(
+        F.col("body").cast("binary").alias("value"), F.array(*headers).alias("headers")
     )
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
-    """Messages from the columns that Spark's Kafka source reads."""
-    message_id = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
-    body = F.col("value").cast("string")
-    return records.select(message_id.alias("message_id"), body.alias("body"))
+    """Messages and their envelopes from the columns that Spark's Kafka source reads."""
+    headers = F.map_from_entries("headers")
+    return records.select(
+        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("message_id"),
+        F.col("value").cast("string").alias("body"),
+        *(headers[f.name].cast("string").try_cast(f.dataType).alias(f.name) for f in ENVELOPE),
+    )

@@ -116,6 +116,9 @@ def _scheduled(tables):
 _NEVER_NULL = {
     "event_schedule": {"event_name", "year"},
     "session_laps": {*RACE, "driver_number", "lap_number"},
+    "event_rounds": {"event_name", "year"},
+    "qualifying_laps": {*RACE, "driver_number", "lap_number"},
+    "telemetry_traces": {*RACE},
     "session_results": {*RACE, "driver_number"},
     "weather_readings": {*RACE, "reading_id"},
     "telemetry_samples": {*RACE},
@@ -125,7 +128,7 @@ _NEVER_NULL = {
     "feed_payloads": {"payload_id", "feed", "session_key", "fetched_at"},
     "lap_messages": {"message_id", "sent_at"},
 }
-_MAY_REPEAT = ("event_schedule", "session_", "telemetry_samples", "history_results")
+_MAY_REPEAT = ("event_", "session_", "qualifying_", "telemetry_", "history_results")
 # Deliberately awkward values, made up for the tests.
 _ODD_TEXTS = [None, "", " padded ", 'a "quoted", text', "two\nlines", "Ünï", "back\\slash"]
 _ODD_JSON_VALUES = [None, "7", "+1 LAP", 2.5, 3, True, [1], {"a": 1}, "2026-03-08T06:00:00"]

@@ -8,7 +8,8 @@ from stintworks import cli
 from stintworks.jobs import ingestion
 from stintworks.jobs.warehouse import Warehouse
 from stintworks.sources.exports import ARCHIVE_HEADERS
-from stintworks.sources.workspace import Workspace
+from stintworks.sources.versions import UnfinishedOutputError
+from stintworks.sources.workspace import OriginMismatchError, Workspace
 from stintworks.streaming.topics import FolderTopic, KafkaTopic
 from tests.racing_data import lap, read_rows, result, write_exports
 from tests.support import assert_matches_sql, values
@@ -29,13 +30,21 @@ def test_a_warehouse_can_be_rebuilt_read_back_and_checked(spark, tiny, tmp_path)
     assert_matches_sql(warehouse.workspace.read("reports", "quality"), "quality_report", tiny)
     with pytest.raises(KeyError):
         warehouse.read("staging", "ml_features")
+    for command in ("quality_report", "train_pit_model"):
+        with pytest.raises(OriginMismatchError):
+            cli.main([command, clean, "--output-dir", output])
+
+
+def test_scoring_needs_trained_models_unless_starters_are_allowed(spark, tmp_path):
+    with pytest.raises(UnfinishedOutputError, match="train one"):
+        cli.main(["score_lap_stream", write_exports(tmp_path), "--output-dir", f"{tmp_path}/typo"])
 
 
 def test_skipped_sessions_are_reported(spark, tmp_path, caplog):
     schedule = [{"event_name": race, "year": 2024} for race in ("Alpha GP", "Cancelled GP")]
     source = write_exports(tmp_path / "exports", event_schedule=schedule, session_laps=[lap(2)])
     assert ingestion.ingest_lap_weather(spark, source, str(tmp_path / "out")).count() == 1
-    report = spark.read.csv(f"{tmp_path}/out/reports/missing_sessions/lap_weather", header=True)
+    report = spark.read.csv(f"{tmp_path}/out/reports/missing_sessions/lap_weather/v*", header=True)
     assert values(report, "race", "source_table") == [
         ("Alpha GP", "weather_readings"),
         ("Cancelled GP", "session_laps"),

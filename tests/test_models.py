@@ -100,7 +100,7 @@ def test_race_performance_and_a_result_without_laps(spark):
         ("D1", 91, 6, 2, "SOFT -> MEDIUM"),
     ]
     named = intermediate.driver_race_performance(
-        models.stg_results, models.stg_lap_times, models.distinct_stops, identity_from="results"
+        models.stg_results, models.distinct_laps, models.distinct_stops, identity_from="results"
     )
     assert values(named, "driver_code", "year") == [("D1", 2024), ("D2", 2024)]
 

@@ -9,11 +9,19 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stintworks.operators import bloom
 from stintworks.operators.asof import Readings, asof_join
 from stintworks.operators.checks import check_not_null, check_unique
 from stintworks.operators.copies import count_copies, expand_copies
 from stintworks.operators.intervals import interval_join
-from stintworks.operators.lookups import lookup_join, with_group_max, with_group_min
+from stintworks.operators.lookups import (
+    keep_listed,
+    lookup_join,
+    selective_join,
+    weighed_join,
+    with_group_max,
+    with_group_min,
+)
 from stintworks.operators.ordering import number_rows, with_previous
 from stintworks.operators.quantiles import group_quantiles, iqr_bounds, mark_in_bounds
 from stintworks.operators.salts import file_blocks
@@ -162,7 +170,7 @@ def test_iqr_bounds_are_clamped_and_inclusive(spark):
         ("long", 400, 400, 400, 300),
         ("slow", 21, 23, 18, 26),
     ]
-    marked = mark_in_bounds(rows, "x", bounds, by=["key"], spread_by=["x"])
+    marked = mark_in_bounds(rows, "x", bounds, by=["key"])
     assert values(marked.where("NOT in_bounds"), "x") == [40, 400, 2393]
 
 
@@ -184,6 +192,31 @@ def test_salted_lookup_join_equals_a_plain_join(no_broadcasts, facts, names, how
     assert_same_rows(joined, facts.join(names, "key", how))
 
 
+def test_a_join_that_broadcasts_its_heaviest_keys_equals_a_plain_join(spark, no_broadcasts):
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 101)
+    rows = spark.range(4000, numPartitions=8).withColumn("key", key)
+    sizes = materialize(rows.where("key != 7").groupBy("key").count(), "sizes")
+    with spark_settings(spark, FIXED_PARTITIONS):
+        joined = weighed_join(rows, sizes, ["key"], "count")
+        assert largest_share(joined) < 0.2
+        assert_same_rows(joined, rows.join(sizes, "key"))
+
+
+def test_joins_that_filter_first_equal_plain_joins(no_broadcasts, facts, names):
+    assert_same_rows(selective_join(facts, names, ["key"], spread_by=["id"]), facts.join(names, "key"))
+    listed = keep_listed(facts, names, ["key"], spread_by=["id"])
+    assert_same_rows(listed, facts.where("key IN ('hot', 'a')"))
+
+
+@pytest.mark.parametrize("words, most_strangers", [(bloom.FILTER_WORDS, 5), (4, 49_000)])
+def test_a_bloom_filter_loses_no_match_however_full(spark, monkeypatch, words, most_strangers):
+    monkeypatch.setattr(bloom, "FILTER_WORDS", words)
+    rows, keys = spark.range(50_000), spark.range(0, 50_000, 50).select(F.col("id").cast("int"))
+    possible = set(values(bloom.possible_matches(rows, keys, ["id"]), "id"))
+    assert set(range(0, 50_000, 50)) <= possible and len(possible) <= 1000 + most_strangers
+    assert set(values(bloom.certain_misses(rows, keys, ["id"]), "id")) == set(range(50_000)) - possible
+
+
 def test_a_small_lookup_is_broadcast(facts, names):
     plan = physical_plan(lookup_join(facts, names, ["key"], "left", spread_by=["id"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
@@ -210,9 +243,10 @@ def test_with_previous_equals_lag(facts, slice_size):
 
 def test_number_rows_equals_row_number(spark, facts):
     place = F.row_number().over(Window.partitionBy("key").orderBy("x", "id")).cast("long")
+    overall = F.row_number().over(Window.orderBy("key", "x", "id")).cast("long")
     with spark_settings(spark, FIXED_PARTITIONS):
-        numbered = number_rows(facts, "place", by=["key"], order=["x", "id"])
-        assert_same_rows(numbered, facts.withColumn("place", place))
+        numbered = number_rows(facts, "place", by=["key"], order=["x", "id"], overall="overall")
+        assert_same_rows(numbered, facts.withColumns({"place": place, "overall": overall}))
 
 
 @pytest.mark.parametrize(
@@ -238,12 +272,10 @@ def test_a_key_with_all_the_rows_is_still_spread_over_tasks(spark, no_broadcasts
 
 def test_exact_copies_are_spread_by_their_place_in_the_file(spark, no_broadcasts, names):
     copies = materialize(spark.range(200_000).select(F.lit("hot").alias("key")), "copies")
-    joined = lookup_join(copies, names, ["key"], "inner", spread_by=file_blocks(copies))
+    joined = lookup_join(copies, names, ["key"], "inner", spread_by=file_blocks())
     with spark_settings(spark, {**FIXED_PARTITIONS, "spark.sql.shuffle.partitions": "32"}):
         assert largest_share(joined) < 0.25
     assert joined.count() == 200_000
-    for not_a_scan in (names, copies.distinct(), copies.limit(5)):
-        assert file_blocks(not_a_scan, "key") == ("key",)
 
 
 def test_copies_expand_to_the_rows_that_were_counted(spark):

@@ -32,7 +32,10 @@ def names_in(expressions):
 def test_models_stay_in_the_jvm_and_never_gather_a_session(spark, tiny, no_broadcasts, name):
     model = models_of(spark, tiny)[name]
     plan = physical_plan(model)
-    assert not re.search("Cartesian|NestedLoop|Broadcast|Python|SinglePartition", plan)
+    assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
+    # The only thing still broadcast is a fixed number of the heaviest keys.
+    bounded = re.findall(r"BroadcastExchange.*\n(?:.*(?:Filter|Project) .*\n)*.*TakeOrdered", plan)
+    assert plan.count("BroadcastExchange") == len(bounded)
     for node in optimized_nodes(model):
         if node.nodeName() == "Window" and names_in(node.partitionSpec()) <= WIDE_KEYS:
             assert names_in(node.orderSpec()) == {"_bucket"}
@@ -64,6 +67,7 @@ def test_the_top_two_of_a_season_are_picked_before_the_shuffle(spark, tiny):
 
 def test_json_is_parsed_once(spark, tiny):
     store = frame(spark, "session_key long, driver_number int, lap_number int", [(7, 1, 3)])
-    rejects = scoring.rejects(read_export(spark, tiny, "lap_messages"), store)
+    due = scoring.due_messages(read_export(spark, tiny, "lap_messages"))
+    rejects = scoring.rejects(scoring.look_up(due, store))
     for rows in (rejects, live.live_lap_bounds(spark, tiny)):
         assert physical_plan(rows).count("from_json") == 1

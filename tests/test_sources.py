@@ -1,5 +1,4 @@
 import csv
-import shutil
 from datetime import timedelta
 from types import SimpleNamespace
 
@@ -8,10 +7,17 @@ from pyspark.sql import functions as F
 
 from stintworks.sources import csv_files, paths, tables
 from stintworks.sources.schemas import DOUBLE, INT, LONG, STRING, conform, schema_of
-from stintworks.sources.workspace import Workspace, materialize
+from stintworks.sources.versions import UnfinishedOutputError
+from stintworks.sources.workspace import OriginMismatchError, Workspace, materialize
 from tests.support import assert_same_rows, frame, values
 
 
+def failing_midway(spark):
+    """Rows of 2024, of which one task writes half before it fails."""
+    load = F.when(F.col("id") == 75, F.raise_error("lost in mid-write")).otherwise(2)
+    return spark.range(100, numPartitions=2).select(F.lit(2024).alias("year"), load.alias("load"))
+
+
 def test_conform_matches_by_name_and_converts(spark):
     rows = frame(
         spark,
@@ -45,7 +51,7 @@ def test_csv_reads_back_exactly(spark, tmp_path):
 def test_csv_files_are_ordinary_csv(spark, tmp_path):
     rows = frame(spark, "name string, n int", [('Grand "Prix", 1950', None)])
     csv_files.write_csv(rows, str(tmp_path / "extract"))
-    (written,) = (tmp_path / "extract").glob("*.csv")
+    (written,) = (tmp_path / "extract").glob("v000001/*.csv")
     with written.open(newline="") as lines:
         assert list(csv.DictReader(lines)) == [{"name": 'Grand "Prix", 1950', "n": ""}]
 
@@ -73,7 +79,7 @@ def test_a_stopped_load_keeps_finished_seasons_and_resumes(spark, tmp_path, monk
         patch.setattr(csv_files, "write_csv", stop_at_2024)
         csv_files.write_seasons(rows, path, [2023, 2024])
     assert csv_files.read_seasons(spark, rows.schema, path, [2023]).count() == 1
-    with pytest.raises(paths.UnfinishedOutputError):
+    with pytest.raises(UnfinishedOutputError):
         csv_files.read_seasons(spark, rows.schema, path, [2023, 2024])
 
     again = rows.withColumn("load", F.lit(2))
@@ -93,26 +99,43 @@ def test_an_unfinished_table_is_not_read(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     workspace.write("marts", "laps", frame(spark, "LAP int", [(1,)]))
     assert workspace.read("marts", "laps").columns == ["lap"]
-    (tmp_path / "marts" / "laps" / "_SUCCESS").unlink()
+    (tmp_path / "marts" / "laps" / "v000001" / "_SUCCESS").unlink()
     assert not workspace.has("marts", "laps")
-    with pytest.raises(paths.UnfinishedOutputError):
+    with pytest.raises(UnfinishedOutputError):
         workspace.read("marts", "laps")
 
 
-def test_upsert_recovers_the_rows_of_a_partition_lost_in_mid_swap(spark, tmp_path):
-    path = tmp_path / "board"
+def test_a_stored_season_outlives_a_failed_rewrite(spark, tmp_path):
+    path, first = str(tmp_path / "summary"), frame(spark, "year int, load int", [(2024, 1)])
+
+    def stored():
+        return values(csv_files.read_seasons(spark, first.schema, path, [2024]), "load")
+
+    csv_files.write_seasons(first, path, [2024])
+    with pytest.raises(Exception, match="lost in mid-write"):
+        csv_files.write_seasons(failing_midway(spark), path, [2024])
+    assert stored() == [1]
+    csv_files.write_seasons(first.withColumn("load", F.lit(3)), path, [2024])
+    assert stored() == [3]
+
+
+def test_a_table_outlives_a_failed_replacement(spark, tmp_path):
+    path = str(tmp_path / "table")
+    first = tables.replace_table(frame(spark, "year int, load int", [(2024, 1)]), path)
+    with pytest.raises(Exception, match="lost in mid-write"):
+        tables.replace_table(failing_midway(spark), path)
+    assert values(tables.read_table(spark, path), "load") == [1]
+    tables.replace_table(first.withColumn("load", F.col("load") + 2), path)
+    assert values(tables.read_table(spark, path), "load") == [3]
 
-    def upsert(version, rows):
-        changes = frame(spark, "session int, car int, lap int", rows)
-        layout = {"key": ["session", "car"], "bucket_by": "session", "buckets": 1}
-        tables.upsert(changes, str(path), version=str(version), **layout)
-        return values(spark.read.parquet(str(path)), "car", "lap")
 
-    assert upsert(0, [(7, 1, 3), (7, 2, 3)]) == [(1, 3), (2, 3)]
-    assert upsert(1, [(7, 2, 4), (7, 3, 4)]) == [(1, 3), (2, 4), (3, 4)]
-    shutil.rmtree(path / "bucket=0")
-    assert upsert(1, [(7, 2, 4), (7, 3, 4)]) == [(1, 3), (2, 4), (3, 4)]
-    assert upsert(2, []) == [(1, 3), (2, 4), (3, 4)]
+def test_a_table_of_other_exports_or_seasons_is_not_built_on(spark, tmp_path):
+    root = str(tmp_path)
+    Workspace(spark, root, "/exports/a", [2024, 2023]).write("marts", "laps", spark.range(1))
+    assert Workspace(spark, root, "file:/exports/a/", (2023, 2024)).has("marts", "laps")
+    for origin in (["/exports/b", [2023, 2024]], ["/exports/a", [2023]]):
+        with pytest.raises(OriginMismatchError):
+            Workspace(spark, root, *origin).has("marts", "laps")
 
 
 def test_materialize_cuts_the_lineage(spark):

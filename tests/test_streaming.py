@@ -5,6 +5,7 @@ import random
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 from stintworks.jobs import live
 from stintworks.ml.predictor import Predictor
 from stintworks.ml.tasks import LAP, PIT
+from stintworks.plans.grain import LIVE_LAP
 from stintworks.sources.exports import read_export
 from stintworks.sources.workspace import Workspace
 from stintworks.streaming import messages, scoring
+from stintworks.streaming.store import FeatureStore
 from stintworks.streaming.topics import FolderTopic, kafka_messages, kafka_records
-from tests.racing_data import read_rows, write_export
+from tests.racing_data import at, payloads, read_rows, write_export, write_exports
 from tests.support import assert_matches_sql, assert_same_rows, frame, values
 
 
@@ -29,13 +32,18 @@ def replayed(spark, tiny, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def store(replayed):
-    return replayed[0].read("live", "feature_store")
+    return FeatureStore.open(replayed[0]).rows.drop("bucket")
 
 
 @pytest.fixture(scope="module")
 def models(spark, replayed):
     workspace, _ = replayed
-    return [Predictor.load(spark, workspace.path("models", task.name), task) for task in (PIT, LAP)]
+    paths = [workspace.path("models", f"{task.name}_starter") for task in (PIT, LAP)]
+    return [Predictor.load(spark, path, task) for path, task in zip(paths, (PIT, LAP))]
+
+
+def look_up(arrived, store):
+    return scoring.look_up(scoring.due_messages(arrived), store)
 
 
 @pytest.fixture
@@ -51,6 +59,9 @@ def run_with_stops(spark, tiny, replayed, tmp_path):
         for part in range(3):
             write_export(tmp_path / "topic" / f"{part}.parquet", "lap_messages", arriving[part::3])
             job(spark, tiny, str(tmp_path), topic)
+            # The stop may also come before a table's part of the batch is committed.
+            for unfinished in tmp_path.glob(f"live/[br]*/v*/batch={part}/_SUCCESS"):
+                unfinished.unlink()
             for commits in tmp_path.glob("checkpoints/*/commits"):
                 (commits / str(part)).unlink()
                 (commits / f".{part}.crc").unlink()
@@ -64,21 +75,23 @@ def test_restarts_neither_lose_nor_double_predictions(
 ):
     predictions = run_with_stops(live.score_lap_stream)
     all_messages = read_export(spark, tiny, "lap_messages")
-    in_one_batch = scoring.score(scoring.enrich(all_messages, store), *models)
+    in_one_batch = scoring.score(scoring.enriched(look_up(all_messages, store)), *models)
     assert_same_rows(predictions, in_one_batch.select(*predictions.columns))
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/live/rejects"), "rejected_lap_events", tiny)
+    workspace = Workspace(spark, str(tmp_path))
+    assert_matches_sql(workspace.read("live", "rejects").drop("batch"), "rejected_lap_events", tiny)
 
-    for row in spark.read.parquet(f"{tmp_path}/live/predictions").collect():
+    for row in workspace.read("live", "predictions").collect():
         assert row.advice.startswith("PIT NOW" if row.pit_probability >= 0.2 else "stay out")
         assert row.predicted_at is not None
 
 
-def test_restarts_and_late_messages_leave_the_board_right(tiny, run_with_stops):
+def test_restarts_and_late_messages_leave_the_board_right(tiny, run_with_stops, monkeypatch):
+    monkeypatch.setattr(live, "BOARD", replace(live.BOARD, compact_every=2))
     assert_matches_sql(run_with_stops(live.live_driver_board), "live_driver_board", tiny)
 
 
 def test_a_stream_with_a_new_checkpoint_brings_the_board_up_to_date(spark, tiny, store, tmp_path):
-    Workspace(spark, str(tmp_path)).write("live", "feature_store", store)
+    FeatureStore.save(Workspace(spark, str(tmp_path)), store, laps=1)
     early = tmp_path / "early.parquet"
     write_export(early, "lap_messages", read_rows(tiny, "lap_messages")[:40])
     live.live_driver_board(spark, tiny, str(tmp_path), FolderTopic(str(early)))
@@ -87,12 +100,30 @@ def test_a_stream_with_a_new_checkpoint_brings_the_board_up_to_date(spark, tiny,
     assert_matches_sql(board, "live_driver_board", tiny)
 
 
-def test_a_stream_can_be_held_to_some_sessions(spark, tiny, store, tmp_path):
-    Workspace(spark, str(tmp_path)).write("live", "feature_store", store)
-    session = store.first().session_key
-    enriched = live.enrich_lap_stream(spark, tiny, str(tmp_path), sessions=[session])
-    of_all_sessions = scoring.enrich(read_export(spark, tiny, "lap_messages"), store)
-    assert_same_rows(enriched, of_all_sessions.where(F.col("session_key") == session))
+def test_a_batch_writes_only_the_cars_that_it_changes(spark, tiny, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "BOARD", replace(live.BOARD, compact_every=1))
+    FeatureStore.save(Workspace(spark, str(tmp_path)), store, laps=1)
+    body = json.dumps(store.where("lap_number = 3").select(*LIVE_LAP).first().asDict())
+    topic, counted = FolderTopic(str(tmp_path / "topic")), []
+    for part, rows in enumerate([read_rows(tiny, "lap_messages"), [{"message_id": -1, "body": body}]]):
+        write_export(tmp_path / "topic" / f"{part}.parquet", "lap_messages", rows)
+        counted += [sum(values(live.live_driver_board(spark, tiny, str(tmp_path), topic), "messages"))]
+    assert counted[1] == counted[0] + 1
+    assert spark.read.parquet(f"{tmp_path}/live/board/v000001/batch=1").count() == 1
+    assert len(list(tmp_path.glob("live/board/v000001/_snapshot/v*"))) == 1
+
+
+def test_a_batch_reads_only_the_buckets_of_its_own_sessions(spark, tmp_path):
+    keys = "session_key long, driver_number int, lap_number int"
+    laps = [(session, 1, number) for session in range(40) for number in (3, 4, 5)]
+    store = FeatureStore.save(Workspace(spark, str(tmp_path)), frame(spark, keys, laps), 120, 10)
+    own_bucket = f"bucket={store.rows.where('session_key = 7').first().bucket}"
+    others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name != own_bucket]
+    for file in others:
+        file.write_bytes(b"spoilt on purpose, so that reading it fails")
+    near = store.around(frame(spark, keys, [(7, 1, 4), (7, 1, 5), (8, None, 3)]))
+    assert len(others) > 5 and values(near, *LIVE_LAP) == [(7, 1, 4), (7, 1, 5)]
+    assert store.around(frame(spark, keys, [])).isEmpty()
 
 
 def test_a_following_stream_takes_new_files_until_it_is_stopped(spark, tiny, tmp_path):
@@ -137,8 +168,8 @@ def test_every_message_is_skipped_rejected_or_enriched(spark, store):
     bodies += [json.dumps({**lap, "lap_number": 2}), json.dumps({**lap, "session_key": None})]
     bodies += [json.dumps(lap)] * 2
     arrived = frame(spark, "message_id long, body string", list(enumerate(bodies)))
-    assert values(scoring.enrich(arrived, store), "message_id") == [7, 8]
-    assert values(scoring.rejects(arrived, store), "message_id", "reason") == [
+    assert values(scoring.enriched(look_up(arrived, store)), "message_id") == [7, 8]
+    assert values(scoring.rejects(look_up(arrived, store)), "message_id", "reason") == [
         (2, "malformed"),
         (3, "malformed"),
         (4, "no_lap_number"),
@@ -146,16 +177,39 @@ def test_every_message_is_skipped_rejected_or_enriched(spark, store):
     ]
 
 
-def test_a_replay_accounts_for_every_message(spark, tiny, replayed):
+def test_a_replay_accounts_for_every_message(spark, tiny, replayed, caplog):
     workspace, account = replayed
     assert_matches_sql(account.drop("pit_calls"), "message_accounts", tiny)
-    calls = spark.read.parquet(workspace.path("live", "predictions")).where("pit_recommendation")
+    calls = workspace.read("live", "predictions").where("pit_recommendation")
     assert sum(values(account, "pit_calls")) == calls.count()
+
+    live.publish_lap_events(spark, tiny, workspace.root)
     assert_same_rows(live.replay_sessions(spark, tiny, workspace.root), account)
+    assert "untuned linear starter" in caplog.text and not workspace.has("models", PIT.name)
+
 
+def test_laps_that_land_later_are_published_and_scored_once(spark, replayed, tmp_path):
+    shutil.copytree(f"{replayed[0].root}/models", tmp_path / "out" / "models")
 
-def test_published_messages_have_twelve_fields_and_ids_in_running_order(replayed):
-    topic, sent = replayed[0].read("live", "topic"), {}
+    def landed(*numbers):
+        laps = [
+            {"session_key": 7, "driver_number": 1, "lap_number": n, "date_start": at(90 * n)}
+            for n in numbers
+        ]
+        return payloads(first_id=numbers[0], laps=laps)
+
+    for so_far in (landed(2, 3, 4), landed(2, 3, 4) + landed(5, 6)):
+        source = write_exports(tmp_path / "exports", feed_payloads=so_far)
+        account = live.replay_sessions(spark, source, str(tmp_path / "out"))
+    assert values(account, "published", "warmup_skipped", "rejected", "scored") == [(5, 1, 0, 4)]
+    predictions = Workspace(spark, str(tmp_path / "out")).read("live", "predictions")
+    assert values(predictions, "message_id", "lap_number") == [(2, 3), (3, 4), (4, 5), (5, 6)]
+    topic = FolderTopic(f"{tmp_path}/out/live/topic").published(spark)
+    assert values(topic, "message_id", "sequence_number") == [(n, n) for n in range(1, 6)]
+
+
+def test_published_messages_have_twelve_fields_and_ids_in_running_order(spark, replayed):
+    topic, sent = FolderTopic(replayed[0].path("live", "topic")).published(spark), {}
     for _, number, body in values(topic, "message_id", "sequence_number", "body"):
         message = json.loads(body)
         assert list(message) == messages.MESSAGE.names
@@ -171,10 +225,11 @@ def test_early_retirements_can_be_left_out_of_the_topic(spark, tiny, tmp_path):
 
 
 def test_messages_fit_the_columns_of_the_kafka_connector(spark):
-    outgoing = frame(spark, "session_key long, sequence_number long, body string", [(7, 12, "é")])
-    (record,) = kafka_records(outgoing).collect()
-    assert record.value == "é".encode() and record.headers == [("sequence_number", b"12")]
-
-    places = [(0, 1, b"{}"), (1, 0, None), (1, 1, b"{}")]
-    incoming = kafka_messages(frame(spark, "partition int, offset long, value binary", places))
-    assert values(incoming, "message_id", "body") == [(1, None), (65536, "{}"), (65537, "{}")]
+    envelope = "session_key long, sequence_number long, payload_id long, element_index int"
+    outgoing = frame(spark, f"place long, body string, {envelope}", [(1, "é", None, 12, 5, 0)])
+    records = kafka_records(outgoing)
+    assert records.first().value == "é".encode()
+    assert ("sequence_number", b"12") in records.first().headers
+
+    incoming = kafka_messages(records.withColumns({"partition": F.lit(2), "offset": F.lit(2**40)}))
+    assert incoming.collect() == [(2**56 + 2, "é", None, 12, 5, 0)]

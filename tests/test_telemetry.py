@@ -1,16 +1,15 @@
-"""Analyses without an exact SQL statement: sketches, corners and upgrades."""
+"""Analyses without an exact SQL statement: sketches and corners."""
 
 import math
 from collections import defaultdict
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stintworks.jobs import reports
 from stintworks.jobs.models import stg_telemetry_raw
-from stintworks.plans import corners, telemetry, upgrades
-from stintworks.plans.calendar import championship_events
+from stintworks.plans import corners, telemetry
+from stintworks.sources.exports import read_export
 from tests.racing_data import exports_of, lap, models_from, sample
 from tests.support import assert_same_rows, values
 
@@ -71,9 +70,10 @@ def test_corners_are_found_where_the_field_slows_hard(spark):
     assert minima == [(2, 1, 100), (2, 2, 180), (3, 1, 90), (3, 2, 170)]
 
 
-def test_corner_minima_match_brute_force(spark, tiny):
+def test_corner_minima_match_brute_force(spark, tiny, no_broadcasts):
     speeds = defaultdict(list)
-    samples = stg_telemetry_raw(spark, tiny).where("speed_kmh > 0")
+    traces = read_export(spark, tiny, "telemetry_traces").where("session_type = 'R'")
+    samples = corners.with_traces(stg_telemetry_raw(spark, tiny), traces).where("speed_kmh > 0")
     samples = samples.dropna(subset=["driver_code", "lap_number", "distance_m"]).collect()
     for corner in reports.track_corners(spark, tiny).collect():
         for row in samples:
@@ -86,34 +86,8 @@ def test_corner_minima_match_brute_force(spark, tiny):
     assert {row[:5]: row[-2:] for row in found} == {k: (min(v), len(v)) for k, v in speeds.items()}
 
 
-def test_an_upgrade_is_a_gain_on_the_field_between_consecutive_events(spark):
-    bests = {
-        "Zeta GP": {"A": 99, "B": 100, "C": 102},
-        "Alpha GP": {"A": 79.2, "B": 80, "C": 80.4},
-        "Beta GP": {"A": 59.4, "B": 60, "C": 60.3},
-    }
-    schedule = [
-        {"event_name": race, "year": 2024, "event_number": number}
-        for number, race in enumerate(bests, start=1)
-    ]
-    laps = [
-        lap(2, team, race=race, team=team, lap_time=time, session_type=session_type)
-        for (race, times), session_type in zip(bests.items(), "QQR", strict=True)
-        for team, time in times.items()
-    ]
-    too_fast = {"team": "A", "lap_time": 70.0, "session_type": "Q"}
-    laps += [lap(3, "A", deleted=True, **too_fast), lap(4, "A", track_status="12", **too_fast)]
-    laps += [lap(5, "A", team="A", lap_time=70.0)]
-    exports = exports_of(spark, event_schedule=schedule, session_laps=laps)
-    events = championship_events(exports["event_schedule"])
-    signals = upgrades.upgrade_signals(exports["session_laps"], events)
-
-    assert values(signals.where("is_upgrade"), "team", "previous_race", "race", "gain_pct") == [
-        ("C", "Zeta GP", "Alpha GP", pytest.approx(1.5))
-    ]
-    assert values(signals.where("team = 'A'"), "race", "pace_source") == [
-        ("Alpha GP", "qualifying"),
-        ("Beta GP", "race"),
-        ("Zeta GP", "qualifying"),
-    ]
-    assert np.allclose(values(signals.where("team = 'A'"), "gap_pct"), -1)
+def test_traces_give_the_racing_line_and_add_to_the_speeds(spark):
+    exports = exports_of(spark, telemetry_traces=[sample(distance=10, speed=90, x=1, y=2)])
+    staged = models_from(spark, telemetry_samples=[sample(distance=20, speed=80, x=7, y=7)])
+    both = corners.with_traces(staged.stg_telemetry_raw, exports["telemetry_traces"])
+    assert values(both, "driver_code", "speed_kmh", "pos_x") == [("D1", 80, None), ("D1", 90, 1)]
