@@ -257,7 +257,7 @@ def _saved_models(source_dir: str, workspace: Workspace, starter_models: bool) -
         paths[task.name] = path = workspace.path("models", task.name)
         if not Predictor.is_saved(spark, path):
             if not starter_models:
-                raise UnfinishedOutputError(f"no model in {path}; train one or allow starter models")
+                raise UnfinishedOutputError(f"no model in {path}; train one or allow starters")
             log.warning("no model in %s: scoring with an untuned linear starter instead", path)
             paths[task.name] = workspace.path("models", f"{task.name}_starter")
     missing = {name for name, path in paths.items() if not Predictor.is_saved(spark, path)}
@@ -284,4 +284,5 @@ def _score(
         Append("predictions", lambda batch: scoring.score(scoring.enriched(batch), *models)),
         Append("rejects", scoring.rejects),
     ]
-    return run_stream(workspace, stream, sinks, partial(scoring.looked_up_once, store=store), follow)
+    look_up = partial(scoring.looked_up_once, store=store)
+    return run_stream(workspace, stream, sinks, look_up, follow)

@@ -139,7 +139,7 @@ def race_pace_vs_qualifying(
 def safety_car_periods(
     spark: SparkSession, source_dir: str, seasons: Sequence[int] = SEASONS
 ) -> DataFrame:
-    """Find each race's safety-car periods, how much they slowed it and what stops in them gained."""
+    """Find each race's safety-car periods, how much they slowed it and what their stops gained."""
     models = models_of(spark, source_dir, seasons)
     periods = incidents.safety_car_periods(models.distinct_laps, models.pit_strategy_outcomes)
     return models.raw.on_calendar(periods)

@@ -4,13 +4,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from stintworks.ml import shapley
 from stintworks.ml.predictor import VECTOR, Predictor, as_vector
 from stintworks.ml.shapley import Tree, expected_value, shapley_values
 from stintworks.ml.tasks import BOOSTED, FOREST
@@ -18,9 +16,7 @@ from stintworks.operators.sizing import use_all_cores
 from stintworks.sources.literals import literal_table
 from stintworks.sources.paths import scratch_path
 from stintworks.sources.schemas import DOUBLE, INT, STRING, schema_of
-
-# The only code that runs in Python workers. Sent along with the task, it needs no install there.
-cloudpickle.register_pickle_by_value(shapley)
+from stintworks.sources.shipping import ship_package
 
 # MLlib's boosted classifier sums its trees to half the log-odds.
 _LOG_ODDS_PER_MARGIN = 2.0
@@ -149,14 +145,14 @@ def _linear_attributions(predictor: Predictor, rows: DataFrame) -> tuple[DataFra
 
 def _tree_attributions(predictor: Predictor, rows: DataFrame) -> tuple[DataFrame, float]:
     trees = trees_of(rows.sparkSession, predictor)
-    # Plain tuples, since a broadcast can hold only types that the workers are able to import.
-    shared_trees = rows.sparkSession.sparkContext.broadcast([tuple(tree) for tree in trees])
+    ship_package(rows.sparkSession)
+    shared_trees = rows.sparkSession.sparkContext.broadcast(trees)
     inputs, effects = predictor.inputs, [_effect(name) for name in predictor.inputs]
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.stack([batch[name].to_numpy() for name in inputs])
-            totals = sum(shapley_values(Tree(*arrays), values) for arrays in shared_trees.value)
+            totals = sum(shapley_values(tree, values) for tree in shared_trees.value)
             yield pa.record_batch([*batch.columns, *totals], [*batch.column_names, *effects])
 
     scored = _with_output(predictor, use_all_cores(rows, "lap_id"))

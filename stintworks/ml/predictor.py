@@ -46,7 +46,7 @@ class Predictor:
         return self._scored(rows, self.inputs)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the next version of the model at ``path``. The last one serves until this is whole."""
+        """Write the next version of the model at ``path``. The last serves until this is whole."""
         folder = new_version(spark, path)
         PipelineModel([self.model]).save(f"{folder}/model")
         card = {

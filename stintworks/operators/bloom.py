@@ -1,4 +1,4 @@
-"""Tell where rows are read which of them can match a set of keys, so that only those are shuffled."""
+"""Tell in the scan which rows can match a set of keys, so that only those need be shuffled."""
 
 from collections.abc import Sequence
 
@@ -11,7 +11,7 @@ FILTER_WORDS = 1 << 20
 
 
 def possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Every row whose ``on`` columns occur in ``keys``, and a few others. An exact join must follow."""
+    """Every row whose ``on`` columns occur in ``keys``, and a few others for a join to remove."""
     return _probe(rows, keys, on, "left_semi")
 
 

@@ -45,7 +45,9 @@ def weighed_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], weight:
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on))
     tasks = shuffle_partitions(facts.sparkSession)
-    hot = F.broadcast(lookup.orderBy(F.desc(weight), *on).limit(tasks))
+    # Leaving out the lightest keys first keeps the top-k step itself within a task's share.
+    heavy = lookup.where(F.col(weight) > tasks)
+    hot = F.broadcast(heavy.orderBy(F.desc(weight), *on).limit(tasks))
     cold = facts.join(hot, list(on), "left_anti").join(lookup, list(on))
     return cold.unionByName(facts.join(hot, list(on)))
 
@@ -53,7 +55,7 @@ def weighed_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], weight:
 def selective_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], *, spread_by: Spread
 ) -> DataFrame:
-    """An inner ``lookup_join`` that most facts don't survive. Those are dropped before the shuffle."""
+    """An inner ``lookup_join`` that most facts don't survive. Those go before the shuffle."""
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on))
     likely = possible_matches(facts.withColumn("_spread", salt(spread_by)), lookup, on)

@@ -36,7 +36,8 @@ def of_seasons(export: DataFrame, seasons: Sequence[int], session_type: str = RA
 
 def on_calendar(rows: DataFrame, events: DataFrame, spread_by: Spread) -> DataFrame:
     """The rows whose year and race, compared exactly, are among ``championship_events``."""
-    return lookup_join(rows, events, SESSION, "left_semi", spread_by=spread_by).select(*rows.columns)
+    kept = lookup_join(rows, events, SESSION, "left_semi", spread_by=spread_by)
+    return kept.select(*rows.columns)
 
 
 def missing_sessions(events: DataFrame, exports: Mapping[str, DataFrame]) -> DataFrame:

@@ -97,7 +97,8 @@ def upgrade_signals(
 
 def race_pace_against_baseline(baselines: DataFrame, race_laps: DataFrame) -> DataFrame:
     """Each car's baseline, its rank in the event, and how much slower its ``race_laps`` were."""
-    placed = number_rows(baselines, "place", by=SESSION, order=["baseline_seconds", "driver_number"])
+    order = ["baseline_seconds", "driver_number"]
+    placed = number_rows(baselines, "place", by=SESSION, order=order)
     tied = [*SESSION, "baseline_seconds"]
     ranked = with_group_min(placed, "place", "rank", by=tied, spread_by=["driver_number"])
     pace = (

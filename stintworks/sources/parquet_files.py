@@ -86,7 +86,7 @@ def read_readable(
 
 
 def data_files(spark: SparkSession, path: str) -> tuple[list[str], list[Unreadable]]:
-    """The files at and below ``path`` that aren't hidden: those with content, and the empty ones."""
+    """The unhidden files at and below ``path``: those with content, and the empty ones."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     filled = {unquote(uri) for (uri,) in listing.select("_metadata.file_path").collect()}
     files = sorted(unquote(uri).replace(":///", ":/", 1) for uri in listing.inputFiles())

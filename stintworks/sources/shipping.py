@@ -25,7 +25,7 @@ def ship_package(spark: SparkSession) -> None:
         if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
             return
         content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in sorted(_PACKAGE.rglob("*.py")):
                 archive.write(module, module.relative_to(_PACKAGE.parent))
         path = f"{scratch_path(spark, 'package')}.zip"

@@ -15,7 +15,13 @@ from stintworks.operators.sizing import estimated_bytes
 from stintworks.sources.literals import literal_table
 from stintworks.sources.paths import children, exists, is_finished, mark_finished
 from stintworks.sources.tables import replace_table
-from stintworks.sources.versions import latest_version, new_version, notes_on, require_version
+from stintworks.sources.versions import (
+    UnfinishedOutputError,
+    latest_version,
+    new_version,
+    notes_on,
+    require_version,
+)
 from stintworks.sources.workspace import Workspace
 
 LIVE_LAYER = "live"
@@ -68,9 +74,10 @@ class Upsert(Append):
         """The current row of every key."""
         spark = workspace.spark
         folder = require_version(spark, workspace.path(LIVE_LAYER, self.name))
-        last = max(_batches(spark, folder))
-        last -= not is_finished(spark, f"{folder}/batch={last}")
-        return self._merged(*self._parts(spark, folder, last))
+        for last in sorted(_batches(spark, folder), reverse=True):
+            if is_finished(spark, f"{folder}/batch={last}"):
+                return self._merged(*self._parts(spark, folder, last))
+        raise UnfinishedOutputError(f"the stream has not yet finished a batch of {folder}")
 
     def _merged(self, snapshot: DataFrame | None, changes: DataFrame | None) -> DataFrame:
         return self.merge(snapshot.union(changes) if snapshot and changes else snapshot or changes)

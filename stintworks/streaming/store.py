@@ -46,7 +46,7 @@ class FeatureStore:
         return cls(workspace.spark.read.schema(notes["columns"]).parquet(folder), notes["buckets"])
 
     def around(self, laps: DataFrame) -> DataFrame:
-        """A part of the store that has all of ``laps``: their buckets, within their keys' ranges."""
+        """A part of the store with all of ``laps``: their buckets, within their keys' ranges."""
         extremes = [F.array(F.min(key), F.max(key)) for key in LIVE_LAP]
         named = laps.dropna(subset=LIVE_LAP)
         buckets, *ranges = named.agg(F.collect_set(_bucket(self.buckets)), *extremes).first()

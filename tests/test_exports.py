@@ -55,7 +55,7 @@ def test_counters_and_durations_are_converted(spark, source, no_broadcasts, coun
         (ingestion.load_telemetry_raw, "telemetry_samples", sample),
     ],
 )
-def test_unreadable_parts_are_skipped_and_listed_on_request(spark, source, tmp_path, job, export, row):
+def test_unreadable_parts_can_be_skipped_and_listed(spark, source, tmp_path, job, export, row):
     folder, output = source / f"{export}.parquet", str(tmp_path / "out")
     for number in (1, 2, 3):
         deliver(folder / f"{number}.parquet", [row(number)])

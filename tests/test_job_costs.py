@@ -85,7 +85,7 @@ def test_the_laps_are_scanned_once(
         (reports.corner_features, " speed_kmh#", 0.4),
     ],
 )
-def test_samples_are_not_shuffled_just_to_be_filtered(spark, small, costs, job, channel, most_shuffled):
+def test_samples_are_not_shuffled_to_be_filtered(spark, small, costs, job, channel, most_shuffled):
     with spark_settings(spark, NO_BROADCASTS):
         costs.run(result := job(spark, small))
     shuffled = sum(rows for columns, rows in costs.shuffles if channel in columns)

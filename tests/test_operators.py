@@ -203,7 +203,8 @@ def test_a_join_that_broadcasts_its_heaviest_keys_equals_a_plain_join(spark, no_
 
 
 def test_joins_that_filter_first_equal_plain_joins(no_broadcasts, facts, names):
-    assert_same_rows(selective_join(facts, names, ["key"], spread_by=["id"]), facts.join(names, "key"))
+    joined = selective_join(facts, names, ["key"], spread_by=["id"])
+    assert_same_rows(joined, facts.join(names, "key"))
     listed = keep_listed(facts, names, ["key"], spread_by=["id"])
     assert_same_rows(listed, facts.where("key IN ('hot', 'a')"))
 
@@ -214,7 +215,8 @@ def test_a_bloom_filter_loses_no_match_however_full(spark, monkeypatch, words, m
     rows, keys = spark.range(50_000), spark.range(0, 50_000, 50).select(F.col("id").cast("int"))
     possible = set(values(bloom.possible_matches(rows, keys, ["id"]), "id"))
     assert set(range(0, 50_000, 50)) <= possible and len(possible) <= 1000 + most_strangers
-    assert set(values(bloom.certain_misses(rows, keys, ["id"]), "id")) == set(range(50_000)) - possible
+    misses = values(bloom.certain_misses(rows, keys, ["id"]), "id")
+    assert set(misses) == set(range(50_000)) - possible
 
 
 def test_a_small_lookup_is_broadcast(facts, names):

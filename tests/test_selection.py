@@ -19,11 +19,11 @@ from stintworks.sources.workspace import Workspace
 from tests.support import values
 from tests.test_training import by_lap, with_few_trees
 
-TREE_SETTINGS = ["trees", "max_depth", "min_leaf_rows", "feature_share", "learning_rate", "row_share"]
+TREE_SETTINGS = list(SEARCH_SPACES[FOREST] | SEARCH_SPACES[BOOSTED])
 
 
 def selection_scoring(spark, task, score_of):
-    """A selection in which a candidate scores ``score_of`` it on every fold and by every measure."""
+    """A selection in which a candidate gets ``score_of`` it on every fold and by every measure."""
     selection = ModelSelection(SimpleNamespace(task=task, rows=spark.range(0), size=0))
     names = ["f1", "rmse", "r2", "mse"]
     selection._fold_scores = lambda candidate, fold: dict.fromkeys(names, score_of(candidate))
@@ -114,7 +114,8 @@ def test_the_family_that_compares_best_is_the_one_tuned(
     assert families.columns == ["family", "train_rows", *scores, "is_best"]
     assert values(families, "family") == sorted(task.families)
     shared = ["family", "train_rows"]
-    assert trials.columns == ["trial", "trial_budget", *shared, *TREE_SETTINGS, *tuned_scores, "is_best"]
+    settings = ["trial", "trial_budget", *shared, *TREE_SETTINGS]
+    assert trials.columns == [*settings, *tuned_scores, "is_best"]
     assert values(trials, *shared) == values(families.where("is_best"), *shared) * 2
     assert values(trials, "trial", "trial_budget") == [(1, 2), (2, 2)]
 
@@ -160,7 +161,8 @@ def test_both_tasks_train_rows_are_dealt_into_five_folds(spark, small, features,
 
 
 def test_a_backtest_explains_every_held_out_lap_and_stores_a_summary(spark, features, tmp_path):
-    backtest, workspace = evaluation.Backtest(LAP, LINEAR, features), Workspace(spark, str(tmp_path))
+    backtest = evaluation.Backtest(LAP, LINEAR, features)
+    workspace = Workspace(spark, str(tmp_path))
     explained = dict(values(backtest.explain(workspace), "lap_id", "model_output"))
     assert explained == pytest.approx(dict(values(backtest.scores(), "lap_id", LAP.output)))
     summary = workspace.read("reports", "lap_linear/attribution_summary")

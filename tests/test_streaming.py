@@ -105,9 +105,11 @@ def test_a_batch_writes_only_the_cars_that_it_changes(spark, tiny, store, tmp_pa
     FeatureStore.save(Workspace(spark, str(tmp_path)), store, laps=1)
     body = json.dumps(store.where("lap_number = 3").select(*LIVE_LAP).first().asDict())
     topic, counted = FolderTopic(str(tmp_path / "topic")), []
-    for part, rows in enumerate([read_rows(tiny, "lap_messages"), [{"message_id": -1, "body": body}]]):
+    arrivals = [read_rows(tiny, "lap_messages"), [{"message_id": -1, "body": body}]]
+    for part, rows in enumerate(arrivals):
         write_export(tmp_path / "topic" / f"{part}.parquet", "lap_messages", rows)
-        counted += [sum(values(live.live_driver_board(spark, tiny, str(tmp_path), topic), "messages"))]
+        board = live.live_driver_board(spark, tiny, str(tmp_path), topic)
+        counted.append(sum(values(board, "messages")))
     assert counted[1] == counted[0] + 1
     assert spark.read.parquet(f"{tmp_path}/live/board/v000001/batch=1").count() == 1
     assert len(list(tmp_path.glob("live/board/v000001/_snapshot/v*"))) == 1

@@ -10,7 +10,7 @@ from stintworks.jobs import reports
 from stintworks.jobs.models import stg_telemetry_raw
 from stintworks.plans import corners, telemetry
 from stintworks.sources.exports import read_export
-from tests.racing_data import exports_of, lap, models_from, sample
+from tests.racing_data import exports_of, models_from, sample
 from tests.support import assert_same_rows, values
 
 
