@@ -1,4 +1,4 @@
-"""From raw documents to training tokens: drop what is toxic, repeated or leaked, and encode the rest.
+"""From documents to training tokens: drop what is toxic, repeated or leaked, and encode the rest.
 
 Each stage takes the documents that the one before it kept. All but the last return those
 documents' own columns. In every stage a null text is an empty one, texts are read whole, other
