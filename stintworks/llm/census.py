@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.llm.arrays import binary_column, byte_view, run_offsets, sort_with_order
-from stintworks.llm.corpus import shuffle_partitions
+from stintworks.operators.sizing import shuffle_partitions
 from stintworks.sources.shipping import ship_package
 
 KEYS_PER_BUCKET = 1 << 20
@@ -91,7 +91,7 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def unpack(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """Undo ``binary_column``: the numbers of all rows end to end, and the offsets that part them."""
+    """Undo ``binary_column``: all rows' numbers end to end, and the offsets that part them."""
     data, offsets = byte_view(column)
     return data.view(dtype), offsets // np.dtype(dtype).itemsize
 

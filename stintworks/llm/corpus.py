@@ -6,11 +6,12 @@ two columns, so other columns can have any names.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.operators.bloom import certain_misses, possible_matches
 from stintworks.operators.lookups import lookup_join
+from stintworks.operators.sizing import shuffle_partitions
 from stintworks.sources.workspace import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -63,7 +64,10 @@ def quoted(name: str) -> str:
 def sample_ids(rows: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` distinct ids of ``rows``, drawn by hash and so the same on every run."""
     ids = rows.select(F.col("doc_id").cast("long")).dropna().distinct()
-    return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    # All but certainly more than enough, and yet few for the one task that picks the least.
+    ample = (2 * limit + 100) / max(ids.count(), 1)
+    return ids.where(draw <= ample).orderBy(draw, "doc_id").limit(limit)
 
 
 def spread_join(
@@ -74,11 +78,6 @@ def spread_join(
     return lookup_join(facts, lookup, on, how, spread_by=[by], salts=salts)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def total(rows: DataFrame, amount: Column) -> int | float:
     """The sum of ``amount`` over all rows; 0 if there are none."""
     return rows.agg(F.sum(amount)).first()[0] or 0

@@ -12,7 +12,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintworks.llm.corpus import shuffle_partitions, spread_join, store
+from stintworks.llm.corpus import spread_join, store
+from stintworks.operators.sizing import shuffle_partitions
 
 SIGNALS = ("trust", "distrust")
 # A host with more edges than this hands out its score in several tasks.

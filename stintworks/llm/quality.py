@@ -43,12 +43,13 @@ class ImportanceModel:
 
 
 def fit_importance(
-    raw: DataFrame, target: DataFrame, *, bucket_bits: int = 18, smoothing: float = 1.0
+    raw: DataFrame, target: DataFrame, *, bucket_bits: int = 18, smoothing: float = 50.0
 ) -> ImportanceModel:
     """Count the n-grams of every ``text`` of both corpora and take the ratio of their models.
 
     A bucket's ratio is its target count over the count that the raw model expects there, both
-    raised by ``smoothing``. So rare n-grams say little, and without any text nothing is said.
+    raised by ``smoothing``. Without that, every rare n-gram that the target happens to lack would
+    count against a document, and long documents would sink. Without any text, all ratios are 1.
     """
     if not 0 < bucket_bits <= MAX_BUCKET_BITS or smoothing <= 0:
         raise ValueError(f"bucket_bits must be 1 to {MAX_BUCKET_BITS}, and smoothing positive")

@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintworks.llm.arrays import list_column, owners, run_offsets
@@ -31,8 +31,11 @@ DENSITY_WORDS = 100
 MAX_REPEATS = 4
 # A toxic example with this many known insults needs no further explanation.
 EXPLAINED_BY = 2
-# What a use in a clean example costs a term, and the least that it must gain in toxic ones.
-CLEAN_COST, MIN_GAIN = 1.5, 4.5
+# A use in a clean example cancels one in a toxic example, or more if clean examples are few: a
+# term must be this many times as frequent in toxic text.
+MIN_LIFT = 6
+# The least number of uncancelled uses, in unexplained examples, for which a term is taken.
+MIN_GAIN = MAX_REPEATS + 0.5
 
 _MEASURES = "struct<abuse:double,n_clauses:long,n_words:long>"
 
@@ -71,7 +74,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have no abuse or score under ``threshold``."""
+    """The rows, with all their columns, that have no abuse or score under ``threshold``."""
     measures = model.measures(docs.sparkSession, F.col("text"))
     measured = docs.select(F.struct("*").alias("row"), measures.alias("measures"))
     harmless = F.col("measures.abuse") == 0
@@ -102,7 +105,8 @@ def fit_toxicity(
     if len(drawn) < 2:
         return ToxicityModel()
 
-    model = ToxicityModel(Lexicon(_learn_insults(examples, max_terms)))
+    clean_cost = max(1.0, MIN_LIFT * drawn[1] / drawn[0])
+    model = ToxicityModel(Lexicon(_learn_insults(examples, clean_cost, max_terms)))
     measures = model.measures(docs.sparkSession, F.col("text")).alias("measures")
     measured = examples.select("toxic", measures).select("toxic", *_inputs(F.col("measures")))
     table = np.array(sorted(measured.collect()))
@@ -121,7 +125,8 @@ def _calibrate(inputs: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tu
     coefficients = np.array(PRIOR)
     for _ in range(200):
         predicted = 0.5 + 0.5 * np.tanh(inputs @ coefficients / 2)
-        slope = inputs.T @ (weights * (predicted - toxic)) + PRIOR_PRECISION * (coefficients - PRIOR)
+        slope = inputs.T @ (weights * (predicted - toxic))
+        slope += PRIOR_PRECISION * (coefficients - PRIOR)
         curvature = (inputs.T * (weights * predicted * (1 - predicted))) @ inputs
         step = np.linalg.solve(curvature + PRIOR_PRECISION * np.eye(len(PRIOR)), slope)
         coefficients -= step / max(1.0, np.linalg.norm(step))
@@ -130,9 +135,9 @@ def _calibrate(inputs: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tu
     return tuple(coefficients.tolist())
 
 
-def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, float]:
+def _learn_insults(examples: DataFrame, clean_cost: float, max_terms: int) -> dict[str, float]:
     """Count every term per class, then pick among the telling ones those that are needed."""
-    gain = F.col("toxic") - CLEAN_COST * F.col("clean")
+    gain = F.col("toxic") - clean_cost * F.col("clean")
     candidates = (
         map_blocks(examples, _count_terms, "term string, toxic long, clean long")
         .groupBy("term")
@@ -143,17 +148,17 @@ def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, float]:
     )
     find = partial(_unexplained_uses, terms=pa.array([c.term for c in candidates], pa.string()))
     uses = map_blocks(examples.where("toxic = 1"), find, "terms array<long>, repeats array<long>")
-    picked = _cover(candidates, [dict(zip(*row)) for row in uses.collect()])
-    return {c.term: c.toxic / (c.toxic + c.clean + 1) for c in picked}
+    costs = np.array([clean_cost * candidate.clean for candidate in candidates])
+    picked = [candidates[n] for n in _cover(costs, [dict(zip(*row)) for row in uses.collect()])]
+    return {c.term: c.toxic / (c.toxic + clean_cost * c.clean + 1) for c in picked}
 
 
-def _cover(candidates: Sequence[Row], examples: Sequence[dict[int, int]]) -> list[Row]:
+def _cover(costs: np.ndarray, examples: Sequence[dict[int, int]]) -> list[int]:
     """Greedy set cover: take the term that gains most in examples which are still unexplained.
 
     Words that merely keep company with an insult gain nothing once that insult has been taken.
     """
-    gains = np.array([-CLEAN_COST * candidate.clean for candidate in candidates])
-    users = defaultdict(list)
+    gains, users = -costs, defaultdict(list)
     for number, uses in enumerate(examples):
         for term, repeats in uses.items():
             gains[term] += repeats
@@ -161,7 +166,7 @@ def _cover(candidates: Sequence[Row], examples: Sequence[dict[int, int]]) -> lis
     missing, picked = [EXPLAINED_BY] * len(examples), []
     while gains.max(initial=0) >= MIN_GAIN:
         best = int(gains.argmax())
-        picked.append(candidates[best])
+        picked.append(best)
         gains[best] = -np.inf
         for number in users[best]:
             uses = examples[number]

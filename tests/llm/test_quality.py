@@ -16,14 +16,15 @@ def ngrams(text):
 
 def test_weights_are_the_log_ratios_of_the_two_models(spark):
     rows = list(enumerate(["a b a", "a b c", "c !! c !!", "b"]))
-    raw, target = (Counter(g for _, text in part for g in ngrams(text)) for part in (rows, rows[:2]))
+    raw = Counter(gram for _, text in rows for gram in ngrams(text))
+    target = Counter(gram for _, text in rows[:2] for gram in ngrams(text))
     scale = target.total() / raw.total()
     expected = {
         doc_id: sum(math.log((target[g] + 1) / (raw[g] * scale + 1)) for g in ngrams(text))
         for doc_id, text in rows
     }
     docs = documents(spark, rows)
-    found = by_id(resample(docs, fit_importance(docs, documents(spark, rows[:2])), 2))
+    found = by_id(resample(docs, fit_importance(docs, documents(spark, rows[:2]), smoothing=1), 2))
     assert {doc_id: row.log_weight for doc_id, row in found.items()} == pytest.approx(expected)
 
 
