@@ -48,11 +48,12 @@ def find_anchors(texts: pa.Array | pa.ChunkedArray, width: int) -> Anchors:
     inside = first < end
     hashes = substring_hashes(eights, anchor[inside], length)
     keys, key, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    return Anchors(data, bounds, text[inside], first[inside], (end - first)[inside], key, keys, counts)
+    windows = (end - first)[inside]
+    return Anchors(data, bounds, text[inside], first[inside], windows, key, keys, counts)
 
 
 def substring_hashes(eights: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes, eight or more, from each start in the ``octets`` of a text."""
+    """A hash of the ``length`` bytes, eight or more, from each start in a text's ``octets``."""
     hashes = np.zeros(len(starts), np.uint64)
     for ahead in [*range(0, length - 8, 8), length - 8]:
         hashes = mix(hashes + eights[starts + ahead])
@@ -60,7 +61,7 @@ def substring_hashes(eights: np.ndarray, starts: np.ndarray, length: int) -> np.
 
 
 def _winnow(eights: np.ndarray, windows: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows at which the least of the next ``choices`` positions changes, and that position."""
+    """The windows at which the least of the next ``choices`` positions changes, and to which."""
     low_bits = np.uint64((1 << _PLACE_BITS) - 1)
     places = np.arange(_WINDOWS_AT_ONCE + choices, dtype=np.uint64)
     found = [np.zeros((2, 0), np.int64)]

@@ -51,7 +51,9 @@ class WindowTable:
 
     def __init__(self, windows: np.ndarray, items: Sequence[int], edits: int, search: Search):
         self.length, self.edits = windows.shape[1], edits
-        self.walks = walks_for_recall(self.length, edits, search.recall, search.samples, search.seed)
+        self.walks = walks_for_recall(
+            self.length, edits, search.recall, search.samples, search.seed
+        )
         keys = np.hstack([self.walks.keys(part) for part in self._batches(windows)])
         order = np.argsort(keys, axis=None)
         self._keys = keys.ravel()[order]

@@ -115,7 +115,8 @@ class SharedTokenizer:
     def encode(self, text: Column) -> Column:
         """The token ids of a whole text; none for a null or empty one."""
         shared = self.broadcast
-        return text_function(self._spark, lambda part: shared.value.encode(part), "array<int>")(text)
+        encode = text_function(self._spark, lambda texts: shared.value.encode(texts), "array<int>")
+        return encode(text)
 
     def decode(self, token_ids: Column) -> Column:
         """The text of a list of ids, as ``Tokenizer.decode`` gives it."""
@@ -129,7 +130,7 @@ class SharedTokenizer:
 
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``doc_id``, ``token_ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to the text.
+    """``doc_id``, ``token_ids``, ``n_tokens`` and ``round_trip``: whether they decode to the text.
 
     Texts are encoded whole, and a null or empty one has no tokens. Rows are encoded one by one, so
     repeated rows and null ids come back as they are. Other columns are ignored, and no rows give
@@ -139,7 +140,8 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     def encode_and_check(texts: pa.Array) -> pa.Array:
         ids = shared.value.encode(texts)
-        columns = [ids, ids.value_lengths().cast("int64"), pc.equal(shared.value.decode(ids), texts)]
+        intact = pc.equal(shared.value.decode(ids), texts)
+        columns = [ids, ids.value_lengths().cast("int64"), intact]
         return pa.StructArray.from_arrays(columns, ["token_ids", "n_tokens", "round_trip"])
 
     fields = "struct<token_ids:array<int>,n_tokens:long,round_trip:boolean>"

@@ -22,7 +22,7 @@ _MAX_WALKS = 4096
 
 @dataclass(frozen=True)
 class Walks:
-    """Independent embeddings. Walk ``w`` tosses by ``coins[step, w]`` and samples ``steps[:, w]``."""
+    """Independent embeddings: walk ``w`` tosses by ``coins[:, w]`` and samples ``steps[:, w]``."""
 
     coins: np.ndarray
     steps: np.ndarray

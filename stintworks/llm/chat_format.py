@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stintworks.llm.chat_layouts import LAYOUTS, Layouts, bind, canonical_turns
 
 START, END = "<|im_start|>", "<|im_end|>"
+_FOOTER = f"{END}\n"
 
 
 def format_chats(
@@ -81,17 +82,26 @@ def _escaped(turn: Column) -> Column:
 
 
 def _rendered(part: Column) -> Column:
-    return F.concat(part["header"], part["body"], F.lit(f"{END}\n"))
+    return F.concat(part["header"], part["body"], F.lit(_FOOTER))
 
 
 def _loss_spans(parts: Column, trained_roles: Collection[str], with_end: bool) -> Column:
-    def add_turn(starts: Column, part: Column) -> Column:
-        return F.concat(starts, F.array(F.element_at(starts, -1) + F.octet_length(_rendered(part))))
-
-    def span(part: Column, turn_start: Column) -> Column:
-        start = turn_start + F.octet_length(part["header"])
-        length = F.octet_length(part["body"]) + (len(END) if with_end else 0)
+    def span(part: Column, turn_end: Column) -> Column:
+        body = F.octet_length(part["body"])
+        start, length = turn_end - len(_FOOTER) - body, body + (len(END) if with_end else 0)
         trained = part["role"].isin(*trained_roles)
         return F.when(trained, F.struct(start.alias("start"), length.alias("length")))
 
-    return F.array_compact(F.zip_with(parts, F.aggregate(parts, F.array(F.lit(0)), add_turn), span))
+    sizes = F.transform(parts, lambda part: F.octet_length(_rendered(part)))
+    return F.array_compact(F.zip_with(parts, bind(sizes, _running_sums), span))
+
+
+def _running_sums(numbers: Column) -> Column:
+    """Each step doubles how far back the sums reach, so a long array isn't copied per element."""
+
+    def double_reach(sums: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda own, at: own + F.ifnull(F.get(sums, at - reach), F.lit(0)))
+
+    last_step = F.log2(F.size(numbers) + 1).cast("int")
+    return F.aggregate(F.sequence(F.lit(0), last_step), numbers.cast("array<int>"), double_reach)

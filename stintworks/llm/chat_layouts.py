@@ -13,8 +13,6 @@ from itertools import chain, combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TURNS = "array<struct<role:string,text:string>>"
-
 
 @dataclass(frozen=True)
 class Turn:

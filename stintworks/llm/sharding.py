@@ -84,7 +84,8 @@ class Ring:
                 if not taken:
                     point += 1
                     continue
-                yield dict(arc=arc, after=placed, last=placed + taken, shard=shard, load=loads[shard])
+                run = {"arc": arc, "after": placed, "last": placed + taken}
+                yield run | {"shard": shard, "load": loads[shard]}
                 placed += taken
                 loads[shard] += taken
 

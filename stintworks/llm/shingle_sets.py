@@ -50,7 +50,8 @@ def ordered_sets(corpus: DataFrame, words: int, threshold: Fraction) -> DataFram
     n_bytes = total(corpus, F.octet_length("text"))
     batched = in_batches(corpus, "doc_id", group_count(corpus, n_bytes, BATCH_BYTES))
     tally, order = partial(_tally, words=words), partial(_order, threshold=threshold)
-    return store(with_corpus_counts(batched, tally, order, _SETS, n_bytes / _BYTES_PER_WORD), "sets")
+    sets = with_corpus_counts(batched, tally, order, _SETS, n_bytes / _BYTES_PER_WORD)
+    return store(sets, "sets")
 
 
 def _tally(batch: pa.Table, words: int) -> _Shingles:

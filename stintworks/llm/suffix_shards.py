@@ -45,6 +45,7 @@ def candidate_stretches(
     start = first - anchors.bounds[text]
     heads = run_offsets(shared - np.arange(len(shared)), text, start // STRETCH_BYTES)[:-1]
     length = np.add.reduceat(anchors.windows[shared], heads) + width - 1
+    content = _excerpts(anchors.data, first[heads], length)
     least = np.minimum.reduceat(anchors.key[shared], heads)
 
     doc_id, start = docs["doc_id"].to_numpy()[text[heads]], start[heads]
@@ -54,14 +55,14 @@ def candidate_stretches(
         {
             "doc_id": doc_id,
             "start": start,
-            "text": binary_column(_excerpts(anchors.data, first[heads], length), offsets_of(length)),
+            "text": binary_column(content, offsets_of(length)),
             "route": (anchors.keys[least] + salt).view(np.int64),
         }
     )
 
 
 def in_corpus_order(stretches: pa.Table) -> pa.Table:
-    """Stretches ordered so that, laid end to end, an earlier window is earlier in the corpus too."""
+    """Stretches ordered so that, laid end to end, an earlier window is earlier in the corpus."""
     return stretches.sort_by([("doc_id", "ascending"), ("start", "ascending")])
 
 

@@ -1,4 +1,4 @@
-"""Allow or block web pages: by rule where one fits, else by their host's place in the link graph."""
+"""Allow or block web pages: by rule where one fits, else by the host's place in the link graph."""
 
 import string
 from collections.abc import Collection, Sequence
@@ -14,7 +14,17 @@ ALLOW, BLOCK = "allow", "block"
 
 # Words that mark a gambling, adult, pill or spam site when they stand alone in its host name.
 BLOCKED_WORDS = (
-    "adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx"
+    "adult",
+    "bets",
+    "betting",
+    "casino",
+    "escort",
+    "pills",
+    "poker",
+    "porn",
+    "spam",
+    "viagra",
+    "xxx",
 )
 
 _URL = r"://([^/?#]*)([^?#]*)"
@@ -95,7 +105,7 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """``source`` and ``target`` host of the anchors that name a host; relative ones stay on site."""
+    """``source`` and ``target`` host of the anchors that name one; relative ones stay on site."""
     host, _ = url_parts(F.col("url"))
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST)))
     return (

@@ -94,7 +94,7 @@ def without_repeats(rows, width: int) -> dict[int, tuple[list[tuple[int, int]],
 
 
 def fewest_edits(pattern, text) -> tuple[int, int]:
-    """The distance from ``pattern`` to its closest stretch of ``text``, and where that first ends."""
+    """The distance from ``pattern`` to its first closest stretch of ``text``, and where it ends."""
     row = [0] * (len(text) + 1)
     for count, wanted in enumerate(pattern, 1):
         above, row = row, [count]

@@ -18,6 +18,7 @@ from stintworks.llm.utf8_stream import Utf8Stream
 from tests.llm.corpora import documents, prose
 
 FRAGMENTS = [*"'''strevlmdS  \n\t\x1c\x85\xa0\u2003\u3000é東7٣½.!\0😀\u0301", "<|endoftext|>"]
+TELLING_BYTES = b"a\x80\x9f\xa0\xbf\xc2\xe0\xe2\xed\xf0\xf4\xff"
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), max_size=5)
 
 
@@ -71,7 +72,7 @@ def test_lookahead_does_not_grow_with_the_piece(tokenizer, expected_ids):
     assert len(transducer._states) < 200
 
 
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x9f\xa0\xbf\xc2\xe0\xe2\xed\xf0\xf4\xff")).map(bytes)))
+@given(st.lists(st.lists(st.sampled_from(TELLING_BYTES)).map(bytes)))
 def test_portions_of_any_bytes_decode_like_the_whole(portions):
     stream = Utf8Stream()
     text = "".join(map(stream.feed, portions)) + stream.finish()

@@ -29,7 +29,8 @@ def test_groups_equal_texts(spark, no_broadcasts, fold_case):
     long = prose(random.Random(4), 60_000)
     texts = [None, "", " ", "Abc", "aBC", "abc ", "É", "é", "a", "a\0", long, long, f"{long[:-1]}!"]
     rows = list(enumerate(texts + ["a hot text"] * 500, -3))
-    assert found_groups(documents(spark, rows), fold_case=fold_case) == plain_groups(rows, fold_case)
+    found = found_groups(documents(spark, rows), fold_case=fold_case)
+    assert found == plain_groups(rows, fold_case)
 
 
 @pytest.mark.parametrize("chunk_bytes", [1, 7, 1000])

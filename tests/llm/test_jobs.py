@@ -12,6 +12,7 @@ import tiktoken
 
 import corpus_pipeline
 from stintworks.llm import jobs, statements
+from stintworks.llm.__main__ import main
 from stintworks.llm.bpe_pieces import PATTERN
 from tests.llm.corpora import by_id, documents, jaccard_groups, without_repeats
 
@@ -59,7 +60,8 @@ def test_toxicity_is_right_on_held_out_documents(spark, small, corpus):
 
 
 def test_quality_sample_prefers_held_out_good_documents(spark, small):
-    found, labels = by_id(jobs.quality_sample(spark, small)), pairs(small, "labels", "doc_id", "quality")
+    found = by_id(jobs.quality_sample(spark, small))
+    labels = pairs(small, "labels", "doc_id", "quality")
     outcomes = Counter((good, found[n].selected) for n, good in labels.items() if is_held_out(n))
     assert outcomes[1, True] > 9 * outcomes[1, False]
     assert outcomes[0, False] > 2 * outcomes[0, True]
@@ -104,12 +106,19 @@ def test_document_shards_are_level_and_gapless(spark, small, corpus):
     assert places == {divmod(number, jobs.SHARDS) for number in range(len(corpus))}
 
 
+def test_a_job_can_be_run_from_the_command_line(spark, tiny, tmp_path):
+    main(["benchmark_leaks", tiny, str(tmp_path / "leaks")])
+    saved = spark.read.parquet(str(tmp_path / "leaks"))
+    assert set(by_id(saved)) == set(pairs(tiny, "documents", "doc_id", "text"))
+
+
 def test_the_pipeline_encodes_what_every_stage_kept(spark, tiny):
     toxic = {row.doc_id for row in jobs.toxicity_scores(spark, tiny).collect() if row.predicted}
     rows = sorted(pairs(tiny, "documents", "doc_id", "text").items())
     rows = list({text.encode().lower(): (n, text) for n, text in rows if n not in toxic}.values())
     groups, items = jaccard_groups(rows, 5, "0.8"), pairs(tiny, "benchmark", "item_id", "text")
-    kept = {n for n, text in rows if groups[n][1] == n and not any(i in text for i in items.values())}
+    leaked = {n for n, text in rows if any(item in text for item in items.values())}
+    kept = {component for _, component in groups.values()} - leaked
 
     found = by_id(corpus_pipeline.run(spark, tiny))
     assert toxic and set(found) == kept

@@ -11,6 +11,7 @@ from stintworks.llm.suffix_array import common_prefixes, merge_runs, suffix_arra
 from tests.llm.corpora import by_id, documents, prose, without_repeats
 
 BYTES = st.lists(st.sampled_from([0, 1, 255]), max_size=120).map(bytes)
+PAIRS_OF_BYTES = st.sampled_from([b"\0\0", b"a\0", b"a ", b"\xffa"])
 
 
 @settings(deadline=None)
@@ -35,7 +36,7 @@ def test_a_limited_depth_is_exact_up_to_that_depth(text, depth):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.sampled_from([b"\0\0", b"a\0", b"a ", b"\xffa"]), min_size=1), min_size=1))
+@given(st.lists(st.sets(PAIRS_OF_BYTES, min_size=1), min_size=1))
 def test_merging_runs_keeps_the_copy_with_precedence(runs):
     strings = [string for run in runs for string in sorted(run)]
     numbers = np.repeat(np.arange(len(runs)), [len(run) for run in runs])
