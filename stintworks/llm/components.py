@@ -11,23 +11,27 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     that it can reach, for every document that can reach a smaller one.
 
     In each round a node takes its least smaller neighbour as parent, hands its other smaller
-    neighbours over to that parent, and moves on to its grandparent. Paths halve, edges never
-    multiply, and a star's centre is looked up under a salt. Every round is written down.
+    neighbours over to that parent, and moves on to its grandparent. Paths halve and edges never
+    multiply. Only a node with a parent and a further edge has anything to tell its neighbours, so
+    only those are looked up, under a salt, and the rounds end when none is left.
     """
     one, other = (links[name] for name in links.columns)
-    downwards = links.where(one != other).select(
-        F.greatest(one, other).alias("node"), F.least(one, other).alias("lower")
-    )
-    edges = store(downwards, "edges")
+    edges = links.where(one != other).select(F.greatest(one, other), F.least(one, other))
     while True:
-        parents = store(edges.groupBy("node").agg(F.min("lower").alias("parent")), "parents")
-        known = spread_join(edges, parents, ["node"], by="lower")
-        known = spread_join(known, parents.toDF("lower", "beyond"), ["lower"], "left", by="node")
+        edges = store(edges.toDF("node", "lower").distinct(), "edges")
+        unsettled = store(_unsettled(edges), "unsettled")
+        if unsettled.isEmpty():
+            return edges.toDF("doc_id", "component_id")
+        known = spread_join(edges, unsettled, ["node"], "left", by="lower")
+        known = spread_join(known, unsettled.toDF("lower", "beyond"), ["lower"], "left", by="node")
         handed_over = F.col("lower") != F.col("parent")
-        moved = known.groupBy(
-            F.when(handed_over, F.col("lower")).otherwise(F.col("node")).alias("node"),
-            F.coalesce(F.when(~handed_over, F.col("beyond")), "parent").alias("lower"),
-        ).agg(F.bool_or(handed_over | F.col("beyond").isNotNull()).alias("changed"))
-        edges = store(moved, "edges")
-        if edges.where("changed").isEmpty():
-            return parents.toDF("doc_id", "component_id")
+        edges = known.select(
+            F.when(handed_over, F.col("lower")).otherwise(F.col("node")),
+            F.when(handed_over, F.col("parent")).otherwise(F.coalesce("beyond", "lower")),
+        )
+
+
+def _unsettled(edges: DataFrame) -> DataFrame:
+    ends = edges.selectExpr("stack(2, node, lower, lower, NULL) AS (node, lower)")
+    nodes = ends.groupBy("node").agg(F.min("lower").alias("parent"), F.count("*").alias("degree"))
+    return nodes.where(F.col("parent").isNotNull() & (F.col("degree") > 1)).drop("degree")

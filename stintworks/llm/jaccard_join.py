@@ -12,21 +12,16 @@ import itertools
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintworks.llm.components import smallest_reachable
-from stintworks.llm.corpus import (
-    among,
-    one_per_id,
-    shuffle_partitions,
-    spread_join,
-    store,
-    texts,
-    without,
-)
+from stintworks.llm.corpus import one_per_id, store, texts, without
 from stintworks.llm.shingle_sets import PARITY_WORDS, ordered_sets
+from stintworks.operators.bloom import possible_matches
+from stintworks.operators.lookups import weighed_join
 from stintworks.operators.salts import salt
+from stintworks.operators.sizing import shuffle_partitions
 
 # Leaders are tried until there are this few pairs per posting, or a round leaves this share.
 FEW_PAIRS, STALLED = 16, 0.75
@@ -74,11 +69,13 @@ class _Join:
 
     def __init__(self, sets: DataFrame, threshold: Fraction):
         self.sets, self.threshold = sets, threshold
-        twins = sets.select("doc_id", "digest").dropna()
-        firsts = store(twins.groupBy("digest").agg(F.min("doc_id").alias("component_id")), "firsts")
-        equal = spread_join(twins, firsts, ["digest"], by="doc_id").select("doc_id", "component_id")
-        self.groups = store(equal.where(F.col("doc_id") != F.col("component_id")), "groups")
-        self.verified = sets.select("doc_id", F.col("doc_id").alias("partner")).limit(0)
+        self.tasks = shuffle_partitions(sets.sparkSession)
+        profiles = store(_profiles(sets, self.tasks), "profiles")
+        is_copy = F.col("doc_id") != F.col("twin")
+        self.profiles = profiles.where(~is_copy)
+        self.copies = profiles.where(is_copy).select("doc_id", F.col("twin").alias("component_id"))
+        self.groups: DataFrame | None = None
+        self.verified = self.copies.toDF("doc_id", "partner").limit(0)
 
     def run(self) -> DataFrame:
         """Every set with its final ``component_id``."""
@@ -89,8 +86,7 @@ class _Join:
             entries, pairs = lists.agg(F.sum("length"), F.sum(tries)).first()
             if not entries:
                 break
-            listed = spread_join(postings, lists, ["shingle"], by="doc_id")
-            listed = store(listed.where(self._can_reach_anyone()), "postings")
+            listed = store(self._with_list(postings, lists), "postings")
             if attempt and not FEW_PAIRS * entries < pairs < STALLED * pairs_before:
                 self._link(self._remaining_pairs(listed))
                 break
@@ -99,17 +95,17 @@ class _Join:
         return self._with_component(self.sets)
 
     def _postings(self) -> DataFrame:
-        """The postings of one document of each distinct set."""
-        prefix = F.slice("suffix", 1, F.col("prefix_length"))
         return (
-            self.sets.where(F.col("prefix_length") > 0)
-            .select("doc_id", "size", "commonness", prefix.alias("prefix"), F.size("suffix").alias("n"))
-            .join(self.groups, "doc_id", "left_anti")
-            .select("*", F.posexplode("prefix").alias("place", "shingle"))
-            .withColumn("remaining", F.col("n") - F.col("place"))
+            self.profiles.select("*", F.posexplode("prefix").alias("place", "shingle"))
+            .withColumn("remaining", F.col("size") - F.col("unshared") - F.col("place"))
             .select(*_POSTING, F.col("doc_id").alias("component_id"))
         )
 
+    def _with_list(self, postings: DataFrame, lists: DataFrame) -> DataFrame:
+        """The postings that could link to the smallest set of their open list, and its summary."""
+        listed = weighed_join(postings, lists, ["shingle"], "length")
+        return listed.where(self._suffices(F.col("remaining"), F.col("size"), F.col("least_size")))
+
     def _leader_pairs(self, listed: DataFrame) -> DataFrame:
         """For each document, the first-ranked of its shingles' leaders that it might link to."""
         hopeful = (F.col("component_id") != F.col("leader_component_id")) & self._may_overlap(
@@ -123,10 +119,7 @@ class _Join:
 
         At least one of the two is outside the shingle's largest group.
         """
-        summaries = self.sets.where(F.col("prefix_length") > 0).select(
-            "doc_id", "parities", (F.col("size") - F.size("suffix")).alias("unshared")
-        )
-        listed = listed.join(summaries, "doc_id")
+        listed = listed.join(self.profiles.select("doc_id", "unshared", "parities"), "doc_id")
         fields = F.struct("doc_id", "component_id", "size", "remaining", "unshared", "parities")
         rows, columns = (F.ceil(F.col(count) / TILE) for count in ("outsiders", "length"))
 
@@ -137,14 +130,14 @@ class _Join:
             return F.explode(F.sequence(F.lit(0), tiles - 1))
 
         outsiders = listed.where(F.col("component_id") != F.col("largest")).select(
-            "shingle", one_of(rows).alias("row"), each_of(columns).alias("column"), fields.alias("a")
+            "shingle", one_of(rows).alias("x"), each_of(columns).alias("y"), fields.alias("a")
         )
         everyone = listed.select(
-            "shingle", each_of(rows).alias("row"), one_of(columns).alias("column"), fields.alias("b")
+            "shingle", each_of(rows).alias("x"), one_of(columns).alias("y"), fields.alias("b")
         )
         a, b = F.col("a"), F.col("b")
         return (
-            outsiders.join(everyone, ["shingle", "row", "column"])
+            outsiders.join(everyone, ["shingle", "x", "y"])
             .where(a["component_id"] != b["component_id"])
             .where(self._may_overlap(a["size"], a["remaining"], b["size"], b["remaining"]))
             .where(self._suffixes_are_close(a, b))
@@ -156,30 +149,44 @@ class _Join:
 
     def _link(self, pairs: DataFrame) -> None:
         """Verify those of the pairs that are new, and merge the groups of the ones that link."""
-        key = F.sort_array(F.array("doc_id", "partner")).alias("pair")
-        fresh = pairs.select("*", key).dropDuplicates(["pair"])
-        fresh = store(fresh.join(self.verified.select(key), "pair", "left_anti").drop("pair"), "pairs")
-        if fresh.isEmpty():
-            return
-        self.verified = self.verified.union(fresh)
-
-        both = self._with_set(self._with_set(fresh, fresh, "doc_id", "a"), fresh, "partner", "b")
-        overlap = F.size(F.array_intersect("a.suffix", "b.suffix"))
-        links = both.where(self._suffices(overlap, F.col("a.size"), F.col("b.size")))
-        self.groups = smallest_reachable(self.groups.union(links.select("doc_id", "partner")))
-
-    def _with_set(self, rows: DataFrame, pairs: DataFrame, side: str, name: str) -> DataFrame:
-        """Attach one side's set, which is copied only to the tasks that get its pairs."""
-        part = salt(["doc_id", "partner"], shuffle_partitions(rows.sparkSession))
-        wanted = pairs.groupBy(F.col(side).alias("doc_id")).agg(F.collect_set(part).alias("parts"))
-        copies = among(self.sets.select("doc_id", "size", "suffix"), wanted).select(
-            F.col("doc_id").alias(side),
-            F.explode("parts").alias("part"),
-            F.struct("size", "suffix").alias(name),
+        low, high = F.least("doc_id", "partner"), F.greatest("doc_id", "partner")
+        partner = F.min("partner")
+        fresh = (
+            pairs.withColumn("is_new", F.lit(True))
+            .union(self.verified.withColumn("is_new", F.lit(False)))
+            .groupBy(low, high)
+            .agg(
+                F.when(partner == low, high).otherwise(low).alias("doc_id"),
+                partner.alias("partner"),
+                F.bool_and("is_new").alias("is_new"),
+            )
+        )
+        fresh = store(fresh.where("is_new").select("doc_id", "partner"), "pairs")
+        if not fresh.isEmpty():
+            self.verified = self.verified.union(fresh)
+            known = self.groups or self.copies
+            self.groups = smallest_reachable(known.union(self._verify(fresh)))
+
+    def _verify(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that link. A partner's pairs are salted, and its set goes to each salt once."""
+        meetings = pairs.select(
+            "partner",
+            salt(["doc_id"], self.tasks).alias("salt"),
+            F.explode(F.array("doc_id", "partner")).alias("member"),
+        ).withColumnRenamed("member", "doc_id")
+        sets = possible_matches(self.sets.select("doc_id", "size", "suffix"), meetings, ["doc_id"])
+        is_partner = F.col("doc_id") == F.col("partner")
+        partners_set = F.first(F.when(is_partner, F.struct("size", "suffix")), ignorenulls=True)
+        overlap = F.size(F.array_intersect("suffix", "other.suffix"))
+        return (
+            sets.join(meetings.distinct().hint("merge"), "doc_id")
+            .withColumn("other", partners_set.over(Window.partitionBy("partner", "salt")))
+            .where(~is_partner & self._suffices(overlap, F.col("size"), F.col("other.size")))
+            .select("doc_id", "partner")
         )
-        return rows.withColumn("part", part).join(copies.hint("merge"), [side, "part"])
 
     def _with_component(self, rows: DataFrame) -> DataFrame:
+        self.groups = self.groups or smallest_reachable(self.copies)
         found = rows.join(self.groups, "doc_id", "left")
         return found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
@@ -191,14 +198,11 @@ class _Join:
     def _may_overlap(
         self, size: Column, remaining: Column, other_size: Column, other_remaining: Column
     ) -> Column:
-        """The length filter, and the positional one: nothing before the first common shingle counts."""
+        """The length filter, and the positional one: all overlap lies in what remains."""
         part, whole = self.threshold.as_integer_ratio()
         near_in_length = F.least(size, other_size) * whole >= F.greatest(size, other_size) * part
-        return near_in_length & self._suffices(F.least(remaining, other_remaining), size, other_size)
-
-    def _can_reach_anyone(self) -> Column:
-        """The positional filter against the smallest set that has the shingle, its best case."""
-        return self._suffices(F.col("remaining"), F.col("size"), F.col("least_size"))
+        most = F.least(remaining, other_remaining)
+        return near_in_length & self._suffices(most, size, other_size)
 
     def _suffixes_are_close(self, a: Column, b: Column) -> Column:
         """The suffix filter: both suffixes are partitioned at the same pivots, and wherever the
@@ -208,7 +212,32 @@ class _Join:
             for word in range(PARITY_WORDS)
         )
         distance = a["unshared"] + b["unshared"] + odd_cells
-        return self._suffices(F.shiftright(a["size"] + b["size"] - distance, 1), a["size"], b["size"])
+        most = F.shiftright(a["size"] + b["size"] - distance, 1)
+        return self._suffices(most, a["size"], b["size"])
+
+
+def _profiles(sets: DataFrame, salts: int) -> DataFrame:
+    """What the filters need of each set that has a prefix, and a ``twin`` with an equal set.
+
+    Copies point to the first of them under their salt, and those to the first of all, which alone
+    is its own twin.
+    """
+    salted = sets.where(F.col("prefix_length") > 0).select(
+        "doc_id",
+        "size",
+        "commonness",
+        "parities",
+        (F.col("size") - F.size("suffix")).alias("unshared"),
+        F.slice("suffix", 1, F.col("prefix_length")).alias("prefix"),
+        F.struct("digest", F.when(F.isnull("digest"), F.col("doc_id"))).alias("content"),
+        salt(["doc_id"], salts).alias("salt"),
+    )
+    follower_salt = F.when(F.col("twin") != F.col("doc_id"), F.col("salt"))
+    return (
+        salted.withColumn("twin", F.min("doc_id").over(Window.partitionBy("content", "salt")))
+        .withColumn("twin", F.min("twin").over(Window.partitionBy("content", follower_salt)))
+        .drop("content", "salt")
+    )
 
 
 def _open_lists(postings: DataFrame, attempt: int) -> DataFrame:
@@ -217,7 +246,9 @@ def _open_lists(postings: DataFrame, attempt: int) -> DataFrame:
     The first leaders are the documents with the commonest shingles, which among near copies are
     the least altered. Later ones are drawn by hash, and so mostly from the largest crowds.
     """
-    rank = F.xxhash64("doc_id", F.lit(attempt)) if attempt else -F.col("commonness")
+    rank = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(attempt)), 32)
+    if not attempt:
+        rank -= F.shiftleft((F.col("commonness") * (1 << 20)).cast("long"), 32)
     traits = ["doc_id", "size", "remaining"]
     by_group = postings.groupBy("shingle", "component_id").agg(
         F.count("*").alias("members"),
@@ -230,6 +261,7 @@ def _open_lists(postings: DataFrame, attempt: int) -> DataFrame:
         (F.sum("members") - F.max("members")).alias("outsiders"),
         F.max_by("component_id", "members").alias("largest"),
         F.min("least_size").alias("least_size"),
-        *(F.min_by(name, "rank").alias(f"leader_{name}") for name in [*traits, "component_id", "rank"]),
+        F.min("rank").alias("leader_rank"),
+        *(F.min_by(name, "rank").alias(f"leader_{name}") for name in [*traits, "component_id"]),
     )
     return lists.where(F.col("outsiders") > 0)
