@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from stintworks.llm.arrays import binary_column, byte_view, ranges
 from stintworks.llm.blocks import map_blocks
-from stintworks.llm.corpus import one_per_id, spread_join, store, texts, without
-from stintworks.operators.lookups import lookup_join
+from stintworks.llm.corpus import among, one_per_id, spread_join, store, texts, without
 
 _CHUNKS = "doc_id long, n_bytes long, offset long, text binary"
 _TERMS = f"{_CHUNKS}, low long, high long"
@@ -109,9 +108,8 @@ def _confirmed_groups(corpus: DataFrame, fold_case: bool, polynomial: Polynomial
     prints = store(fingerprints(corpus, fold_case, polynomial), "fingerprints")
     groups = _group(prints, ["n_bytes", "low", "high"])
     while True:
-        suspects = store(groups.where(F.col("group_size") > 1).drop("group_size"), "suspects")
-        members = lookup_join(corpus, suspects, ["doc_id"], "inner", spread_by=())
-        chunks = map_blocks(members, cut, f"{_CHUNKS}, keep_id long")
+        suspects = groups.where(F.col("group_size") > 1).drop("group_size")
+        chunks = map_blocks(among(corpus, suspects), cut, f"{_CHUNKS}, keep_id long")
         disputes = store(_first_unequal_chunks(chunks), "disputes")
         if disputes.isEmpty():
             return groups.withColumn("kept", F.col("doc_id") == F.col("keep_id"))
