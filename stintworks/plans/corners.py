@@ -115,7 +115,7 @@ def with_traces(telemetry: DataFrame, traces: DataFrame) -> DataFrame:
 
 
 def _moving_samples(telemetry: DataFrame, rule: CornerRule) -> DataFrame:
-    """A parked car says nothing about a corner, and its repeated samples would look like one."""
+    """Samples from before the line belong to another lap, and a parked car looks like a corner."""
     moving = telemetry.where((F.col("speed_kmh") > 0) & (F.col("distance_m") >= 0))
     return moving.withColumn("step", F.floor(F.col("distance_m") / rule.step_m))
 

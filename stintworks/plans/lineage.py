@@ -274,7 +274,7 @@ class Models(_ByName):
 
     @cached_property
     def tire_degradation(self) -> DataFrame:
-        return marts.tire_degradation(self.stg_lap_times, self.lap_telemetry)
+        return marts.tire_degradation(self.race_laps, self.lap_telemetry)
 
     @cached_property
     def ml_features(self) -> DataFrame:

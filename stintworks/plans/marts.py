@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stintworks.functions.numeric import safe_ratio
 from stintworks.operators.lookups import weighed_join, with_group_max, with_group_min
 from stintworks.plans.grain import CAR, CODED_LAP, SESSION
-from stintworks.plans.laps import distinct_laps, with_gaps
+from stintworks.plans.laps import with_gaps
 from stintworks.plans.staging import CAR_IDENTITY, lap_id
 
 PODIUM_PLACES = 3
@@ -121,8 +121,8 @@ def historical_champions(era_results: DataFrame) -> DataFrame:
 def tire_degradation(laps: DataFrame, lap_telemetry: DataFrame) -> DataFrame:
     """Each lap's loss against the fastest lap of its stint, with how hard the car was driven.
 
-    ``lap_telemetry`` comes from ``telemetry_per_lap``. ``braking_intensity`` is null, not 0, for a
-    lap on which the car never braked.
+    ``laps`` has no repeats, and ``lap_telemetry`` comes from ``telemetry_per_lap``.
+    ``braking_intensity`` is null, not 0, for a lap on which the car never braked.
     """
     columns = [
         "driver_code",
@@ -136,7 +136,7 @@ def tire_degradation(laps: DataFrame, lap_telemetry: DataFrame) -> DataFrame:
         "is_rep_lap",
     ]
     with_best = with_group_min(
-        distinct_laps(laps, *columns),
+        laps,
         "lap_time_seconds",
         "stint_best",
         by=[*SESSION, "driver_code", "stint"],

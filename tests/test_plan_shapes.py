@@ -33,8 +33,8 @@ def test_models_stay_in_the_jvm_and_never_gather_a_session(spark, tiny, no_broad
     model = models_of(spark, tiny)[name]
     plan = physical_plan(model)
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
-    # The only thing still broadcast is a fixed number of the heaviest keys.
-    bounded = re.findall(r"BroadcastExchange.*\n(?:.*(?:Filter|Project) .*\n)*.*TakeOrdered", plan)
+    # All that is still broadcast has a fixed size: the few heaviest keys, or a Bloom filter.
+    bounded = re.findall(r"BroadcastExchange.*\n(?:.* Filter .*\n)?.*(?:TakeOrdered|bit_or)", plan)
     assert plan.count("BroadcastExchange") == len(bounded)
     for node in optimized_nodes(model):
         if node.nodeName() == "Window" and names_in(node.partitionSpec()) <= WIDE_KEYS:

@@ -74,7 +74,8 @@ def test_corner_minima_match_brute_force(spark, tiny, no_broadcasts):
     speeds = defaultdict(list)
     traces = read_export(spark, tiny, "telemetry_traces").where("session_type = 'R'")
     samples = corners.with_traces(stg_telemetry_raw(spark, tiny), traces).where("speed_kmh > 0")
-    samples = samples.dropna(subset=["driver_code", "lap_number", "distance_m"]).collect()
+    samples = samples.where("distance_m >= 0").dropna(subset=["driver_code", "lap_number"])
+    samples = samples.collect()
     for corner in reports.track_corners(spark, tiny).collect():
         for row in samples:
             in_zone = -225 <= row.distance_m - corner.apex_distance_m < 225
