@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintworks.llm.arrays import byte_view, list_column
-from stintworks.llm.blocks import BLOCK_BYTES, bounded_runs, text_function
+from stintworks.llm.blocks import BLOCK_BYTES, bounded_runs, map_blocks, text_function
 from stintworks.llm.bpe_pieces import split_pieces
 from stintworks.llm.bpe_transducer import MergeTransducer
+from stintworks.llm.corpus import valid_texts
 from stintworks.llm.utf8_stream import Utf8Stream
 from stintworks.sources.shipping import ship_package
 
@@ -138,12 +139,16 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     shared = SharedTokenizer(docs.sparkSession, tokenizer).broadcast
 
-    def encode_and_check(texts: pa.Array) -> pa.Array:
-        ids = shared.value.encode(texts)
-        intact = pc.equal(shared.value.decode(ids), texts)
-        columns = [ids, ids.value_lengths().cast("int64"), intact]
-        return pa.StructArray.from_arrays(columns, ["token_ids", "n_tokens", "round_trip"])
-
-    fields = "struct<token_ids:array<int>,n_tokens:long,round_trip:boolean>"
-    encoded = text_function(docs.sparkSession, encode_and_check, fields)(F.col("text"))
-    return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
+    def encode_and_check(block: pa.RecordBatch) -> pa.RecordBatch:
+        ids = shared.value.encode(block["text"])
+        return pa.record_batch(
+            {
+                "doc_id": block["doc_id"],
+                "token_ids": ids,
+                "n_tokens": ids.value_lengths().cast("int64"),
+                "round_trip": pc.equal(shared.value.decode(ids), block["text"]),
+            }
+        )
+
+    fields = "doc_id long, token_ids array<int>, n_tokens long, round_trip boolean"
+    return map_blocks(valid_texts(docs), encode_and_check, fields)

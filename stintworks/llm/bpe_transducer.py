@@ -8,31 +8,31 @@ written by now; tokens on which all guesses agree are emitted and forgotten. How
 be held back is bounded by the vocabulary, not by the text.
 """
 
+import marshal
 from collections.abc import Mapping
 from functools import lru_cache
 from math import inf
 
+Tokens = tuple[int, ...]
 # The tokens that a guess holds back, and the bytes of the token that it is spelling.
-Guess = tuple[tuple[int, ...], bytes]
-
-_START: tuple[Guess, ...] = (((), b""),)
+Guess = tuple[Tokens, bytes]
 
 
 class MergeTransducer:
     """Encodes by ``ranks``, building states as the input first needs them.
 
-    Beyond ``max_arcs`` arcs all states are forgotten, which bounds memory and changes no result.
+    Beyond ``max_arcs`` arcs, about 300 bytes each, all states are forgotten. That bounds memory
+    and changes no result.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 400_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 250_000):
         self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()}
-        prefixes = (token[:end] for token in ranks for end in range(1, len(token) + 1))
-        self._prefixes = {prefix: prefix for prefix in prefixes}
+        self._unfinished = {token[:end] for token in ranks for end in range(1, len(token))}
         self._max_arcs = max_arcs
-        self._is_encoding = lru_cache(max_arcs // 4)(self._merges_back)
+        self._is_encoding = lru_cache(max_arcs // 8)(self._merges_back)
         # A state is known by its number times 256, so that adding a byte gives the key of an arc.
-        self._arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self._arcs: dict[int, tuple[int, Tokens]] = {}
         self._forget()
 
     def encode(self, piece: bytes) -> list[int]:
@@ -48,42 +48,50 @@ class MergeTransducer:
 
     def _forget(self) -> None:
         self._arcs.clear()
-        self._states, self._numbers, self._endings = [_START], {_START: 0}, [()]
+        self._states: list[bytes] = []
+        self._numbers: dict[bytes, int] = {}
+        self._endings: list[Tokens] = []
+        self._outputs: dict[Tokens, Tokens] = {}
+        self._number([((), b"")])
 
-    def _add_arc(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def _add_arc(self, state: int, byte: int) -> tuple[int, Tokens]:
         letter = bytes((byte,))
-        settled = self._endings[state >> 8]
-        guesses = [
-            (held, longer)
-            for held, spelt in self._states[state >> 8]
-            if spelt and (longer := self._prefixes.get(spelt + letter))
-        ]
-        agreed = len(settled)
-        for held, _ in guesses:
-            while held[:agreed] != settled[:agreed]:
+        read = [(held, spelt + letter) for held, spelt in marshal.loads(self._states[state >> 8])]
+        ending = self._ending(read)
+        alive = [guess for guess in read if guess[1] in self._unfinished]
+        agreed = len(ending)
+        for held, _ in alive:
+            while held[:agreed] != ending[:agreed]:
                 agreed -= 1
-        guesses.append((settled, letter))
-        target = tuple([(held[agreed:], spelt) for held, spelt in guesses])
+        guesses = [(held[agreed:], spelt) for held, spelt in [*alive, (ending, b"")]]
+        emitted = ending[:agreed]
 
         if len(self._arcs) >= self._max_arcs:
             self._forget()
-            return self._number(target), settled[:agreed]
-        arc = self._arcs[state + byte] = self._number(target), settled[:agreed]
+            return self._number(guesses), emitted
+        arc = self._number(guesses), self._outputs.setdefault(emitted, emitted)
+        self._arcs[state + byte] = arc
         return arc
 
-    def _number(self, guesses: tuple[Guess, ...]) -> int:
-        number = self._numbers.setdefault(guesses, len(self._states) << 8)
-        if number == len(self._states) << 8:
-            self._states.append(guesses)
-            self._endings.append(self._ending(guesses))
+    def _number(self, guesses: list[Guess]) -> int:
+        """The state of these guesses, the last of which has just ended a token."""
+        # Packed, a state takes a fifth of the memory. In format 2, equal values pack equally.
+        packed, unused = marshal.dumps(guesses, 2), len(self._states) << 8
+        number = self._numbers.setdefault(packed, unused)
+        if number == unused:
+            self._states.append(packed)
+            self._endings.append(guesses[-1][0])
         return number
 
-    def _ending(self, guesses: tuple[Guess, ...]) -> tuple[int, ...]:
+    def _ending(self, guesses: list[Guess]) -> Tokens:
         """What is written if a token ends here. Exactly one guess allows that."""
         *others, last = [(*held, self._ranks[s]) for held, s in guesses if s in self._ranks]
-        return next((tokens for tokens in others if self._is_encoding(tokens[-2:])), last)
+        for tokens in others:
+            if self._is_encoding(tokens[-2:]):
+                return tokens
+        return last
 
-    def _merges_back(self, tokens: tuple[int, ...]) -> bool:
+    def _merges_back(self, tokens: Tokens) -> bool:
         """Whether merging the bytes of one or two tokens, lowest rank first, yields just those."""
         wanted = [self._bytes[token] for token in tokens]
         text, rank = b"".join(wanted), self._ranks.get

@@ -22,6 +22,11 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 
+def valid_texts(docs: DataFrame) -> DataFrame:
+    """``texts`` for operators that read characters: malformed UTF-8 becomes U+FFFD."""
+    return texts(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def text_or_empty() -> Column:
     """The ``text`` column, with the empty string for null."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

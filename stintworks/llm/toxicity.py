@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stintworks.llm.arrays import list_column, owners, run_offsets
 from stintworks.llm.blocks import map_blocks, text_function
-from stintworks.llm.corpus import sample_ids, store, texts
+from stintworks.llm.corpus import sample_ids, store, valid_texts
 from stintworks.llm.toxicity_grammar import Lexicon, Symbol, measure, split_words, term_forms
 from stintworks.llm.words import Words
 
@@ -98,9 +98,8 @@ def fit_toxicity(
         )
         for label in (0, 1)
     )
-    chosen = texts(docs).join(F.broadcast(clean.union(toxic)), "doc_id")
-    chosen = chosen.withColumn("text", F.make_valid_utf8("text")).distinct()
-    examples = store(chosen, "examples")
+    chosen = valid_texts(docs).join(F.broadcast(clean.union(toxic)), "doc_id")
+    examples = store(chosen.distinct(), "examples")
     drawn = dict(examples.groupBy("toxic").count().collect())
     if len(drawn) < 2:
         return ToxicityModel()
