@@ -29,7 +29,9 @@ from stintworks.llm.arrays import (
 )
 from stintworks.llm.census import group_count, in_batches, with_corpus_counts
 from stintworks.llm.corpus import one_per_id, store, texts, total
+from stintworks.operators.sizing import shuffle_partitions
 
+_SHARD_TASKS_PER_PARTITION = 8
 _RESULT = """doc_id long, n_bytes long, n_removed long,
     spans array<struct<start:long,length:long>>, kept binary"""
 
@@ -85,8 +87,11 @@ def _repeated_spans(stretches: DataFrame, width: int, sizes: Sizes) -> DataFrame
 
     n_bytes = total(stretches, F.octet_length("text"))
     buckets = group_count(stretches, n_bytes, sizes.bucket_windows)
+    shards = group_count(stretches, n_bytes, sizes.shard_bytes)
+    # Repeats compress well and sort slowly, so tasks that Spark sized by bytes would run long.
+    tasks = min(shards, _SHARD_TASKS_PER_PARTITION * shuffle_partitions(stretches.sparkSession))
     findings = with_corpus_counts(
-        in_batches(stretches, "route", group_count(stretches, n_bytes, sizes.shard_bytes)),
+        in_batches(stretches, "route", shards).repartition(tasks, "batch"),
         lambda shard: find_anchors(suffix_shards.in_corpus_order(shard)["text"], width),
         partial(suffix_shards.search_shard, width=width, buckets=buckets, hot=sizes.hot_anchor),
         suffix_shards.FINDINGS,
