@@ -91,7 +91,9 @@ class _Join:
                 self._link(self._remaining_pairs(listed))
                 break
             self._link(self._leader_pairs(listed))
-            postings, pairs_before = self._with_component(listed.select(*_POSTING)), pairs
+            postings = self._with_component(listed.select(*_POSTING))
+            # The first leaders may all be strangers to a crowd, so only drawn ones can stall.
+            pairs_before = pairs if attempt else math.inf
         return self._with_component(self.sets)
 
     def _postings(self) -> DataFrame:

@@ -56,11 +56,16 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert groups(spark, rows, 4, "0.85") == {1: (20, 1), 2: (17, 1), 3: (200, 3), 4: (169, 4)}
 
 
-def test_a_crowd_of_near_copies_costs_about_one_verification_each(spark, verified):
+@pytest.mark.parametrize("excerpts", [False, True])
+def test_a_crowd_of_near_copies_costs_about_one_verification_each(spark, verified, excerpts):
     rng = random.Random(10)
     original = words(rng, 200)
     rows = [(n, " ".join(edited(rng, original, 1))) for n in range(1500)]
-    assert {component for _, component in groups(spark, rows, 5, "0.8").values()} == {0}
+    if excerpts:
+        # These are made of the commonest shingles, and so lead first, but are too short to link.
+        rows += [(2000, " ".join(original[:110])), (2001, " ".join(original[90:]))]
+    found = groups(spark, rows, 5, "0.8")
+    assert all(component == (n if n >= 2000 else 0) for n, (_, component) in found.items())
     assert len(verified()) < 3 * len(rows)
 
 
