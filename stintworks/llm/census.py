@@ -5,13 +5,18 @@ own keys first and sends each bucket of the hash range one packed row. A bucket
 gets and answers each batch with the totals, in the order asked. So a hot key costs one entry per
 batch, and only numbers travel back.
 
+A very large corpus has so many buckets that a row would pack next to nothing, and so many batches
+that a hot key's entries would swamp its bucket. There the questions go by way of relays, each of
+which pools those of some batches about a part of the hash range.
+
 Within a bucket, keys are told apart by 32 bits. A total can therefore be too high, for about one
 key in four thousand. It is never too low, and all batches learn the same total for the same key.
 """
 
 import math
 from collections.abc import Callable
-from typing import Protocol, TypeVar
+from functools import partial
+from typing import NamedTuple, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +28,11 @@ from stintworks.operators.sizing import shuffle_partitions
 from stintworks.sources.shipping import ship_package
 
 KEYS_PER_BUCKET = 1 << 20
+# Up to this many buckets, every batch asks them itself.
+DIRECT_BUCKETS = 1 << 15
+
+_QUESTIONS = "bucket long, asker long, keys binary, counts binary"
+_ANSWERS = "bucket long, asker long, totals binary"
 
 
 class Tally(Protocol):
@@ -32,7 +42,22 @@ class Tally(Protocol):
     counts: np.ndarray
 
 
+class _Pool(NamedTuple):
+    """The tally of many questions, which ``offsets`` part and whose keys ``order`` sorts.
+
+    ``askers[i]`` of them are about ``keys[i]``.
+    """
+
+    keys: np.ndarray
+    counts: np.ndarray
+    askers: np.ndarray
+    order: np.ndarray
+    offsets: np.ndarray
+
+
 T = TypeVar("T", bound=Tally)
+Tallier = Callable[[pa.Table], T]
+Work = Callable[[pa.Table, T, np.ndarray], pa.Table]
 
 
 def group_count(rows: DataFrame, amount: float, per_group: float) -> int:
@@ -46,11 +71,7 @@ def in_batches(rows: DataFrame, key: Column | str, batches: int) -> DataFrame:
 
 
 def with_corpus_counts(
-    batched: DataFrame,
-    tally: Callable[[pa.Table], T],
-    work: Callable[[pa.Table, T, np.ndarray], pa.Table],
-    schema: str,
-    expected_keys: float,
+    batched: DataFrame, tally: Tallier[T], work: Work[T], schema: str, expected_keys: float
 ) -> DataFrame:
     """Run ``work(batch, tally(batch), totals)`` on every batch, with one total per key.
 
@@ -58,7 +79,43 @@ def with_corpus_counts(
     """
     ship_package(batched.sparkSession)
     buckets = group_count(batched, expected_keys, KEYS_PER_BUCKET)
+    consult = _direct_answers if buckets <= DIRECT_BUCKETS else _relayed_answers
+    return _proceed(batched, consult(batched, tally, buckets), tally, work, schema)
+
+
+def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Which of ``buckets`` equal parts of the 64-bit range each key lies in."""
+    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
+
+
+def unpack(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """Undo ``binary_column``: all rows' numbers end to end, and the offsets that part them."""
+    data, offsets = byte_view(column)
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+
+
+def _direct_answers(batched: DataFrame, tally: Tallier, buckets: int) -> DataFrame:
+    """Every batch's totals, from the buckets that it asks itself."""
 
+    def answer(questions: pa.Table) -> pa.Table:
+        pool = _pool(questions, np.uint32)
+        return _reply(questions, pool, pool.counts)
+
+    questions = _questions(batched, tally, buckets, np.uint32)
+    return questions.groupBy("bucket").applyInArrow(answer, _ANSWERS)
+
+
+def _relayed_answers(batched: DataFrame, tally: Tallier, buckets: int) -> DataFrame:
+    """The same from a square of relays, with parts of the hash range along one side and shares of
+    the batches along the other. To the buckets, a relay is just another batch."""
+    side = math.isqrt(buckets - 1) + 1
+    questions = _questions(batched, tally, side, np.uint64)
+    relays = questions.withColumn("batch", F.col("bucket") * side + F.col("asker") % side)
+    pool = partial(_pool, key_type=np.uint64)
+    return _proceed(relays, _direct_answers(relays, pool, side * side), pool, _reply, _ANSWERS)
+
+
+def _questions(batched: DataFrame, tally: Tallier, buckets: int, key_type: type) -> DataFrame:
     def ask(batch: pa.Table) -> pa.Table:
         own = tally(batch)
         bucket = bucket_of(own.keys, buckets)
@@ -67,42 +124,36 @@ def with_corpus_counts(
             {
                 "bucket": bucket[runs[:-1]],
                 "asker": pa.repeat(batch["batch"][0], len(runs) - 1),
-                "keys": binary_column(own.keys.astype(np.uint32), runs),
+                "keys": binary_column(own.keys.astype(key_type), runs),
                 "counts": binary_column(own.counts.astype(np.uint32), runs),
             }
         )
 
+    return batched.groupBy("batch").applyInArrow(ask, _QUESTIONS)
+
+
+def _proceed(
+    batched: DataFrame, answers: DataFrame, tally: Tallier[T], work: Work[T], schema: str
+) -> DataFrame:
     def proceed(batch: pa.Table, answers: pa.Table) -> pa.Table:
         totals, _ = unpack(answers.sort_by("bucket")["totals"], np.uint32)
         return work(batch, tally(batch), totals)
 
-    questions = batched.groupBy("batch").applyInArrow(
-        ask, "bucket long, asker long, keys binary, counts binary"
-    )
-    answers = questions.groupBy("bucket").applyInArrow(
-        _answer, "bucket long, asker long, totals binary"
-    )
     return batched.groupBy("batch").cogroup(answers.groupBy("asker")).applyInArrow(proceed, schema)
 
 
-def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Which of ``buckets`` equal parts of the 64-bit range each key lies in."""
-    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
-
-
-def unpack(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """Undo ``binary_column``: all rows' numbers end to end, and the offsets that part them."""
-    data, offsets = byte_view(column)
-    return data.view(dtype), offsets // np.dtype(dtype).itemsize
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    keys, offsets = unpack(questions["keys"], np.uint32)
+def _pool(questions: pa.Table, key_type: type) -> _Pool:
+    asked, offsets = unpack(questions["keys"], key_type)
     counts, _ = unpack(questions["counts"], np.uint32)
-    keys, order = sort_with_order(keys)
+    keys, order = sort_with_order(asked)
     runs = run_offsets(keys)
     sums = np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
-    totals = np.empty_like(counts)
-    totals[order] = np.repeat(np.minimum(sums, np.iinfo(np.uint32).max), np.diff(runs))
+    sums = np.minimum(sums, np.iinfo(np.uint32).max)
+    return _Pool(keys[runs[:-1]].astype(key_type), sums, np.diff(runs), order, offsets)
+
+
+def _reply(questions: pa.Table, pool: _Pool, totals: np.ndarray) -> pa.Table:
+    as_asked = np.empty(len(pool.order), np.uint32)
+    as_asked[pool.order] = np.repeat(totals, pool.askers)
     answers = questions.select(["bucket", "asker"])
-    return answers.append_column("totals", binary_column(totals, offsets))
+    return answers.append_column("totals", binary_column(as_asked, pool.offsets))
