@@ -1,22 +1,24 @@
-"""An exact Jaccard self-join on word shingles, for the groups of documents that it links.
+"""An exact Jaccard self-join on word shingles, for its links or for the groups that they form.
 
 Documents are joined on the shingles of their rare-first prefixes. A pair must pass the length,
 positional and suffix filters (Xiao, Wang, Lin and Yu, 2008), and is then verified, once.
 
 Thousands of near copies would make millions of pairs, but a pair already known to be connected
-can't change the groups. So each document is first tried against one leader among those that share
-a prefix shingle with it. Only pairs that are still in different groups after that are listed.
+can't change the groups. So where only groups are wanted, each document is first tried against one
+leader among those that share a prefix shingle with it, and only pairs that are still in different
+groups after that are listed.
 """
 
 import itertools
 import math
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintworks.llm.components import smallest_reachable
-from stintworks.llm.corpus import one_per_id, store, texts, without
+from stintworks.llm.corpus import one_per_id, spread_join, store, texts, without
 from stintworks.llm.shingle_sets import PARITY_WORDS, ordered_sets
 from stintworks.operators.bloom import possible_matches
 from stintworks.operators.lookups import weighed_join
@@ -31,6 +33,29 @@ TILE = 256
 _POSTING = ["shingle", "doc_id", "size", "remaining", "commonness"]
 
 
+class Links(NamedTuple):
+    """The whole result of a join, with documents of equal shingle sets taken together as classes.
+
+    ``members`` has every document's ``doc_id``, ``n_shingles`` and ``class_id``, the smallest id in
+    its class. ``pairs`` has a row for each two linked classes: ``class_id``, the greater
+    ``other_class_id``, their ``n_common`` shingles and their Jaccard ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def counted(self) -> DataFrame:
+        """``members`` with ``n_links``: how many other documents each links to, copies included."""
+        sizes = self.members.groupBy("class_id").agg(F.count("*").alias("n_links"))
+        ends = self.pairs.selectExpr(
+            "stack(2, class_id, other_class_id, other_class_id, class_id) AS (linked, class_id)"
+        )
+        others = spread_join(ends, sizes, ["class_id"], by="linked").select("linked", "n_links")
+        links = sizes.union(others).groupBy("class_id").agg((F.sum("n_links") - 1).alias("n_links"))
+        found = spread_join(self.members, store(links, "degrees"), ["class_id"], by="doc_id")
+        return found.select(*self.members.columns, "n_links")
+
+
 def similar_groups(docs: DataFrame, *, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -42,11 +67,17 @@ def similar_groups(docs: DataFrame, *, words: int = 5, threshold: float = 0.8) -
     share an id count as one document and rows without one are left out, as in ``one_per_id``.
     Other columns are ignored, and no rows give no rows.
     """
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("words must be positive, and threshold above 0 and at most 1")
-    share = Fraction(threshold).limit_denominator(1_000_000)
-    join = _Join(ordered_sets(one_per_id(texts(docs)), words, share), share)
-    return join.run().select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+    groups = _start_join(docs, words, threshold).run()
+    return groups.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+
+
+def similar_pairs(docs: DataFrame, *, words: int = 5, threshold: float = 0.8) -> Links:
+    """Every link of ``similar_groups``, whose rules for texts and odd rows hold here too.
+
+    A document without shingles is a class of its own. Copies cost one row each, but a crowd of
+    different near copies has quadratically many links; ``similar_groups`` doesn't list those.
+    """
+    return _start_join(docs, words, threshold).links()
 
 
 def drop_near_duplicates(docs: DataFrame, *, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -60,6 +91,13 @@ def drop_near_duplicates(docs: DataFrame, *, words: int = 5, threshold: float =
     return without(named, copies).union(docs.where(F.col("doc_id").isNull()))
 
 
+def _start_join(docs: DataFrame, words: int, threshold: float) -> "_Join":
+    if words < 1 or not 0 < threshold <= 1:
+        raise ValueError("words must be positive, and threshold above 0 and at most 1")
+    share = Fraction(threshold).limit_denominator(1_000_000)
+    return _Join(ordered_sets(one_per_id(texts(docs)), words, share), share)
+
+
 class _Join:
     """The state of a join: the groups found so far, and the pairs that have been verified.
 
@@ -96,6 +134,22 @@ class _Join:
             pairs_before = pairs if attempt else math.inf
         return self._with_component(self.sets)
 
+    def links(self) -> Links:
+        """All links. No groups are merged, so each stays a class of equal sets."""
+        postings = self._postings()
+        lists = store(_open_lists(postings, 0), "lists")
+        listed = store(self._with_list(postings, lists), "postings")
+        pairs = self._verify(store(self._remaining_pairs(listed).distinct(), "pairs")).select(
+            F.col("partner").alias("class_id"),
+            F.col("doc_id").alias("other_class_id"),
+            "n_common",
+            (F.col("n_common") / F.col("n_either")).alias("similarity"),
+        )
+        members = self._with_component(self.sets).select(
+            "doc_id", F.col("size").alias("n_shingles"), F.col("component_id").alias("class_id")
+        )
+        return Links(store(members, "members"), store(pairs, "links"))
+
     def _postings(self) -> DataFrame:
         return (
             self.profiles.select("*", F.posexplode("prefix").alias("place", "shingle"))
@@ -166,8 +220,8 @@ class _Join:
         fresh = store(fresh.where("is_new").select("doc_id", "partner"), "pairs")
         if not fresh.isEmpty():
             self.verified = self.verified.union(fresh)
-            known = self.groups or self.copies
-            self.groups = smallest_reachable(known.union(self._verify(fresh)))
+            linked = self._verify(fresh).select("doc_id", "partner")
+            self.groups = smallest_reachable((self.groups or self.copies).union(linked))
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs that link. A partner's pairs are salted, and its set goes to each salt once."""
@@ -179,12 +233,13 @@ class _Join:
         sets = possible_matches(self.sets.select("doc_id", "size", "suffix"), meetings, ["doc_id"])
         is_partner = F.col("doc_id") == F.col("partner")
         partners_set = F.first(F.when(is_partner, F.struct("size", "suffix")), ignorenulls=True)
-        overlap = F.size(F.array_intersect("suffix", "other.suffix"))
+        overlap = F.size(F.array_intersect("suffix", "other.suffix")).cast("long")
+        either = F.col("size") + F.col("other.size") - overlap
         return (
             sets.join(meetings.distinct().hint("merge"), "doc_id")
             .withColumn("other", partners_set.over(Window.partitionBy("partner", "salt")))
             .where(~is_partner & self._suffices(overlap, F.col("size"), F.col("other.size")))
-            .select("doc_id", "partner")
+            .select("doc_id", "partner", overlap.alias("n_common"), either.alias("n_either"))
         )
 
     def _with_component(self, rows: DataFrame) -> DataFrame:

@@ -1,11 +1,22 @@
 import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
-from stintworks.llm import jaccard_join
+from stintworks.llm import census, jaccard_join
 from stintworks.llm.components import smallest_reachable
-from stintworks.llm.jaccard_join import drop_near_duplicates, similar_groups
-from tests.llm.corpora import by_id, components, documents, edited, jaccard_groups, prose, words
+from stintworks.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
+from tests.llm.corpora import (
+    by_id,
+    components,
+    documents,
+    edited,
+    jaccard_groups,
+    prose,
+    shingle_set,
+    words,
+)
 
 
 def groups(spark, rows, size, threshold):
@@ -48,6 +59,36 @@ def test_matches_all_pairs_where_every_shingle_is_common(spark, no_broadcasts, m
     assert groups(spark, rows, 1, "0.75") == jaccard_groups(rows, 1, "0.75")
 
 
+def test_lists_and_counts_every_link_without_expanding_copies(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE", 8)
+    monkeypatch.setattr(census, "DIRECT_BUCKETS", 1)
+    rng = random.Random(11)
+    texts = [None, "", "", "One", "oNE ", prose(rng, 50)]
+    for length in (60, 150, 2000):
+        original = words(rng, length)
+        spread = 1 + length // 25
+        texts += [" ".join(edited(rng, original, rng.randint(0, spread))) for _ in range(25)]
+    texts += rng.choices(texts, k=30) + [texts[10]] * 50
+    rows = sorted(zip(rng.sample(range(10**9), len(texts)), texts))
+
+    sets = {doc_id: shingle_set(text, 5) for doc_id, text in rows}
+    first = {n: min(m for m in sets if sets[m] == own) if own else n for n, own in sets.items()}
+    links = [
+        (a, b, common, common / either)
+        for a, b in combinations(sets, 2)
+        if (common := len(sets[a] & sets[b]))
+        and 5 * common >= 4 * (either := len(sets[a] | sets[b]))
+    ]
+    between = [link for link in links if all(first[end] == end for end in link[:2])]
+    degrees = Counter(end for link in links for end in link[:2])
+    assert 30 < len(between) < len(links) / 3
+
+    found = similar_pairs(documents(spark, [*rows, rows[0], (None, "One")], class_id=1, n_links=2))
+    assert sorted(map(tuple, found.pairs.collect())) == between
+    counted = sorted(map(tuple, found.counted().collect()))
+    assert counted == [(n, len(sets[n]), first[n], degrees[n]) for n in sets]
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     def text(letter, count):
         return " ".join(f"{letter}{n}" for n in range(count + 3))
@@ -80,6 +121,8 @@ def test_dropping_keeps_one_of_each_group_with_all_its_columns(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert groups(spark, [], 5, "0.8") == {}
+    links = similar_pairs(documents(spark, []))
+    assert links.pairs.collect() == links.counted().collect() == []
 
 
 def test_components_of_a_long_path_a_star_and_loops(spark):
