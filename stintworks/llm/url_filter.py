@@ -27,6 +27,9 @@ BLOCKED_WORDS = (
     "xxx",
 )
 
+# First labels under which a site commonly serves its own pages.
+MIRROR_LABELS = ("amp", "m", "mobile", "www")
+
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a(?=\s)[^<>]*?\shref\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -70,6 +73,7 @@ def filter_urls(
     The longest fitting rule decides, and of equally long ones a block. Without one, a page is
     blocked if its host's distrust exceeds its trust by ``threshold``. Both are propagated over
     the links in the pages, from ``seeds`` (``host``, ``signal``) or else from ``default_seeds``.
+    Hosts with the same ``site_of`` are one node of that graph and share their scores.
     ``rules`` is a short policy and becomes one expression; long host lists belong in ``seeds``.
 
     A url that is null or lacks ``://`` has an empty host and path, takes no part in the graph and
@@ -78,12 +82,16 @@ def filter_urls(
     """
     host, path = F.col("host"), F.col("path")
     located = pages.select("page_id", *url_parts(F.col("url")))
-    ruled = located.select("*", _winning_rule(rules, host, path).alias("winner"))
+    ruled = located.withColumns({"site": site_of(host), "winner": _winning_rule(rules, host, path)})
     if seeds is None:
-        seeds = default_seeds(ruled.select("host", "winner.verdict"), blocked_words)
+        verdicts = ruled.select(F.col("site").alias("host"), "winner.verdict")
+        seeds = default_seeds(verdicts, blocked_words)
+    else:
+        seeds = seeds.withColumn("host", site_of(_fold_case(host)))
     scores = propagate(host_links(pages), seeds, damping=damping, tolerance=tolerance)
 
-    scored = spread_join(ruled, store(scores, "hosts"), ["host"], "left", by="page_id")
+    sites = store(scores.withColumnRenamed("host", "site"), "sites")
+    scored = spread_join(ruled, sites, ["site"], "left", by="page_id")
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     by_links = F.when(distrust - trust > threshold, BLOCK).otherwise(ALLOW)
     return scored.select(
@@ -104,14 +112,23 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return _fold_case(host).alias("host"), path.alias("path")
 
 
+def site_of(host: Column) -> Column:
+    """A lower-case host without user, port and final dot, and without a leading mirror label.
+
+    So neither a page nor a link escapes a blocked site's score by spelling its host differently.
+    """
+    name = F.regexp_replace(host, r"^.*@|\.?(:\d*+)?\z", "")
+    return F.regexp_replace(name, rf"^({'|'.join(MIRROR_LABELS)})\.(?=.+\.)", "")
+
+
 def host_links(pages: DataFrame) -> DataFrame:
-    """``source`` and ``target`` host of the anchors that name one; relative ones stay on site."""
+    """``source`` and ``target`` site of the anchors that name a host; relative ones stay home."""
     host, _ = url_parts(F.col("url"))
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST)))
     return (
-        pages.select(host.alias("source"), F.explode_outer(targets).alias("target"))
+        pages.select(site_of(host).alias("source"), F.explode_outer(targets).alias("target"))
         .where((F.col("source") != "") & F.col("target").isNotNull())
-        .withColumn("target", _fold_case(F.col("target")))
+        .withColumn("target", F.nullif(site_of(_fold_case(F.col("target"))), F.lit("")))
     )
 
 

@@ -81,6 +81,24 @@ def test_linking_to_a_blocked_host_is_blocked_unless_trust_outweighs_it(spark):
     assert blocked == {"casino.test", "tout.test", "feeder.test"}
 
 
+def test_every_spelling_of_a_host_shares_its_sites_score(spark):
+    blocked = {
+        "bad.test": "",
+        "m.bad.test": "",
+        "WWW.bad.test.:8080": "",
+        "good.test@bad.test": "",
+        "www.tout.test": linking_to("mobile.BAD.test:443"),
+        "tout.test": "",
+    }
+    allowed = dict.fromkeys(["bad.test@good.test", "mbad.test", "m.test", ":80", ""], "")
+    sites = blocked | allowed
+    table = pages(spark, [(f"http://{host}/", html) for host, html in sites.items()])
+    seeds = [("www.Bad.test", "distrust"), ("test", "distrust")]
+    found = filter_urls(table, seeds=spark.createDataFrame(seeds, "host string, signal string"))
+    verdicts = {host.lower(): BLOCK if host in blocked else ALLOW for host in sites}
+    assert dict(found.select("host", "verdict").collect()) == verdicts
+
+
 def test_only_anchors_that_name_a_host_are_links(spark):
     html = """<A\nHREF=//b.test>b</A> <a href='http://c.test?x'>c</a> <a href="/d.test">d</a>
         <link href="http://e.test"> <a data-href="http://f.test">f</a> <abbr href="//g.test">"""
