@@ -98,7 +98,11 @@ def token_digests(
 
 
 def duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's group of equal texts, with the digest of its text, A-Z in lower case."""
+    """Every document's group of equal texts, with the digest of its text, A-Z in lower case.
+
+    Rows that share an id all come back, each with its own digest and with that document's group.
+    Rows without an id are left out.
+    """
 
     def digest(block: pa.RecordBatch) -> pa.RecordBatch:
         digests = _sha256(pc.ascii_lower(block["text"]))

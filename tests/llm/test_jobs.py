@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 
 import corpus_pipeline
-from stintworks.llm import jobs, statements
+from stintworks.llm import census, jobs, statements
 from stintworks.llm.__main__ import main
 from stintworks.llm.bpe_pieces import PATTERN
 from tests.llm.corpora import by_id, documents, jaccard_groups, without_repeats
@@ -51,6 +51,15 @@ def test_job_matches_its_sql(spark, small, job, table, statement):
         assert sorted(map(tuple, found)) == sorted(expected.fetchall())
 
 
+def test_rows_that_share_an_id_keep_their_own_digests(spark, tmp_path):
+    rows = [(1, "b"), (1, "a"), (2, "B"), (3, None), (None, "b")]
+    documents(spark, rows, text_sha256=1).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.duplicate_groups(spark, str(tmp_path)).collect()
+    groups = [(1, 2, 2, False), (1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True)]
+    expected = [(*group, sha256(text)) for group, text in zip(groups, [b"b", b"a", b"b", b""])]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_toxicity_is_right_on_held_out_documents(spark, small, corpus):
     found = by_id(jobs.toxicity_scores(spark, small))
     assert {n: row.held_out for n, row in found.items()} == {n: is_held_out(n) for n in corpus}
@@ -77,7 +86,9 @@ def test_token_digests_are_those_of_the_library(spark, small, corpus):
         assert tuple(found[doc_id]) == (doc_id, len(ids), *digests)
 
 
-def test_repeated_passages_match_a_set_of_all_windows(spark, small, corpus):
+@pytest.mark.parametrize("buckets", [census.DIRECT_BUCKETS, 1], ids=["direct", "relayed"])
+def test_repeated_passages_match_a_set_of_all_windows(spark, small, corpus, buckets, monkeypatch):
+    monkeypatch.setattr(census, "DIRECT_BUCKETS", buckets)
     found = by_id(jobs.repeated_passages(spark, small))
     for doc_id, (spans, kept) in without_repeats(corpus.items(), 100).items():
         size = len(corpus[doc_id].encode())
