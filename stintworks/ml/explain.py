@@ -20,6 +20,8 @@ from stintworks.sources.shipping import ship_package
 
 # MLlib's boosted classifier sums its trees to half the log-odds.
 _LOG_ODDS_PER_MARGIN = 2.0
+# A tree's tables are worked out once for about this many rows.
+_ROWS_EXPLAINED_AT_ONCE = 120_000
 
 
 def feature_importance(spark: SparkSession, predictor: Predictor) -> DataFrame:
@@ -150,7 +152,7 @@ def _tree_attributions(predictor: Predictor, rows: DataFrame) -> tuple[DataFrame
     inputs, effects = predictor.inputs, [_effect(name) for name in predictor.inputs]
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _enlarged(batches):
             values = np.stack([batch[name].to_numpy() for name in inputs])
             totals = sum(shapley_values(tree, values) for tree in shared_trees.value)
             yield pa.record_batch([*batch.columns, *totals], [*batch.column_names, *effects])
@@ -160,6 +162,17 @@ def _tree_attributions(predictor: Predictor, rows: DataFrame) -> tuple[DataFrame
     return scored.mapInArrow(explain, schema), sum(map(expected_value, trees))
 
 
+def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _ROWS_EXPLAINED_AT_ONCE:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting = []
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
 def _with_output(predictor: Predictor, rows: DataFrame) -> DataFrame:
     scored = predictor.model.transform(rows.withColumn(VECTOR, as_vector(predictor.inputs)))
     return scored.select(*rows.columns, _additive_output(predictor).alias("model_output"))

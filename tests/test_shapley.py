@@ -2,10 +2,12 @@
 
 from itertools import combinations
 from math import factorial
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from stintworks.ml import shapley
 from stintworks.ml.shapley import Tree, expected_value, shapley_values
 
 
@@ -65,3 +67,13 @@ def test_the_size_of_the_batch_changes_nothing():
     values = chance.integers(6, size=(5, 3000)).astype(float)
     in_parts = np.hstack([shapley_values(tree, part) for part in np.array_split(values, 7, axis=1)])
     np.testing.assert_allclose(shapley_values(tree, values), in_parts, atol=1e-14)
+
+
+def test_a_leafs_integral_is_taken_once_however_many_rows_there_are(monkeypatch):
+    chance = np.random.default_rng(1)
+    tree = random_tree(chance, 13, 8)
+    values = chance.integers(6, size=(13, 50)).astype(float)
+    expected = np.tile(shapley_values(tree, values), 700)
+    monkeypatch.setattr(shapley, "_leaf_credits", integrals := Mock(wraps=shapley._leaf_credits))
+    np.testing.assert_array_equal(shapley_values(tree, np.tile(values, 700)), expected)
+    assert integrals.call_count == np.sum(tree.children[:, 0] < 0)
