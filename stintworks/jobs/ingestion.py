@@ -228,10 +228,14 @@ def open_run(
 
 
 def land(
-    extract: Extract, extraction: Extraction, workspace: Workspace, resume: bool = False
+    extract: Extract,
+    extraction: Extraction,
+    workspace: Workspace,
+    resume: bool = False,
+    compression: str | None = None,
 ) -> DataFrame:
     """Write one extract and its report of skipped races, and return the extract as read back."""
-    actions = [partial(_write_extract, extract, extraction, workspace, resume)]
+    actions = [partial(_write_extract, extract, extraction, workspace, resume, compression)]
     if extract.session_exports:
         actions.append(partial(_report_missing, extract, extraction, workspace))
     return run_together(workspace.spark, actions)[0]
@@ -245,13 +249,17 @@ def load_raw_table(name: str, rows: DataFrame, workspace: Workspace) -> DataFram
 
 
 def _write_extract(
-    extract: Extract, extraction: Extraction, workspace: Workspace, resume: bool
+    extract: Extract,
+    extraction: Extraction,
+    workspace: Workspace,
+    resume: bool,
+    compression: str | None,
 ) -> DataFrame:
     rows, path = extraction[extract.name], workspace.path("extracts", extract.name)
     log.info("%s: writing to %s", extract.name, path)
     if not extract.by_season:
-        return write_csv(rows, path)
-    write_seasons(rows, path, extraction.seasons, resume)
+        return write_csv(rows, path, compression)
+    write_seasons(rows, path, extraction.seasons, resume, compression)
     return read_seasons(workspace.spark, rows.schema, path, extraction.seasons)
 
 

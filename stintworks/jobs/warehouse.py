@@ -20,6 +20,8 @@ from stintworks.sources.workspace import Workspace, materialize
 log = logging.getLogger(__name__)
 
 STORED_LAYER = "marts"
+# As plain text, the extracts would outweigh all the tables that are built from them.
+EXTRACT_COMPRESSION = "gzip"
 
 
 class Warehouse:
@@ -64,6 +66,8 @@ class Warehouse:
                 partial(materialize, models.distinct_laps, "laps"),
             ],
         )
+        # Each view of the laps would otherwise shuffle all their columns again to drop repeats.
+        self.views.distinct_laps = models.distinct_laps
         models.driver_race_performance = materialize(models.driver_race_performance, "performance")
         write = partial(self.workspace.write, STORED_LAYER)
         run_together(spark, [partial(write, name, models[name]) for name in LAYERS[STORED_LAYER]])
@@ -80,7 +84,8 @@ def build_warehouse(
     extraction, workspace = open_run(spark, source_dir, output_dir, seasons, skip_unreadable)
 
     def ingest_and_load(extract: Extract) -> None:
-        load_raw_table(extract.name, land(extract, extraction, workspace), workspace)
+        landed = land(extract, extraction, workspace, compression=EXTRACT_COMPRESSION)
+        load_raw_table(extract.name, landed, workspace)
 
     loads = [partial(ingest_and_load, extract) for extract in EXTRACTS]
     loads.append(partial(load_raw_table, "telemetry_raw", extraction.telemetry_raw, workspace))
