@@ -259,7 +259,7 @@ def _write_extract(
     log.info("%s: writing to %s", extract.name, path)
     if not extract.by_season:
         return write_csv(rows, path, compression)
-    write_seasons(rows, path, extraction.seasons, resume, compression)
+    write_seasons(rows, path, extraction.seasons, resume, compression=compression)
     return read_seasons(workspace.spark, rows.schema, path, extraction.seasons)
 
 

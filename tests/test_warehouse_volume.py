@@ -22,14 +22,15 @@ def test_small_races_are_shuffled_less_and_get_the_features_of_large_ones(spark,
     def measured():
         costs, mart = Costs(), models_from(spark, session_laps=LAPS).ml_features
         costs.run(mart)
-        moved = sum(rows for columns, rows in costs.shuffles if "race_laps#" in columns)
+        for_gaps = [each for each in costs.shuffles if "gap_to_car_ahead_seconds#" not in each[0]]
+        moved = sum(rows for columns, rows in for_gaps if "race_laps#" in columns)
         return moved, values(mart, *mart.columns)
 
     moved, rows = measured()
     monkeypatch.setattr(lap_plans, "SMALL_RACE_ROWS", 2)
     moved_if_large, rows_if_large = measured()
     assert rows == rows_if_large and len(rows) == len(LAPS)
-    assert moved == moved_if_large - 2 * len(LAPS)
+    assert (moved, moved_if_large) == (len(LAPS), 3 * len(LAPS))
 
 
 def test_only_rows_with_many_copies_are_shuffled_to_be_repeated(spark):
