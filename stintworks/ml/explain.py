@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stintworks.ml.predictor import VECTOR, Predictor, as_vector
-from stintworks.ml.shapley import Tree, expected_value, shapley_values
+from stintworks.ml.shapley import Tree, expected_value, summed_shapley_values
 from stintworks.ml.tasks import BOOSTED, FOREST
 from stintworks.operators.sizing import use_all_cores
 from stintworks.sources.literals import literal_table
@@ -154,7 +154,7 @@ def _tree_attributions(predictor: Predictor, rows: DataFrame) -> tuple[DataFrame
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _enlarged(batches):
             values = np.stack([batch[name].to_numpy() for name in inputs])
-            totals = sum(shapley_values(tree, values) for tree in shared_trees.value)
+            totals = summed_shapley_values(shared_trees.value, values)
             yield pa.record_batch([*batch.columns, *totals], [*batch.column_names, *effects])
 
     scored = _with_output(predictor, use_all_cores(rows, "lap_id"))
