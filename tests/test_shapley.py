@@ -77,3 +77,22 @@ def test_a_leafs_integral_is_taken_once_however_many_rows_there_are(monkeypatch)
     monkeypatch.setattr(shapley, "_leaf_credits", integrals := Mock(wraps=shapley._leaf_credits))
     np.testing.assert_array_equal(shapley_values(tree, np.tile(values, 700)), expected)
     assert integrals.call_count == np.sum(tree.children[:, 0] < 0)
+
+
+def test_trees_add_up_in_one_array_and_test_each_of_their_splits_once(monkeypatch):
+    chance = np.random.default_rng(2)
+    trees = [random_tree(chance, 3, depth) for depth in (0, 4, 8)]
+    rows = chance.integers(6, size=(9, 3)).astype(float)
+    expected = [sum(brute_force(tree, row) for tree in trees) for row in rows]
+    monkeypatch.setattr(shapley, "_sides", tests := Mock(wraps=shapley._sides))
+    np.testing.assert_allclose(shapley.summed_shapley_values(trees, rows.T).T, expected, atol=1e-12)
+    splits = [{each for each in zip(t.feature, t.threshold) if each[0] >= 0} for t in trees]
+    assert tests.call_count == sum(map(len, splits))
+
+
+def test_attributions_add_up_on_paths_with_more_features_than_a_byte_has_bits():
+    chance = np.random.default_rng(3)
+    tree = random_tree(chance, 40, 10)
+    rows = chance.integers(6, size=(20, 40)).astype(float)
+    expected = [output_given(tree, row, range(40)) - expected_value(tree) for row in rows]
+    np.testing.assert_allclose(shapley_values(tree, rows.T).sum(axis=0), expected, atol=1e-11)
