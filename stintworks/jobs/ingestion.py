@@ -25,7 +25,7 @@ from stintworks.session import run_together
 from stintworks.sources.csv_files import read_seasons, write_csv, write_seasons
 from stintworks.sources.exports import Exports, read_past_bad_files
 from stintworks.sources.schemas import INT, RAW_SCHEMAS
-from stintworks.sources.tables import load_by_name
+from stintworks.sources.tables import Written, load_by_name, write_counted
 from stintworks.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -188,7 +188,7 @@ def load_telemetry_raw(
 ) -> DataFrame:
     """Replace the raw telemetry table with the cars' own samples, and return its rows."""
     extraction, workspace = open_run(spark, source_dir, output_dir, seasons, skip_unreadable)
-    return load_raw_table("telemetry_raw", extraction.telemetry_raw, workspace)
+    return load_raw_table("telemetry_raw", extraction.telemetry_raw, workspace).rows
 
 
 def refresh_season(
@@ -241,10 +241,12 @@ def land(
     return run_together(workspace.spark, actions)[0]
 
 
-def load_raw_table(name: str, rows: DataFrame, workspace: Workspace) -> DataFrame:
+def load_raw_table(name: str, rows: DataFrame, workspace: Workspace) -> Written:
     """Replace a raw table with ``rows``, matched to its schema by name, and return it as stored."""
-    loaded = load_by_name(rows, RAW_SCHEMAS[name], workspace.path("raw", name), workspace.origin)
-    log.info("raw table %s: loaded %d rows", name, loaded.count())
+    path = workspace.path("raw", name)
+    load = partial(load_by_name, schema=RAW_SCHEMAS[name], path=path, notes=workspace.origin)
+    loaded = write_counted(rows, load)
+    log.info("raw table %s: loaded %d rows", name, loaded.row_count)
     return loaded
 
 
@@ -259,11 +261,13 @@ def _write_extract(
     log.info("%s: writing to %s", extract.name, path)
     if not extract.by_season:
         return write_csv(rows, path, compression)
-    write_seasons(rows, path, extraction.seasons, resume, compression=compression)
+    is_stored = extract.name in extraction.stored
+    write_seasons(rows, path, extraction.seasons, resume, is_stored, compression=compression)
     return read_seasons(workspace.spark, rows.schema, path, extraction.seasons)
 
 
 def _report_missing(extract: Extract, extraction: Extraction, workspace: Workspace) -> None:
     path = workspace.path("reports", f"missing_sessions/{extract.name}")
-    if not write_csv(extraction.missing_sessions(extract.session_exports), path).isEmpty():
+    missing = extraction.missing_sessions(extract.session_exports)
+    if write_counted(missing, partial(write_csv, path=path)).row_count:
         log.warning("%s: skipped sessions without data, see %s", extract.name, path)

@@ -12,9 +12,11 @@ from stintworks.jobs.models import models_of
 from stintworks.operators.unions import union_all
 from stintworks.plans import quality
 from stintworks.plans.calendar import SEASONS
-from stintworks.plans.lineage import LAYERS, Models
+from stintworks.plans.lineage import LAYERS, STAGED_FROM, FullExtraction, Models
 from stintworks.session import run_together
-from stintworks.sources.schemas import RAW_SCHEMAS
+from stintworks.sources.literals import literal_table
+from stintworks.sources.schemas import LONG, RAW_SCHEMAS, STRING, schema_of
+from stintworks.sources.tables import write_counted
 from stintworks.sources.workspace import Workspace, materialize
 
 log = logging.getLogger(__name__)
@@ -56,21 +58,32 @@ class Warehouse:
                 models[name].createOrReplaceTempView(f"{layer}__{name}")
         return models
 
-    def rebuild_marts(self) -> None:
-        """Replace all marts. What two of them share is computed once, raw telemetry above all."""
+    def rebuild_marts(self) -> dict[str, int]:
+        """Replace all marts and return the number of rows in each.
+
+        What two of them share is computed once, raw telemetry above all.
+        """
         spark, models = self.workspace.spark, Models(self.views.raw)
-        models.lap_telemetry, models.distinct_laps = run_together(
+        models.lap_telemetry, models.distinct_laps, models.distinct_stops = run_together(
             spark,
             [
                 partial(materialize, models.lap_telemetry, "lap_telemetry"),
                 partial(materialize, models.distinct_laps, "laps"),
+                partial(materialize, models.distinct_stops, "stops"),
             ],
         )
-        # Each view of the laps would otherwise shuffle all their columns again to drop repeats.
-        self.views.distinct_laps = models.distinct_laps
         models.driver_race_performance = materialize(models.driver_race_performance, "performance")
-        write = partial(self.workspace.write, STORED_LAYER)
-        run_together(spark, [partial(write, name, models[name]) for name in LAYERS[STORED_LAYER]])
+        # The views would otherwise work these out again whenever they are read.
+        self.views.distinct_laps = models.distinct_laps
+        self.views.distinct_stops = models.distinct_stops
+        self.views.driver_race_performance = models.driver_race_performance
+
+        def write(name: str, mart: DataFrame) -> int:
+            return write_counted(mart, partial(self.workspace.write, STORED_LAYER, name)).row_count
+
+        names = LAYERS[STORED_LAYER]
+        row_counts = run_together(spark, [partial(write, name, models[name]) for name in names])
+        return dict(zip(names, row_counts, strict=True))
 
 
 def build_warehouse(
@@ -82,28 +95,23 @@ def build_warehouse(
 ) -> DataFrame:
     """Ingest, load the raw tables, build all sixteen models and report the rows in each."""
     extraction, workspace = open_run(spark, source_dir, output_dir, seasons, skip_unreadable)
+    extraction = FullExtraction(extraction.exports, extraction.seasons)
 
-    def ingest_and_load(extract: Extract) -> None:
+    def load(name: str, rows: DataFrame) -> tuple[str, int]:
+        return name, load_raw_table(name, rows, workspace).row_count
+
+    def ingest_and_load(extract: Extract) -> tuple[str, int]:
         landed = land(extract, extraction, workspace, compression=EXTRACT_COMPRESSION)
-        load_raw_table(extract.name, landed, workspace)
+        return load(extract.name, landed)
 
     loads = [partial(ingest_and_load, extract) for extract in EXTRACTS]
-    loads.append(partial(load_raw_table, "telemetry_raw", extraction.telemetry_raw, workspace))
-    run_together(spark, loads)
+    loads.append(partial(load, "telemetry_raw", extraction.telemetry_raw))
+    raw_counts = dict(run_together(spark, loads))
 
     warehouse = Warehouse(workspace)
-    warehouse.rebuild_marts()
-    models = warehouse.publish()
-    return union_all(
-        models[name].agg(
-            F.lit(name).alias("model"),
-            F.lit(layer).alias("layer"),
-            F.lit("table" if layer == STORED_LAYER else "view").alias("materialized"),
-            F.count("*").alias("row_count"),
-        )
-        for layer, names in LAYERS.items()
-        for name in names
-    )
+    mart_counts = warehouse.rebuild_marts()
+    staged_counts = {model: raw_counts[table] for model, table in STAGED_FROM.items()}
+    return _model_report(spark, warehouse.publish(), staged_counts | mart_counts)
 
 
 def quality_report(
@@ -148,3 +156,21 @@ def null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def data_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the rows, seasons and drivers of each staged data set."""
     return quality.coverage(models_of(spark, source_dir))
+
+
+def _model_report(
+    spark: SparkSession, models: Mapping[str, DataFrame], known_counts: Mapping[str, int]
+) -> DataFrame:
+    """One row per model. Only those that no write has counted are read."""
+    known, to_count = [], []
+    for layer, names in LAYERS.items():
+        materialized = "table" if layer == STORED_LAYER else "view"
+        for name in names:
+            labels = {"model": name, "layer": layer, "materialized": materialized}
+            if name in known_counts:
+                known.append({**labels, "row_count": known_counts[name]})
+            else:
+                columns = [F.lit(label).alias(column) for column, label in labels.items()]
+                to_count.append(models[name].agg(*columns, F.count("*").alias("row_count")))
+    schema = schema_of(model=STRING, layer=STRING, materialized=STRING, row_count=LONG)
+    return union_all([literal_table(spark, known, schema), *to_count])
