Find broken files by their footers in import_source_exports

Symptom: import_source_exports decoded every delivered row twice before it was landed.
Evidence: Trial reads of sound files took 9.2 million rows, and halving each folder around its broken file cut 16 deliveries into 36 scans, each run twice.
Fix: Check footers on the executors, set aside the files they blame and land the rest directly; trial reads remain for unlike or many broken files, and follow a failed write if a file is damaged inside.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1195 -> 1045 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 4.58 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 4108 -> 3155 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 33.32 -> 27.35 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 1354 -> 1055 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 4.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -24,6 +24,7 @@ from stintworks.plans.lineage import SESSION_EXPORTS, Extraction
 from stintworks.session import run_together
 from stintworks.sources.csv_files import read_seasons, write_csv, write_seasons
 from stintworks.sources.exports import Exports, read_past_bad_files
+from stintworks.sources.parquet_files import READ_ERRORS, file_fault
 from stintworks.sources.schemas import INT, RAW_SCHEMAS
 from stintworks.sources.tables import Written, load_by_name, write_counted
 from stintworks.sources.workspace import Workspace
@@ -56,12 +57,20 @@ def import_deliveries(
     A delivery is a folder ``<table>/<year>`` in ``source_dir``. Unreadable files are skipped and
     listed. The tables are replaced in ``exports``, which the other jobs can take as their source.
     The result accounts for every delivery, from what was landed.
+
+    Files are checked by their footers, so their rows are read only to be landed. If one proves to
+    be damaged inside, its table is landed again after a trial read of all its files.
     """
     workspace = Workspace(spark, output_dir, source_dir)
 
-    def land_table(name: str) -> DataFrame:
-        rows, skipped = read_past_bad_files(name, f"{source_dir}/{name}", workspace)
-        landed = workspace.write("exports", f"{name}.parquet", rows)
+    def land_table(name: str, trust_footers: bool = True) -> DataFrame:
+        rows, skipped = read_past_bad_files(name, f"{source_dir}/{name}", workspace, trust_footers)
+        try:
+            landed = workspace.write("exports", f"{name}.parquet", rows)
+        except READ_ERRORS as error:
+            if not (trust_footers and file_fault(error)):
+                raise
+            return land_table(name, trust_footers=False)
         return quality.delivery_account(name, landed, skipped)
 
     return union_all(run_together(spark, [partial(land_table, name) for name in SESSION_EXPORTS]))

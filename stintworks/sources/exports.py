@@ -109,15 +109,18 @@ def read_export(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return Exports(spark, source_dir)[name]
 
 
-def read_past_bad_files(name: str, path: str, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+def read_past_bad_files(
+    name: str, path: str, workspace: Workspace, trust_footers: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The export ``name`` from all readable Parquet files below ``path``, and a list of the rest.
 
     The list, of ``path`` and ``error``, is stored as ``reports/skipped_files/<name>``.
+    See ``read_readable`` for ``trust_footers``.
     """
     spark = workspace.spark
     files, skipped = data_files(spark, path) if exists(spark, path) else ([], [])
     folders = [list(group) for _, group in groupby(sorted(files, key=dirname), dirname)] or [[]]
-    read = partial(read_readable, spark, EXPORT_SCHEMAS[name])
+    read = partial(read_readable, spark, EXPORT_SCHEMAS[name], trust_footers=trust_footers)
     scans, failures = zip(*run_together(spark, [partial(read, group) for group in folders]))
     return union_all(scans), _report_skipped(name, sum(failures, skipped), workspace)
 

@@ -29,6 +29,9 @@ class _BadFooterError(OSError):
     """A file's footer isn't Parquet."""
 
 
+READ_ERRORS = (PySparkException, Py4JJavaError, _BadFooterError)
+
+
 class Unreadable(NamedTuple):
     """A file that was skipped, and why."""
 
@@ -61,30 +64,40 @@ def read_parquet_by_name(spark: SparkSession, schema: StructType, *paths: str) -
 
 
 def read_readable(
-    spark: SparkSession, schema: StructType, files: Sequence[str]
+    spark: SparkSession, schema: StructType, files: Sequence[str], trust_footers: bool = False
 ) -> tuple[DataFrame, list[Unreadable]]:
     """The rows, in ``schema``, of those ``files`` that can be read to the end, and the others.
 
     The files are tried in one scan, and if that fails, in halves. So sound files cost one more
     pass, files of unlike types end up in scans of their own, and a damaged file gives no row.
+    With ``trust_footers``, files whose footers are sound and agree are spared that pass. Damage
+    inside them then shows only when the rows are read, as an error with a ``file_fault``.
     """
-    scans, skipped, due = [], [], [list(files)] if files else []
+    trusted, doubtful = _split_by_footers(spark, files) if trust_footers else ([], list(files))
+    scans, skipped, due = [], [], [group for group in (trusted, doubtful) if group]
     while due:
         group = due.pop()
         try:
             rows = union_all(read_parquet_by_name(spark, schema, *group))
-            rows.write.format("noop").mode("append").save()
+            if group is not trusted:
+                rows.write.format("noop").mode("append").save()
             scans.append(rows)
-        except (PySparkException, Py4JJavaError, _BadFooterError) as error:
-            if not (fault := _FILE_FAULT.search(str(error))):
+        except READ_ERRORS as error:
+            if not (fault := file_fault(error)):
                 raise
             if len(group) == 1:
-                skipped.append(Unreadable(group[0], fault.group()))
+                skipped.append(Unreadable(group[0], fault))
             else:
                 due += [group[: len(group) // 2], group[len(group) // 2 :]]
     return union_all(scans or [literal_table(spark, [], schema)]), skipped
 
 
+def file_fault(error: Exception) -> str | None:
+    """What ``error`` says is wrong with a file, if it blames one."""
+    fault = _FILE_FAULT.search(str(error))
+    return fault.group() if fault else None
+
+
 def data_files(spark: SparkSession, path: str) -> tuple[list[str], list[Unreadable]]:
     """The unhidden files at and below ``path``: those with content, and the empty ones."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
@@ -94,6 +107,30 @@ def data_files(spark: SparkSession, path: str) -> tuple[list[str], list[Unreadab
     return [file for file in files if file in filled], empty
 
 
+def _split_by_footers(spark: SparkSession, files: Sequence[str]) -> tuple[list[str], list[str]]:
+    """Files with sound footers that fit the first one's schema, and the others. No row is read.
+
+    Merging schemas has the executors open every footer, and its error names one bad file. That is
+    tried as often as the files could be halved; after that, halving them is the cheaper search.
+    """
+    sound, blamed = sorted(files), []
+    for _ in range(len(files).bit_length()):
+        if len(sound) <= 1:
+            return sound, blamed
+        try:
+            merged = spark.read.parquet(*sound, mergeSchema=True).schema
+            if merged == spark.read.parquet(sound[0]).schema:
+                return sound, blamed
+            break
+        except READ_ERRORS as error:
+            fault = unquote(file_fault(error) or "")
+            named = [file for file in sound if file in fault]
+            if not named:
+                break
+            sound, blamed = [file for file in sound if file not in named], blamed + named
+    return [], list(files)
+
+
 def _duration_units(spark: SparkSession, file: str) -> tuple[tuple[str, str], ...]:
     footer_bytes = int.from_bytes(read_file(spark, file, last=8)[:4], "little")
     footer = pa.BufferReader(read_file(spark, file, last=min(footer_bytes, _MAX_FOOTER_BYTES) + 8))
