Match weather to small races in one shuffle in ml_features

Symptom: ml_features wrote 295 MB of shuffle and read 330 MB for 0.08 GB of input.
Evidence: The nearest-weather lookup wrote 127 MB of that, sending every race through six shuffles that only very large races need.
Fix: Count each race's laps and readings, sort races of at most 5,000 rows in one window, and keep the time buckets for the rest; a fixed-size Bloom filter parts the two.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1126 -> 970 s, shuffle 3.52 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.34 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 505 -> 369 MB; at 6 GB of input CPU 4035 -> 3072 s, shuffle 21.39 -> 14.95 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 8.67 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 642 -> 638 MB; with hot keys, at 1 GB of input CPU 1067 -> 897 s, shuffle 3.38 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.29 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 505 -> 361 MB.

@@ -1,12 +1,16 @@
 """As-of join: give each row the latest, or the nearest, reading of its key."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stintworks.operators.bloom import certain_misses, possible_matches
+from stintworks.operators.unions import union_all
+from stintworks.sources.workspace import materialize
+
 
 @dataclass(frozen=True)
 class Readings:
@@ -43,6 +47,7 @@ def asof_join(
     by: Sequence[str],
     bucket_width: int,
     direction: Literal["backward", "nearest"] = "backward",
+    small_key_rows: int = 0,
 ) -> DataFrame:
     """Add to every row the values of one reading from each series, however far away it is.
 
@@ -53,7 +58,25 @@ def asof_join(
     Only distinct instants are sorted, in buckets of ``bucket_width``: a window holds at most that
     many rows, or one row per bucket, however many rows share the key. The rows themselves go
     through a single equi-join on key and instant; pass heavily repeated ones by ``count_copies``.
+
+    With ``small_key_rows``, the keys are counted first. Those with no more rows and readings than
+    that are sorted whole, in one shuffle instead of six. That costs two more scans of each input,
+    so it suits stored tables. It applies only if the keys have the same types throughout.
     """
+    keys = [table.select(*by) for table in (rows, *(readings.rows for readings in series))]
+    if small_key_rows and all(table.dtypes == keys[0].dtypes for table in keys):
+        sizes = union_all(keys).groupBy(*by).agg(F.count("*").alias("_size"))
+        crowded = materialize(sizes.where(F.col("_size") > small_key_rows), "crowded")
+
+        def inputs(keep: Callable[..., DataFrame]) -> list[DataFrame | Readings]:
+            kept = [replace(each, rows=keep(each.rows, crowded, by)) for each in series]
+            return [keep(rows, crowded, by), *kept]
+
+        # A small key that the Bloom filter takes for a crowded one just goes the longer way.
+        how = {"at": at, "by": by, "direction": direction}
+        bucketed = asof_join(*inputs(possible_matches), bucket_width=bucket_width, **how)
+        return _sorted_whole(*inputs(certain_misses), **how).unionByName(bucketed)
+
     rows = rows.withColumn("_at", at)
     timeline = rows.select(*by, "_at")
     tracks, closest = {}, []
@@ -67,13 +90,40 @@ def asof_join(
     for key in by:
         timeline = timeline.where(F.col(key).isNotNull())
     instants = timeline.groupBy("_at", *by).agg(*closest)
-    values = [
+    values = _values(series, direction)
+    matches = _fill_gaps(instants, by, tracks, bucket_width).select(*by, "_at", *values)
+    return rows.join(matches, ["_at", *by], "left").drop("_at")
+
+
+def _sorted_whole(
+    rows: DataFrame, *series: Readings, at: Column, by: Sequence[str], direction: str
+) -> DataFrame:
+    """The as-of join as one window over each key's rows and readings."""
+    timeline = rows.withColumns({"_at": at, "_is_row": F.lit(True)})
+    names = [f"_reading{number}" for number in range(len(series))]
+    for name, readings in zip(names, series, strict=True):
+        packed = _packed(readings, by, name).withColumn("_is_row", F.lit(False))
+        for column in (*by, "_at"):
+            packed = packed.where(F.col(column).isNotNull())
+        timeline = timeline.unionByName(packed, allowMissingColumns=True)
+
+    # Untimed rows stay apart from all readings, and an instant's readings come before its rows.
+    in_time = Window.partitionBy(*by, F.col("_at").isNull()).orderBy("_at", "_is_row", *names)
+    tracks = {
+        f"_{look.name}{number}": F.expr(f"{look.neighbour}({name}) IGNORE NULLS").over(in_time)
+        for number, name in enumerate(names)
+        for look in _LOOKS[direction]
+    }
+    values = _values(series, direction)
+    return timeline.withColumns(tracks).where("_is_row").select(*rows.columns, *values)
+
+
+def _values(series: Sequence[Readings], direction: str) -> list[Column]:
+    return [
         _chosen(number, direction)[name].alias(name)
         for number, readings in enumerate(series)
         for name in readings.values
     ]
-    matches = _fill_gaps(instants, by, tracks, bucket_width).select(*by, "_at", *values)
-    return rows.join(matches, ["_at", *by], "left").drop("_at")
 
 
 def _packed(readings: Readings, by: Sequence[str], name: str) -> DataFrame:

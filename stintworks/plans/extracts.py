@@ -59,7 +59,9 @@ def with_lap_flags(laps: DataFrame, safety_car_codes: str = SAFETY_CAR_CODES) ->
     return laps.withColumns(flags)
 
 
-def with_nearest_weather(laps: DataFrame, readings: DataFrame) -> DataFrame:
+def with_nearest_weather(
+    laps: DataFrame, readings: DataFrame, small_race_rows: int = 0
+) -> DataFrame:
     """Add to each lap the reading of its session nearest to the lap's end, to the millisecond."""
     instant = seconds_to_millis(F.col("session_time"))
     return asof_join(
@@ -69,6 +71,7 @@ def with_nearest_weather(laps: DataFrame, readings: DataFrame) -> DataFrame:
         by=SESSION,
         bucket_width=_MINUTE_IN_MILLIS,
         direction="nearest",
+        small_key_rows=small_race_rows,
     )
 
 

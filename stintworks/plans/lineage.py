@@ -17,7 +17,7 @@ from stintworks.plans import calendar, extracts, intermediate, marts, pit_stops,
 from stintworks.plans.calendar import SEASONS
 from stintworks.plans.extracts import FIRST_MODERN_SEASON
 from stintworks.plans.grain import RAW_CODED_LAP, SESSION
-from stintworks.plans.laps import race_lengths, telemetry_per_lap, weather_per_lap
+from stintworks.plans.laps import SMALL_RACE_ROWS, race_lengths, telemetry_per_lap, weather_per_lap
 from stintworks.session import run_together
 from stintworks.sources.exports import Exports
 from stintworks.sources.schemas import RAW_SCHEMAS
@@ -97,9 +97,10 @@ class Extraction(_ByName):
         placed = isinstance(self.exports, Exports) and self.exports.is_parquet_scan(export)
         return file_blocks() if placed else otherwise
 
-    def with_weather(self, laps: DataFrame) -> DataFrame:
+    def with_weather(self, laps: DataFrame, small_race_rows: int = 0) -> DataFrame:
         """Laps with the weather reading nearest to their ``session_time``."""
-        return extracts.with_nearest_weather(laps, self.races_in("weather_readings"))
+        readings = self.races_in("weather_readings")
+        return extracts.with_nearest_weather(laps, readings, small_race_rows)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -354,7 +355,8 @@ class DirectModels(Models):
     @cached_property
     def lap_conditions(self) -> DataFrame:
         """Looked up for the distinct laps, so repeats are never written out."""
-        return weather_per_lap(staging.stg_weather(self.raw.with_weather(self.raw.counted_laps)))
+        laps = self.raw.with_weather(self.raw.counted_laps, SMALL_RACE_ROWS)
+        return weather_per_lap(staging.stg_weather(laps))
 
     @cached_property
     def lap_samples(self) -> DataFrame:
